@@ -13,6 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from twintext.functions.arrays import from_matrix, to_matrix
 from twintext.functions.scores import tie_key
@@ -22,6 +23,7 @@ TILE_SIDE = 2048
 TIE_DECIMALS = 9
 MAX_CELLS = 4096
 PROBED_CELLS = 16
+_CANDIDATE = pa.schema({"token": pa.string(), "neighbour": pa.string(), "cosine": pa.float64()})
 
 
 def nearest_tokens(vectors: DataFrame, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -79,8 +81,7 @@ def _search_cells(seekers: DataFrame, residents: DataFrame, k: int, tile_side: i
         )
 
     tiles = tiled(seekers, "row", "column").cogroup(tiled(residents, "column", "row"))
-    schema = "token string, neighbour string, cosine double"
-    candidates = tiles.applyInArrow(partial(_best_in_tile, keep=k + 1), schema)
+    candidates = tiles.applyInArrow(partial(_best_in_tile, keep=k + 1), from_arrow_schema(_CANDIDATE))
     nearest_first = Window.partitionBy("token").orderBy(
         tie_key(F.col("cosine"), TIE_DECIMALS).desc(), "neighbour"
     )
@@ -97,6 +98,8 @@ def _unit_vectors(tokens: pa.Table) -> np.ndarray:
 
 
 def _best_in_tile(seekers: pa.Table, residents: pa.Table, keep: int) -> pa.Table:
+    if not (seekers and residents):
+        return _CANDIDATE.empty_table()
     residents = residents.sort_by("token")
     cosines = _unit_vectors(seekers) @ _unit_vectors(residents).T
     # Whole numbers that rise as the cosine falls and, among ties, with the resident's token.
@@ -104,10 +107,5 @@ def _best_in_tile(seekers: pa.Table, residents: pa.Table, keep: int) -> pa.Table
     keep = min(keep, len(residents))
     best = np.argpartition(demerits, keep - 1, axis=1)[:, :keep].ravel()
     seeker = np.repeat(np.arange(len(seekers)), keep)
-    return pa.table(
-        {
-            "token": seekers["token"].take(seeker),
-            "neighbour": residents["token"].take(best),
-            "cosine": cosines[seeker, best],
-        }
-    )
+    found = [seekers["token"].take(seeker), residents["token"].take(best), cosines[seeker, best]]
+    return pa.table(found, schema=_CANDIDATE)

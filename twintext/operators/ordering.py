@@ -61,7 +61,8 @@ def running_sums(
     def add(first: Column, second: Column) -> Column:
         return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
 
-    return _running(frame, by, order, columns, F.sum, add)
+    summed = _running(frame, by, order, columns, F.sum, add)
+    return summed.fillna(0, [f"{name}_total" for name in columns])
 
 
 def running_maxima(

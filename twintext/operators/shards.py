@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from twintext.functions.arrays import from_matrix, to_matrix, to_numpy
@@ -29,14 +29,14 @@ def map_shards(
     rows: DataFrame, n_shards: int, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``function`` to the rows of each ``SHARD``, one task per shard."""
-    return rows.repartitionById(n_shards, SHARD).groupBy(SHARD).applyInArrow(function, schema)
+    return _by_shard(rows, n_shards).applyInArrow(function, schema)
 
 
 def map_shards_with_vectors(
     rows: DataFrame,
     wanted: DataFrame,
     vectors: DataFrame,
-    n_tasks: int,
+    n_shards: int,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -46,13 +46,14 @@ def map_shards_with_vectors(
     used, its vector travels once per shard.
     """
     key = [name for name in wanted.columns if name != SHARD]
-    delivered = wanted.withColumnRenamed(SHARD, "_target").join(vectors.hint("merge"), key)
-    return (
-        rows.repartitionById(n_tasks, SHARD)
-        .groupBy(SHARD)
-        .cogroup(delivered.repartitionById(n_tasks, "_target").groupBy("_target"))
-        .applyInArrow(function, schema)
-    )
+    delivered = _by_shard(wanted.join(vectors.hint("merge"), key), n_shards)
+    return _by_shard(rows, n_shards).cogroup(delivered).applyInArrow(function, schema)
+
+
+def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
+    """Hashing would leave some tasks idle and give others several shards, so place them by id."""
+    # Naming the columns anew keeps apart two sides of a cogroup that come from the same table.
+    return rows.toDF(*rows.columns).repartitionById(n_shards, SHARD).groupBy(SHARD)
 
 
 def reduce_vectors(frame: DataFrame, key: Sequence[str], mean: bool = False) -> DataFrame:

@@ -107,7 +107,7 @@ class EpochCrossValidation(CrossValidation):
 
 
 def _of_fold(values: Sequence) -> Column:
-    return F.element_at(F.lit(list(values)), F.col("fold"))
+    return F.get(F.lit(list(values)), F.col("fold") - 1)
 
 
 def _best_epochs(aucs: list[list[float]]) -> list[int]:

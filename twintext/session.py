@@ -1,11 +1,18 @@
 """A Spark session configured for the jobs of this package."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-# Applied only where spark-submit or spark-defaults.conf has not chosen a value.
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs build many small plans and checkpoint after every step.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state never expires, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -13,16 +20,11 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None) -> SparkSession:
-    """Get or create the session; ``master`` overrides the one that spark-submit supplies."""
-    builder = SparkSession.builder.appName("twintext").config("spark.ui.enabled", "false")
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    context = spark.sparkContext
-    defaults = dict(SESSION_DEFAULTS)
-    if context.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    chosen = context.getConf()
-    for name, value in defaults.items():
-        if not chosen.contains(name):
-            spark.conf.set(name, value)
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create the session. The master and the cluster's size are left to spark-submit."""
+    builder = SparkSession.builder.appName("twintext")
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
     return spark

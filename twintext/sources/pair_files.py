@@ -9,7 +9,15 @@ from twintext.operators.ordering import number_rows, number_within
 from twintext.settings import TextSettings
 from twintext.sources.text_files import FILE_ORDER, with_file_order, write_in_order
 
-_DIALECT = {"sep": "\t", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": True}
+# Left to its defaults, the reader would treat backslashes and NUL as escapes and rewrite CR LF.
+_DIALECT = {
+    "sep": "\t",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+}
 
 
 def write_pair_files(pairs: DataFrame, folder: str) -> None:

@@ -23,9 +23,10 @@ def with_file_order(records: DataFrame) -> DataFrame:
 
     A large file is read in blocks by several tasks, and each block from front to back.
     """
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     return records.select(
         "*",
-        "_metadata.file_name",
+        F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block_start"),
         F.monotonically_increasing_id().alias("_read_order"),
     )
