@@ -84,7 +84,9 @@ def segmenter(dictionary_rows):
         for size in range(1, min(len(run), longest) + 1):
             if size == 1 or run[:size] in freq:
                 probability, rest = best_split(run[size:])
-                options.append((Fraction(freq[run[:size]] or 1, total) * probability, (run[:size], *rest)))
+                options.append(
+                    (Fraction(freq[run[:size]] or 1, total) * probability, (run[:size], *rest))
+                )
         return max(options, key=lambda option: (option[0], len(option[1][0])))
 
     def segment(text):
@@ -171,7 +173,10 @@ def auc(scores, labels):
 
 def relative_ranks(values):
     values = np.asarray(values)
-    return [((values < value).sum() + ((values == value).sum() + 1) / 2) / len(values) for value in values]
+    return [
+        ((values < value).sum() + ((values == value).sum() + 1) / 2) / len(values)
+        for value in values
+    ]
 
 
 def logistic_regression(features, labels, c=1.0):

@@ -17,10 +17,6 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="subfolder of TEST_DATA_DIR to test on")
 
 
-def pytest_configure(config):
-    config.addinivalue_line("markers", "query(function): the query that the `answer` fixture runs")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -70,7 +66,9 @@ def running_queries(request, spark, tables):
         return query(spark, tables.folder).toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
-    queries = dict.fromkeys(mark.args[0] for item in selected for mark in item.iter_markers("query"))
+    queries = dict.fromkeys(
+        mark.args[0] for item in selected for mark in item.iter_markers("query")
+    )
     with ThreadPoolExecutor(4) as pool:
         yield {query: pool.submit(run, query) for query in queries}
 

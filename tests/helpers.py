@@ -68,7 +68,9 @@ class Tables:
 
     @cached_property
     def pieces(self) -> dict[tuple[str, int], list[int]]:
-        return {key: brute_force.pieces(text, self.piece_numbers) for key, text in self.texts.items()}
+        return {
+            key: brute_force.pieces(text, self.piece_numbers) for key, text in self.texts.items()
+        }
 
     @cached_property
     def encoder_ids(self) -> dict[tuple[str, int], list[int]]:

@@ -57,7 +57,9 @@ _LINES = [
 
 
 def _delivery(delivery_id, file_name, split, lines, delivered_at):
-    return [(delivery_id, file_name, split, at, line, delivered_at) for at, line in enumerate(lines, 1)]
+    return [
+        (delivery_id, file_name, split, at, line, delivered_at) for at, line in enumerate(lines, 1)
+    ]
 
 
 def _log(log_id, *lines):

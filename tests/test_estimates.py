@@ -53,5 +53,7 @@ def test_auc_of_scores_crowded_into_a_tiny_range(spark):
     tied = random.normal(labels).clip(0, 1).round(1)
     rows = zip(crowded, tied, [None] * len(labels), labels, strict=True)
     held_out = local_frame(spark, rows, "tfidf_lr double, lstm double, bert double, label int")
-    expected = [("tfidf_lr", brute_force.auc(crowded, labels)), ("lstm", brute_force.auc(tied, labels))]
+    expected = [
+        ("tfidf_lr", brute_force.auc(crowded, labels)), ("lstm", brute_force.auc(tied, labels))
+    ]
     assert_same_rows(approximate_auc(held_out).select("model", "auc"), expected, tolerance=0.002)

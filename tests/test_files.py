@@ -25,14 +25,20 @@ def test_every_short_mix_of_awkward_characters_survives_a_pair_file(spark, tmp_p
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    files = {"b.tsv": [f"q{at}\tr" if at % 7 else "" for at in range(400)], "a file+1%.tsv": ["x\ty"]}
+    files = {
+        "b.tsv": [f"q{at}\tr" if at % 7 else "" for at in range(400)], "a file+1%.tsv": ["x\ty"]
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     assert_same_rows(
         read_pair_lines(session, str(tmp_path), "test"),
-        [(name, "test", at, line) for name, lines in files.items() for at, line in enumerate(lines, 1)],
+        [
+            (name, "test", at, line)
+            for name, lines in files.items()
+            for at, line in enumerate(lines, 1)
+        ],
     )
 
 
@@ -46,17 +52,23 @@ def test_a_score_file_replaces_the_last_and_must_fit_its_pairs(spark, tmp_path):
         results.read_scores("bert", numbered)
 
     results.write_scores("bert", scores)
-    assert read_lines(results.output("bert_result").current()) == ["", "0.30000000000000004", "1.0E-7", ""]
+    assert read_lines(results.output("bert_result").current()) == [
+        "", "0.30000000000000004", "1.0E-7", ""
+    ]
     assert_same_rows(results.read_scores("bert", numbered).drop("line_no"), rows, tolerance=0)
 
 
 def test_fold_export_has_a_folder_per_fold_and_role(spark, tables, tmp_path):
     pairs.fold_split_export(spark, tables.folder, str(tmp_path))
-    rows = keyed(pairs.fold_split_export(spark, tables.folder, str(tmp_path)).toArrow(), "fold", "pair_id")
+    rows = keyed(
+        pairs.fold_split_export(spark, tables.folder, str(tmp_path)).toArrow(), "fold", "pair_id"
+    )
     folds = keyed(pairs.stratified_folds(spark, tables.folder).toArrow(), "pair_id")
     assert Counter(pair_id for _, pair_id in rows) == dict.fromkeys(tables.labels, 5)
     for (fold, pair_id), row in rows.items():
         assert row["role"] == ("valid" if fold == folds[pair_id]["fold"] else "train")
-        assert (row["text"], row["label"]) == (tables.texts["train", pair_id], tables.labels[pair_id])
+        assert (row["text"], row["label"]) == (
+            tables.texts["train", pair_id], tables.labels[pair_id]
+        )
     exported = local_path(Results(spark, str(tmp_path)).output("folds").current())
     assert len(list(exported.glob("fold=*/role=*"))) == 10

@@ -24,14 +24,24 @@ def random_tensors(network, random):
         (DenseNetwork(n_inputs=4, n_features=5), [4, 4, 4]),
         (LstmNetwork(9, width=4, hidden=3, n_layers=2, bidirectional=True, dropout=0.3), [5, 5, 5]),
         (LstmNetwork(9, width=4, hidden=3, n_layers=1, bidirectional=True, dropout=0.3), [5, 5, 5]),
-        (LstmNetwork(9, width=4, hidden=3, n_layers=3, bidirectional=False, dropout=0.0), [2, 2, 2]),
-        (TransformerNetwork(9, 4, n_positions=6, n_layers=2, head_width=2, inner_width=5, dropout=0.3), [2, 5, 3]),
+        (
+            LstmNetwork(9, width=4, hidden=3, n_layers=3, bidirectional=False, dropout=0.0),
+            [2, 2, 2],
+        ),
+        (
+            TransformerNetwork(
+                9, 4, n_positions=6, n_layers=2, head_width=2, inner_width=5, dropout=0.3
+            ),
+            [2, 5, 3],
+        ),
     ],
 )
 def test_gradients_equal_finite_differences(network, lengths):
     random = np.random.default_rng(0)
     tensors = random_tensors(network, random)
-    values = random.normal(size=(sum(lengths), network.width) if network.n_embeddings else sum(lengths))
+    values = random.normal(
+        size=(sum(lengths), network.width) if network.n_embeddings else sum(lengths)
+    )
 
     def loss_and_gradients():
         gradients = {name: np.zeros_like(tensor) for name, tensor in tensors.items()}
@@ -48,7 +58,9 @@ def test_gradients_equal_finite_differences(network, lengths):
         tensor -= 2 * nudge
         lower, _ = loss_and_gradients()
         tensor += nudge
-        assert (gradients[name] * nudge).sum() == pytest.approx((higher - lower) / 2, rel=1e-4, abs=1e-14), name
+        assert (gradients[name] * nudge).sum() == pytest.approx(
+            (higher - lower) / 2, rel=1e-4, abs=1e-14
+        ), name
 
 
 def test_lstm_equals_the_textbook_recurrence():
@@ -59,9 +71,8 @@ def test_lstm_equals_the_textbook_recurrence():
     def run(name, sequence):
         state = cell = np.zeros(3)
         for x in sequence:
-            admit, keep, emit, candidate = (
-                x @ tensors[f"{name}.input"] + state @ tensors[f"{name}.state"] + tensors[f"{name}.bias"][:, 0]
-            )
+            total = x @ tensors[f"{name}.input"] + state @ tensors[f"{name}.state"]
+            admit, keep, emit, candidate = np.split(total + tensors[f"{name}.bias"], 4)
             cell = logistic(keep) * cell + logistic(admit) * np.tanh(candidate)
             state = logistic(emit) * np.tanh(cell)
             yield state
@@ -72,7 +83,9 @@ def test_lstm_equals_the_textbook_recurrence():
             reverse = list(run(f"reverse{layer}", sequence[::-1]))[::-1]
             sequence = np.hstack([list(run(f"forward{layer}", sequence)), reverse])
         expected.append(sequence[-1])
-    features, _ = network.encode(Layers(tensors), Ragged(sequences.reshape(-1, 4), np.array([6, 6])))
+    features, _ = network.encode(
+        Layers(tensors), Ragged(sequences.reshape(-1, 4), np.array([6, 6]))
+    )
     np.testing.assert_allclose(features, expected, atol=1e-12)
 
 

@@ -34,14 +34,20 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_running_figures_of_a_group_that_spans_partitions(spark):
-    rows = [("hot" if at % 3 else f"g{at % 7}", at, at if at % 50 == 7 else None) for at in range(600)]
+    rows = [
+        ("hot" if at % 3 else f"g{at % 7}", at, at if at % 50 == 7 else None) for at in range(600)
+    ]
     frame = local_frame(spark, rows, "group string, at int, value bigint")
     sums, maxima = [], []
     for _, members in groupby(sorted(rows), key=lambda row: row[0]):
         _, places, values = zip(*members, strict=True)
         values = [value or 0 for value in values]
-        sums += zip(places, accumulate(values, initial=0), [sum(values)] * len(values), strict=False)
-        maxima += zip(places, (top or None for top in accumulate(values, max, initial=0)), strict=False)
+        sums += zip(
+            places, accumulate(values, initial=0), [sum(values)] * len(values), strict=False
+        )
+        maxima += zip(
+            places, (top or None for top in accumulate(values, max, initial=0)), strict=False
+        )
     arguments = (frame, ["group"], ["at"], ["value"])
     assert_same_rows(running_sums(*arguments).select("at", "value_before", "value_total"), sums)
     assert_same_rows(running_maxima(*arguments).select("at", "value_before"), maxima)
@@ -65,7 +71,9 @@ def test_a_hot_key_is_spread_over_tasks(spark_without_broadcast):
 
 
 def test_only_a_table_measured_as_small_is_broadcast(spark, spark_without_broadcast):
-    for session, join in ((spark, "BroadcastHashJoin [id"), (spark_without_broadcast, "SortMergeJoin [id")):
+    for session, join in (
+        (spark, "BroadcastHashJoin [id"), (spark_without_broadcast, "SortMergeJoin [id")
+    ):
         assert join in plan_of(lookup(session.range(9), session.range(3), ["id"]))
 
 
@@ -93,7 +101,9 @@ def test_auc_counts_ties_half_and_needs_both_classes(spark):
     labels = random.integers(0, 2, 3000)
     scores = random.normal(labels).round(2)
     rows = [("tied", *row) for row in zip(scores, labels, strict=True)]
-    rows += [("constant", 0.0, 0), ("constant", -0.0, 1), ("one class", 0.1, 1), ("one class", 0.2, 1)]
+    rows += [
+        ("constant", 0.0, 0), ("constant", -0.0, 1), ("one class", 0.1, 1), ("one class", 0.2, 1)
+    ]
     aucs = roc_auc(local_frame(spark, rows, "group string, score double, label int"), ["group"])
     expected = [("tied", brute_force.auc(scores, labels)), ("constant", 0.5), ("one class", None)]
     assert_same_rows(aucs.select("group", "auc"), expected)
@@ -153,7 +163,9 @@ def test_sparse_regression_agrees_with_the_dense_optimum(spark):
     labels = (dense @ random.normal(size=50) + random.logistic(size=600) > 0).astype(int)
     folds = np.arange(600) % 2 + 1
     rows = zip(indices.tolist(), weights.tolist(), labels, folds, strict=True)
-    examples = local_frame(spark, rows, "indices array<int>, weights array<double>, label int, fold int")
+    examples = local_frame(
+        spark, rows, "indices array<int>, weights array<double>, label int, fold int"
+    )
     fits = [Fit(held_out=1), Fit(held_out=2, c=10)]
     for fit, found in zip(fits, fit_sparse(examples, 50, fits), strict=True):
         used = folds != fit.held_out

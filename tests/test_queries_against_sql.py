@@ -12,7 +12,9 @@ def cases():
         queries = import_module(f"twintext.queries.{topic}")
         for name, statement in vars(import_module(f"twintext.queries.{topic}_sql")).items():
             if name.isupper() and hasattr(queries, name.lower()):
-                yield pytest.param(statement, id=name.lower(), marks=runs(getattr(queries, name.lower())))
+                yield pytest.param(
+                    statement, id=name.lower(), marks=runs(getattr(queries, name.lower()))
+                )
 
 
 @pytest.mark.parametrize("statement", list(cases()))

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, corpus_of, local_path, pair_tables, read_score_file, table_of
+from tests.helpers import (
+    assert_same_rows,
+    corpus_of,
+    local_path,
+    pair_tables,
+    read_score_file,
+    table_of,
+)
 from twintext import cli
 from twintext.neural import word2vec
 from twintext.operators.corpus import TEST, of_split
@@ -35,7 +42,9 @@ SMALL = {
         "max_len": 8,
         "training": {"batch_size": 8, "epochs": 2, "learning_rate": 0.03, "workers": 2},
     },
-    "bert": {"training": {"batch_size": 8, "epochs": 1, "learning_rate": 0.003, "sync_batches": 20}},
+    "bert": {
+        "training": {"batch_size": 8, "epochs": 1, "learning_rate": 0.003, "sync_batches": 20}
+    },
 }
 SETTINGS = override(Settings(), SMALL)
 
@@ -53,7 +62,9 @@ TEST_QUESTIONS, TEST_LABELS = [pair[:2] for pair in TEST_PAIRS], [pair[2] for pa
 
 
 def training_run(spark, tables, folder, train=TRAIN_PAIRS):
-    given = dict(zip(("train_pairs", "test_pairs"), pair_tables(spark, train, TEST_QUESTIONS), strict=True))
+    given = dict(
+        zip(("train_pairs", "test_pairs"), pair_tables(spark, train, TEST_QUESTIONS), strict=True)
+    )
 
     def table(name):
         return given[name] if name in given else read_table(spark, tables.folder, name)
@@ -110,11 +121,16 @@ def test_all_models_learn_and_write_their_scores_in_pair_order(finished):
 
 def test_a_run_records_its_metrics_comparison_and_word_vectors(spark, finished):
     results = finished[0].results
-    metrics = {(row.model, row.metric, row.fold, row.epoch): row.value for row in results.metrics.read().collect()}
+    metrics = {
+        (row.model, row.metric, row.fold, row.epoch): row.value
+        for row in results.metrics.read().collect()
+    }
     comparison = results.read_table("model_comparison").collect()
     assert sorted(row.model for row in comparison) == sorted(MODELS)
     for model, mean_auc, std_auc in comparison:
-        assert (metrics[model, "train_size", None, None], metrics[model, "test_size", None, None]) == (600, 40)
+        assert (
+            metrics[model, "train_size", None, None], metrics[model, "test_size", None, None]
+        ) == (600, 40)
         aucs = [metrics[model, "fold_auc", fold, None] for fold in (1, 2, 3)]
         assert (mean_auc, std_auc) == pytest.approx((np.mean(aucs), np.std(aucs)))
     for fold in (1, 2, 3):
@@ -129,7 +145,9 @@ def test_the_three_blends(finished):
     scores = np.array([[row[model] for model in MODELS] for row in rows])
     ranks = np.mean([brute_force.relative_ranks(column) for column in scores.T], axis=0)
     expected = np.column_stack([scores.mean(axis=1), scores @ [0.2, 0.3, 0.5], ranks])
-    np.testing.assert_allclose([(row.simple, row.weighted, row.rank_mean) for row in rows], expected)
+    np.testing.assert_allclose(
+        [(row.simple, row.weighted, row.rank_mean) for row in rows], expected
+    )
 
 
 def test_the_ensemble_alone_reuses_the_score_files(finished):
@@ -141,7 +159,9 @@ def test_the_ensemble_alone_reuses_the_score_files(finished):
     assert [run.results.output(f"{model}_result").latest_number() for model in MODELS] == [1, 1, 1]
 
 
-@pytest.mark.parametrize("choice", [{"model": "svm"}, {"skip": ["svm"]}, {"model": "bert", "skip": ["lstm"]}])
+@pytest.mark.parametrize(
+    "choice", [{"model": "svm"}, {"skip": ["svm"]}, {"model": "bert", "skip": ["lstm"]}]
+)
 def test_unknown_or_contradictory_choices_are_refused(spark, tables, tmp_path, choice):
     with pytest.raises(ValueError, match="unknown models|only when running all"):
         training_run(spark, tables, tmp_path).run(**choice)
@@ -153,7 +173,9 @@ def test_a_fold_without_a_class_stops_the_run(spark, tables, tmp_path):
         training_run(spark, tables, tmp_path, train).train("tfidf_lr")
 
 
-def test_a_stopped_run_resumes_to_the_scores_of_an_unbroken_one(spark, corpus, unbroken, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_to_the_scores_of_an_unbroken_one(
+    spark, corpus, unbroken, tmp_path, monkeypatch
+):
     results = Results(spark, str(tmp_path))
     assert ResumableRun(spark, results.path, SETTINGS).start(corpus, max_folds=1) is None
     assert not results.output("tfidf_lr_result").versions()
@@ -196,26 +218,36 @@ def test_no_network_learns_from_the_fold_it_is_measured_on(spark, folds):
 
 def test_a_search_prefers_the_settings_that_can_learn(spark, tables, corpus, folds):
     tokens = TokenizedCorpus.of(corpus, table_of(spark, "segment_words", []))
-    tensors, pieces = (read_table(spark, tables.folder, name) for name in ("encoder_weights", "subword_vocab"))
+    tensors, pieces = (
+        read_table(spark, tables.folder, name) for name in ("encoder_weights", "subword_vocab")
+    )
     candidates = [{"max_len": 3, "num_layers": 1}, {}]
     for found in (
         search_lstm(tokens, folds, candidates, SETTINGS.lstm),
         search_bert(corpus, tensors, pieces, folds, candidates, SETTINGS.bert),
     ):
-        assert_same_rows(found.select("candidate", "num_layers", "best"), [(1, 1, False), (2, 2, True)])
+        assert_same_rows(
+            found.select("candidate", "num_layers", "best"), [(1, 1, False), (2, 2, True)]
+        )
 
 
 @pytest.mark.parametrize("skip_gram", [True, False])
 def test_words_of_one_topic_get_near_vectors(spark, monkeypatch, skip_gram):
     random = np.random.default_rng(0)
-    texts = [",".join(f"{topic}{word}" for word in random.integers(0, 60, 10)) for topic in "abc" * 1500]
-    tokens = TokenizedCorpus.of(corpus_of(spark, [(text, "", 0) for text in texts]), table_of(spark, "segment_words", []))
+    texts = [
+        ",".join(f"{topic}{word}" for word in random.integers(0, 60, 10)) for topic in "abc" * 1500
+    ]
+    tokens = TokenizedCorpus.of(
+        corpus_of(spark, [(text, "", 0) for text in texts]), table_of(spark, "segment_words", [])
+    )
     monkeypatch.setattr(word2vec, "MAX_TOKENS_PER_SHARD", 30_000)
     settings = Word2VecSettings(vector_size=16, skip_gram=skip_gram, epochs=2, learning_rate=0.05)
     rows = tokens.word_vectors(settings, seed=1).table.where(F.length("token") > 1).collect()
     unit = np.array([row.vector / np.linalg.norm(row.vector) for row in rows])
     nearest = (unit @ unit.T - 2 * np.eye(len(unit))).argmax(axis=1)
-    assert np.mean([row.token[0] == rows[at].token[0] for row, at in zip(rows, nearest, strict=True)]) > 0.95
+    assert np.mean(
+        [row.token[0] == rows[at].token[0] for row, at in zip(rows, nearest, strict=True)]
+    ) > 0.95
 
 
 def test_the_command_line_trains_from_pair_files(spark, tmp_path, options):
@@ -224,7 +256,9 @@ def test_the_command_line_trains_from_pair_files(spark, tmp_path, options):
     cli.main(["train", "--pair-files", train, test, "--skip", "lstm", "bert", *options])
     results = Results(spark, options[1])
     assert brute_force.auc(score_file(results, "final"), TEST_LABELS) > 0.95
-    assert_same_rows(results.read_table("quarantine").select("line_no", "status"), [(1, "bad_label")])
+    assert_same_rows(
+        results.read_table("quarantine").select("line_no", "status"), [(1, "bad_label")]
+    )
     assert results.read_table("incomplete_pairs").count() == len(TEST_PAIRS)
 
     with pytest.raises(ValueError, match="unreadable test lines"):
@@ -234,7 +268,10 @@ def test_the_command_line_trains_from_pair_files(spark, tmp_path, options):
 def test_the_command_line_scores_each_test_file(spark, tmp_path, options):
     write_tsv(tmp_path / "train.tsv", TRAIN_PAIRS)
     write_tsv(tmp_path / "test_a.tsv", TEST_QUESTIONS)
-    write_tsv(tmp_path / "test_b.tsv", [("too", "many", "fields"), [f'"{text}"' for text in TEST_QUESTIONS[5]]])
+    write_tsv(
+        tmp_path / "test_b.tsv",
+        [("too", "many", "fields"), [f'"{text}"' for text in TEST_QUESTIONS[5]]],
+    )
     cli.main(["score-files", "--input", str(tmp_path), *options])
     folder = local_path(Results(spark, options[1]).output("file_scores").current())
     first, second = (read_score_file(str(folder / f"file_name=test_{name}.tsv")) for name in "ab")

@@ -21,7 +21,9 @@ def day(number):
 
 
 def delivery(spark, delivery_id, on_day, *lines, file_name="train.tsv"):
-    rows = [(delivery_id, file_name, "train", at, line, day(on_day)) for at, line in enumerate(lines, 1)]
+    rows = [
+        (delivery_id, file_name, "train", at, line, day(on_day)) for at, line in enumerate(lines, 1)
+    ]
     return table_of(spark, "pair_lines", rows)
 
 
@@ -44,7 +46,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     rows = local_frame(spark, [(1, "a"), (None, "b")], SCHEMA)
     table.append(rows)
     with pytest.raises(Exception, match="disk full"):
-        table.append(spark.range(2).selectExpr("7 AS key", "string(raise_error('disk full')) AS value"))
+        table.append(
+            spark.range(2).selectExpr("7 AS key", "string(raise_error('disk full')) AS value")
+        )
     table.append_missing(rows.union(local_frame(spark, [(2, "c")], SCHEMA)))
     assert_same_rows(table.read(), [(1, "a"), (None, "b"), (2, "c")])
 
@@ -60,14 +64,18 @@ def test_loading_a_delivery_again_adds_no_rows(spark, tmp_path):
 
 def test_lines_merge_alike_after_a_stop_a_repeat_and_a_late_arrival(spark, tmp_path, monkeypatch):
     store = NewestLineStore(spark, str(tmp_path))
-    newer, older = delivery(spark, 1, 9, "new\tb\t1", '"broken'), delivery(spark, 2, 3, "old\tb\t0", "kept")
+    newer, older = delivery(spark, 1, 9, "new\tb\t1", '"broken'), delivery(
+        spark, 2, 3, "old\tb\t0", "kept"
+    )
     store.merge(newer)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
         store.merge(older)
     assert_same_rows(store.read().select("line_no", "q1", "n_versions"), [(1, "new", 1)])
     store.merge(older.union(newer))
-    assert_same_rows(store.read().select("line_no", "q1", "n_versions"), [(1, "new", 2), (2, "kept", 1)])
+    assert_same_rows(
+        store.read().select("line_no", "q1", "n_versions"), [(1, "new", 2), (2, "kept", 1)]
+    )
 
 
 def test_only_a_newer_delivery_replaces_its_file(spark, tmp_path):
@@ -113,4 +121,6 @@ def test_a_log_that_has_grown_adds_only_its_new_metrics(spark, tmp_path):
     store = LoggedMetricStore(spark, str(tmp_path))
     store.load(table_of(spark, "run_log", lines[:2]))
     store.load(table_of(spark, "run_log", lines))
-    assert_same_rows(store.read().select("metric", "value"), [("train_size", 8.0), ("test_size", 2.0)])
+    assert_same_rows(
+        store.read().select("metric", "value"), [("train_size", 8.0), ("test_size", 2.0)]
+    )

@@ -25,7 +25,9 @@ def arrivals(tables, name, inbox, n_parts):
     table, folder = tables.arrow(name), inbox / f"{name}.parquet"
     shutil.copytree(tables.folder, inbox, ignore=lambda *_: [folder.name], dirs_exist_ok=True)
     folder.mkdir()
-    for at, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(table)), n_parts)):
+    for at, rows in enumerate(
+        np.array_split(np.random.default_rng(0).permutation(len(table)), n_parts)
+    ):
         pq.write_table(table.take(rows), folder / f"part-{at}.parquet")
         yield at
 
@@ -64,20 +66,26 @@ def stream_in_parts(spark, tables, folder, monkeypatch, query, table):
     ],
     ids=["terms", "ensemble", "fold average", "hourly loss", "run status"],
 )
-def test_result_equals_that_of_the_whole_table(spark, tables, tmp_path, monkeypatch, query, table, statement):
+def test_result_equals_that_of_the_whole_table(
+    spark, tables, tmp_path, monkeypatch, query, table, statement
+):
     result = stream_in_parts(spark, tables, tmp_path, monkeypatch, query, table)
     assert_same_rows(result, tables.sql(statement))
 
 
 def test_ingested_lines_add_up_to_the_daily_counts(spark, tables, tmp_path, monkeypatch):
-    counts = stream_in_parts(spark, tables, tmp_path, monkeypatch, streams.stream_pair_ingest, "pair_lines")
+    counts = stream_in_parts(
+        spark, tables, tmp_path, monkeypatch, streams.stream_pair_ingest, "pair_lines"
+    )
     assert_same_rows(counts, tables.sql(streams_sql.STREAM_PAIR_INGEST))
     stored = PairIngest(spark, str(tmp_path / "job")).store.read()
     assert_same_rows(stored.groupBy("status").count(), counts.groupBy("status").sum("n_lines"))
 
 
 def test_each_arriving_pair_is_scored_once(spark, tables, tmp_path, monkeypatch):
-    scores = stream_in_parts(spark, tables, tmp_path, monkeypatch, streams.stream_pair_scoring, "test_pairs")
+    scores = stream_in_parts(
+        spark, tables, tmp_path, monkeypatch, streams.stream_pair_scoring, "test_pairs"
+    )
     outputs = tables.encoder_outputs.items()
     assert_same_rows(scores, [(key[1], score) for key, (_, score) in outputs if key[0] == "test"])
 
@@ -90,7 +98,9 @@ def test_a_running_job_publishes_a_pair_once_all_models_have_reported(spark, tmp
     report("tfidf_lr", 0.6, 1)
     report("lstm", 0.4, 2)
     job = LiveEnsemble(spark, str(tmp_path / "job"))
-    running = job.start(stream_table(spark, str(tmp_path), "member_scores"), interval="100 milliseconds")
+    running = job.start(
+        stream_table(spark, str(tmp_path), "member_scores"), interval="100 milliseconds"
+    )
     try:
         running.processAllAvailable()
         assert job.result().isEmpty()
@@ -102,7 +112,9 @@ def test_a_running_job_publishes_a_pair_once_all_models_have_reported(spark, tmp
 
 
 def test_training_continues_from_the_last_saved_version(spark, tables, tmp_path, monkeypatch):
-    encoder, settings = read_encoder(spark, tables.folder), TrainingSettings(batch_size=16, epochs=1)
+    encoder, settings = read_encoder(spark, tables.folder), TrainingSettings(
+        batch_size=16, epochs=1
+    )
 
     def job():
         return ContinuedTraining(spark, str(tmp_path / "job"), encoder, settings)
@@ -119,6 +131,7 @@ def test_training_continues_from_the_last_saved_version(spark, tables, tmp_path,
 
     # A piece that only the first batch used keeps in version 2 what it learned in version 1.
     original, one, two = (
-        {row.row_id: row.vector for row in job().encoder(version).weights.collect()} for version in range(3)
+        {row.row_id: row.vector for row in job().encoder(version).weights.collect()}
+        for version in range(3)
     )
     assert any(original[row_id] != one[row_id] == two[row_id] for row_id in original)

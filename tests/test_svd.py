@@ -39,7 +39,9 @@ def test_features_are_orthogonal_and_as_long_as_the_singular_values(answer, tabl
     features = np.array(answer["features"].to_pylist())
     lengths = np.linalg.norm(features, axis=0)
     assert_close_to_spectrum(lengths, true_values)
-    np.testing.assert_allclose((features / lengths).T @ (features / lengths), np.eye(100), atol=1e-6)
+    np.testing.assert_allclose(
+        (features / lengths).T @ (features / lengths), np.eye(100), atol=1e-6
+    )
     assert_features_follow_from_tokens(keyed(answer), tables)
 
 
@@ -75,7 +77,9 @@ def test_unseen_pairs_are_projected_onto_the_train_directions(answer, tables):
     ],
 )
 def test_a_matrix_of_low_rank_is_kept_whole(spark, tmp_path, texts):
-    fitted = truncated_svd(TermMatrix(corpus_of(spark, [(text, "", 0) for text in texts])), 8, seed=1)
+    fitted = truncated_svd(
+        TermMatrix(corpus_of(spark, [(text, "", 0) for text in texts])), 8, seed=1
+    )
     unseen = ["aa dd zz", "ff", "zz", "cc dd dd ee"]
     products = brute_force.dot_products(brute_force.tfidf_rows(texts + unseen, fitted_on=texts))
     rank = np.linalg.matrix_rank(products[: len(texts), : len(texts)])
@@ -93,7 +97,9 @@ def test_one_text_may_fill_a_third_of_the_rows(spark):
     random = np.random.default_rng(3)
     texts = [" ".join(f"w{word}" for word in random.zipf(1.3, 8) % 500) for _ in range(1000)]
     texts += [" ".join(f"hot{word}" for word in range(30))] * 500
-    fitted = truncated_svd(TermMatrix(corpus_of(spark, [(text, "", 0) for text in texts])), 100, seed=1)
+    fitted = truncated_svd(
+        TermMatrix(corpus_of(spark, [(text, "", 0) for text in texts])), 100, seed=1
+    )
     true = brute_force.singular_values(brute_force.tfidf_rows(texts))
     assert_close_to_spectrum(fitted.singular_values, true[:100])
 

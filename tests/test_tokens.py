@@ -104,8 +104,12 @@ def test_length_quantiles_are_within_half_a_percent(answer, tables):
     for row in answer.to_pylist():
         sizes = [len(found) for found in tokens_of(tables, row["split"]).values()]
         assert row["n_pairs"] == len(sizes) and row["n_tokens"] in sizes
-        assert 100 * sum(size <= row["n_tokens"] for size in sizes) / len(sizes) >= row["percent"] - 0.5
-        assert 100 * sum(size < row["n_tokens"] for size in sizes) / len(sizes) <= row["percent"] + 0.5
+        assert 100 * sum(
+            size <= row["n_tokens"] for size in sizes
+        ) / len(sizes) >= row["percent"] - 0.5
+        assert 100 * sum(
+            size < row["n_tokens"] for size in sizes
+        ) / len(sizes) <= row["percent"] + 0.5
 
 
 def test_a_dictionary_too_large_to_broadcast_gives_the_same_tokens(spark_without_broadcast, tables):
@@ -138,7 +142,11 @@ def test_front_padding_and_a_minimum_count(spark):
     encoded = encode_tokens(rows, rank_tokens(rows, min_count=2), max_len=5, pad_front=True)
     assert_same_rows(
         encoded,
-        [("train", 1, [0, 2, 2, 3, 1], 4), ("train", 2, [3, 2, 2, 2, 2], 7), ("test", 1, [0] * 5, 0)],
+        [
+            ("train", 1, [0, 2, 2, 3, 1], 4),
+            ("train", 2, [3, 2, 2, 2, 2], 7),
+            ("test", 1, [0] * 5, 0),
+        ],
     )
 
 

@@ -96,7 +96,9 @@ def test_the_head_on_precomputed_vectors_is_optimal(answer, tables):
         if np.isfinite(np.array(row["embedding"] or [], float)).sum() == 64 == len(row["embedding"])
     }
     rows = keyed(answer, "vec_id")
-    targets = {key: None if row["label"] is None else row["label"] % 2 for key, row in usable.items()}
+    targets = {
+        key: None if row["label"] is None else row["label"] % 2 for key, row in usable.items()
+    }
     assert {key: row["target"] for key, row in rows.items()} == targets
     assert_balanced_folds(rows.values(), "target")
     assert_optimal_scores(rows.values(), [usable[key]["embedding"] for key in rows], "target")
@@ -104,11 +106,15 @@ def test_the_head_on_precomputed_vectors_is_optimal(answer, tables):
 
 @runs(ensembles.stacking_cv)
 def test_the_stacked_blend_is_optimal(answer, tables):
-    complete = keyed(tables.sql(f"WITH {ensembles_sql.MEMBERS_CTE} FROM wide WHERE n_members = 3"), "pair_id")
+    complete = keyed(
+        tables.sql(f"WITH {ensembles_sql.MEMBERS_CTE} FROM wide WHERE n_members = 3"), "pair_id"
+    )
     rows = keyed(answer)
     assert rows.keys() == {key for key in tables.texts if key[1] in complete}
     assert_balanced_folds(rows.values())
-    assert_optimal_scores(rows.values(), [[complete[key[1]][model] for model in MODELS] for key in rows])
+    assert_optimal_scores(
+        rows.values(), [[complete[key[1]][model] for model in MODELS] for key in rows]
+    )
 
 
 @runs(training.lr_coefficients)
@@ -121,7 +127,11 @@ def test_overlap_coefficients(answer, tables):
 @runs(training.lr_test_probabilities)
 def test_overlap_probabilities(answer, tables):
     counts, weights = overlap_model(tables)
-    scores = {key: brute_force.predict(np.log1p(counts[key]), weights) for key in counts if key[0] == "test"}
+    scores = {
+        key: brute_force.predict(np.log1p(counts[key]), weights)
+        for key in counts
+        if key[0] == "test"
+    }
     expected = [(key[1], *counts[key], 1 - score, score) for key, score in scores.items()]
     assert_same_rows(answer, expected, tolerance=1e-7)
 
@@ -129,12 +139,16 @@ def test_overlap_probabilities(answer, tables):
 @runs(training.score_later_test_set)
 def test_a_saved_model_scores_sets_it_never_saw(answer, tables):
     sets = {row["pair_id"]: row["test_set"] for row in tables.rows("test_pairs")}
-    fitted = [text for key, text in tables.texts.items() if key[0] == "train" or sets[key[1]] == "a"]
+    fitted = [
+        text for key, text in tables.texts.items() if key[0] == "train" or sets[key[1]] == "a"
+    ]
     rows = keyed(answer, "pair_id")
     assert {pair_id: row["test_set"] for pair_id, row in rows.items()} == sets
     known = brute_force.tfidf_rows([tables.texts["test", pair_id] for pair_id in rows], fitted)
     assert answer["n_known_terms"].to_pylist() == list(map(len, known))
-    assert_equal_within_groups(answer["score"].to_pylist(), (frozenset(row.items()) for row in known))
+    assert_equal_within_groups(
+        answer["score"].to_pylist(), (frozenset(row.items()) for row in known)
+    )
 
 
 @runs(training.skip_models_job)
@@ -152,8 +166,8 @@ def test_skipped_models_contribute_their_saved_scores(answer, tables):
 def test_every_line_of_the_newest_test_files_is_accounted_for(answer, tables):
     newest = f"""
         WITH {deliveries_sql.PARSED_CTE} SELECT file_name, line_no, status FROM parsed
-        QUALIFY rank() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, delivery_id DESC) = 1
-            AND split = 'test' AND status <> 'empty'"""
+        QUALIFY split = 'test' AND status <> 'empty' AND rank() OVER (
+            PARTITION BY file_name ORDER BY delivered_at DESC, delivery_id DESC) = 1"""
     assert_same_rows(answer.drop("score"), tables.sql(newest))
     assert all((row["score"] is not None) == (row["status"] == "ok") for row in answer.to_pylist())
 
@@ -165,5 +179,7 @@ def test_the_grid_marks_its_best_cell(answer):
     assert len({row["mean_auc"] for row in rows.values()}) == 9
     for row in rows.values():
         aucs = row["fold_aucs"]
-        assert (len(aucs), row["mean_auc"], row["std_auc"]) == pytest.approx((5, np.mean(aucs), np.std(aucs)))
+        assert (len(aucs), row["mean_auc"], row["std_auc"]) == pytest.approx(
+            (5, np.mean(aucs), np.std(aucs))
+        )
         assert row["best"] == (row["mean_auc"] == max(answer["mean_auc"].to_pylist()))

@@ -58,7 +58,9 @@ def test_exact_neighbours(answer, true_neighbours):
 def test_neighbours_do_not_depend_on_the_tiling(spark):
     values = np.random.default_rng(1).integers(-1, 2, (40, 3)).astype(float)
     named = {f"token {at}": vector for at, vector in enumerate(values)}
-    table = table_of(spark, "word_vectors", [(name, vector.tolist()) for name, vector in named.items()])
+    table = table_of(
+        spark, "word_vectors", [(name, vector.tolist()) for name, vector in named.items()]
+    )
     assert_same_rows(nearest_tokens(table, k=4, tile_side=7), neighbours_by_sorting(named, 4))
     assert_same_rows(nearest_tokens(table, k=50, tile_side=2), neighbours_by_sorting(named, 50))
 
@@ -70,7 +72,9 @@ def test_approximate_neighbours_find_most_true_ones(answer, true_neighbours, wor
     for (token, neighbour), row in found.items():
         first, second = word_vectors[token], word_vectors[neighbour]
         assert token != neighbour and row["place"] <= 10
-        assert abs(row["cosine"] - first @ second / np.sqrt((first @ first) * (second @ second))) < 1e-9
+        assert abs(
+            row["cosine"] - first @ second / np.sqrt((first @ first) * (second @ second))
+        ) < 1e-9
     hits = sum(row["cosine"] >= tenth[token] - 1e-9 for (token, _), row in found.items())
     assert hits >= 0.88 * len(true_neighbours)
 
@@ -103,7 +107,9 @@ def test_loaded_vectors_equal_the_saved_ones(answer, tables, word_vectors):
         token for (split, _), tokens in tables.tokens.items() if split == "test" for token in tokens
     )
     known = {token: vector.tolist() for token, vector in word_vectors.items()}
-    assert_same_rows(answer, [(token, n, known.get(token)) for token, n in counts.items()], tolerance=0)
+    assert_same_rows(
+        answer, [(token, n, known.get(token)) for token, n in counts.items()], tolerance=0
+    )
 
 
 def test_saving_replaces_a_model_and_loading_checks_it(spark, tmp_path):
@@ -114,7 +120,9 @@ def test_saving_replaces_a_model_and_loading_checks_it(spark, tmp_path):
     assert (loaded.width, as_tuples(loaded.table)) == (2, [(" ", [0.0, 0.5])])
 
     stray = pa.table({"token": ["stray"], "vector": pa.array([[1.0]], pa.list_(pa.float32()))})
-    pq.write_table(stray, local_path(VersionedFolder(spark, path).current()) / "vectors" / "stray.parquet")
+    pq.write_table(
+        stray, local_path(VersionedFolder(spark, path).current()) / "vectors" / "stray.parquet"
+    )
     with pytest.raises(ValueError, match="should hold 1 vectors of width 2"):
         WordVectors.load(spark, path)
 
@@ -129,7 +137,9 @@ def test_every_token_gets_a_vector(answer, tables):
 
 @runs(vectors.encoder_vectors)
 def test_pooled_vectors_of_the_transformer(answer, tables):
-    assert_same_rows(answer, [(*key, vector) for key, (vector, _) in tables.encoder_outputs.items()])
+    assert_same_rows(
+        answer, [(*key, vector) for key, (vector, _) in tables.encoder_outputs.items()]
+    )
 
 
 @runs(vectors.bert_checkpoint_scoring)
@@ -143,13 +153,16 @@ def test_streamed_pairs_get_the_same_scores(answer, tables):
     assert_same_rows(answer, [(key[1], score) for key, (_, score) in outputs if key[0] == "test"])
 
 
-def test_a_transformer_too_large_to_broadcast_gives_the_same_vectors(spark_without_broadcast, tables):
+def test_a_transformer_too_large_to_broadcast_gives_the_same_vectors(
+    spark_without_broadcast, tables
+):
     found = vectors.encoder_vectors(spark_without_broadcast, tables.folder)
     assert_same_rows(found, [(*key, vector) for key, (vector, _) in tables.encoder_outputs.items()])
 
 
 @pytest.mark.parametrize(
-    ("tensor", "rows"), [("piece", "row_no > 5000"), ("layer2.key.weight", "row_no = 3"), ("head.bias", "true")]
+    ("tensor", "rows"),
+    [("piece", "row_no > 5000"), ("layer2.key.weight", "row_no = 3"), ("head.bias", "true")],
 )
 def test_weights_that_do_not_fit_are_refused(spark, tables, tensor, rows):
     lost = (F.col("tensor") == tensor) & F.expr(rows)

@@ -60,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     what = train.add_mutually_exclusive_group()
     what.add_argument("--model", choices=[*MODELS, ALL_MODELS], default=ALL_MODELS)
     what.add_argument("--ensemble-only", action="store_true", help="blend the last score files")
-    train.add_argument("--skip", choices=MODELS, nargs="+", default=[], help="reuse their last scores")
+    train.add_argument(
+        "--skip", choices=MODELS, nargs="+", default=[], help="reuse their last scores"
+    )
     train.set_defaults(command=_train)
 
     files = commands.add_parser("score-files", parents=[job], help="score a folder of pair files")

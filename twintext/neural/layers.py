@@ -28,7 +28,7 @@ _NORMAL_PDF = np.exp(-(_GRID**2) / 2) / math.sqrt(2 * math.pi)
 
 @dataclass(frozen=True)
 class Layers:
-    """Layers over named ``weights``. Training also supplies ``gradients`` and a ``random`` source."""
+    """Layers over named ``weights``. Training adds ``gradients`` and a ``random`` source."""
 
     weights: dict[str, np.ndarray]
     gradients: dict[str, np.ndarray] = field(default_factory=dict)
@@ -79,7 +79,9 @@ def gelu(x: np.ndarray) -> Output:
     offset = inside - point
     rise = offset * (1 + offset * (offset * (point * point - 1) / 6 - point / 2))
     cdf = _NORMAL_CDF.astype(x.dtype).take(at) + _NORMAL_PDF.astype(x.dtype).take(at) * rise
-    return x * cdf, lambda dy: dy * (cdf + x * np.exp(-inside * inside / 2) / math.sqrt(2 * math.pi))
+    return x * cdf, lambda dy: dy * (
+        cdf + x * np.exp(-inside * inside / 2) / math.sqrt(2 * math.pi)
+    )
 
 
 def chain(x: np.ndarray, *steps: Callable[[np.ndarray], Output]) -> Output:

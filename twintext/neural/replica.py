@@ -37,7 +37,11 @@ class Replica:
         return pa.array(logistic(margins))
 
     def train(
-        self, examples: pa.Table, settings: TrainingSettings, steps: float, random: np.random.Generator
+        self,
+        examples: pa.Table,
+        settings: TrainingSettings,
+        steps: float,
+        random: np.random.Generator,
     ) -> pa.Table:
         """One shuffled pass of AdamW that continues after ``steps`` earlier batches.
 
@@ -106,10 +110,13 @@ def _adam_step(
 ) -> np.ndarray:
     """Update ``state`` in place by AdamW (Loshchilov and Hutter, 2019), and return it."""
     weights, mean, square = state
-    mean += (1 - _MEAN_DECAY) * (gradient - mean)
-    square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+    mean *= _MEAN_DECAY
+    mean += (1 - _MEAN_DECAY) * gradient
+    square *= _SQUARE_DECAY
+    square += (1 - _SQUARE_DECAY) * gradient * gradient
     if settings.weight_decay:
         weights *= 1 - settings.learning_rate * settings.weight_decay
-    rate = settings.learning_rate / (1 - _MEAN_DECAY**steps)
-    weights -= rate * mean / (np.sqrt(square / (1 - _SQUARE_DECAY**steps)) + _EPSILON)
+    correction = (1 - _SQUARE_DECAY**steps) ** 0.5
+    rate = settings.learning_rate * correction / (1 - _MEAN_DECAY**steps)
+    weights -= rate * mean / (np.sqrt(square) + _EPSILON * correction)
     return state

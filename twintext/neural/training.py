@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from twintext.neural.layers import Network
 from twintext.neural.replica import STATE_PARTS, Replica
 from twintext.neural.weights import Layout, Shards, split_into_portions
+from twintext.operators.shards import SHARD
 from twintext.runtime import task_count
 from twintext.settings import TrainingSettings
 
@@ -50,7 +51,7 @@ def train_epochs(
     labelled = examples.where(F.col("label").isNotNull())
     n_examples = labelled.count()
     workers = settings.workers or _default_workers(examples, n_examples, n_models, settings)
-    n_portions = math.ceil(n_examples / (workers * settings.batch_size * settings.sync_batches))
+    n_portions = round(n_examples / (workers * settings.batch_size * settings.sync_batches))
     portions = [
         _deal(network, _for_each_model(portion, n_models), n_models, workers)
         for portion in split_into_portions(labelled, n_portions)
@@ -88,7 +89,9 @@ def apply_models(
         values = compute(Replica(network, rows, dtype), shard["inputs"].combine_chunks())
         return shard.select(kept.names).append_column(output, values)
 
-    n_tasks = task_count(examples.sparkSession, n_models * most_per_model, EXAMPLES_PER_SCORING_SHARD)
+    n_tasks = task_count(
+        examples.sparkSession, n_models * most_per_model, EXAMPLES_PER_SCORING_SHARD
+    )
     shards = _deal(network, examples, n_models, math.ceil(n_tasks / n_models))
     return shards.apply(weights, apply_to_shard, f"{kept.toDDL()}, {output} {data_type}")
 
@@ -107,12 +110,14 @@ def _for_each_model(examples: DataFrame, n_models: int) -> DataFrame:
 
 
 def _deal(network: Network, examples: DataFrame, n_models: int, per_model: int) -> Shards:
-    return Shards.deal(examples, n_models, per_model, Layout(network).n_rows, network.n_embeddings > 0)
+    return Shards.deal(
+        examples, n_models, per_model, Layout(network).n_rows, network.n_embeddings > 0
+    )
 
 
 def _train_shard(
     network: Network, settings: TrainingSettings, seed: list[int], shard: pa.Table, rows: pa.Table
 ) -> pa.Table:
-    random = np.random.default_rng([*seed, shard["shard"][0].as_py()])
+    random = np.random.default_rng([*seed, shard[SHARD][0].as_py()])
     steps = max(rows["steps"].unique().to_pylist())
     return Replica(network, rows).train(shard, settings, steps, random)

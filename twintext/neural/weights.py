@@ -19,11 +19,11 @@ from twintext.functions.arrays import from_matrix, to_matrix, to_numpy
 from twintext.neural.layers import Network
 from twintext.operators.corpus import PAIR_KEY
 from twintext.operators.shards import SHARD, map_shards_with_vectors, reduce_vectors, shard_of
-from twintext.runtime import materialize, scratch_folder
+from twintext.runtime import local_frame, materialize, scratch_folder, task_count
 
 WEIGHT_SCHEMA = "model int, row_id bigint, vector array<float>"
 _ROWS_PER_DRAW = 8192
-_DRAWS_PER_TASK = 16
+_ROWS_PER_TASK = 250_000
 
 ShardFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -37,25 +37,32 @@ class Layout:
         self.n_rows = sum(sizes)
         ends = (np.cumsum(sizes) - self.n_rows).tolist()
         self.row_ids = {
-            name: range(end - size, end) for name, size, end in zip(self.shapes, sizes, ends, strict=True)
+            name: range(end - size, end)
+            for name, size, end in zip(self.shapes, sizes, ends, strict=True)
         }
 
     def tensors(self, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Named views into a matrix that starts with the negative rows, in order."""
         return {
-            name: rows[self.row_ids[name][0] + self.n_rows :].reshape(-1)[: math.prod(shape)].reshape(shape)
+            name: rows[
+                self.row_ids[name][0] + self.n_rows :
+            ].reshape(-1)[: math.prod(shape)].reshape(shape)
             for name, shape in self.shapes.items()
         }
 
 
-def weight_rows(model: int, row_ids: Sequence[int], matrix: np.ndarray, **figures: float) -> pa.Table:
+def weight_rows(
+    model: int, row_ids: Sequence[int], matrix: np.ndarray, **figures: float
+) -> pa.Table:
     """A matrix as rows of the weight table, each also carrying the given ``figures``."""
     columns = {
         "model": np.full(len(matrix), model, np.int32),
         "row_id": np.asarray(row_ids, np.int64),
         "vector": from_matrix(matrix.astype(np.float32, copy=False)),
     }
-    return pa.table(columns | {name: np.full(len(matrix), float(value)) for name, value in figures.items()})
+    return pa.table(
+        columns | {name: np.full(len(matrix), float(value)) for name, value in figures.items()}
+    )
 
 
 def weight_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -75,22 +82,25 @@ def random_rows(
 
     Tasks draw them in seeded blocks, so a retried task draws the same.
     """
-    blocks = [
-        (model, row_ids[first : first + _ROWS_PER_DRAW], draw)
-        for model in models
-        for row_ids, draw in draws.items()
-        for first in range(0, len(row_ids), _ROWS_PER_DRAW)
-    ]
+    ranges = list(draws.items())
 
     def draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number in batch["id"].to_pylist():
-                model, row_ids, draw = blocks[number]
-                matrix = draw(np.random.default_rng([seed, number]), len(row_ids))
-                yield from weight_rows(model, row_ids, matrix).to_batches()
-
-    numbers = spark.range(len(blocks), numPartitions=max(1, math.ceil(len(blocks) / _DRAWS_PER_TASK)))
-    return numbers.mapInArrow(draw_blocks, WEIGHT_SCHEMA)
+            for model, at, first in zip(*batch.to_pydict().values(), strict=True):
+                row_ids, draw = ranges[at]
+                block = row_ids[first : first + _ROWS_PER_DRAW]
+                matrix = draw(np.random.default_rng([seed, model, at, first]), len(block))
+                yield from weight_rows(model, block, matrix).to_batches()
+
+    sizes = [
+        (model, at, len(row_ids)) for model in models for at, row_ids in enumerate(draws) if row_ids
+    ]
+    first = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(_ROWS_PER_DRAW))).alias("first")
+    blocks = local_frame(
+        spark, sizes, "model int, at int, size bigint"
+    ).select("model", "at", first)
+    n_tasks = task_count(spark, sum(size for *_, size in sizes), _ROWS_PER_TASK)
+    return blocks.repartition(n_tasks, *blocks.columns).mapInArrow(draw_blocks, WEIGHT_SCHEMA)
 
 
 def random_weights(
@@ -107,7 +117,9 @@ def random_weights(
         if name.startswith("head") or not head_only
     }
     if not head_only:
-        draws[range(network.n_embeddings)] = lambda random, n: random.normal(size=(n, network.width))
+        draws[range(network.n_embeddings)] = lambda random, n: random.normal(
+            size=(n, network.width)
+        )
     return random_rows(spark, models, draws, seed)
 
 
@@ -117,7 +129,7 @@ class Shards:
 
     examples: DataFrame
     wanted: DataFrame
-    n_tasks: int
+    n_shards: int
 
     @classmethod
     def deal(
@@ -126,7 +138,9 @@ class Shards:
         """Deal examples of models 1 to ``n_models``, whose ``inputs`` are ids if it ``embeds``."""
         shard = (F.col("model") - 1) * per_model + shard_of(per_model, *PAIR_KEY)
         examples = examples.withColumn(SHARD, shard)
-        row_id = F.explode(F.slice(F.sequence(F.lit(-n_negative_rows), F.lit(0)), 1, n_negative_rows))
+        row_id = F.explode(
+            F.slice(F.sequence(F.lit(-n_negative_rows), F.lit(0)), 1, n_negative_rows)
+        )
         wanted = examples.select(SHARD, "model").distinct().withColumn("row_id", row_id)
         if embeds:
             tokens = examples.select(SHARD, "model", F.explode("inputs").alias("row_id")).distinct()
@@ -136,9 +150,13 @@ class Shards:
 
     def apply(self, weights: DataFrame, function: ShardFunction, schema: str) -> DataFrame:
         """Run ``function`` on each shard's examples and weight rows."""
-        return map_shards_with_vectors(self.examples, self.wanted, weights, self.n_tasks, function, schema)
+        return map_shards_with_vectors(
+            self.examples, self.wanted, weights, self.n_shards, function, schema
+        )
 
-    def train(self, weights: DataFrame, function: ShardFunction, figures: Sequence[str] = ()) -> DataFrame:
+    def train(
+        self, weights: DataFrame, function: ShardFunction, figures: Sequence[str] = ()
+    ) -> DataFrame:
         """Let each shard improve its copy of the weights, then average every row's copies.
 
         This is local SGD with model averaging (McDonald, Hall and Mann, 2010). ``figures`` name

@@ -14,11 +14,15 @@ from twintext.runtime import spread
 from twintext.settings import TextSettings
 
 PAIR_KEY = ["split", "pair_id"]
+# The key for groups and windows: Spark sorts much faster when the first column tells rows apart.
+BY_PAIR = ["pair_id", "split"]
 TRAIN = "train"
 TEST = "test"
 
 
-def prepare_pairs(pairs: DataFrame, split: str, settings: TextSettings = TextSettings()) -> DataFrame:
+def prepare_pairs(
+    pairs: DataFrame, split: str, settings: TextSettings = TextSettings()
+) -> DataFrame:
     """Corpus rows for the pairs of one split, from a batch or a stream."""
     label = binary_label(F.col("label")) if split == TRAIN else F.lit(None).cast("int")
     questions = {name: filled(F.col(name), settings.fill) for name in ("q1", "q2")}

@@ -106,7 +106,10 @@ def compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
-        .when((F.col("old.q1") != F.col("new.q1")) | (F.col("old.q2") != F.col("new.q2")), "text_changed")
+        .when(
+            (F.col("old.q1") != F.col("new.q1")) | (F.col("old.q2") != F.col("new.q2")),
+            "text_changed",
+        )
         .when(~F.col("old.label").eqNullSafe(F.col("new.label")), "relabelled")
         .otherwise("same")
     )

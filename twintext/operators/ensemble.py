@@ -13,12 +13,13 @@ from twintext.functions.scores import count_present, simple_mean, tie_key, weigh
 from twintext.operators.joins import lookup
 from twintext.operators.metrics import roc_auc
 from twintext.operators.ordering import running_sums
-from twintext.runtime import local_frame, materialize
+from twintext.runtime import local_frame, materialize, task_count
 from twintext.settings import MODEL_WEIGHTS, MODELS
 
 # Blends are compared to this many decimals, so that the order of additions cannot break a tie.
 BLEND_DECIMALS = 12
 BLEND_COLUMNS = {"simple": "simple", "weighted": "weighted", "rank": "rank_mean"}
+_BLENDS_PER_TASK = 2_000_000
 
 
 def is_valid_score() -> Column:
@@ -97,12 +98,16 @@ def with_blends(members: DataFrame, weights: Mapping[str, float] = MODEL_WEIGHTS
     return with_ranks(members).withColumns(blends).select(*members.columns, *BLEND_COLUMNS.values())
 
 
-def blend(members: DataFrame, method: str, weights: Mapping[str, float] = MODEL_WEIGHTS) -> DataFrame:
-    """Add ``n_members`` and ``score``, the simple, weighted or rank blend; null without a member."""
+def blend(
+    members: DataFrame, method: str, weights: Mapping[str, float] = MODEL_WEIGHTS
+) -> DataFrame:
+    """Add ``n_members`` and their simple, weighted or rank blend, ``score``; null without any."""
     if method == "rank":
         rows, score = with_ranks(members), F.col("rank_mean")
     else:
-        rows, score = members, {"simple": simple_mean(MODELS), "weighted": weighted_mean(weights)}[method]
+        rows, score = members, {
+            "simple": simple_mean(MODELS), "weighted": weighted_mean(weights)
+        }[method]
     return rows.select(*members.columns, n_members(), score.alias("score"))
 
 
@@ -117,7 +122,9 @@ def compare_methods(held_out: DataFrame, weights: Mapping[str, float] = MODEL_WE
     scored = with_ranks(held_out).select("label", *keys).unpivot("label", None, "method", "score")
     n_pairs = F.coalesce(F.col("n_positive") + F.col("n_negative"), F.lit(0)).alias("n_pairs")
     names = local_frame(held_out.sparkSession, zip(methods), "method string")
-    return names.join(roc_auc(scored, ["method"]), "method", "left").select("method", n_pairs, "auc")
+    return names.join(
+        roc_auc(scored, ["method"]), "method", "left"
+    ).select("method", n_pairs, "auc")
 
 
 def search_weights(held_out: DataFrame) -> DataFrame:
@@ -126,11 +133,15 @@ def search_weights(held_out: DataFrame) -> DataFrame:
     Ties favour the transformer, then the recurrent model.
     """
     shares = [(10 - lstm - bert, lstm, bert) for bert in range(11) for lstm in range(11 - bert)]
-    candidates = held_out.select(
+    held_out = materialize(held_out)
+    n_tasks = task_count(held_out.sparkSession, held_out.count() * len(shares), _BLENDS_PER_TASK)
+    candidates = held_out.repartition(n_tasks, "pair_id").select(
         "label", *MODELS, F.posexplode(F.lit(list(map(list, shares)))).alias("candidate", "tenths")
     )
     blended = sum(F.col("tenths")[at] * F.col(model) for at, model in enumerate(MODELS)) / 10
-    scored = candidates.select("candidate", "label", tie_key(blended, BLEND_DECIMALS).alias("score"))
+    scored = candidates.select(
+        "candidate", "label", tie_key(blended, BLEND_DECIMALS).alias("score")
+    )
     aucs = dict(roc_auc(scored, ["candidate"]).select("candidate", "auc").dropna().collect())
     best = max(aucs, key=lambda candidate: (aucs[candidate], candidate), default=None)
     rows = [(*tenths, aucs.get(at), at == best) for at, tenths in enumerate(shares)]

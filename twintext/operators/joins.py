@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from twintext.functions.scores import count_present
 from twintext.runtime import broadcast_limit, materialize
 
 ROWS_PER_SALT = 20_000
 _SAMPLE_SHARE = 0.01
-# Bounds the broadcast list of hot keys. A key outside it holds less than this fraction's inverse.
+# Bounds the broadcast list of hot keys. A key that misses it holds under 1/200,000 of the rows.
 _MAX_HOT_KEYS = 200_000
+_MAX_SALTS = 50_000
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -34,15 +36,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measure_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or a left join.
 
-    A small table is broadcast, and a larger one joined with salted keys. The table is read twice,
-    so pass a stored or materialized one.
+    A small table is broadcast, and a larger one goes through ``salted_join``. The table is read
+    more than once, so pass a stored or materialized one.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, frequency)
 
 
 def salted_join(
@@ -50,29 +58,33 @@ def salted_join(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    frequency: str | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` into parts of about ``rows_per_salt``.
 
-    A sample only decides how finely a key is split; every row takes part in the join.
+    ``frequency`` names a column of the table that says how many rows have the key. Without one, a
+    sample of the rows tells. It only decides how finely a key is split; every row is joined.
     """
-    key_hash = F.xxhash64(*on)
-    n_salts = F.ceil(F.count("*") / (_SAMPLE_SHARE * rows_per_salt))
-    hot_keys = materialize(
-        rows.sample(_SAMPLE_SHARE, seed=0)
-        .groupBy(key_hash.alias("_key_hash"))
-        .agg(n_salts.alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"))
-        .limit(_MAX_HOT_KEYS)
-    )
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    if frequency is None:
+        sample = rows.sample(_SAMPLE_SHARE, seed=0)
+        sizes = sample.groupBy(key_hash).agg((F.count("*") / _SAMPLE_SHARE).alias("size"))
+    else:
+        sizes = table.select(key_hash, F.col(frequency).alias("size"))
+    hottest = sizes.where(
+        F.col("size") > rows_per_salt
+    ).orderBy(F.desc("size")).limit(_MAX_HOT_KEYS)
+    n_salts = F.least(F.ceil(F.col("size") / rows_per_salt), F.lit(_MAX_SALTS))
+    hot_keys = materialize(hottest.groupBy("_key_hash").agg(F.max(n_salts).alias("_n_salts")))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key_hash", key_hash)
-        marked = marked.join(F.broadcast(hot_keys), "_key_hash", "left")
+        marked = frame.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*frame.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_n_salts", F.lit(1))
-    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # A row with a null key matches nothing, so it may go anywhere.
+    row_salts = F.when(count_present(on) == len(on), salts).otherwise(_MAX_SALTS)
+    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), row_salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

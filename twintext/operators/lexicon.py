@@ -1,13 +1,13 @@
 """Giving a batch function the entries of a word list of any size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twintext.operators.corpus import PAIR_KEY
+from twintext.operators.corpus import BY_PAIR
 from twintext.operators.joins import fits_broadcast, salted_join
 
 BatchFunction = Callable[[pa.Array], pa.Array]
@@ -35,7 +35,6 @@ class Lexicon:
         prepare: Callable[[pa.Table], BatchFunction],
         name: str,
         data_type: str,
-        key: Sequence[str] = PAIR_KEY,
     ) -> DataFrame:
         """Add the column ``name``, computed from ``source`` by the function ``prepare(entries)``.
 
@@ -56,11 +55,13 @@ class Lexicon:
             return prepare(pa.Table.from_struct_array(pc.list_flatten(entries)))(values)
 
         longest = self._entries.agg(F.max(F.length(self._word))).first()[0] or 1
-        wanted = rows.select(*key, F.explode(F.array_distinct(candidates(longest))).alias(self._word))
+        wanted = rows.select(
+            *BY_PAIR, F.explode(F.array_distinct(candidates(longest))).alias(self._word)
+        )
         found = (
             salted_join(wanted, self._entries, [self._word])
-            .groupBy(*key)
+            .groupBy(*BY_PAIR)
             .agg(F.collect_list(F.struct(*self._entries.columns)).alias("_entries"))
         )
-        joined = rows.join(found.hint("merge"), list(key), "left")
+        joined = rows.join(found.hint("merge"), BY_PAIR, "left")
         return joined.withColumn(name, with_joined_entries(source, "_entries")).drop("_entries")

@@ -70,7 +70,9 @@ def _with_ones(features: pa.Array, n_features: int) -> np.ndarray:
     return np.column_stack([to_matrix(features, n_features), np.ones(len(features))])
 
 
-def _loss_derivatives(fits: Sequence[Fit], weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _loss_derivatives(
+    fits: Sequence[Fit], weights: np.ndarray, batch: pa.RecordBatch
+) -> np.ndarray:
     """Per fit, the batch's Hessian, with its gradient and then its loss as an extra last row."""
     size = weights.shape[1]
     features, labels = _with_ones(batch["features"], size - 1), to_numpy(batch["label"])

@@ -94,7 +94,7 @@ def best_epochs(epoch_aucs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def summarize_folds(fold_aucs: DataFrame, by: Sequence[str], auc: str = "auc") -> DataFrame:
-    """Per group ``n_folds`` with an AUC, their ``mean_auc`` and population deviation ``std_auc``."""
+    """Per group: ``n_folds`` with an AUC, ``mean_auc`` and population deviation ``std_auc``."""
     deviation = F.when(F.min(auc) == F.max(auc), 0.0).otherwise(F.stddev_pop(auc))
     return (
         fold_aucs.where(F.col(auc).isNotNull())

@@ -38,12 +38,14 @@ def nearest_tokens(vectors: DataFrame, k: int, tile_side: int = TILE_SIDE) -> Da
 def approximate_nearest_tokens(
     vectors: DataFrame, k: int, probes: int = PROBED_CELLS, seed: int = 0
 ) -> DataFrame:
-    """Like ``nearest_tokens``, but each token searches only its ``probes`` nearest k-means cells."""
+    """Like ``nearest_tokens``, but a token searches only its ``probes`` nearest k-means cells."""
     tokens = materialize(_nonzero(vectors))
     n_cells = min(math.isqrt(tokens.count()), MAX_CELLS)
     if n_cells <= probes:
         return nearest_tokens(tokens, k)
-    clustering = KMeans(k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=4, seed=seed)
+    clustering = KMeans(
+        k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=4, seed=seed
+    )
     model = clustering.fit(tokens.select(array_to_vector(F.col("vector")).alias("features")))
     centres = np.array(model.clusterCenters(), np.float32)
 
@@ -81,7 +83,9 @@ def _search_cells(seekers: DataFrame, residents: DataFrame, k: int, tile_side: i
         )
 
     tiles = tiled(seekers, "row", "column").cogroup(tiled(residents, "column", "row"))
-    candidates = tiles.applyInArrow(partial(_best_in_tile, keep=k + 1), from_arrow_schema(_CANDIDATE))
+    candidates = tiles.applyInArrow(
+        partial(_best_in_tile, keep=k + 1), from_arrow_schema(_CANDIDATE)
+    )
     nearest_first = Window.partitionBy("token").orderBy(
         tie_key(F.col("cosine"), TIE_DECIMALS).desc(), "neighbour"
     )

@@ -26,7 +26,9 @@ def overlap_features(corpus: DataFrame) -> DataFrame:
 
 def fit_overlap_model(train: DataFrame, c: float = 1.0) -> np.ndarray | None:
     """The three coefficients and the intercept; None if a class is absent and no optimum exists."""
-    examples = materialize(overlap_features(train).select("features", "label", F.lit(1).alias("fold")))
+    examples = materialize(
+        overlap_features(train).select("features", "label", F.lit(1).alias("fold"))
+    )
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     return None if lowest == highest else fit_dense(examples, len(OVERLAP_COUNTS), [Fit(c=c)])[0]
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from twintext.operators.ordering import running_maxima
 
 LINE_KEY = ["log_id", "line_no"]
-ENTRY_SCHEMA = "log_id bigint, line_no bigint, logged_at timestamp_ntz, level string, message string"
+ENTRY_SCHEMA = (
+    "log_id bigint, line_no bigint, logged_at timestamp_ntz, level string, message string"
+)
 
 _ENTRY = r"(?s)\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - trainer - (INFO|WARNING|ERROR) - (.*)"
 _TIME_LENGTH = len("2024-01-31 23:59:59,999")
@@ -73,7 +75,9 @@ def _within_runs(entries: DataFrame, **carried: Column) -> DataFrame:
 def logged_metrics(entries: DataFrame) -> DataFrame:
     """One row per logged size, loss or AUC, with the run, fold and epoch that it belongs to."""
     fold = _value("fold").cast("int")
-    rows = _within_runs(entries, opened=F.when(fold.isNotNull(), F.struct("line_no", fold.alias("fold"))))
+    rows = _within_runs(
+        entries, opened=F.when(fold.isNotNull(), F.struct("line_no", fold.alias("fold")))
+    )
     epoch = _value("epoch").cast("int")
     in_open_fold = epoch.isNotNull() & (F.col("opened_before.line_no") > F.col("run.line_no"))
     figures = (

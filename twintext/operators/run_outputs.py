@@ -18,7 +18,7 @@ OUTPUT_KEY = [*EPOCH_KEY, "pair_id"]
 
 
 def with_margins(outputs: DataFrame, phase: str | None = None) -> DataFrame:
-    """The outputs of a phase, with ``margin`` in place of ``logits``; null where those are broken."""
+    """The outputs of a phase, with ``margin`` in place of ``logits``; null if those are broken."""
     chosen = outputs if phase is None else outputs.where(F.col("phase") == phase).drop("phase")
     return chosen.withColumn("margin", margin(F.col("logits"))).drop("logits")
 

@@ -18,6 +18,7 @@ from twintext.functions.arrays import from_matrix, to_matrix, to_numpy
 
 SHARD = "shard"
 _TREE_FAN_IN = 16
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def shard_of(n_shards: int, *key: str | Column) -> Column:
@@ -88,7 +89,9 @@ def reduce_vectors(frame: DataFrame, key: Sequence[str], mean: bool = False) ->
         if last_key is not None:
             yield as_batch(last_key, last_sum, schema)
 
-    return frame.repartition(*key).sortWithinPartitions(*key).mapInArrow(reduce_sorted, frame.schema)
+    return frame.repartition(*key).sortWithinPartitions(*key).mapInArrow(
+        reduce_sorted, frame.schema
+    )
 
 
 def sum_over_batches(
@@ -102,17 +105,32 @@ def sum_over_batches(
     Partitions are added up in a tree, so at most ``_TREE_FAN_IN`` arrays are collected.
     """
 
+    def as_row(branch: int, total: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"branch": [branch], "total": [total.tobytes()]})
+
+    def add_up(rows: pa.Table) -> np.ndarray:
+        parts = (np.frombuffer(part.as_buffer(), dtype).reshape(shape) for part in rows["total"])
+        return sum(parts, np.zeros(shape, dtype))
+
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
         for batch in batches:
             total += summand(batch)
-        branch = [TaskContext.get().partitionId()]
-        yield pa.record_batch({"branch": branch, "vector": from_matrix(total.reshape(1, -1))})
+        yield as_row(TaskContext.get().partitionId(), total)
+
+    def sum_branch(rows: pa.Table) -> pa.Table:
+        return pa.table(as_row(rows["branch"][0].as_py(), add_up(rows)))
 
-    element = "float" if dtype is np.float32 else "double"
-    sums = frame.mapInArrow(sum_partition, f"branch bigint, vector array<{element}>")
+    schema = "branch bigint, total binary"
+    sums = frame.mapInArrow(sum_partition, schema)
     branches = frame.rdd.getNumPartitions()
     while branches > _TREE_FAN_IN:
         branches = math.ceil(branches / _TREE_FAN_IN)
-        sums = reduce_vectors(sums.withColumn("branch", F.col("branch") % branches), ["branch"])
-    return to_matrix(sums.toArrow()["vector"], math.prod(shape)).sum(axis=0).reshape(shape)
+        merged = sums.withColumn("branch", F.col("branch") % branches)
+        sums = merged.groupBy("branch").applyInArrow(sum_branch, schema)
+    return add_up(sums.toArrow())
+
+
+def fewer_tasks(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions too small to be worth the large array that each adds to a sum."""
+    return frame.coalesce(max(2, n_rows // _ROWS_WORTH_A_TASK))

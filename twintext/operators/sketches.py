@@ -30,14 +30,19 @@ def estimate_vocabulary(corpus: DataFrame, ngram_range: NgramRange = NGRAM_RANGE
     lengths = range(ngram_range[0], ngram_range[1] + 1)
     tokens = corpus.select(word_tokens(F.col("text")).alias("tokens"))
     by_length = (
-        F.struct(F.lit(n).alias("n"), word_ngrams(F.col("tokens"), n).alias("terms")) for n in lengths
+        F.struct(F.lit(n).alias("n"), word_ngrams(F.col("tokens"), n).alias("terms"))
+        for n in lengths
+    )
+    terms = tokens.select(F.inline(F.array(*by_length))).select(
+        "n", F.explode("terms").alias("term")
     )
-    terms = tokens.select(F.inline(F.array(*by_length))).select("n", F.explode("terms").alias("term"))
     sketch = F.hll_sketch_agg(F.xxhash64("term"), _LOG_REGISTERS)
     sizes = terms.groupBy("n").agg(
         F.count("*").alias("n_occurrences"), F.hll_sketch_estimate(sketch).alias("n_distinct")
     )
-    return local_frame(corpus.sparkSession, zip(lengths), "n int").join(sizes, "n", "left").fillna(0)
+    return local_frame(
+        corpus.sparkSession, zip(lengths), "n int"
+    ).join(sizes, "n", "left").fillna(0)
 
 
 def frequent_terms(corpus: DataFrame, share: float, error: float) -> DataFrame:
@@ -63,7 +68,7 @@ def frequent_terms(corpus: DataFrame, share: float, error: float) -> DataFrame:
 
 
 def length_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per split and ``percent``: ``n_pairs``, and ``n_tokens``, that quantile of the token count."""
+    """Per split and ``percent``: ``n_pairs`` and that quantile of the length, ``n_tokens``."""
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx(F.size("tokens"), shares, QUANTILE_ACCURACY)
     splits = rows.groupBy("split").agg(F.count("*").alias("n_pairs"), quantiles.alias("quantiles"))
@@ -81,7 +86,10 @@ def approximate_ranks(members: DataFrame) -> DataFrame:
     members = materialize(members)
     shares = array_literal((np.arange(QUANTILE_STEPS) + 0.5) / QUANTILE_STEPS, "double")
     summaries = members.agg(
-        *(F.struct(F.percentile_approx(model, shares, QUANTILE_ACCURACY), F.count(model)) for model in MODELS)
+        *(
+            F.struct(F.percentile_approx(model, shares, QUANTILE_ACCURACY), F.count(model))
+            for model in MODELS
+        )
     ).first()
     return members.withColumns(
         {
@@ -104,7 +112,9 @@ def _rank_on_grid(score: Column, grid: np.ndarray, n_scores: int) -> Column:
 
 def approximate_rank_blend(members: DataFrame) -> DataFrame:
     """Per pair ``n_members`` and ``score``, the mean of its approximate relative ranks."""
-    return approximate_ranks(members).select("pair_id", n_members(), simple_mean(MODELS).alias("score"))
+    return approximate_ranks(members).select(
+        "pair_id", n_members(), simple_mean(MODELS).alias("score")
+    )
 
 
 def approximate_auc(held_out: DataFrame) -> DataFrame:

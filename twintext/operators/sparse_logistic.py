@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from twintext.functions.arrays import Ragged, logistic, to_numpy
 from twintext.operators.logistic import Fit, pick_fold_scores
-from twintext.operators.shards import sum_over_batches
+from twintext.operators.shards import fewer_tasks, sum_over_batches
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def fit_sparse(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.
     if len(fits) * (n_features + 1) > MAX_WEIGHTS:
         raise ValueError(f"more than {MAX_WEIGHTS} weights; hash the features into fewer slots")
     labelled = examples.where(F.col("label").isNotNull())
-    labelled = labelled.select("indices", "weights", "label", "fold")
+    labelled = fewer_tasks(labelled.select("indices", "weights", "label", "fold"), labelled.count())
     penalties = np.outer([1 / fit.c for fit in fits], np.r_[np.ones(n_features), 0])
     penalties = penalties.astype(np.float32)
 

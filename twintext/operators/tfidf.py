@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from twintext.functions.scores import smooth_idf
 from twintext.functions.text import word_terms, word_tokens
-from twintext.operators.corpus import PAIR_KEY
+from twintext.operators.corpus import BY_PAIR, PAIR_KEY
 from twintext.operators.joins import lookup
 from twintext.operators.ordering import number_rows
 from twintext.runtime import materialize, task_count
@@ -30,7 +30,9 @@ def term_arrays(corpus: DataFrame, ngram_range: NgramRange = NGRAM_RANGE) -> Dat
 
 def document_frequencies(corpus: DataFrame, ngram_range: NgramRange = NGRAM_RANGE) -> DataFrame:
     """One row per ``term`` with ``df``, the number of pairs that hold it."""
-    held = term_arrays(corpus, ngram_range).select(F.explode(F.array_distinct("terms")).alias("term"))
+    held = term_arrays(corpus, ngram_range).select(
+        F.explode(F.array_distinct("terms")).alias("term")
+    )
     return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
@@ -48,7 +50,9 @@ class TermMatrix:
         explode = F.explode_outer if keep_empty else F.explode
         tokens = self.corpus.select(*PAIR_KEY, word_tokens(F.col("text")).alias("tokens"))
         term = explode(word_terms(F.col("tokens"), self.ngram_range)).alias("term")
-        return tokens.select(*PAIR_KEY, term).groupBy(*PAIR_KEY, "term").agg(F.count("*").alias("tf"))
+        return tokens.select(*PAIR_KEY, term).groupBy(*PAIR_KEY, "term").agg(
+            F.count("*").alias("tf")
+        )
 
     def frequencies(self) -> DataFrame:
         """``df`` per ``term``."""
@@ -67,7 +71,7 @@ class TermMatrix:
         return self.frequencies().withColumn("idf", self.idf())
 
     def numbered_terms(self, min_df: int = 1, max_df: int | None = None) -> DataFrame:
-        """The terms held by ``min_df`` to ``max_df`` pairs, with ``term_no`` in code point order."""
+        """The terms of ``min_df`` to ``max_df`` pairs, with ``term_no`` in code point order."""
         wanted = F.col("df").between(min_df, self.n_pairs if max_df is None else max_df)
         return number_rows(self.frequencies().where(wanted), ["term"], "term_no")
 
@@ -76,14 +80,14 @@ class TermMatrix:
         return _unit_weights(self._with_df(self.counts()), self.idf())
 
     def weights_from(self, vocabulary: DataFrame) -> DataFrame:
-        """``weight`` per pair and ``term``, with a learned ``idf``; other terms are dropped first."""
+        """``weight`` per pair and ``term`` by a learned ``idf``; other terms are dropped first."""
         known = lookup(self.counts(), materialize(vocabulary.select("term", "idf")), ["term"])
         return _unit_weights(known, F.col("idf"))
 
     def sparse_rows(self) -> DataFrame:
         """One sparse vector per pair: ``n_features``, rising term ``indices`` and ``weights``."""
         terms = self.numbered_terms()
-        entries = lookup(self.counts(keep_empty=True), terms, ["term"], "left")
+        entries = attach_terms(self.counts(keep_empty=True), terms)
         rows = collect_unit_rows(entries, F.col("term_no"), F.col("tf") * self.idf())
         n_features = F.lit(terms.count()).cast("bigint").alias("n_features")
         return rows.select(*PAIR_KEY, n_features, "indices", "weights")
@@ -112,24 +116,31 @@ class TermMatrix:
         )
 
     def _with_df(self, entries: DataFrame) -> DataFrame:
-        return lookup(entries, materialize(self.shared_terms()), ["term"], "left")
+        return attach_terms(entries, materialize(self.shared_terms()))
+
+
+def attach_terms(entries: DataFrame, terms: DataFrame) -> DataFrame:
+    """Left-join entries to ``terms`` of the same corpus, whose ``df`` tells which ones are hot."""
+    return lookup(entries, terms, ["term"], "left", frequency="df")
 
 
 def _unit_weights(entries: DataFrame, idf: Column) -> DataFrame:
     weighted = entries.select(*PAIR_KEY, "term", (F.col("tf") * idf).alias("weight"))
     weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*PAIR_KEY)))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*BY_PAIR)))
     return weighted.withColumn("weight", weight / length)
 
 
-def collect_unit_rows(entries: DataFrame, index: Column, weight: Column, *also: Column) -> DataFrame:
+def collect_unit_rows(
+    entries: DataFrame, index: Column, weight: Column, *also: Column
+) -> DataFrame:
     """Gather each pair's entries into rising ``indices`` and ``weights`` scaled to length 1.
 
     An entry without an index counts towards the ``length`` but is not listed. ``also`` are further
     aggregates per pair.
     """
     entry = F.when(index.isNotNull(), F.struct(index.alias("index"), weight.alias("weight")))
-    rows = entries.groupBy(*PAIR_KEY).agg(
+    rows = entries.groupBy(*BY_PAIR).agg(
         F.sort_array(F.collect_list(entry)).alias("entries"),
         F.sqrt(F.sum(weight * weight)).alias("length"),
         *also,
@@ -140,6 +151,6 @@ def collect_unit_rows(entries: DataFrame, index: Column, weight: Column, *also:
 
 def top_terms(weights: DataFrame, k: int) -> DataFrame:
     """The ``k`` heaviest terms of each pair with their ``place``; ties go by term."""
-    heaviest_first = Window.partitionBy(*PAIR_KEY).orderBy(F.desc("weight"), "term")
+    heaviest_first = Window.partitionBy(*BY_PAIR).orderBy(F.desc("weight"), "term")
     placed = weights.withColumn("place", F.row_number().over(heaviest_first))
     return placed.where(F.col("place") <= k).select(*PAIR_KEY, "place", "term", "weight")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twintext.functions.text import padded
-from twintext.operators.corpus import PAIR_KEY
+from twintext.operators.corpus import BY_PAIR, PAIR_KEY
 from twintext.operators.joins import lookup
 from twintext.operators.ordering import number_rows
 from twintext.runtime import local_frame, materialize
@@ -19,13 +19,18 @@ RESERVED_TOKENS = ("<PAD>", "<UNK>")
 UNKNOWN_ID = RESERVED_TOKENS.index("<UNK>")
 
 
+def _occurrences(rows: DataFrame) -> DataFrame:
+    """A plain explode would add a filter for empty arrays that segments every text once more."""
+    return rows.select(*PAIR_KEY, F.explode_outer("tokens").alias("token")).dropna(subset="token")
+
+
 def count_tokens(rows: DataFrame) -> DataFrame:
     """``freq``, the number of occurrences, per ``token``."""
-    return rows.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("freq"))
+    return _occurrences(rows).groupBy("token").agg(F.count("*").alias("freq"))
 
 
 def rank_tokens(rows: DataFrame, min_count: int = 1) -> DataFrame:
-    """``token_id`` per ``token``, following the reserved ids, by falling ``freq`` and then token."""
+    """``token_id`` per ``token``, after the reserved ids, by falling ``freq`` and then token."""
     counts = count_tokens(rows).where(F.col("freq") >= min_count)
     ranked = number_rows(counts, [F.desc("freq"), "token"], "token_id", start=len(RESERVED_TOKENS))
     return ranked.select("token", "token_id", "freq")
@@ -44,10 +49,11 @@ def look_up_tokens(rows: DataFrame, vocabulary: DataFrame, value: Column, name:
     ``value`` is computed from the vocabulary's columns, which are null for an unknown token; a
     token whose value is null is left out. The other columns of ``rows`` are kept.
     """
-    kept = [column for column in rows.columns if column != "tokens"]
+    kept = [*BY_PAIR, *rows.drop(*BY_PAIR, "tokens").columns]
     occurrences = rows.select(*kept, F.posexplode_outer("tokens").alias("position", "token"))
     entry = F.when(
-        F.col("position").isNotNull() & value.isNotNull(), F.struct("position", value.alias("value"))
+        F.col("position").isNotNull() & value.isNotNull(),
+        F.struct("position", value.alias("value")),
     )
     in_order = F.sort_array(F.collect_list(entry))["value"].alias(name)
     return lookup(occurrences, vocabulary, ["token"], "left").groupBy(*kept).agg(in_order)
@@ -90,10 +96,9 @@ def coverage_report(train: DataFrame, test: DataFrame, min_counts: Sequence[int]
     """Per ``min_count``: the size of the train vocabulary and the test text it leaves unknown."""
     counts = materialize(count_tokens(train))
     sizes = counts.agg(*(F.count_if(F.col("freq") >= least) for least in min_counts)).first()
-    occurrences = test.select(*PAIR_KEY, F.explode("tokens").alias("token"))
     unknown = (F.count_if(F.coalesce("freq", F.lit(0)) < least) for least in min_counts)
     pairs = (
-        lookup(occurrences, counts, ["token"], "left")
+        lookup(_occurrences(test), counts, ["token"], "left")
         .groupBy(*PAIR_KEY)
         .agg(F.count("*").alias("n_tokens"), F.array(*unknown).alias("n_unknown"))
     )

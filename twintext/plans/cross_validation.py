@@ -78,12 +78,22 @@ class CrossValidation:
             Metric("std_auc", self.std_auc),
         ]
 
+    def log(self) -> None:
+        """Log the AUCs, in the words that ``operators.run_logs`` understands."""
+        if self.mean_auc is not None:
+            for fold in self.folds.numbers:
+                self._log_fold(fold)
+            logger.info("Mean AUC: %.4f ± %.4f", self.mean_auc, self.std_auc)
+
+    def _log_fold(self, fold: int) -> None:
+        logger.info("Fold %d AUC: %.4f", fold, self.fold_aucs[fold - 1])
+
 
 @dataclass(frozen=True)
 class EpochCrossValidation(CrossValidation):
     """The outcome for a network, with the ``losses`` and ``aucs`` of each fold's epochs.
 
-    Held-out scores come from the fold's best epoch, and test scores from the last one.
+    Held-out scores come from the fold's best epoch, and test scores usually from the last one.
     """
 
     losses: list[list[float]]
@@ -105,9 +115,18 @@ class EpochCrossValidation(CrossValidation):
             for epoch, value in enumerate(by_epoch, 1)
         ]
 
+    def _log_fold(self, fold: int) -> None:
+        logger.info("Fold %d", fold)
+        for epoch, figures in enumerate(
+            zip(self.losses[fold - 1], self.aucs[fold - 1], strict=True), 1
+        ):
+            logger.info("Epoch %d, Loss: %.4f, Val AUC: %.4f", epoch, *figures)
+        super()._log_fold(fold)
+
 
-def _of_fold(values: Sequence) -> Column:
-    return F.get(F.lit(list(values)), F.col("fold") - 1)
+def _of_fold(values: Sequence, fold: str = "fold") -> Column:
+    """Of one value per fold, that of the row's fold; null for a row without one."""
+    return F.get(F.lit(list(values)), F.col(fold) - 1)
 
 
 def _best_epochs(aucs: list[list[float]]) -> list[int]:
@@ -144,43 +163,60 @@ def cross_validate_linear(
 
 
 def cross_validate_network(
-    network: Network, weights: DataFrame, inputs: DataFrame, folds: Folds, settings: TrainingSettings
+    network: Network,
+    weights: DataFrame,
+    inputs: DataFrame,
+    folds: Folds,
+    settings: TrainingSettings,
 ) -> EpochCrossValidation:
     """Cross-validate a network on ``inputs`` per pair, from starting ``weights`` for each fold."""
     folds.require_both_classes()
     examples = materialize(folds.attach(inputs.select(*PAIR_KEY, "inputs")))
     epochs = []
-    for epoch in train_epochs(network, weights, examples, len(folds.numbers), settings, folds.settings.seed):
-        logger.info("Epoch %d, mean loss %.4f", epoch.number, statistics.fmean(epoch.losses.values()))
+    for epoch in train_epochs(
+        network, weights, examples, len(folds.numbers), settings, folds.settings.seed
+    ):
+        logger.info(
+            "Trained epoch %d of all folds, mean loss %.4f",
+            epoch.number,
+            statistics.fmean(epoch.losses.values()),
+        )
         epochs.append(epoch)
 
-    scored = _score_epochs(network, epochs, examples, folds)
+    scored = _score_epochs(network, epochs, examples, folds, settings.keep_best)
     measured = roc_auc(scored.where(F.col("fold").isNotNull()), ["fold", "epoch"]).collect()
     auc_of = {(row.fold, row.epoch): row.auc for row in measured}
     aucs = [[auc_of[fold, epoch.number] for epoch in epochs] for fold in folds.numbers]
     losses = [[epoch.losses[fold] for epoch in epochs] for fold in folds.numbers]
 
-    chosen = scored.where(F.col("fold").isNull() | (F.col("epoch") == _of_fold(_best_epochs(aucs))))
-    scores = chosen.groupBy(*EXAMPLE_KEY).agg(F.avg("score").alias("score"))
+    counts = F.col("epoch") == _of_fold(_best_epochs(aucs), "model_fold")
+    if not settings.keep_best:
+        counts |= F.col("fold").isNull()
+    scores = scored.where(counts).groupBy(*EXAMPLE_KEY).agg(F.avg("score").alias("score"))
     return EpochCrossValidation(folds, materialize(scores), losses, aucs)
 
 
 def _score_epochs(
-    network: Network, epochs: Sequence[Epoch], examples: DataFrame, folds: Folds
+    network: Network,
+    epochs: Sequence[Epoch],
+    examples: DataFrame,
+    folds: Folds,
+    test_every_epoch: bool,
 ) -> DataFrame:
-    """Score held-out pairs after every epoch, and test pairs with every fold's last weights.
+    """Score held-out pairs after every epoch, and test pairs with the weights of every fold.
 
     It takes a single job, in which each epoch of each fold counts as a model of its own.
     """
     n_folds, n_models = len(folds.numbers), len(folds.numbers) * len(epochs)
+    model = F.col("model")
     renumbered = (
-        epoch.weights.withColumn("model", F.col("model") + n_folds * (epoch.number - 1))
-        for epoch in epochs
+        epoch.weights.withColumn("model", model + n_folds * (epoch.number - 1)) for epoch in epochs
     )
-    own_fold = F.sequence(F.col("fold"), F.lit(n_models), F.lit(n_folds))
-    last_epoch = F.sequence(F.lit(n_models - n_folds + 1), F.lit(n_models))
-    tasks = examples.withColumn("model", F.explode(F.coalesce(own_fold, last_epoch)))
+    for_held_out = F.sequence(F.col("fold"), F.lit(n_models), F.lit(n_folds))
+    for_test = F.sequence(F.lit(1 if test_every_epoch else n_models - n_folds + 1), F.lit(n_models))
+    tasks = examples.withColumn("model", F.explode(F.coalesce(for_held_out, for_test)))
     most_per_model = folds.n_labelled // n_folds + folds.n_unlabelled
     weights = reduce(DataFrame.unionByName, renumbered)
     scored = apply_models(network, weights, tasks, n_models, most_per_model)
-    return materialize(scored.withColumn("epoch", F.ceil(F.col("model") / n_folds)))
+    origin = {"epoch": F.ceil(model / n_folds), "model_fold": (model - 1) % n_folds + 1}
+    return materialize(scored.withColumns(origin))

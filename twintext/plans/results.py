@@ -59,10 +59,7 @@ class Results:
         now = datetime.now(UTC)
         rows = [(self.run_id, model, *metric, now) for metric in outcome.metrics()]
         self.metrics.upsert(local_frame(self.spark, rows, _METRIC_SCHEMA))
-        if outcome.mean_auc is not None:
-            for fold, auc in enumerate(outcome.fold_aucs, 1):
-                logger.info("Fold %d AUC: %.4f", fold, auc)
-            logger.info("Mean AUC: %.4f ± %.4f", outcome.mean_auc, outcome.std_auc)
+        outcome.log()
 
     def publish(self, model: str, outcome: CrossValidation) -> None:
         """Record a model's metrics and replace its score file."""
@@ -73,5 +70,8 @@ class Results:
         """Replace the ensemble's score file and the final one, which is handed on."""
         concurrently(
             self.spark,
-            [lambda: self.write_scores("ensemble", scores), lambda: self.write_scores("final", scores)],
+            [
+                lambda: self.write_scores("ensemble", scores),
+                lambda: self.write_scores("final", scores),
+            ],
         )

@@ -30,7 +30,9 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str | None, split: str
     return of_split(store.read(), split).select(*DELIVERY_LINE, "status", *PAIR_FIELDS)
 
 
-def load_train_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_train_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the labelled lines of all deliveries as pairs or in quarantine; returns both."""
     return _load(spark, data_dir, output_dir, TRAIN)
 
@@ -47,23 +49,33 @@ def pair_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_deliveries(_read_lines(spark, data_dir))
 
 
-def pair_line_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pair_line_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each file's lowest-numbered delivery, then merge its others in, line by line."""
-    lines, store = _read_lines(spark, data_dir), NewestLineStore(spark, output_folder(spark, output_dir))
+    lines, store = _read_lines(spark, data_dir), NewestLineStore(
+        spark, output_folder(spark, output_dir)
+    )
     first = lines.groupBy("file_name").agg(F.min("delivery_id").alias("delivery_id"))
     store.merge(lines_of(lines, first))
     store.merge(lines_outside(lines, first))
     return store.read().select(*FILE_LINE, "delivery_id", *PAIR_FIELDS, "n_versions")
 
 
-def pair_file_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pair_file_replace(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Let each file's newest delivery replace the one before it, and report what that changed."""
-    lines, store = _read_lines(spark, data_dir), NewestFileStore(spark, output_folder(spark, output_dir))
+    lines, store = _read_lines(spark, data_dir), NewestFileStore(
+        spark, output_folder(spark, output_dir)
+    )
     store.replace(lines_outside(lines, newest_deliveries(lines)))
     return store.changes(store.replace(lines))
 
 
-def files_to_scores_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def files_to_scores_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the TF-IDF model on each file's newest delivery, and score every test file."""
     lines = read_table(spark, data_dir, "pair_lines")
     newest = lines_of(lines, newest_deliveries(lines)).dropDuplicates(DELIVERY_LINE)

@@ -35,13 +35,17 @@ def _held_out_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return _members(spark, data_dir).join(read_labels(spark, data_dir), "pair_id")
 
 
-def _write_blend(spark: SparkSession, data_dir: str, output_dir: str | None, method: str) -> DataFrame:
+def _write_blend(
+    spark: SparkSession, data_dir: str, output_dir: str | None, method: str
+) -> DataFrame:
     scores = materialize(ensemble.blend(_test_members(spark, data_dir), method).drop(*MODELS))
     open_results(spark, output_dir).write_scores("ensemble", scores)
     return scores
 
 
-def member_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def member_score_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the early scores, merge in the later ones, and return each model's current scores."""
     saves = read_table(spark, data_dir, "member_scores")
     early = F.col("saved_at") < F.lit(INITIAL_LOAD_BEFORE).cast("timestamp_ntz")
@@ -51,7 +55,9 @@ def member_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read()
 
 
-def score_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_file_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each model's saved test scores as a score file, and return them as they read back."""
     results = open_results(spark, output_dir)
     members = with_line_numbers(_test_members(spark, data_dir))
@@ -60,7 +66,9 @@ def score_file_export(spark: SparkSession, data_dir: str, output_dir: str | None
         results.write_scores(model, members.withColumnRenamed(model, "score"))
         return results.read_scores(model, members).select(F.lit(model).alias("model"), "*")
 
-    return reduce(DataFrame.unionByName, concurrently(spark, (partial(export, model) for model in MODELS)))
+    return reduce(
+        DataFrame.unionByName, concurrently(spark, (partial(export, model) for model in MODELS))
+    )
 
 
 def align_member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +82,18 @@ def member_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.agreement(_test_members(spark, data_dir))
 
 
-def ensemble_only_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ensemble_only_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the final score file from the mean of the saved scores, without any training."""
     run = TrainingRun.from_folder(spark, data_dir, output_folder(spark, output_dir))
     scores = run.ensemble_only(read_table(spark, data_dir, "member_scores"))
     return with_line_numbers(scores).select("pair_id", "line_no", "n_members", "score")
 
 
-def ensemble_weighted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ensemble_weighted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the ensemble's score file from the weighted mean of the saved scores."""
     return _write_blend(spark, data_dir, output_dir, "weighted")
 
@@ -110,8 +122,12 @@ def stacking_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a logistic regression that learns the blend from the held-out scores."""
     train = read_labels(spark, data_dir).withColumn("split", F.lit(TRAIN))
     test = read_table(spark, data_dir, "test_pairs").select("pair_id", F.lit(TEST).alias("split"))
-    features = _members(spark, data_dir).dropna().select("pair_id", F.array(*MODELS).alias("features"))
-    examples = materialize(train.unionByName(test, allowMissingColumns=True).join(features, "pair_id"))
+    features = _members(spark, data_dir).dropna().select(
+        "pair_id", F.array(*MODELS).alias("features")
+    )
+    examples = materialize(
+        train.unionByName(test, allowMissingColumns=True).join(features, "pair_id")
+    )
     return cross_validate_linear(examples, len(MODELS), assign_folds(examples)).scores
 
 

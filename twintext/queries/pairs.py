@@ -35,7 +35,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_folds(read_split(spark, data_dir, TRAIN)).assignment.drop("split")
 
 
-def fold_split_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fold_split_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a folder per fold and role for trainers outside Spark, and return what they hold."""
     train, results = read_split(spark, data_dir, TRAIN), open_results(spark, output_dir)
     splits = assign_folds(train).roles(train).select("fold", "pair_id", "role", "text", "label")
@@ -44,7 +46,9 @@ def fold_split_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select(*splits.columns)
 
 
-def pair_tsv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pair_tsv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the train pairs as tab-separated files without ids, and return what reads back."""
     with open_results(spark, output_dir).output("pair_files").publish() as folder:
         write_pair_files(read_table(spark, data_dir, "train_pairs"), folder)

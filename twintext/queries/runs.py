@@ -67,7 +67,9 @@ def settings_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_outputs.rank_settings(_complete_runs(spark, data_dir))
 
 
-def run_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_metrics_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the sizes, losses and AUCs that the training logs mention, and return them."""
     store = LoggedMetricStore(spark, output_folder(spark, output_dir))
     store.load(read_table(spark, data_dir, "run_log"))

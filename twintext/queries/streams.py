@@ -14,19 +14,25 @@ from twintext.streaming.scores import FoldAverages, LiveEnsemble
 from twintext.streaming.training import ContinuedTraining
 
 
-def stream_pair_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pair_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest delivered lines; returns their number per day, split and status."""
     job = PairIngest(spark, output_folder(spark, output_dir))
     return job.catch_up(stream_table(spark, data_dir, "pair_lines"))
 
 
-def stream_term_doc_freq(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_term_doc_freq(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the terms of arriving train pairs; returns each term's frequency and idf."""
     job = TermFrequencies(spark, output_folder(spark, output_dir))
     return job.catch_up(stream_table(spark, data_dir, "train_pairs"))
 
 
-def stream_pair_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pair_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score arriving test pairs with the saved transformer."""
     job = PairScoring(spark, output_folder(spark, output_dir), read_encoder(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "test_pairs"))
@@ -38,25 +44,33 @@ def stream_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None =
     return job.catch_up(stream_table(spark, data_dir, "member_scores"))
 
 
-def stream_fold_average(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fold_average(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Average arriving test outputs; returns each run's pairs that all five folds scored."""
     job = FoldAverages(spark, output_folder(spark, output_dir))
     return job.catch_up(stream_table(spark, data_dir, "fold_logits"))
 
 
-def stream_hourly_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_loss(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch arriving held-out outputs; returns loss and broken outputs per run and hour."""
     job = HourlyLoss(spark, output_folder(spark, output_dir), read_labels(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "fold_logits"))
 
 
-def stream_run_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_run_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow the training logs; returns how far each run got and how it ended."""
     job = RunStatus(spark, output_folder(spark, output_dir))
     return job.catch_up(stream_table(spark, data_dir, "run_log"))
 
 
-def stream_continued_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_continued_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fine-tune the saved transformer on arriving train pairs; returns a row per saved version."""
     folder, encoder = output_folder(spark, output_dir), read_encoder(spark, data_dir)
     job = ContinuedTraining(spark, folder, encoder, BertSettings().training)

@@ -18,7 +18,8 @@ def _counts(text: str) -> str:
         FROM (SELECT *, {_tokens(text)} AS t FROM corpus)),
     ahead AS (
         SELECT *, list(word) OVER (
-            PARTITION BY split, pair_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS w
+            PARTITION BY split, pair_id ORDER BY place
+            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS w
         FROM words)
     SELECT split, pair_id, early, array_to_string(w[1:n], ' ') AS term, n::INT AS n, count(*) AS tf
     FROM (SELECT *, generate_subscripts(w, 1) AS n FROM ahead)

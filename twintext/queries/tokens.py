@@ -73,7 +73,9 @@ def max_len_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
         "subword": (pieces, F.size("pieces") + 2),
     }
     segment, subword = (
-        truncation_report(rows, length, (32, 50, 64, 128)).select(F.lit(name).alias("tokenizer"), "*")
+        truncation_report(rows, length, (32, 50, 64, 128)).select(
+            F.lit(name).alias("tokenizer"), "*"
+        )
         for name, (rows, length) in lengths.items()
     )
     return segment.unionByName(subword)

@@ -67,12 +67,16 @@ def tfidf_lr_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _run(spark, data_dir, output_dir).train("tfidf_lr").report()
 
 
-def word2vec_lstm_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def word2vec_lstm_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The same for the recurrent model; word vectors are learned and saved along the way."""
     return _run(spark, data_dir, output_dir).train("lstm").report()
 
 
-def bert_finetune_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bert_finetune_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The same for the saved transformer, which is fine-tuned once per fold."""
     return _run(spark, data_dir, output_dir).train("bert").report()
 
@@ -88,14 +92,18 @@ def skip_models_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _run(spark, data_dir, output_dir).run(skip=("lstm", "bert"), saved=saved)
 
 
-def cv_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cv_resume_after_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stop a TF-IDF run after two folds, then finish it from nothing but what it had stored."""
     folder = output_folder(spark, output_dir)
     ResumableRun(spark, folder).start(read_corpus(spark, data_dir), max_folds=2)
     return ResumableRun(spark, folder).start().scores
 
 
-def score_later_test_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_later_test_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save a TF-IDF model that knows only test set a, then load it to score every test set."""
     train, test = (read_table(spark, data_dir, name) for name in ("train_pairs", "test_pairs"))
     known = build_corpus(train, test.where(F.col("test_set") == "a"))
@@ -111,15 +119,21 @@ def hashed_tfidf_lr_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate_hashed(corpus, assign_folds(corpus)).scores
 
 
-def lstm_front_padded_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lstm_front_padded_cv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cross-validate the recurrent model with padding in front, so it decides at a real token."""
     folds = assign_folds(read_corpus(spark, data_dir))
-    outcome = cross_validate_lstm(read_tokenized(spark, data_dir), folds, LstmSettings(pad_front=True))
+    outcome = cross_validate_lstm(
+        read_tokenized(spark, data_dir), folds, LstmSettings(pad_front=True)
+    )
     open_results(spark, output_dir).record("lstm_front_padded", outcome)
     return outcome.report()
 
 
-def pooled_sequence_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pooled_sequence_cv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cross-validate a small dense network on the given word vectors, pooled by position."""
     tokens, vectors = read_segmented(spark, data_dir), read_word_vectors(spark, data_dir)
     outcome = cross_validate_pooled(tokens, vectors, assign_folds(read_corpus(spark, data_dir)))
@@ -127,7 +141,9 @@ def pooled_sequence_cv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return outcome.report()
 
 
-def frozen_encoder_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def frozen_encoder_cv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cross-validate a linear head on the saved transformer's vectors, without fine-tuning."""
     corpus = read_corpus(spark, data_dir)
     outcome = cross_validate_frozen(corpus, read_encoder(spark, data_dir), assign_folds(corpus))
@@ -136,7 +152,7 @@ def frozen_encoder_cv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def precomputed_vector_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate a linear head on vectors from another encoder, telling odd labels from even."""
+    """Cross-validate a linear head on another encoder's vectors, telling odd labels from even."""
     vectors = read_table(spark, data_dir, "embeddings")
     examples = vectors.where(is_finite_vector(F.col("embedding"), EMBEDDING_WIDTH)).select(
         F.lit("vectors").alias("split"),
@@ -171,7 +187,9 @@ def neural_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of the two neural models under a few other settings, with each one's best marked."""
     corpus = read_corpus(spark, data_dir)
     folds = assign_folds(corpus)
-    tensors, pieces = (read_table(spark, data_dir, name) for name in ("encoder_weights", "subword_vocab"))
+    tensors, pieces = (
+        read_table(spark, data_dir, name) for name in ("encoder_weights", "subword_vocab")
+    )
     tokens = read_tokenized(spark, data_dir)
     lstm = search_lstm(tokens, folds, LSTM_CANDIDATES, LstmSettings(pad_front=True))
     return lstm.unionByName(search_bert(corpus, tensors, pieces, folds, BERT_CANDIDATES))

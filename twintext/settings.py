@@ -73,6 +73,7 @@ class TrainingSettings:
 
     Each model is trained by ``workers`` tasks at a time (0 derives the number from the cluster's
     cores), whose weights are averaged after about ``sync_batches`` batches and after each epoch.
+    Test pairs are scored with the last epoch's weights or, with ``keep_best``, the best epoch's.
     """
 
     batch_size: int = 32
@@ -81,6 +82,7 @@ class TrainingSettings:
     weight_decay: float = 0.0
     workers: int = 0
     sync_batches: int = 1000
+    keep_best: bool = False
 
     def __post_init__(self):
         _require(

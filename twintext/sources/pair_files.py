@@ -27,9 +27,9 @@ def write_pair_files(pairs: DataFrame, folder: str) -> None:
 
 
 def read_pair_records(
-    spark: SparkSession, path: str, settings: TextSettings = TextSettings()
+    spark: SparkSession, path: str, labelled: bool = True, settings: TextSettings = TextSettings()
 ) -> DataFrame:
-    """The filled records of well-formed labelled files, with ``row_no`` from 1 across the files.
+    """The filled records of well-formed files, with ``row_no`` from 1 across the files.
 
     A quoted field may span lines, so each file is read by one task: keep the files many and
     moderate in size, as ``write_pair_files`` does. For single huge files see ``read_pair_lines``.
@@ -38,7 +38,7 @@ def read_pair_records(
     return number_rows(with_file_order(records), FILE_ORDER, "row_no", start=1).select(
         "row_no",
         *(filled(F.col(name), settings.fill).alias(name) for name in ("q1", "q2")),
-        filled(F.col("label"), "0").cast("int").alias("label"),
+        F.when(F.lit(labelled), filled(F.col("label"), "0").cast("int")).alias("label"),
     )
 
 

@@ -91,4 +91,6 @@ class KeyedTable(StoredTable):
         if len(folders) <= 1:
             return rows
         values = [name for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
+        return rows.groupBy(*self.key).agg(
+            *(F.max_by(name, _VERSION).alias(name) for name in values)
+        )

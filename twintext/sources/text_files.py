@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 FILE_ORDER = ["file_name", "_block_start", "_read_order"]
 
 
-def write_in_order(rows: DataFrame, order: str, line: Column, folder: str, by: str | None = None) -> None:
+def write_in_order(
+    rows: DataFrame, order: str, line: Column, folder: str, by: str | None = None
+) -> None:
     """Write one ``line`` per row to part files that, in name order, follow the column ``order``.
 
     With ``by``, each value of that column gets a subfolder of its own.

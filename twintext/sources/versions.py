@@ -24,7 +24,9 @@ class VersionedFolder:
         """The folders of the published versions, by rising number."""
         if not self._files.exists(self._markers):
             return {}
-        names = sorted(status.getPath().getName() for status in self._files.listStatus(self._markers))
+        names = sorted(
+            status.getPath().getName() for status in self._files.listStatus(self._markers)
+        )
         return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def latest_number(self) -> int:

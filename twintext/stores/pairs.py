@@ -25,7 +25,7 @@ _REJECTED = f"{_DELIVERY}, split string, line_no bigint, line string, status str
 
 
 class DeliveryStore:
-    """The ``pairs`` of all deliveries, and in ``quarantine`` the raw rejected lines with reasons."""
+    """The ``pairs`` of all deliveries, and in ``quarantine`` the rejected lines with reasons."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.pairs = AppendTable(spark, f"{path}/pairs", _PAIR, DELIVERY_LINE)

@@ -43,7 +43,9 @@ class RevisedTable:
         self._history.append_missing(revisions)
         touched = materialize(revisions.select(*key).distinct())
         history = lookup(self._history.read(), touched, key, "left_semi")
-        self._current.upsert(history.groupBy(*key).agg(self._newest, self._count).select("*", "newest.*"))
+        self._current.upsert(
+            history.groupBy(*key).agg(self._newest, self._count).select("*", "newest.*")
+        )
 
     def read(self) -> DataFrame:
         """One current row per key."""

@@ -79,7 +79,7 @@ class RunStatus(StreamJob):
         return self._runs.read()
 
     def _first_affected_lines(self, arrived: DataFrame) -> DataFrame:
-        """Per log with new entries, ``from_line``: where the run around the first of them begins."""
+        """Per log with new entries, ``from_line``: where the run around the first one begins."""
         first_new = arrived.groupBy("log_id").agg(F.min("line_no").alias("first_new"))
         earlier_start = F.when(F.col("run_line") <= F.col("first_new"), F.col("run_line"))
         from_line = F.coalesce(F.max(earlier_start), F.min("first_new")).alias("from_line")

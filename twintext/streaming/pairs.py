@@ -28,7 +28,10 @@ class PairIngest(StreamJob):
     def write(self, batch: DataFrame, version: int) -> None:
         parsed = materialize(batch)
         counted = parsed.where(F.col("status") != EMPTY).select(
-            F.col("delivered_at").cast("date").alias("day"), "split", "status", F.lit(1).alias("n_lines")
+            F.col("delivered_at").cast("date").alias("day"),
+            "split",
+            "status",
+            F.lit(1).alias("n_lines"),
         )
         counts = counted.unionByName(self._counts.read()).groupBy(*self._counts.key)
         concurrently(
@@ -70,7 +73,9 @@ class PairScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder):
         self._encoder = encoder
-        self._scores = AppendTable(spark, f"{path}/scores", "pair_id bigint, score double", ["pair_id"])
+        self._scores = AppendTable(
+            spark, f"{path}/scores", "pair_id bigint, score double", ["pair_id"]
+        )
         super().__init__(spark, path, [self._scores])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ class LiveEnsemble(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, weights: Mapping[str, float] = MODEL_WEIGHTS):
+    def __init__(
+        self, spark: SparkSession, path: str, weights: Mapping[str, float] = MODEL_WEIGHTS
+    ):
         self._weights = weights
         schema = "pair_id bigint, score double, updated_at timestamp_ntz"
         self._scores = KeyedTable(spark, f"{path}/scores", schema, ["pair_id"])
@@ -44,7 +46,9 @@ class FoldAverages(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, n_folds: int = FoldSettings().n_folds):
         self._n_folds = n_folds
-        schema = "run_id bigint, pair_id bigint, score double, completed_at timestamp_ntz, n_folds int"
+        schema = (
+            "run_id bigint, pair_id bigint, score double, completed_at timestamp_ntz, n_folds int"
+        )
         self._averages = KeyedTable(spark, f"{path}/averages", schema, ["run_id", "pair_id"])
         super().__init__(spark, path, [self._averages])
 
@@ -52,11 +56,15 @@ class FoldAverages(StreamJob):
         """The state of a run and pair is a set, with at most one report per fold and epoch."""
         usable = with_margins(stream, "test").where(F.col("margin").isNotNull())
         report = F.struct("fold", "epoch", "margin", "emitted_at")
-        pairs = usable.groupBy("run_id", "pair_id").agg(F.sort_array(F.collect_set(report)).alias("all"))
+        pairs = usable.groupBy("run_id", "pair_id").agg(
+            F.sort_array(F.collect_set(report)).alias("all")
+        )
         last_of_fold = F.filter(
             "all", lambda this, at: ~this["fold"].eqNullSafe(F.get("all", at + 1)["fold"])
         )
-        total = F.aggregate("last.margin", F.lit(0.0), lambda so_far, margin: so_far + sigmoid(margin))
+        total = F.aggregate(
+            "last.margin", F.lit(0.0), lambda so_far, margin: so_far + sigmoid(margin)
+        )
         averages = pairs.withColumn("last", last_of_fold).withColumns(
             {
                 "score": flush_to_zero(total / F.size("last")),

@@ -24,8 +24,8 @@ _HISTORY = (
 class ContinuedTraining(StreamJob):
     """Each micro-batch trains the previous version of the model into the next one, and saves it.
 
-    The history measures the model on the batch before and after. Before, the pairs are still unseen,
-    so that figure is a fair estimate of how the model in use is doing.
+    The history measures the model on the batch before and after. Before, the pairs are still
+    unseen, so that figure is a fair estimate of how the model in use is doing.
     """
 
     def __init__(
