@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, corpus_of, keyed, runs
+from twintext.operators import sparse_matrix, tfidf
 from twintext.operators.svd import Projection, truncated_svd
 from twintext.operators.tfidf import TermMatrix
 from twintext.queries import terms, terms_sql
@@ -112,6 +113,18 @@ def test_weights_for_another_ngram_range(spark):
     assert_same_rows(weights, expected)
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_rows(spark_without_broadcast, tables):
-    rows = terms.tfidf_sparse_rows(spark_without_broadcast, tables.folder)
+def test_oversized_shards_give_the_same_rows(spark, tables, monkeypatch):
+    monkeypatch.setattr(tfidf, "MAX_TASKS", 2)
+    rows = terms.tfidf_sparse_rows(spark, tables.folder)
     assert_same_rows(rows, tables.sql(terms_sql.TFIDF_SPARSE_ROWS))
+
+
+@runs(terms.svd_features)
+def test_features_do_not_depend_on_the_sharding(answer, spark, tables, monkeypatch):
+    monkeypatch.setattr(tfidf, "task_count", lambda *_: 5)
+    monkeypatch.setattr(sparse_matrix, "task_count", lambda *_: 7)
+    again = keyed(terms.svd_features(spark, tables.folder).toArrow())
+    for key, row in keyed(answer).items():
+        np.testing.assert_allclose(
+            np.abs(again[key]["features"]), np.abs(row["features"]), atol=1e-4
+        )

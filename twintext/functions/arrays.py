@@ -87,3 +87,15 @@ def sparse_product(
 def logistic(values: np.ndarray) -> np.ndarray:
     """``1 / (1 + exp(-values))`` without overflow."""
     return np.exp(-np.logaddexp(0, -values))
+
+
+def reciprocal(values: np.ndarray) -> np.ndarray:
+    """``1 / values`` where they are positive, and 0 elsewhere."""
+    return np.divide(1.0, values, out=np.zeros_like(values), where=values > 0)
+
+
+def leading_eigenpairs(matrix: np.ndarray, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
+    """A symmetric matrix's eigenvalues above ``cutoff`` times the largest, falling, and vectors."""
+    values, vectors = np.linalg.eigh(matrix)
+    kept = np.flatnonzero(values > cutoff * values.max(initial=0.0))[::-1]
+    return values[kept], vectors[:, kept]

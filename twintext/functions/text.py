@@ -70,6 +70,15 @@ def word_terms(tokens: Column, ngram_range: tuple[int, int]) -> Column:
     return F.concat(*(word_ngrams(tokens, n) for n in range(shortest, longest + 1)))
 
 
+def run_ends(values: Column) -> Column:
+    """The positions, from 1, at which the runs of equal values in an array column end."""
+    return F.array_compact(
+        F.transform(
+            values, lambda this, at: F.when(~this.eqNullSafe(F.get(values, at + 1)), at + 1)
+        )
+    )
+
+
 def term_length(term: Column) -> Column:
     """The number of tokens in a term."""
     return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "))) + 1

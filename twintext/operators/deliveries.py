@@ -45,7 +45,8 @@ def parse_lines(lines: DataFrame, settings: TextSettings = TextSettings()) -> Da
     }
     return (
         lines.where(F.col("split").isin(TRAIN, TEST))
-        .withColumn("fields", raw_fields(line))
+        # A generator stops later filters from repeating the regex wherever the fields are used.
+        .withColumn("fields", F.explode(F.array(raw_fields(line))))
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, value) for name, value in values.items()})
         .drop("fields")

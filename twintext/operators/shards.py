@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from twintext.functions.arrays import from_matrix, to_matrix, to_numpy
 
 SHARD = "shard"
+# Beyond this many tasks, the bookkeeping of a shuffle outweighs the gain from smaller ones.
+MAX_TASKS = 200_000
 _TREE_FAN_IN = 16
 _ROWS_WORTH_A_TASK = 10_000
 
@@ -29,7 +31,7 @@ def shard_of(n_shards: int, *key: str | Column) -> Column:
 def map_shards(
     rows: DataFrame, n_shards: int, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to the rows of each ``SHARD``, one task per shard."""
+    """Apply ``function`` to the rows of each ``SHARD``."""
     return _by_shard(rows, n_shards).applyInArrow(function, schema)
 
 
@@ -54,7 +56,7 @@ def map_shards_with_vectors(
 def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
     """Hashing would leave some tasks idle and give others several shards, so place them by id."""
     # Naming the columns anew keeps apart two sides of a cogroup that come from the same table.
-    return rows.toDF(*rows.columns).repartitionById(n_shards, SHARD).groupBy(SHARD)
+    return rows.toDF(*rows.columns).repartitionById(min(n_shards, MAX_TASKS), SHARD).groupBy(SHARD)
 
 
 def reduce_vectors(frame: DataFrame, key: Sequence[str], mean: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from twintext.functions.scores import simple_mean
 from twintext.functions.text import word_ngrams, word_tokens
 from twintext.operators.ensemble import by_model, n_members
 from twintext.operators.metrics import roc_auc
-from twintext.operators.tfidf import NGRAM_RANGE, NgramRange, term_arrays
+from twintext.operators.tfidf import NGRAM_RANGE, NgramRange, with_terms
 from twintext.runtime import local_frame, materialize
 from twintext.settings import MODELS
 
@@ -58,7 +58,7 @@ def frequent_terms(corpus: DataFrame, share: float, error: float) -> DataFrame:
             counted = pa.record_batch({"term": terms, "df": counts})
             yield counted.filter(pc.greater(counts, error * len(batch)))
 
-    held = term_arrays(corpus).select(F.array_distinct("terms").alias("terms"))
+    held = with_terms(corpus).select(F.array_distinct("terms").alias("terms"))
     return (
         held.mapInArrow(count_batches, "term string, df bigint")
         .groupBy("term")

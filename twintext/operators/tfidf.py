@@ -1,39 +1,63 @@
-"""TF-IDF over word n-grams, as a long table with one row per pair and term.
+"""TF-IDF over word n-grams, as a long table with one entry per pair and term.
 
-Pairs are partitioned by key before their texts are expanded. Counting terms and scaling weights
-then happen inside the partition, and only the vocabulary is shuffled. Most terms occur in a single
-pair, so they are left out of the vocabulary that is joined back: a term without a match has df 1.
+The entries outnumber the pairs some thirty times, and a common word has one in every third pair, so
+they are never shuffled. Instead the pairs are dealt into shards before their texts are expanded.
+Each shard reports its distinct terms, is sent back what is known about them, and joins and scales
+its entries in place. However hot a term is, it travels once per shard.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twintext.functions.scores import smooth_idf
-from twintext.functions.text import word_terms, word_tokens
+from twintext.functions.text import run_ends, word_terms, word_tokens
 from twintext.operators.corpus import BY_PAIR, PAIR_KEY
-from twintext.operators.joins import lookup
 from twintext.operators.ordering import number_rows
-from twintext.runtime import materialize, task_count
+from twintext.operators.shards import MAX_TASKS, SHARD, shard_of
+from twintext.runtime import task_count
 from twintext.settings import TfidfSettings
 
 NGRAM_RANGE = TfidfSettings().ngram_range
-PAIRS_PER_TASK = 50_000
+TEXT_BYTES_PER_SHARD = 3_000_000
+# Grouping by the shard as well tells Spark that a pair's entries are already together.
+ROW_KEY = [*BY_PAIR, SHARD]
 
 NgramRange = tuple[int, int]
 
 
-def term_arrays(corpus: DataFrame, ngram_range: NgramRange = NGRAM_RANGE) -> DataFrame:
-    """Each pair's key and ``terms``, its n-grams with repeats."""
-    tokens = corpus.select(*PAIR_KEY, word_tokens(F.col("text")).alias("tokens"))
-    return tokens.select(*PAIR_KEY, word_terms(F.col("tokens"), ngram_range).alias("terms"))
+def with_terms(
+    rows: DataFrame, ngram_range: NgramRange = NGRAM_RANGE, text: str = "text"
+) -> DataFrame:
+    """Add ``terms``, the n-grams of the column ``text``, with repeats."""
+    words = rows.withColumn("terms", word_tokens(F.col(text)))
+    return words.withColumn("terms", word_terms(F.col("terms"), ngram_range))
+
+
+def held_terms(rows: DataFrame, ngram_range: NgramRange = NGRAM_RANGE) -> DataFrame:
+    """Each row once per distinct ``term`` of its text."""
+    term = F.explode(F.array_distinct("terms"))
+    return with_terms(rows, ngram_range).withColumn("term", term).drop("terms")
+
+
+def count_terms(rows: DataFrame, ngram_range: NgramRange = NGRAM_RANGE) -> DataFrame:
+    """Each row once per distinct ``term``, with its count ``tf``; both are null if it has none.
+
+    The terms are counted as runs in the row's own sorted array, which needs no aggregation.
+    """
+    terms, ends = F.col("terms"), F.col("ends")
+
+    def entry(end: Column, run: Column) -> Column:
+        tf = end - F.coalesce(F.get(ends, run - 1), F.lit(0))
+        return F.struct(terms[end - 1].alias("term"), tf.cast("bigint").alias("tf"))
+
+    runs = with_terms(rows, ngram_range).withColumn("terms", F.sort_array(terms))
+    runs = runs.withColumn("ends", run_ends(terms))
+    return runs.select(*rows.columns, F.inline_outer(F.transform(ends, entry)))
 
 
 def document_frequencies(corpus: DataFrame, ngram_range: NgramRange = NGRAM_RANGE) -> DataFrame:
     """One row per ``term`` with ``df``, the number of pairs that hold it."""
-    held = term_arrays(corpus, ngram_range).select(
-        F.explode(F.array_distinct("terms")).alias("term")
-    )
-    return held.groupBy("term").agg(F.count("*").alias("df"))
+    return held_terms(corpus, ngram_range).groupBy("term").agg(F.count("*").alias("df"))
 
 
 class TermMatrix:
@@ -41,26 +65,14 @@ class TermMatrix:
 
     def __init__(self, corpus: DataFrame, ngram_range: NgramRange = NGRAM_RANGE):
         self.ngram_range = ngram_range
-        self.n_pairs = corpus.count()
-        n_tasks = task_count(corpus.sparkSession, self.n_pairs, PAIRS_PER_TASK)
-        self.corpus = corpus.repartition(n_tasks, *PAIR_KEY)
-
-    def counts(self, keep_empty: bool = False) -> DataFrame:
-        """``tf`` per pair and ``term``. ``keep_empty`` gives a pair without terms a null term."""
-        explode = F.explode_outer if keep_empty else F.explode
-        tokens = self.corpus.select(*PAIR_KEY, word_tokens(F.col("text")).alias("tokens"))
-        term = explode(word_terms(F.col("tokens"), self.ngram_range)).alias("term")
-        return tokens.select(*PAIR_KEY, term).groupBy(*PAIR_KEY, "term").agg(
-            F.count("*").alias("tf")
-        )
-
-    def frequencies(self) -> DataFrame:
-        """``df`` per ``term``."""
-        return document_frequencies(self.corpus, self.ngram_range)
-
-    def shared_terms(self) -> DataFrame:
-        """``df`` of the terms that more than one pair holds."""
-        return self.frequencies().where(F.col("df") > 1)
+        self.n_pairs, n_bytes = corpus.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        needed = task_count(corpus.sparkSession, n_bytes or 0, TEXT_BYTES_PER_SHARD)
+        self._n_shards = min(needed, MAX_TASKS)
+        # Oversized shards may have more terms than fit a hash table; a sort can spill to disk.
+        self._join_method = "shuffle_hash" if needed <= MAX_TASKS else "merge"
+        self._corpus = corpus
+        dealt = corpus.withColumn(SHARD, shard_of(self._n_shards, *PAIR_KEY))
+        self._shards = dealt.repartitionById(self._n_shards, SHARD).sortWithinPartitions(*BY_PAIR)
 
     def idf(self) -> Column:
         """The idf for the column ``df``, where null stands for a term of a single pair."""
@@ -68,26 +80,49 @@ class TermMatrix:
 
     def vocabulary(self) -> DataFrame:
         """``df`` and ``idf`` per ``term``."""
-        return self.frequencies().withColumn("idf", self.idf())
+        return document_frequencies(self._corpus, self.ngram_range).withColumn("idf", self.idf())
 
     def numbered_terms(self, min_df: int = 1, max_df: int | None = None) -> DataFrame:
         """The terms of ``min_df`` to ``max_df`` pairs, with ``term_no`` in code point order."""
         wanted = F.col("df").between(min_df, self.n_pairs if max_df is None else max_df)
-        return number_rows(self.frequencies().where(wanted), ["term"], "term_no")
+        return number_rows(self.vocabulary().where(wanted).drop("idf"), ["term"], "term_no")
+
+    def shared_terms(self) -> DataFrame:
+        """Per shard, its terms that more than one pair of the corpus holds, with their ``df``.
+
+        Most terms occur in a single pair, and nothing needs to be sent back about those.
+        """
+        in_shards = held_terms(self._shards, self.ngram_range).groupBy(SHARD, "term").count()
+        df = F.sum("count").over(Window.partitionBy("term")).alias("df")
+        return in_shards.select(SHARD, "term", df).where(F.col("df") > 1)
+
+    def terms_from(self, vocabulary: DataFrame) -> DataFrame:
+        """Per shard, the rows of a vocabulary for the terms that occur in it."""
+        in_shards = held_terms(self._shards, self.ngram_range).select(SHARD, "term").distinct()
+        return in_shards.join(vocabulary.hint("merge"), "term")
+
+    def entries(self, shard_terms: DataFrame) -> DataFrame:
+        """The ``count_terms`` rows, left-joined to ``shared_terms`` or ``terms_from``."""
+        return self._join_in_place(count_terms(self._shards, self.ngram_range), shard_terms)
 
     def weights(self) -> DataFrame:
         """``weight`` per pair and ``term``, with the idf of this corpus."""
-        return _unit_weights(self._with_df(self.counts()), self.idf())
+        return self._own_weights().drop(SHARD)
 
     def weights_from(self, vocabulary: DataFrame) -> DataFrame:
         """``weight`` per pair and ``term`` by a learned ``idf``; other terms are dropped first."""
-        known = lookup(self.counts(), materialize(vocabulary.select("term", "idf")), ["term"])
-        return _unit_weights(known, F.col("idf"))
+        return _unit_weights(self.entries(self.terms_from(vocabulary)), F.col("idf")).drop(SHARD)
+
+    def top_terms(self, k: int) -> DataFrame:
+        """The ``k`` heaviest terms of each pair with their ``place``; ties go by term."""
+        heaviest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("weight"), "term")
+        placed = self._own_weights().withColumn("place", F.row_number().over(heaviest_first))
+        return placed.where(F.col("place") <= k).select(*PAIR_KEY, "place", "term", "weight")
 
     def sparse_rows(self) -> DataFrame:
         """One sparse vector per pair: ``n_features``, rising term ``indices`` and ``weights``."""
         terms = self.numbered_terms()
-        entries = attach_terms(self.counts(keep_empty=True), terms)
+        entries = self.entries(self.terms_from(terms))
         rows = collect_unit_rows(entries, F.col("term_no"), F.col("tf") * self.idf())
         n_features = F.lit(terms.count()).cast("bigint").alias("n_features")
         return rows.select(*PAIR_KEY, n_features, "indices", "weights")
@@ -95,62 +130,62 @@ class TermMatrix:
     def hashed_rows(self, n_slots: int) -> DataFrame:
         """One sparse vector per pair whose ``indices`` are hashed terms, and so may repeat."""
         slot = F.when(F.col("term").isNotNull(), F.pmod(F.xxhash64("term"), F.lit(n_slots)))
-        entries = self._with_df(self.counts(keep_empty=True))
-        return collect_unit_rows(entries, slot, F.col("tf") * self.idf()).drop("length")
+        rows = collect_unit_rows(self.entries(self.shared_terms()), slot, F.col("tf") * self.idf())
+        return rows.select(*PAIR_KEY, "indices", "weights")
 
     def question_cosines(self) -> DataFrame:
         """Per pair, the TF-IDF ``cosine`` between its questions and their ``n_shared`` terms."""
-        sides = self.corpus.select(*PAIR_KEY, F.posexplode(F.array("q1", "q2")).alias("side", "q"))
-        terms = sides.withColumn("tokens", word_tokens(F.col("q"))).withColumn(
-            "term", F.explode_outer(word_terms(F.col("tokens"), self.ngram_range))
-        )
-        counts = terms.groupBy(*PAIR_KEY, "term").agg(
+        sides = self._shards.select(*ROW_KEY, F.posexplode(F.array("q1", "q2")).alias("side", "q"))
+        terms = with_terms(sides, self.ngram_range, "q")
+        terms = terms.withColumn("term", F.explode_outer("terms"))
+        counts = terms.groupBy(*ROW_KEY, "term").agg(
             F.count(F.when(F.col("side") == 0, F.col("term"))).alias("tf1"),
             F.count(F.when(F.col("side") == 1, F.col("term"))).alias("tf2"),
         )
         first, second = F.col("tf1") * self.idf(), F.col("tf2") * self.idf()
         lengths = F.sqrt(F.sum(first * first) * F.sum(second * second))
-        return self._with_df(counts).groupBy(*PAIR_KEY).agg(
-            F.count_if(F.least("tf1", "tf2") > 0).alias("n_shared"),
-            F.coalesce(F.try_divide(F.sum(first * second), lengths), F.lit(0.0)).alias("cosine"),
+        cosine = F.coalesce(F.try_divide(F.sum(first * second), lengths), F.lit(0.0))
+        return (
+            self._join_in_place(counts, self.shared_terms())
+            .groupBy(*ROW_KEY)
+            .agg(F.count_if(F.least("tf1", "tf2") > 0).alias("n_shared"), cosine.alias("cosine"))
+            .select(*PAIR_KEY, "n_shared", "cosine")
         )
 
-    def _with_df(self, entries: DataFrame) -> DataFrame:
-        return attach_terms(entries, materialize(self.shared_terms()))
+    def _own_weights(self) -> DataFrame:
+        return _unit_weights(self.entries(self.shared_terms()), self.idf())
 
-
-def attach_terms(entries: DataFrame, terms: DataFrame) -> DataFrame:
-    """Left-join entries to ``terms`` of the same corpus, whose ``df`` tells which ones are hot."""
-    return lookup(entries, terms, ["term"], "left", frequency="df")
+    def _join_in_place(self, entries: DataFrame, shard_terms: DataFrame) -> DataFrame:
+        delivered = shard_terms.repartitionById(self._n_shards, SHARD).hint(self._join_method)
+        return entries.join(delivered, [SHARD, "term"], "left")
 
 
 def _unit_weights(entries: DataFrame, idf: Column) -> DataFrame:
-    weighted = entries.select(*PAIR_KEY, "term", (F.col("tf") * idf).alias("weight"))
+    weighted = entries.select(*ROW_KEY, "term", (F.col("tf") * idf).alias("weight"))
     weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*BY_PAIR)))
-    return weighted.withColumn("weight", weight / length)
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*ROW_KEY)))
+    scaled = (weight / length).alias("weight")
+    return weighted.where(weight.isNotNull()).select(*PAIR_KEY, SHARD, "term", scaled)
 
 
 def collect_unit_rows(
-    entries: DataFrame, index: Column, weight: Column, *also: Column
+    entries: DataFrame,
+    index: Column,
+    weight: Column,
+    scale: Column | float = 1.0,
+    **aggregates: Column,
 ) -> DataFrame:
-    """Gather each pair's entries into rising ``indices`` and ``weights`` scaled to length 1.
+    """Gather each pair's entries into rising ``indices``, and ``weights`` over their ``length``.
 
-    An entry without an index counts towards the ``length`` but is not listed. ``also`` are further
-    aggregates per pair.
+    An entry without an index counts towards the length but is not listed. A listed weight is also
+    multiplied by its ``scale``. ``aggregates`` become further columns.
     """
-    entry = F.when(index.isNotNull(), F.struct(index.alias("index"), weight.alias("weight")))
-    rows = entries.groupBy(*BY_PAIR).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries"),
+    entry = F.struct(index.alias("index"), (weight * scale).alias("weight"))
+    rows = entries.groupBy(*ROW_KEY).agg(
+        F.sort_array(F.collect_list(F.when(index.isNotNull(), entry))).alias("entries"),
         F.sqrt(F.sum(weight * weight)).alias("length"),
-        *also,
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    scaled = F.transform("entries.weight", lambda value: value / F.col("length"))
-    return rows.withColumns({"indices": F.col("entries.index"), "weights": scaled}).drop("entries")
-
-
-def top_terms(weights: DataFrame, k: int) -> DataFrame:
-    """The ``k`` heaviest terms of each pair with their ``place``; ties go by term."""
-    heaviest_first = Window.partitionBy(*BY_PAIR).orderBy(F.desc("weight"), "term")
-    placed = weights.withColumn("place", F.row_number().over(heaviest_first))
-    return placed.where(F.col("place") <= k).select(*PAIR_KEY, "place", "term", "weight")
+    weights = F.transform("entries.weight", lambda value: value / F.col("length"))
+    listed = rows.withColumns({"indices": F.col("entries.index"), "weights": weights})
+    return listed.drop("entries", SHARD)

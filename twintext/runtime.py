@@ -51,8 +51,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession, amount: int, amount_per_task: int) -> int:
-    """How many tasks keep every core busy while none gets much more than ``amount_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / amount_per_task))
+    """Equally many tasks for every core, none with much more than ``amount_per_task``."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(amount / (amount_per_task * cores)))
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintext.functions.scores import smooth_idf
-from twintext.operators.tfidf import term_arrays
+from twintext.operators.tfidf import with_terms
 from twintext.sources.stored_tables import KeyedTable
 
 # Every pair holds the empty term, so its row stores the number of pairs. That number then changes
@@ -15,7 +15,7 @@ EVERY_PAIR = ""
 def count_with_total(corpus: DataFrame) -> DataFrame:
     """``df`` per ``term`` of a batch or stream of pairs, the term ``EVERY_PAIR`` included."""
     held = F.explode(F.array_append(F.array_distinct("terms"), EVERY_PAIR)).alias("term")
-    return term_arrays(corpus).select(held).groupBy("term").agg(F.count("*").alias("df"))
+    return with_terms(corpus).select(held).groupBy("term").agg(F.count("*").alias("df"))
 
 
 def with_idf(counts: DataFrame) -> DataFrame:
