@@ -120,6 +120,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def corpus_of(spark, train: list[tuple], test: list[tuple] = ()) -> DataFrame:
     """A corpus from ``(q1, q2, label)`` and ``(q1, q2)`` rows, each numbered from 0."""
     return build_corpus(*pair_tables(spark, train, test))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import as_tuples, assert_same_rows, corpus_of
+from tests.helpers import as_tuples, assert_same_rows, corpus_of, plan_of
 from twintext.functions.arrays import to_numpy
 from twintext.functions.scores import decimal_number
 from twintext.operators.folds import assign_folds
@@ -21,10 +21,6 @@ from twintext.runtime import local_frame, materialize, scratch_folder, shared_fo
 from twintext.settings import FoldSettings
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def test_rows_are_numbered_across_partitions(spark):
     numbers = np.random.default_rng(0).permutation(500) * 3
     frame = local_frame(spark, zip(numbers), "value bigint")

@@ -22,7 +22,11 @@ from twintext.operators.corpus import TEST, of_split
 from twintext.operators.ensemble import with_blends
 from twintext.operators.folds import assign_folds
 from twintext.plans import resumable
-from twintext.plans.neural_models import TokenizedCorpus, cross_validate_lstm
+from twintext.plans.neural_models import (
+    TokenizedCorpus,
+    cross_validate_external,
+    cross_validate_lstm,
+)
 from twintext.plans.results import Results
 from twintext.plans.resumable import ResumableRun
 from twintext.plans.runner import TrainingRun
@@ -205,6 +209,23 @@ def test_hashed_features_learn(corpus, folds):
     assert cross_validate_hashed(corpus, folds, n_slots=1024).mean_auc > 0.95
 
 
+def test_a_head_learns_on_an_encoder_of_the_user(corpus, folds):
+    def load_encoder():
+        return lambda texts: np.array([[text.count("77"), len(text)] for text in texts], np.float32)
+
+    assert cross_validate_external(corpus, load_encoder, 2, folds).mean_auc == 1
+
+
+def test_the_best_epoch_can_score_the_test_pairs(spark, corpus, folds):
+    tokens = TokenizedCorpus.of(corpus, table_of(spark, "segment_words", []))
+    one_epoch, best_of_two = (
+        cross_validate_lstm(tokens, folds, override(SETTINGS.lstm, {"training": changes}))
+        for changes in ({"epochs": 1}, {"epochs": 2, "keep_best": True})
+    )
+    assert {row.best_epoch for row in best_of_two.report().collect()} == {1, None}
+    assert_same_rows(best_of_two.scores, one_epoch.scores, tolerance=1e-5)
+
+
 def test_no_network_learns_from_the_fold_it_is_measured_on(spark, folds):
     """Each token gives the label away but occurs in one fold only, so only a leak could use it."""
     telltale = F.concat_ws("x", "fold", "label", F.col("pair_id") % 10)

@@ -86,11 +86,12 @@ def _running(
     rows = materialize(sliced(frame, [*by, *order]))
     part = [*by, SLICE]
     summaries = rows.groupBy(*part).agg(*(aggregate(name).alias(name) for name in columns))
-    earlier_slices, whole_group = earlier_rows(by, [SLICE]), Window.partitionBy(*by)
+    earlier_slices = earlier_rows(by, [SLICE])
+    all_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = summaries.select(
         *part,
         *(aggregate(name).over(earlier_slices).alias(f"{name}_before") for name in columns),
-        *(aggregate(name).over(whole_group).alias(f"{name}_total") for name in columns),
+        *(aggregate(name).over(all_slices).alias(f"{name}_total") for name in columns),
     )
     in_slice = earlier_rows(part, order)
     return rows.join(carried, part).withColumns(

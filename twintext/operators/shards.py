@@ -134,5 +134,9 @@ def sum_over_batches(
 
 
 def fewer_tasks(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Merge partitions too small to be worth the large array that each adds to a sum."""
-    return frame.coalesce(max(2, n_rows // _ROWS_WORTH_A_TASK))
+    """Merge partitions before a sum to which each adds a large array.
+
+    The arrays in flight then grow with the cluster, not with the data.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(2, min(2 * cores, n_rows // _ROWS_WORTH_A_TASK)))
