@@ -58,9 +58,8 @@ def test_gradients_equal_finite_differences(network, lengths):
         tensor -= 2 * nudge
         lower, _ = loss_and_gradients()
         tensor += nudge
-        assert (gradients[name] * nudge).sum() == pytest.approx(
-            (higher - lower) / 2, rel=1e-4, abs=1e-14
-        ), name
+        measured = pytest.approx((higher - lower) / 2, rel=1e-4, abs=1e-14)
+        assert (gradients[name] * nudge).sum() == measured, name
 
 
 def test_lstm_equals_the_textbook_recurrence():

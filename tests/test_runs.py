@@ -132,9 +132,8 @@ def test_a_run_records_its_metrics_comparison_and_word_vectors(spark, finished):
     comparison = results.read_table("model_comparison").collect()
     assert sorted(row.model for row in comparison) == sorted(MODELS)
     for model, mean_auc, std_auc in comparison:
-        assert (
-            metrics[model, "train_size", None, None], metrics[model, "test_size", None, None]
-        ) == (600, 40)
+        assert metrics[model, "train_size", None, None] == len(TRAIN_PAIRS)
+        assert metrics[model, "test_size", None, None] == len(TEST_PAIRS)
         aucs = [metrics[model, "fold_auc", fold, None] for fold in (1, 2, 3)]
         assert (mean_auc, std_auc) == pytest.approx((np.mean(aucs), np.std(aucs)))
     for fold in (1, 2, 3):
@@ -266,9 +265,8 @@ def test_words_of_one_topic_get_near_vectors(spark, monkeypatch, skip_gram):
     rows = tokens.word_vectors(settings, seed=1).table.where(F.length("token") > 1).collect()
     unit = np.array([row.vector / np.linalg.norm(row.vector) for row in rows])
     nearest = (unit @ unit.T - 2 * np.eye(len(unit))).argmax(axis=1)
-    assert np.mean(
-        [row.token[0] == rows[at].token[0] for row, at in zip(rows, nearest, strict=True)]
-    ) > 0.95
+    topics = np.array([row.token[0] for row in rows])
+    assert np.mean(topics[nearest] == topics) > 0.95
 
 
 def test_the_command_line_trains_from_pair_files(spark, tmp_path, options):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, corpus_of, table_of
 from twintext.runtime import local_frame
+from twintext.sources import stored_tables
 from twintext.sources.stored_tables import AppendTable, KeyedTable
 from twintext.stores.logged_metrics import LoggedMetricStore
 from twintext.stores.pairs import DeliveryStore, NewestFileStore, NewestLineStore
@@ -27,18 +28,26 @@ def delivery(spark, delivery_id, on_day, *lines, file_name="train.tsv"):
     return table_of(spark, "pair_lines", rows)
 
 
-def test_a_keyed_table_keeps_the_last_row_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    assert table.read().count() == 0
-    table.upsert(local_frame(spark, [(1, "a"), (2, "b")], SCHEMA))
-    table.upsert(local_frame(spark, [(2, None), (3, "c")], SCHEMA))
-    table.upsert(local_frame(spark, [(1, "replayed")], SCHEMA), version=2)
+def test_a_keyed_table_keeps_the_last_row_as_its_changes_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGE_FAN_IN", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
     before = table.read()
-    table.compact()
-    table.upsert(local_frame(spark, [(3, "d")], SCHEMA))
-    assert_same_rows(before, [(1, "a"), (2, None), (3, "c")])
-    assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "d")])
-    assert not any("changes/v00000001" in path for path in table.read().inputFiles())
+    changes = [(1, "a"), (2, "b"), (2, None), (3, "c"), (1, "d"), (4, "e"), (3, "f")]
+    for version, row in enumerate(changes, 1):
+        table.upsert(local_frame(spark, [row], SCHEMA))
+        table.upsert(local_frame(spark, [(1, "replayed")], SCHEMA), version)
+        expected.update([row])
+        assert_same_rows(table.read(), expected.items())
+        assert len(table.folders()) == version.bit_count()
+    assert before.isEmpty()
+
+
+def test_changes_may_be_published_out_of_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGE_FAN_IN", 2)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for version in (2, 1, 3, 4):
+        table.append(local_frame(spark, [(version, "row")], SCHEMA), version)
+    assert_same_rows(table.read().select("key"), zip((1, 2, 3, 4)))
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

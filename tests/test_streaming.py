@@ -12,9 +12,9 @@ from tests.helpers import assert_same_rows, table_of
 from twintext.queries import streams, streams_sql
 from twintext.queries.inputs import read_encoder
 from twintext.settings import TrainingSettings
+from twintext.sources import stored_tables
 from twintext.sources.stored_tables import StoredTable
 from twintext.sources.tables import stream_table
-from twintext.streaming import base
 from twintext.streaming.pairs import PairIngest
 from twintext.streaming.scores import LiveEnsemble
 from twintext.streaming.training import ContinuedTraining
@@ -49,7 +49,7 @@ def stream_in_parts(spark, tables, folder, monkeypatch, query, table):
     def run():
         return query(spark, str(folder / "inbox"), str(folder / "job"))
 
-    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 3)
+    monkeypatch.setattr(stored_tables, "MERGE_FAN_IN", 2)
     for step in arrivals(tables, table, folder / "inbox", 3):
         result = run_with_a_crash(monkeypatch, run) if step == 1 else run()
     return result

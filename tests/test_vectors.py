@@ -72,9 +72,8 @@ def test_approximate_neighbours_find_most_true_ones(answer, true_neighbours, wor
     for (token, neighbour), row in found.items():
         first, second = word_vectors[token], word_vectors[neighbour]
         assert token != neighbour and row["place"] <= 10
-        assert abs(
-            row["cosine"] - first @ second / np.sqrt((first @ first) * (second @ second))
-        ) < 1e-9
+        cosine = first @ second / np.sqrt((first @ first) * (second @ second))
+        assert abs(row["cosine"] - cosine) < 1e-9
     hits = sum(row["cosine"] >= tenth[token] - 1e-9 for (token, _), row in found.items())
     assert hits >= 0.88 * len(true_neighbours)
 

@@ -72,11 +72,11 @@ def word_terms(tokens: Column, ngram_range: tuple[int, int]) -> Column:
 
 def run_ends(values: Column) -> Column:
     """The positions, from 1, at which the runs of equal values in an array column end."""
-    return F.array_compact(
-        F.transform(
-            values, lambda this, at: F.when(~this.eqNullSafe(F.get(values, at + 1)), at + 1)
-        )
-    )
+
+    def end_or_null(value: Column, at: Column) -> Column:
+        return F.when(~value.eqNullSafe(F.get(values, at + 1)), at + 1)
+
+    return F.array_compact(F.transform(values, end_or_null))
 
 
 def term_length(term: Column) -> Column:

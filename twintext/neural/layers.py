@@ -79,9 +79,11 @@ def gelu(x: np.ndarray) -> Output:
     offset = inside - point
     rise = offset * (1 + offset * (offset * (point * point - 1) / 6 - point / 2))
     cdf = _NORMAL_CDF.astype(x.dtype).take(at) + _NORMAL_PDF.astype(x.dtype).take(at) * rise
-    return x * cdf, lambda dy: dy * (
-        cdf + x * np.exp(-inside * inside / 2) / math.sqrt(2 * math.pi)
-    )
+
+    def backward(dy: np.ndarray) -> np.ndarray:
+        return dy * (cdf + x * np.exp(-inside * inside / 2) / math.sqrt(2 * math.pi))
+
+    return x * cdf, backward
 
 
 def chain(x: np.ndarray, *steps: Callable[[np.ndarray], Output]) -> Output:

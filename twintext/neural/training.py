@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twintext.neural.data_parallel import Shards, split_into_portions
 from twintext.neural.layers import Network
 from twintext.neural.replica import STATE_PARTS, Replica
-from twintext.neural.weights import Layout, Shards, split_into_portions
+from twintext.neural.weights import Layout
 from twintext.operators.shards import SHARD
 from twintext.runtime import task_count
 from twintext.settings import TrainingSettings
@@ -111,7 +112,11 @@ def _for_each_model(examples: DataFrame, n_models: int) -> DataFrame:
 
 def _deal(network: Network, examples: DataFrame, n_models: int, per_model: int) -> Shards:
     return Shards.deal(
-        examples, n_models, per_model, Layout(network).n_rows, network.n_embeddings > 0
+        examples,
+        n_models=n_models,
+        shards_per_model=per_model,
+        n_tensor_rows=Layout(network).n_rows,
+        inputs_are_ids=network.n_embeddings > 0,
     )
 
 

@@ -1,14 +1,13 @@
-"""The weights of several models as one Spark table, and the data-parallel step that updates it.
+"""The weights of several models as one Spark table of ``model, row_id, vector``.
 
-The table holds ``model, row_id, vector``. Embeddings are the rows from 0, numbered by token id. The
-other tensors are cut into rows of the same width with negative numbers. A shard of examples is sent
-those negative rows and only the embeddings of its own tokens, so no machine holds a vocabulary.
+Embeddings are the rows from 0, numbered by token id. All other weights are cut into *tensor rows*
+of the same width, with negative numbers. A shard of examples needs the tensor rows but only the
+embeddings of its own tokens, so no machine ever holds a whole vocabulary.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import Self
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,38 +16,34 @@ from pyspark.sql import functions as F
 
 from twintext.functions.arrays import from_matrix, to_matrix, to_numpy
 from twintext.neural.layers import Network
-from twintext.operators.corpus import PAIR_KEY
-from twintext.operators.shards import SHARD, map_shards_with_vectors, reduce_vectors, shard_of
-from twintext.runtime import local_frame, materialize, scratch_folder, task_count
+from twintext.runtime import local_frame, task_count
 
+WEIGHT_KEY = ["model", "row_id"]
 WEIGHT_SCHEMA = "model int, row_id bigint, vector array<float>"
 _ROWS_PER_DRAW = 8192
 _ROWS_PER_TASK = 250_000
 
-ShardFunction = Callable[[pa.Table, pa.Table], pa.Table]
+# Draws the given number of random rows.
+Draw = Callable[[np.random.Generator, int], np.ndarray]
 
 
 class Layout:
-    """Where the tensors of a network lie among the ``n_rows`` negative rows."""
+    """Where the tensors of a network lie among its ``n_rows`` tensor rows."""
 
     def __init__(self, network: Network):
         self.shapes = network.shapes()
         sizes = [math.ceil(math.prod(shape) / network.width) for shape in self.shapes.values()]
         self.n_rows = sum(sizes)
-        ends = (np.cumsum(sizes) - self.n_rows).tolist()
-        self.row_ids = {
-            name: range(end - size, end)
-            for name, size, end in zip(self.shapes, sizes, ends, strict=True)
-        }
+        borders = pairwise(accumulate(sizes, initial=-self.n_rows))
+        self.row_ids = dict(zip(self.shapes, starmap(range, borders), strict=True))
 
     def tensors(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        """Named views into a matrix that starts with the negative rows, in order."""
-        return {
-            name: rows[
-                self.row_ids[name][0] + self.n_rows :
-            ].reshape(-1)[: math.prod(shape)].reshape(shape)
-            for name, shape in self.shapes.items()
-        }
+        """Named views into a matrix that starts with the tensor rows, in order."""
+        views = {}
+        for name, shape in self.shapes.items():
+            values = rows[self.n_rows + self.row_ids[name].start :].reshape(-1)
+            views[name] = values[: math.prod(shape)].reshape(shape)
+        return views
 
 
 def weight_rows(
@@ -60,9 +55,8 @@ def weight_rows(
         "row_id": np.asarray(row_ids, np.int64),
         "vector": from_matrix(matrix.astype(np.float32, copy=False)),
     }
-    return pa.table(
-        columns | {name: np.full(len(matrix), float(value)) for name, value in figures.items()}
-    )
+    repeated = {name: np.full(len(matrix), float(value)) for name, value in figures.items()}
+    return pa.table(columns | repeated)
 
 
 def weight_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -73,12 +67,9 @@ def weight_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def random_rows(
-    spark: SparkSession,
-    models: Iterable[int],
-    draws: dict[range, Callable[[np.random.Generator, int], np.ndarray]],
-    seed: int,
+    spark: SparkSession, models: Iterable[int], draws: dict[range, Draw], seed: int
 ) -> DataFrame:
-    """Starting weights: for each model and range of ids, ``draw(random, n)`` gives ``n`` rows.
+    """Starting weights: for each model, the rows of each range of ids from its own draw.
 
     Tasks draw them in seeded blocks, so a retried task draws the same.
     """
@@ -96,9 +87,8 @@ def random_rows(
         (model, at, len(row_ids)) for model in models for at, row_ids in enumerate(draws) if row_ids
     ]
     first = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(_ROWS_PER_DRAW))).alias("first")
-    blocks = local_frame(
-        spark, sizes, "model int, at int, size bigint"
-    ).select("model", "at", first)
+    whole_ranges = local_frame(spark, sizes, "model int, at int, size bigint")
+    blocks = whole_ranges.select("model", "at", first)
     n_tasks = task_count(spark, sum(size for *_, size in sizes), _ROWS_PER_TASK)
     return blocks.repartition(n_tasks, *blocks.columns).mapInArrow(draw_blocks, WEIGHT_SCHEMA)
 
@@ -108,74 +98,17 @@ def random_weights(
 ) -> DataFrame:
     """New tensors for each model, with standard normal embeddings; or only a new head."""
 
-    def uniform(limit: float) -> Callable[[np.random.Generator, int], np.ndarray]:
+    def uniform(limit: float) -> Draw:
         return lambda random, n: random.uniform(-limit, limit, (n, network.width))
 
+    def normal(random: np.random.Generator, n: int) -> np.ndarray:
+        return random.standard_normal((n, network.width))
+
     draws = {
         row_ids: uniform(network.initial_range(name))
         for name, row_ids in Layout(network).row_ids.items()
         if name.startswith("head") or not head_only
     }
     if not head_only:
-        draws[range(network.n_embeddings)] = lambda random, n: random.normal(
-            size=(n, network.width)
-        )
+        draws[range(network.n_embeddings)] = normal
     return random_rows(spark, models, draws, seed)
-
-
-@dataclass(frozen=True)
-class Shards:
-    """Examples dealt into shards of one ``model`` each, and the weight rows each shard wants."""
-
-    examples: DataFrame
-    wanted: DataFrame
-    n_shards: int
-
-    @classmethod
-    def deal(
-        cls, examples: DataFrame, n_models: int, per_model: int, n_negative_rows: int, embeds: bool
-    ) -> Self:
-        """Deal examples of models 1 to ``n_models``, whose ``inputs`` are ids if it ``embeds``."""
-        shard = (F.col("model") - 1) * per_model + shard_of(per_model, *PAIR_KEY)
-        examples = examples.withColumn(SHARD, shard)
-        row_id = F.explode(
-            F.slice(F.sequence(F.lit(-n_negative_rows), F.lit(0)), 1, n_negative_rows)
-        )
-        wanted = examples.select(SHARD, "model").distinct().withColumn("row_id", row_id)
-        if embeds:
-            tokens = examples.select(SHARD, "model", F.explode("inputs").alias("row_id")).distinct()
-            wanted = wanted.unionByName(tokens)
-        wanted = wanted.withColumn("row_id", F.col("row_id").cast("bigint"))
-        return cls(examples, materialize(wanted), n_models * per_model)
-
-    def apply(self, weights: DataFrame, function: ShardFunction, schema: str) -> DataFrame:
-        """Run ``function`` on each shard's examples and weight rows."""
-        return map_shards_with_vectors(
-            self.examples, self.wanted, weights, self.n_shards, function, schema
-        )
-
-    def train(
-        self, weights: DataFrame, function: ShardFunction, figures: Sequence[str] = ()
-    ) -> DataFrame:
-        """Let each shard improve its copy of the weights, then average every row's copies.
-
-        This is local SGD with model averaging (McDonald, Hall and Mann, 2010). ``figures`` name
-        further columns of the returned rows, which are averaged too. Unused rows stay as they are.
-        """
-        schema = ", ".join([WEIGHT_SCHEMA, *(f"{name} double" for name in figures)])
-        key = ["model", "row_id"]
-        trained = reduce_vectors(self.apply(weights, function, schema), key, mean=True)
-        unused = weights.join(self.wanted.hint("merge"), key, "left_anti")
-        return materialize(trained.unionByName(unused))
-
-
-def split_into_portions(examples: DataFrame, n_portions: int) -> list[DataFrame]:
-    """Random portions of materialized examples, stored so that each is read without the others."""
-    if n_portions <= 1:
-        return [examples]
-    spark = examples.sparkSession
-    folder = scratch_folder(spark, "portions")
-    marked = examples.withColumn("portion", shard_of(n_portions, F.lit("portion"), *PAIR_KEY))
-    marked.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
-    stored = spark.read.schema(marked.schema).parquet(folder)
-    return [stored.where(F.col("portion") == at).drop("portion") for at in range(n_portions)]

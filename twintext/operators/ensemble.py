@@ -18,7 +18,6 @@ from twintext.settings import MODEL_WEIGHTS, MODELS
 
 # Blends are compared to this many decimals, so that the order of additions cannot break a tie.
 BLEND_DECIMALS = 12
-BLEND_COLUMNS = {"simple": "simple", "weighted": "weighted", "rank": "rank_mean"}
 _BLENDS_PER_TASK = 2_000_000
 
 
@@ -92,10 +91,14 @@ def with_ranks(members: DataFrame) -> DataFrame:
     return members.join(per_pair, "pair_id", "left")
 
 
+def _mean_blends(weights: Mapping[str, float]) -> dict[str, Column]:
+    return {"simple": simple_mean(MODELS), "weighted": weighted_mean(weights)}
+
+
 def with_blends(members: DataFrame, weights: Mapping[str, float] = MODEL_WEIGHTS) -> DataFrame:
-    """Add the three ``BLEND_COLUMNS``, each over the members that scored the pair."""
-    blends = {"simple": simple_mean(MODELS), "weighted": weighted_mean(weights)}
-    return with_ranks(members).withColumns(blends).select(*members.columns, *BLEND_COLUMNS.values())
+    """Add ``simple``, ``weighted`` and ``rank_mean``, over the members that scored the pair."""
+    blended = with_ranks(members).withColumns(_mean_blends(weights))
+    return blended.select(*members.columns, "simple", "weighted", "rank_mean")
 
 
 def blend(
@@ -105,26 +108,20 @@ def blend(
     if method == "rank":
         rows, score = with_ranks(members), F.col("rank_mean")
     else:
-        rows, score = members, {
-            "simple": simple_mean(MODELS), "weighted": weighted_mean(weights)
-        }[method]
+        rows, score = members, _mean_blends(weights)[method]
     return rows.select(*members.columns, n_members(), score.alias("score"))
 
 
 def compare_methods(held_out: DataFrame, weights: Mapping[str, float] = MODEL_WEIGHTS) -> DataFrame:
     """The AUC of each member and each blend on labelled pairs that all members scored."""
-    methods = {model: F.col(model) for model in MODELS} | {
-        "simple": simple_mean(MODELS),
-        "weighted": weighted_mean(weights),
-        "rank": F.col("rank_sum") / len(MODELS),
-    }
+    methods = {model: F.col(model) for model in MODELS} | _mean_blends(weights)
+    methods["rank"] = F.col("rank_sum") / len(MODELS)
     keys = (tie_key(value, BLEND_DECIMALS).alias(name) for name, value in methods.items())
     scored = with_ranks(held_out).select("label", *keys).unpivot("label", None, "method", "score")
     n_pairs = F.coalesce(F.col("n_positive") + F.col("n_negative"), F.lit(0)).alias("n_pairs")
     names = local_frame(held_out.sparkSession, zip(methods), "method string")
-    return names.join(
-        roc_auc(scored, ["method"]), "method", "left"
-    ).select("method", n_pairs, "auc")
+    measured = names.join(roc_auc(scored, ["method"]), "method", "left")
+    return measured.select("method", n_pairs, "auc")
 
 
 def search_weights(held_out: DataFrame) -> DataFrame:

@@ -42,9 +42,7 @@ class Folds:
 
     def roles(self, rows: DataFrame) -> DataFrame:
         """Each labelled row once per fold, with the ``role`` train or valid that it has there."""
-        own = self.attach(rows).where(F.col("fold").isNotNull()).withColumnRenamed(
-            "fold", "own_fold"
-        )
+        own = self.attach(rows).dropna(subset="fold").withColumnRenamed("fold", "own_fold")
         role = F.when(F.col("fold") == F.col("own_fold"), "valid").otherwise("train")
         every_fold = own.withColumn("fold", F.explode(F.lit(list(self.numbers))))
         return every_fold.withColumn("role", role).drop("own_fold")

@@ -72,9 +72,8 @@ def salted_join(
         sizes = sample.groupBy(key_hash).agg((F.count("*") / _SAMPLE_SHARE).alias("size"))
     else:
         sizes = table.select(key_hash, F.col(frequency).alias("size"))
-    hottest = sizes.where(
-        F.col("size") > rows_per_salt
-    ).orderBy(F.desc("size")).limit(_MAX_HOT_KEYS)
+    hot = sizes.where(F.col("size") > rows_per_salt)
+    hottest = hot.orderBy(F.desc("size")).limit(_MAX_HOT_KEYS)
     n_salts = F.least(F.ceil(F.col("size") / rows_per_salt), F.lit(_MAX_SALTS))
     hot_keys = materialize(hottest.groupBy("_key_hash").agg(F.max(n_salts).alias("_n_salts")))
 

@@ -17,9 +17,8 @@ def overlap_features(corpus: DataFrame) -> DataFrame:
     words = corpus.withColumns(
         {name: F.array_distinct(word_tokens(F.col(name))) for name in ("q1", "q2")}
     )
-    counts = words.withColumn("shared", F.size(F.array_intersect("q1", "q2"))).withColumns(
-        {f"only_{name}": F.size(name) - F.col("shared") for name in ("q1", "q2")}
-    )
+    unshared = {f"only_{name}": F.size(name) - F.col("shared") for name in ("q1", "q2")}
+    counts = words.withColumn("shared", F.size(F.array_intersect("q1", "q2"))).withColumns(unshared)
     features = F.array(*map(F.log1p, OVERLAP_COUNTS)).alias("features")
     return counts.select("pair_id", "label", *OVERLAP_COUNTS, features)
 

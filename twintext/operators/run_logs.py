@@ -75,9 +75,8 @@ def _within_runs(entries: DataFrame, **carried: Column) -> DataFrame:
 def logged_metrics(entries: DataFrame) -> DataFrame:
     """One row per logged size, loss or AUC, with the run, fold and epoch that it belongs to."""
     fold = _value("fold").cast("int")
-    rows = _within_runs(
-        entries, opened=F.when(fold.isNotNull(), F.struct("line_no", fold.alias("fold")))
-    )
+    opened = F.when(fold.isNotNull(), F.struct("line_no", fold.alias("fold")))
+    rows = _within_runs(entries, opened=opened)
     epoch = _value("epoch").cast("int")
     in_open_fold = epoch.isNotNull() & (F.col("opened_before.line_no") > F.col("run.line_no"))
     figures = (

@@ -91,9 +91,8 @@ def reduce_vectors(frame: DataFrame, key: Sequence[str], mean: bool = False) ->
         if last_key is not None:
             yield as_batch(last_key, last_sum, schema)
 
-    return frame.repartition(*key).sortWithinPartitions(*key).mapInArrow(
-        reduce_sorted, frame.schema
-    )
+    in_order = frame.repartition(*key).sortWithinPartitions(*key)
+    return in_order.mapInArrow(reduce_sorted, frame.schema)
 
 
 def sum_over_batches(

@@ -33,16 +33,13 @@ def estimate_vocabulary(corpus: DataFrame, ngram_range: NgramRange = NGRAM_RANGE
         F.struct(F.lit(n).alias("n"), word_ngrams(F.col("tokens"), n).alias("terms"))
         for n in lengths
     )
-    terms = tokens.select(F.inline(F.array(*by_length))).select(
-        "n", F.explode("terms").alias("term")
-    )
+    terms = tokens.select(F.inline(F.array(*by_length))).withColumn("term", F.explode("terms"))
     sketch = F.hll_sketch_agg(F.xxhash64("term"), _LOG_REGISTERS)
     sizes = terms.groupBy("n").agg(
         F.count("*").alias("n_occurrences"), F.hll_sketch_estimate(sketch).alias("n_distinct")
     )
-    return local_frame(
-        corpus.sparkSession, zip(lengths), "n int"
-    ).join(sizes, "n", "left").fillna(0)
+    every_length = local_frame(corpus.sparkSession, zip(lengths), "n int")
+    return every_length.join(sizes, "n", "left").fillna(0)
 
 
 def frequent_terms(corpus: DataFrame, share: float, error: float) -> DataFrame:
@@ -112,9 +109,8 @@ def _rank_on_grid(score: Column, grid: np.ndarray, n_scores: int) -> Column:
 
 def approximate_rank_blend(members: DataFrame) -> DataFrame:
     """Per pair ``n_members`` and ``score``, the mean of its approximate relative ranks."""
-    return approximate_ranks(members).select(
-        "pair_id", n_members(), simple_mean(MODELS).alias("score")
-    )
+    score = simple_mean(MODELS).alias("score")
+    return approximate_ranks(members).select("pair_id", n_members(), score)
 
 
 def approximate_auc(held_out: DataFrame) -> DataFrame:

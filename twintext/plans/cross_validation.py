@@ -117,10 +117,9 @@ class EpochCrossValidation(CrossValidation):
 
     def _log_fold(self, fold: int) -> None:
         logger.info("Fold %d", fold)
-        for epoch, figures in enumerate(
-            zip(self.losses[fold - 1], self.aucs[fold - 1], strict=True), 1
-        ):
-            logger.info("Epoch %d, Loss: %.4f, Val AUC: %.4f", epoch, *figures)
+        by_epoch = zip(self.losses[fold - 1], self.aucs[fold - 1], strict=True)
+        for epoch, (loss, auc) in enumerate(by_epoch, 1):
+            logger.info("Epoch %d, Loss: %.4f, Val AUC: %.4f", epoch, loss, auc)
         super()._log_fold(fold)
 
 
@@ -172,10 +171,9 @@ def cross_validate_network(
     """Cross-validate a network on ``inputs`` per pair, from starting ``weights`` for each fold."""
     folds.require_both_classes()
     examples = materialize(folds.attach(inputs.select(*PAIR_KEY, "inputs")))
+    n_folds, seed = folds.settings.n_folds, folds.settings.seed
     epochs = []
-    for epoch in train_epochs(
-        network, weights, examples, len(folds.numbers), settings, folds.settings.seed
-    ):
+    for epoch in train_epochs(network, weights, examples, n_folds, settings, seed):
         logger.info(
             "Trained epoch %d of all folds, mean loss %.4f",
             epoch.number,

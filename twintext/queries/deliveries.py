@@ -53,9 +53,8 @@ def pair_line_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each file's lowest-numbered delivery, then merge its others in, line by line."""
-    lines, store = _read_lines(spark, data_dir), NewestLineStore(
-        spark, output_folder(spark, output_dir)
-    )
+    lines = _read_lines(spark, data_dir)
+    store = NewestLineStore(spark, output_folder(spark, output_dir))
     first = lines.groupBy("file_name").agg(F.min("delivery_id").alias("delivery_id"))
     store.merge(lines_of(lines, first))
     store.merge(lines_outside(lines, first))
@@ -66,9 +65,8 @@ def pair_file_replace(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Let each file's newest delivery replace the one before it, and report what that changed."""
-    lines, store = _read_lines(spark, data_dir), NewestFileStore(
-        spark, output_folder(spark, output_dir)
-    )
+    lines = _read_lines(spark, data_dir)
+    store = NewestFileStore(spark, output_folder(spark, output_dir))
     store.replace(lines_outside(lines, newest_deliveries(lines)))
     return store.changes(store.replace(lines))
 

@@ -66,9 +66,8 @@ def score_file_export(
         results.write_scores(model, members.withColumnRenamed(model, "score"))
         return results.read_scores(model, members).select(F.lit(model).alias("model"), "*")
 
-    return reduce(
-        DataFrame.unionByName, concurrently(spark, (partial(export, model) for model in MODELS))
-    )
+    exports = concurrently(spark, (partial(export, model) for model in MODELS))
+    return reduce(DataFrame.unionByName, exports)
 
 
 def align_member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +121,9 @@ def stacking_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a logistic regression that learns the blend from the held-out scores."""
     train = read_labels(spark, data_dir).withColumn("split", F.lit(TRAIN))
     test = read_table(spark, data_dir, "test_pairs").select("pair_id", F.lit(TEST).alias("split"))
-    features = _members(spark, data_dir).dropna().select(
-        "pair_id", F.array(*MODELS).alias("features")
-    )
-    examples = materialize(
-        train.unionByName(test, allowMissingColumns=True).join(features, "pair_id")
-    )
+    pairs = train.unionByName(test, allowMissingColumns=True)
+    features = _members(spark, data_dir).dropna().withColumn("features", F.array(*MODELS))
+    examples = materialize(pairs.join(features.drop(*MODELS), "pair_id"))
     return cross_validate_linear(examples, len(MODELS), assign_folds(examples)).scores
 
 

@@ -1,6 +1,6 @@
 """Segmentation, vocabularies and the id sequences that the neural models take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintext.operators.corpus import PAIR_KEY, TEST, TRAIN
@@ -67,18 +67,15 @@ def subword_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_len_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text and padding four maximum lengths cost under each tokenizer."""
+
+    def report(tokenizer: str, rows: DataFrame, length: Column) -> DataFrame:
+        figures = truncation_report(rows, length, max_lens=(32, 50, 64, 128))
+        return figures.select(F.lit(tokenizer).alias("tokenizer"), "*")
+
     pieces = _subword_tokenizer(spark, data_dir).pieces(read_corpus(spark, data_dir))
-    lengths = {
-        "segment": (read_segmented(spark, data_dir), F.size("tokens")),
-        "subword": (pieces, F.size("pieces") + 2),
-    }
-    segment, subword = (
-        truncation_report(rows, length, (32, 50, 64, 128)).select(
-            F.lit(name).alias("tokenizer"), "*"
-        )
-        for name, (rows, length) in lengths.items()
-    )
-    return segment.unionByName(subword)
+    segment = report("segment", read_segmented(spark, data_dir), F.size("tokens"))
+    # The start and the end id count towards a transformer's length.
+    return segment.unionByName(report("subword", pieces, F.size("pieces") + 2))
 
 
 def min_count_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,9 +124,8 @@ def lstm_front_padded_cv(
 ) -> DataFrame:
     """Cross-validate the recurrent model with padding in front, so it decides at a real token."""
     folds = assign_folds(read_corpus(spark, data_dir))
-    outcome = cross_validate_lstm(
-        read_tokenized(spark, data_dir), folds, LstmSettings(pad_front=True)
-    )
+    tokens = read_tokenized(spark, data_dir)
+    outcome = cross_validate_lstm(tokens, folds, LstmSettings(pad_front=True))
     open_results(spark, output_dir).record("lstm_front_padded", outcome)
     return outcome.report()
 

@@ -2,8 +2,12 @@
 
 Every change is published as one version, so it costs only its own rows and readers see all of it
 or none. A streaming job numbers the change after its micro-batch, which makes a replay harmless.
+
+To keep reads quick, every ``MERGE_FAN_IN`` changes are merged into one folder, as many of those
+into the next, and so on. A row is thus rewritten only a few times, however long a job runs.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +17,12 @@ from pyspark.sql.types import StructType
 from twintext.runtime import local_frame
 from twintext.sources.versions import VersionedFolder
 
+MERGE_FAN_IN = 32
 _VERSION = "_version"
 
 
 class StoredTable:
-    """A table made of its last compaction and the changes published since."""
+    """The rows of all changes published under a path."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark = spark
@@ -25,11 +30,11 @@ class StoredTable:
         self.columns = StructType.fromDDL(schema).names
         self._schema = f"{schema}, {_VERSION} bigint"
         self._changes = VersionedFolder(spark, f"{path}/changes")
-        self._compactions = VersionedFolder(spark, f"{path}/compacted")
+        self._merged = VersionedFolder(spark, f"{path}/merged")
 
     def read(self) -> DataFrame:
         """The rows as they are now; later changes do not affect the returned DataFrame."""
-        return self._resolve(self._folders()).select(*self.columns)
+        return self._resolve(self.folders()).select(*self.columns)
 
     def has_version(self, number: int) -> bool:
         """Whether the change with this number has been published."""
@@ -39,25 +44,27 @@ class StoredTable:
         """The number of the newest change; 0 for a table that has none."""
         return self._changes.latest_number()
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it no longer visits every change."""
-        folders = self._folders()
-        if len(folders) > 1:
-            with self._compactions.publish(self.latest_version()) as folder:
-                self._resolve(folders).write.parquet(folder)
+    def folders(self, after: int = 0) -> list[str]:
+        """The fewest folders that hold the changes ``after`` a version; no others are read."""
+        merged, folders, uncovered = self._merged.versions(), [], math.inf
+        for version, change in reversed(self._changes.versions().items()):
+            if after < version <= uncovered:
+                folders.append(merged.get(version, change))
+                uncovered = version - (_merge_span(version) if version in merged else 1)
+        return folders
 
     def _publish(self, rows: DataFrame, version: int | None) -> None:
-        version = self.latest_version() + 1 if version is None else version
-        if not self.has_version(version):
-            stamped = rows.select(*self.columns, F.lit(version).cast("bigint").alias(_VERSION))
-            with self._changes.publish(version) as folder:
-                stamped.write.parquet(folder)
-
-    def _folders(self) -> list[str]:
-        compactions = self._compactions.versions()
-        covered = max(compactions, default=0)
-        changes = [path for number, path in self._changes.versions().items() if number > covered]
-        return [compactions[covered], *changes] if compactions else changes
+        published = self._changes.versions()
+        version = max(published, default=0) + 1 if version is None else version
+        if version in published:
+            return
+        stamped = rows.select(*self.columns, F.lit(version).cast("bigint").alias(_VERSION))
+        with self._changes.publish(version) as folder:
+            stamped.write.parquet(folder)
+        span = _merge_span(version)
+        if span > 1 and list(published)[1 - span :] == list(range(version - span + 1, version)):
+            with self._merged.publish(version) as folder:
+                self._resolve(self.folders(after=version - span)).write.parquet(folder)
 
     def _resolve(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -90,7 +97,13 @@ class KeyedTable(StoredTable):
         rows = super()._resolve(folders)
         if len(folders) <= 1:
             return rows
-        values = [name for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(
-            *(F.max_by(name, _VERSION).alias(name) for name in values)
-        )
+        latest = (F.max_by(name, _VERSION).alias(name) for name in rows.drop(*self.key).columns)
+        return rows.groupBy(*self.key).agg(*latest)
+
+
+def _merge_span(version: int) -> int:
+    """How many changes a merge at this version covers: the fan-in's top power that divides it."""
+    span = 1
+    while version and version % (span * MERGE_FAN_IN) == 0:
+        span *= MERGE_FAN_IN
+    return span

@@ -1,4 +1,4 @@
-"""The input tables, read with declared schemas as batches or as streams."""
+"""Parquet tables: the inputs, read with declared schemas as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +50,8 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only when it is named by a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def write_vectors(table: DataFrame, folder: str) -> None:
+    """Write a table of mostly distinct numbers, where dictionary encoding only wastes time."""
+    table.write.option("parquet.enable.dictionary", "false").parquet(folder)

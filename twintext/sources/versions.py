@@ -19,15 +19,16 @@ class VersionedFolder:
         self.path = path
         self._markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_published")
         self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._names = frozenset()
 
     def versions(self) -> dict[int, str]:
         """The folders of the published versions, by rising number."""
-        if not self._files.exists(self._markers):
-            return {}
-        names = sorted(
-            status.getPath().getName() for status in self._files.listStatus(self._markers)
-        )
-        return {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
+        markers = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
+        # Fetching a name costs calls to the JVM, and a stream leaves thousands of markers.
+        if len(markers) != len(self._names):
+            self._names = frozenset(marker.getPath().getName() for marker in markers)
+        numbered = sorted((int(name[1:].partition("-")[0]), name) for name in self._names)
+        return {number: f"{self.path}/{name}" for number, name in numbered}
 
     def latest_number(self) -> int:
         """The number of the newest version; 0 before the first."""
@@ -47,3 +48,4 @@ class VersionedFolder:
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         self._files.create(self._markers.suffix(f"/{name}"), False).close()
+        self._names |= {name}

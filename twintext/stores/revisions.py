@@ -40,12 +40,11 @@ class RevisedTable:
         key = self._current.key
         revisions = revisions.select(*self._history.columns).dropDuplicates(self._history.key)
         revisions = materialize(revisions)
-        self._history.append_missing(revisions)
         touched = materialize(revisions.select(*key).distinct())
-        history = lookup(self._history.read(), touched, key, "left_semi")
-        self._current.upsert(
-            history.groupBy(*key).agg(self._newest, self._count).select("*", "newest.*")
-        )
+        earlier = materialize(lookup(self._history.read(), touched, key, "left_semi"))
+        self._history.append(revisions.join(earlier, self._history.key, "left_anti"))
+        merged = earlier.unionByName(revisions).groupBy(*key).agg(self._newest, self._count)
+        self._current.upsert(merged.select("*", "newest.*"))
 
     def read(self) -> DataFrame:
         """One current row per key."""

@@ -12,8 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twintext.sources.stored_tables import StoredTable
 
-BATCHES_PER_COMPACTION = 100
-
 
 class StreamJob(ABC):
     """Turns a stream into stored tables under ``path``; a job on the same path carries on."""
@@ -59,8 +57,5 @@ class StreamJob(ABC):
         if all(table.has_version(version) for table in self._tables):
             # A replayed batch must still be computed, or its state would not be committed.
             batch.write.format("noop").mode("append").save()
-            return
-        self.write(batch, version)
-        if version % BATCHES_PER_COMPACTION == 0:
-            for table in self._tables:
-                table.compact()
+        else:
+            self.write(batch, version)

@@ -71,7 +71,10 @@ class RunStatus(StreamJob):
     def write(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(batch)
         self._entries.append(arrived, version)
-        entries = lookup(self._entries.read(), self._first_affected_lines(arrived), ["log_id"])
+        # Logs that have ended are skipped at the scan, by the statistics of their files.
+        oldest_log = arrived.agg(F.min("log_id")).first()[0]
+        recent = self._entries.read().where(F.col("log_id") >= oldest_log)
+        entries = lookup(recent, self._first_affected_lines(arrived), ["log_id"])
         affected = entries.where(F.col("line_no") >= F.col("from_line")).drop("from_line")
         self._runs.upsert(run_states(affected), version)
 

@@ -73,9 +73,8 @@ class PairScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder):
         self._encoder = encoder
-        self._scores = AppendTable(
-            spark, f"{path}/scores", "pair_id bigint, score double", ["pair_id"]
-        )
+        schema = "pair_id bigint, score double"
+        self._scores = AppendTable(spark, f"{path}/scores", schema, ["pair_id"])
         super().__init__(spark, path, [self._scores])
 
     def transform(self, stream: DataFrame) -> DataFrame:

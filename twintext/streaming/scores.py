@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintext.functions.scores import flush_to_zero, sigmoid, weighted_mean
@@ -55,24 +55,21 @@ class FoldAverages(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The state of a run and pair is a set, with at most one report per fold and epoch."""
         usable = with_margins(stream, "test").where(F.col("margin").isNotNull())
-        report = F.struct("fold", "epoch", "margin", "emitted_at")
-        pairs = usable.groupBy("run_id", "pair_id").agg(
-            F.sort_array(F.collect_set(report)).alias("all")
+        reports = F.sort_array(F.collect_set(F.struct("fold", "epoch", "margin", "emitted_at")))
+        pairs = usable.groupBy("run_id", "pair_id").agg(reports.alias("reports"))
+
+        def is_last_of_fold(report: Column, at: Column) -> Column:
+            return ~report["fold"].eqNullSafe(F.get("reports", at + 1)["fold"])
+
+        total = F.aggregate("last.margin", F.lit(0.0), lambda so_far, one: so_far + sigmoid(one))
+        averages = pairs.withColumn("last", F.filter("reports", is_last_of_fold)).select(
+            "run_id",
+            "pair_id",
+            flush_to_zero(total / F.size("last")).alias("score"),
+            F.array_max("last.emitted_at").alias("completed_at"),
+            F.size("last").alias("n_folds"),
         )
-        last_of_fold = F.filter(
-            "all", lambda this, at: ~this["fold"].eqNullSafe(F.get("all", at + 1)["fold"])
-        )
-        total = F.aggregate(
-            "last.margin", F.lit(0.0), lambda so_far, margin: so_far + sigmoid(margin)
-        )
-        averages = pairs.withColumn("last", last_of_fold).withColumns(
-            {
-                "score": flush_to_zero(total / F.size("last")),
-                "completed_at": F.array_max("last.emitted_at"),
-                "n_folds": F.size("last"),
-            }
-        )
-        return averages.where(F.col("n_folds") >= self._n_folds).select(*self._averages.columns)
+        return averages.where(F.col("n_folds") >= self._n_folds)
 
     def write(self, batch: DataFrame, version: int) -> None:
         self._averages.upsert(batch, version)

@@ -12,6 +12,7 @@ from twintext.operators.metrics import roc_auc
 from twintext.runtime import local_frame, materialize, spread
 from twintext.settings import FoldSettings, TrainingSettings
 from twintext.sources.stored_tables import AppendTable
+from twintext.sources.tables import write_vectors
 from twintext.sources.versions import VersionedFolder
 from twintext.streaming.base import StreamJob
 
@@ -65,7 +66,7 @@ class ContinuedTraining(StreamJob):
         )
         if version not in self._models.versions():
             with self._models.publish(version) as folder:
-                epoch.weights.write.parquet(folder)
+                write_vectors(epoch.weights, folder)
         before, after = _measure(previous, pairs), _measure(self.encoder(version), pairs)
         row = (version, n_pairs, epoch.losses[1], *before, *after)
         self._history.append(local_frame(self.spark, [row], _HISTORY), version)
