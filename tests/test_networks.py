@@ -6,7 +6,7 @@ import pytest
 
 from twintext.functions.arrays import Ragged, logistic, sparse_product
 from twintext.neural.dense import DenseNetwork
-from twintext.neural.layers import Layers
+from twintext.neural.layers import Batch, Layers
 from twintext.neural.lstm import LstmNetwork
 from twintext.neural.replica import Replica, backpropagate
 from twintext.neural.transformer import TransformerNetwork
@@ -21,7 +21,7 @@ def random_tensors(network, random):
 @pytest.mark.parametrize(
     ("network", "lengths"),
     [
-        (DenseNetwork(n_inputs=4, n_features=5), [4, 4, 4]),
+        (DenseNetwork(n_inputs=4, n_features=5), [1, 1, 1]),
         (LstmNetwork(9, width=4, hidden=3, n_layers=2, bidirectional=True, dropout=0.3), [5, 5, 5]),
         (LstmNetwork(9, width=4, hidden=3, n_layers=1, bidirectional=True, dropout=0.3), [5, 5, 5]),
         (
@@ -38,20 +38,17 @@ def random_tensors(network, random):
 )
 def test_gradients_equal_finite_differences(network, lengths):
     random = np.random.default_rng(0)
-    tensors = random_tensors(network, random)
-    values = random.normal(
-        size=(sum(lengths), network.width) if network.n_embeddings else sum(lengths)
-    )
+    tensors, vectors = random_tensors(network, random), random.normal(size=(3, 4))
+    batch = Batch(vectors, Ragged(np.arange(sum(lengths)) % 3, np.array(lengths)))
 
     def loss_and_gradients():
         gradients = {name: np.zeros_like(tensor) for name, tensor in tensors.items()}
         layers = Layers(tensors, gradients, np.random.default_rng(1))
-        inputs = Ragged(values, np.array(lengths))
-        loss, d_values = backpropagate(network, layers, inputs, np.array([0, 1, 1]))
-        return loss, gradients | {"inputs": d_values.reshape(values.shape)}
+        loss, d_vectors = backpropagate(network, layers, batch, np.array([0, 1, 1]))
+        return loss, gradients | {"inputs": d_vectors}
 
     _, gradients = loss_and_gradients()
-    for name, tensor in (tensors | {"inputs": values}).items():
+    for name, tensor in (tensors | {"inputs": vectors}).items():
         nudge = 1e-6 * random.normal(size=tensor.shape)
         tensor += nudge
         higher, _ = loss_and_gradients()
@@ -65,26 +62,26 @@ def test_gradients_equal_finite_differences(network, lengths):
 def test_lstm_equals_the_textbook_recurrence():
     network = LstmNetwork(9, width=4, hidden=3, n_layers=2, bidirectional=True, dropout=0.3)
     random = np.random.default_rng(0)
-    tensors, sequences = random_tensors(network, random), random.normal(size=(2, 6, 4))
+    tensors, vectors = random_tensors(network, random), random.normal(size=(5, 4))
+    ids = random.integers(0, 5, (2, 6))
 
     def run(name, sequence):
         state = cell = np.zeros(3)
         for x in sequence:
-            total = x @ tensors[f"{name}.input"] + state @ tensors[f"{name}.state"]
-            admit, keep, emit, candidate = np.split(total + tensors[f"{name}.bias"], 4)
+            from_input = (tensors[f"{name}.weight"] @ x + tensors[f"{name}.bias"]).reshape(4, 3)
+            admit, keep, emit, candidate = from_input + state @ tensors[f"{name}.state"]
             cell = logistic(keep) * cell + logistic(admit) * np.tanh(candidate)
             state = logistic(emit) * np.tanh(cell)
             yield state
 
     expected = []
-    for sequence in sequences:
+    for sequence in vectors[ids]:
         for layer in (0, 1):
             reverse = list(run(f"reverse{layer}", sequence[::-1]))[::-1]
             sequence = np.hstack([list(run(f"forward{layer}", sequence)), reverse])
         expected.append(sequence[-1])
-    features, _ = network.encode(
-        Layers(tensors), Ragged(sequences.reshape(-1, 4), np.array([6, 6]))
-    )
+    batch = Batch(vectors, Ragged(ids.ravel(), np.array([6, 6])))
+    features, _ = network.encode(Layers(tensors), batch)
     np.testing.assert_allclose(features, expected, atol=1e-12)
 
 

@@ -173,4 +173,10 @@ def test_sparse_regression_agrees_with_the_dense_optimum(spark):
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
-    assert spark.conf.get("spark.checkpoint.dir", "") in first
+
+
+def test_checkpoints_follow_the_session_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert materialize(session.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*"))

@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, keyed, runs
-from twintext.queries import deliveries, deliveries_sql, ensembles, ensembles_sql, training
+from twintext.queries import deliveries, deliveries_sql, ensembles, ensembles_sql, streams, training
 from twintext.settings import MODELS
 
 
@@ -172,6 +172,17 @@ def test_every_line_of_the_newest_test_files_is_accounted_for(answer, tables):
     assert all((row["score"] is not None) == (row["status"] == "ok") for row in answer.to_pylist())
 
 
+@runs(streams.stream_continued_training)
+def test_continued_training_starts_from_the_saved_transformer(answer, tables):
+    (version,) = answer.to_pylist()
+    scores = [tables.encoder_outputs["train", pair_id][1] for pair_id in tables.labels]
+    auc = brute_force.auc(scores, list(tables.labels.values()))
+    assert (version["n_pairs"], version["auc_before"]) == pytest.approx(
+        (len(scores), auc), abs=1e-3
+    )
+    assert version["loss_after"] < version["loss_before"]
+
+
 @runs(training.tfidf_lr_grid_search)
 def test_the_grid_marks_its_best_cell(answer):
     rows = keyed(answer, "max_n", "c")

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from twintext.functions.arrays import Ragged
+from twintext.functions.arrays import Ragged, sparse_product
 
 Backward = Callable[[np.ndarray], np.ndarray]
 Output = tuple[np.ndarray, Backward]
@@ -26,6 +26,14 @@ _NORMAL_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _GRID]
 _NORMAL_PDF = np.exp(-(_GRID**2) / 2) / math.sqrt(2 * math.pi)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Examples as ``sequences`` of row numbers into a matrix of distinct input ``vectors``."""
+
+    vectors: np.ndarray
+    sequences: Ragged
+
+
 @dataclass(frozen=True)
 class Layers:
     """Layers over named ``weights``. Training adds ``gradients`` and a ``random`` source."""
@@ -42,7 +50,9 @@ class Layers:
             self.gradients[f"{name}.bias"] += dy.sum(axis=0)
             return dy @ weight
 
-        return x @ weight.T + self.weights[f"{name}.bias"], backward
+        y = x @ weight.T
+        y += self.weights[f"{name}.bias"]
+        return y, backward
 
     def norm(self, name: str, x: np.ndarray) -> Output:
         weight = self.weights[f"{name}.weight"]
@@ -62,10 +72,19 @@ class Layers:
     def dropout(self, rate: float, x: np.ndarray) -> Output:
         if self.random is None or rate == 0:
             return x, lambda dy: dy
-        kept = (self.random.random(x.shape, np.float32) >= rate) * np.float32(1 / (1 - rate))
+        dice = np.frombuffer(self.random.bytes(2 * x.size), np.uint16).reshape(x.shape)
+        kept = (dice >= round(rate * 2**16)) * np.float32(1 / (1 - rate))
         return x * kept, lambda dy: dy * kept
 
 
+def gather(rows: np.ndarray, x: np.ndarray) -> Output:
+    """The given rows of a matrix, which may repeat."""
+    places = np.arange(len(rows))
+    if len(rows) == len(x) and (rows == places).all():
+        return x, lambda dy: dy
+    return x[rows], lambda dy: sparse_product(rows, places, np.ones(len(rows)), dy, len(x))
+
+
 def relu(x: np.ndarray) -> Output:
     return np.maximum(x, 0), lambda dy: dy * (x > 0)
 
@@ -122,8 +141,8 @@ class Network(ABC):
         """The names and shapes of the encoder's weights, apart from the embeddings."""
 
     @abstractmethod
-    def encode(self, layers: Layers, inputs: Ragged) -> Output:
-        """One row of features per input, whose ids have been replaced by their embeddings."""
+    def encode(self, layers: Layers, batch: Batch) -> Output:
+        """One row of features per example; the way back ends at the batch's ``vectors``."""
 
     @abstractmethod
     def initial_range(self, name: str) -> float:

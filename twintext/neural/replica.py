@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from twintext.functions.arrays import Ragged, from_matrix, logistic, to_numpy
-from twintext.neural.layers import Layers, Network
+from twintext.functions.arrays import Ragged, from_matrix, logistic, to_matrix, to_numpy
+from twintext.neural.layers import Batch, Layers, Network
 from twintext.neural.weights import Layout, weight_matrix, weight_rows
 from twintext.settings import TrainingSettings
 
@@ -15,6 +15,8 @@ from twintext.settings import TrainingSettings
 STATE_PARTS = 3
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 _INFERENCE_BATCH = 32
+# Adam goes over its arrays many times, so it takes them in blocks that stay in the processor cache.
+_CACHED_VALUES = 32_768
 
 
 class Replica:
@@ -47,22 +49,24 @@ class Replica:
 
         Returns the new rows, with the new number of ``steps`` and the mean ``loss`` of the batches.
         """
-        n_dense = self._layout.n_rows
-        dense_gradient = np.zeros_like(self._state[0, :n_dense])
-        layers = Layers(self._tensors, self._layout.tensors(dense_gradient), random)
+        tensor_state = self._state[:, : self._layout.n_rows]
+        gradient = np.zeros_like(tensor_state[0])
+        layers = Layers(self._tensors, self._layout.tensors(gradient), random)
         inputs, labels = examples["inputs"].combine_chunks(), to_numpy(examples["label"])
         losses = []
         order = random.permutation(np.argsort(to_numpy(examples["pair_id"])))
-        for batch in _batches(order, settings.batch_size):
-            dense_gradient[:] = 0
-            rows, embedded = self._embed(inputs.take(batch))
-            loss, d_embedded = backpropagate(self._network, layers, embedded, labels[batch])
+        for part in _slices(len(order), settings.batch_size):
+            gradient[:] = 0
+            batch, rows = self._batch(inputs.take(order[part]))
+            loss, d_vectors = backpropagate(self._network, layers, batch, labels[order[part]])
             losses.append(loss)
             steps += 1
-            _adam_step(self._state[:, :n_dense], dense_gradient, steps, settings)
+            for block in _slices(len(gradient), _CACHED_VALUES // self._network.width + 1):
+                _adam_step(tensor_state[:, block], gradient[block], steps, settings)
             if rows is not None:
-                used, gradient = _sum_by_row(rows, d_embedded)
-                self._state[:, used] = _adam_step(self._state[:, used], gradient, steps, settings)
+                self._state[:, rows] = _adam_step(
+                    self._state.take(rows, 1), d_vectors, steps, settings
+                )
         matrix = self._state.swapaxes(0, 1).reshape(len(self._row_ids), -1)
         model = examples["model"][0].as_py()
         return weight_rows(model, self._row_ids, matrix, steps=steps, loss=np.mean(losses))
@@ -70,39 +74,35 @@ class Replica:
     def _features(self, inputs: pa.Array) -> np.ndarray:
         features = np.empty((len(inputs), self._network.n_features))
         by_length = np.argsort(to_numpy(pc.list_value_length(inputs)), kind="stable")
-        for batch in _batches(by_length, _INFERENCE_BATCH):
-            _, embedded = self._embed(inputs.take(batch))
-            features[batch], _ = self._network.encode(Layers(self._tensors), embedded)
+        for part in _slices(len(inputs), _INFERENCE_BATCH):
+            batch, _ = self._batch(inputs.take(by_length[part]))
+            features[by_length[part]], _ = self._network.encode(Layers(self._tensors), batch)
         return features
 
-    def _embed(self, inputs: pa.Array) -> tuple[np.ndarray | None, Ragged]:
-        """The local row of each id, if the inputs are ids, and the values for the network."""
-        given = Ragged.from_arrow(inputs)
+    def _batch(self, inputs: pa.Array) -> tuple[Batch, np.ndarray | None]:
+        """The batch for the network and, if the inputs are ids, the rows of its embeddings."""
         if not self._network.n_embeddings:
-            return None, Ragged(given.values.astype(self._dtype), given.lengths)
-        rows = np.searchsorted(self._row_ids, given.values)
-        return rows, Ragged(self._state[0, rows], given.lengths)
+            one_each = Ragged(np.arange(len(inputs)), np.ones(len(inputs), int))
+            return Batch(to_matrix(inputs).astype(self._dtype), one_each), None
+        ids = Ragged.from_arrow(inputs)
+        distinct, repeats = np.unique(ids.values, return_inverse=True)
+        rows = np.searchsorted(self._row_ids, distinct)
+        return Batch(self._state[0, rows], Ragged(repeats, ids.lengths)), rows
 
 
 def backpropagate(
-    network: Network, layers: Layers, inputs: Ragged, labels: np.ndarray
+    network: Network, layers: Layers, batch: Batch, labels: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """A batch's mean cross-entropy and its gradient for the inputs; ``layers`` gathers the rest."""
-    features, encoder_backward = network.encode(layers, inputs)
+    """A batch's mean cross-entropy and the gradient of its vectors; ``layers`` gathers the rest."""
+    features, encoder_backward = network.encode(layers, batch)
     margins, head_backward = network.margins(layers, features)
     d_margins = ((logistic(margins) - labels) / len(labels)).astype(margins.dtype)
     loss = np.mean(np.logaddexp(0, margins) - labels * margins)
     return float(loss), encoder_backward(head_backward(d_margins))
 
 
-def _batches(order: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (order[first : first + size] for first in range(0, len(order), size))
-
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows, kind="stable")
-    used, starts = np.unique(rows[order], return_index=True)
-    return used, np.add.reduceat(values[order], starts)
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))
 
 
 def _adam_step(

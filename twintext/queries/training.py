@@ -108,7 +108,7 @@ def score_later_test_set(
     train, test = (read_table(spark, data_dir, name) for name in ("train_pairs", "test_pairs"))
     known = build_corpus(train, test.where(F.col("test_set") == "a"))
     results = open_results(spark, output_dir)
-    model_path = results.output("tfidf_lr_model").path
+    model_path = results.output("fitted_tfidf").path
     TfidfModel.fit(known, assign_folds(known)).save(model_path)
     return score_test_sets(model_path, test, results)
 
