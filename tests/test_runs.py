@@ -17,7 +17,6 @@ from tests.helpers import (
     table_of,
 )
 from twintext import cli
-from twintext.neural import word2vec
 from twintext.operators.corpus import TEST, of_split
 from twintext.operators.ensemble import with_blends
 from twintext.operators.folds import assign_folds
@@ -32,7 +31,7 @@ from twintext.plans.resumable import ResumableRun
 from twintext.plans.runner import TrainingRun
 from twintext.plans.tfidf_lr import TfidfModel, cross_validate_hashed, cross_validate_tfidf
 from twintext.plans.tuning import search_bert, search_lstm
-from twintext.settings import MODELS, Settings, Word2VecSettings, override
+from twintext.settings import MODELS, Settings, override
 from twintext.sources.tables import read_table
 from twintext.sources.word_vectors import WordVectors
 
@@ -251,24 +250,6 @@ def test_a_search_prefers_the_settings_that_can_learn(spark, tables, corpus, fol
         )
 
 
-@pytest.mark.parametrize("skip_gram", [True, False])
-def test_words_of_one_topic_get_near_vectors(spark, monkeypatch, skip_gram):
-    random = np.random.default_rng(0)
-    texts = [
-        ",".join(f"{topic}{word}" for word in random.integers(0, 60, 10)) for topic in "abc" * 1500
-    ]
-    tokens = TokenizedCorpus.of(
-        corpus_of(spark, [(text, "", 0) for text in texts]), table_of(spark, "segment_words", [])
-    )
-    monkeypatch.setattr(word2vec, "MAX_TOKENS_PER_SHARD", 30_000)
-    settings = Word2VecSettings(vector_size=16, skip_gram=skip_gram, epochs=2, learning_rate=0.05)
-    rows = tokens.word_vectors(settings, seed=1).table.where(F.length("token") > 1).collect()
-    unit = np.array([row.vector / np.linalg.norm(row.vector) for row in rows])
-    nearest = (unit @ unit.T - 2 * np.eye(len(unit))).argmax(axis=1)
-    topics = np.array([row.token[0] for row in rows])
-    assert np.mean(topics[nearest] == topics) > 0.95
-
-
 def test_the_command_line_trains_from_pair_files(spark, tmp_path, options):
     train = write_tsv(tmp_path / "train.tsv", [("q1", "q2", "label"), *TRAIN_PAIRS])
     test = write_tsv(tmp_path / "test.tsv", TEST_QUESTIONS)

@@ -9,9 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import as_tuples, assert_same_rows, keyed, local_path, runs, table_of
+from twintext.neural import word2vec
 from twintext.neural.encoder import Encoder
+from twintext.neural.word2vec import train_word_vectors
 from twintext.operators.neighbours import nearest_tokens
 from twintext.queries import streams, vectors
+from twintext.runtime import local_frame
+from twintext.settings import Word2VecSettings
 from twintext.sources.tables import read_table
 from twintext.sources.versions import VersionedFolder
 from twintext.sources.word_vectors import WordVectors
@@ -38,6 +42,11 @@ def neighbours_by_sorting(word_vectors, k):
     return rows
 
 
+def sentences_of(spark, texts):
+    rows = [("train", at, tokens) for at, tokens in enumerate(texts)]
+    return local_frame(spark, rows, "split string, pair_id bigint, tokens array<string>")
+
+
 def mean_vector(tokens, word_vectors):
     found = [word_vectors[token] for token in tokens if token in word_vectors]
     return np.mean(found, axis=0) if found else np.zeros(100), len(found)
@@ -134,6 +143,28 @@ def test_every_token_gets_a_vector(answer, tables):
     assert learned.shape[1] == 100 and np.isfinite(learned).all() and learned.any(axis=1).all()
 
 
+@pytest.mark.parametrize("skip_gram", [True, False])
+def test_words_of_one_topic_get_near_vectors(spark, monkeypatch, skip_gram):
+    random = np.random.default_rng(0)
+    texts = [[f"{topic}{word}" for word in random.integers(0, 60, 10)] for topic in "abc" * 1500]
+    monkeypatch.setattr(word2vec, "MAX_TOKENS_PER_SHARD", 15_000)
+    settings = Word2VecSettings(vector_size=16, skip_gram=skip_gram, epochs=2, learning_rate=0.05)
+    rows = train_word_vectors(sentences_of(spark, texts), settings, seed=1).table.collect()
+    unit = np.array([row.vector / np.linalg.norm(row.vector) for row in rows])
+    topics = np.array([row.token[0] for row in rows])
+    nearest = (unit @ unit.T - 2 * np.eye(len(unit))).argmax(axis=1)
+    assert np.mean(topics[nearest] == topics) > 0.95
+
+
+@pytest.mark.parametrize("subsample", [1e-3, 0])
+def test_rare_tokens_get_no_vector_and_a_hot_one_stays_finite(spark, subsample):
+    texts = [["la", "di"] * 20_000, [], *([f"rare{at}"] for at in range(9))]
+    settings = Word2VecSettings(min_count=2, subsample=subsample)
+    rows = train_word_vectors(sentences_of(spark, texts), settings, seed=1).table.collect()
+    assert sorted(row.token for row in rows) == ["di", "la"]
+    assert np.abs([row.vector for row in rows]).max() < 100
+
+
 @runs(vectors.encoder_vectors)
 def test_pooled_vectors_of_the_transformer(answer, tables):
     assert_same_rows(

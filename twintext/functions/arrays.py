@@ -84,6 +84,13 @@ def sparse_product(
     return product
 
 
+def hash_noise(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each hash, ``width`` random values from -1 to 1 that depend on nothing else."""
+    multiplier = np.uint64(0x9E3779B97F4A7C15)
+    mixed = (hashes[:, None] + np.arange(width)).astype(np.uint64) * multiplier
+    return ((mixed ^ (mixed >> 32)) * multiplier).astype(np.int64) / 2.0**63
+
+
 def logistic(values: np.ndarray) -> np.ndarray:
     """``1 / (1 + exp(-values))`` without overflow."""
     return np.exp(-np.logaddexp(0, -values))

@@ -43,33 +43,20 @@ def with_reserved_tokens(vocabulary: DataFrame) -> DataFrame:
     return local_frame(vocabulary.sparkSession, rows, schema).unionByName(vocabulary)
 
 
-def look_up_tokens(rows: DataFrame, vocabulary: DataFrame, value: Column, name: str) -> DataFrame:
-    """Replace ``tokens`` by the array ``name`` of each token's ``value``, in order.
-
-    ``value`` is computed from the vocabulary's columns, which are null for an unknown token; a
-    token whose value is null is left out. The other columns of ``rows`` are kept.
-    """
-    kept = [*BY_PAIR, *rows.drop(*BY_PAIR, "tokens").columns]
-    occurrences = rows.select(*kept, F.posexplode_outer("tokens").alias("position", "token"))
-    entry = F.when(
-        F.col("position").isNotNull() & value.isNotNull(),
-        F.struct("position", value.alias("value")),
-    )
-    in_order = F.sort_array(F.collect_list(entry))["value"].alias(name)
-    return lookup(occurrences, vocabulary, ["token"], "left").groupBy(*kept).agg(in_order)
-
-
 def encode_tokens(
     rows: DataFrame, vocabulary: DataFrame, max_len: int, pad_front: bool = False
 ) -> DataFrame:
     """Per pair exactly ``max_len`` ``input_ids``, and ``n_tokens``, its length before cutting."""
-    kept = rows.select(
-        *PAIR_KEY, F.size("tokens").alias("n_tokens"), F.slice("tokens", 1, max_len).alias("tokens")
+    kept = F.posexplode_outer(F.slice("tokens", 1, max_len)).alias("position", "token")
+    occurrences = rows.withColumn("n_tokens", F.size("tokens")).select(*BY_PAIR, "n_tokens", kept)
+    entry = F.struct("position", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("id"))
+    ids = F.sort_array(F.collect_list(F.when(F.col("position").isNotNull(), entry)))["id"]
+    return (
+        lookup(occurrences, vocabulary.select("token", "token_id"), ["token"], "left")
+        .groupBy(*BY_PAIR, "n_tokens")
+        .agg(ids.alias("ids"))
+        .select(*PAIR_KEY, padded(F.col("ids"), max_len, pad_front).alias("input_ids"), "n_tokens")
     )
-    token_id = F.coalesce("token_id", F.lit(UNKNOWN_ID))
-    encoded = look_up_tokens(kept, vocabulary.select("token", "token_id"), token_id, "ids")
-    input_ids = padded(F.col("ids"), max_len, pad_front).alias("input_ids")
-    return encoded.select(*PAIR_KEY, input_ids, "n_tokens")
 
 
 def _total(amount: Column) -> Column:
