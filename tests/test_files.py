@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, keyed, local_path, read_lines, table_of
+from twintext.plans.file_scoring import read_pair_files
 from twintext.plans.results import Results
 from twintext.queries import pairs
 from twintext.runtime import local_frame
@@ -24,6 +25,15 @@ def test_every_short_mix_of_awkward_characters_survives_a_pair_file(spark, tmp_p
     assert_same_rows(read_pair_records(spark, str(tmp_path / "files")), expected)
 
 
+def test_quoted_fields_may_span_lines_on_request(spark, tmp_path):
+    (tmp_path / "train.tsv").write_text('"two\nlines"\tNA\t1\nonly\n')
+    (tmp_path / "test.tsv").write_text('a\t"x ""y""\nz"\n')
+    paths = (str(tmp_path / name) for name in ("train.tsv", "test.tsv"))
+    train, test = read_pair_files(*paths, Results(spark, str(tmp_path)), multiline=True)
+    assert_same_rows(train, [(1, "two\nlines", "0", 1), (2, "only", "0", 0)])
+    assert_same_rows(test.select("pair_id", "q2", "label"), [(1, 'x "y"\nz', None)])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     files = {
         "b.tsv": [f"q{at}\tr" if at % 7 else "" for at in range(400)], "a file+1%.tsv": ["x\ty"]

@@ -1,6 +1,8 @@
 """The building blocks that make the jobs safe for large and skewed data."""
 
 from itertools import accumulate, groupby
+from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -173,10 +175,10 @@ def test_sparse_regression_agrees_with_the_dense_optimum(spark):
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
+    assert urlsplit(spark.conf.get("spark.checkpoint.dir", "")).path in first
 
 
-def test_checkpoints_follow_the_session_setting(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert materialize(session.range(3)).count() == 3
-    assert list(tmp_path.glob("*/rdd-*"))
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twintext.operators.corpus import TEST, TRAIN, of_split
 from twintext.plans.file_scoring import read_pair_files, score_pair_files
 from twintext.plans.results import Results
 from twintext.plans.runner import ALL_MODELS, TrainingRun
@@ -57,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("TRAIN", "TEST"),
         help="tab-separated files to use in place of the tables train_pairs and test_pairs",
     )
+    train.add_argument("--multiline", action="store_true", help="their quoted fields span lines")
     what = train.add_mutually_exclusive_group()
     what.add_argument("--model", choices=[*MODELS, ALL_MODELS], default=ALL_MODELS)
     what.add_argument("--ensemble-only", action="store_true", help="blend the last score files")
@@ -92,8 +92,8 @@ def _train(options: argparse.Namespace) -> None:
     settings, spark = _settings(options), _session()
     results, from_files = Results(spark, options.results), {}
     if options.pair_files:
-        read = read_pair_files(*options.pair_files, results, settings.text)
-        from_files = {f"{split}_pairs": of_split(read, split) for split in (TRAIN, TEST)}
+        read = read_pair_files(*options.pair_files, results, settings.text, options.multiline)
+        from_files = dict(zip(("train_pairs", "test_pairs"), read, strict=True))
 
     def table(name: str) -> DataFrame:
         if name in from_files:
