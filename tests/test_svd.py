@@ -105,6 +105,13 @@ def test_one_text_may_fill_a_third_of_the_rows(spark):
     assert_close_to_spectrum(fitted.singular_values, true[:100])
 
 
+def test_rounding_errors_over_many_copies_add_no_components(spark):
+    texts = [f"w{at} w{at // 2} w{at // 5}" for at in range(20)] * 300 + ["aa bb", "cc"]
+    corpus = corpus_of(spark, [(text, "", 0) for text in texts])
+    values = truncated_svd(TermMatrix(corpus), 40, seed=1).singular_values
+    np.testing.assert_allclose(values[20:], [1, 1] + [0] * 18, atol=1e-6)
+
+
 def test_weights_for_another_ngram_range(spark):
     texts = ["aa bb aa bb cc", "aa bb", "aa"]
     weights = TermMatrix(corpus_of(spark, [(text, "", 0) for text in texts]), (2, 3)).weights()

@@ -42,7 +42,8 @@ def stream_table(
     A micro-batch is bounded, by ``files_per_batch`` or else in proportion to the cluster's cores,
     so that a large backlog is worked off in steps that each survive a stop.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would ignore a late file that is dated a week before the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is None:
         budget = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", budget)
