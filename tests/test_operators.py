@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.helpers import as_tuples, assert_same_rows, corpus_of, plan_of
 from twintext.functions.arrays import to_numpy
 from twintext.functions.scores import decimal_number
+from twintext.operators import sparse_logistic
 from twintext.operators.folds import assign_folds
 from twintext.operators.joins import lookup, salted_join
 from twintext.operators.logistic import Fit, fit_dense
@@ -153,9 +154,12 @@ def test_dense_regression_reaches_the_optimum_whatever_the_scales(spark):
         np.testing.assert_allclose(found, expected, atol=1e-7)
 
 
-def test_sparse_regression_agrees_with_the_dense_optimum(spark):
+@pytest.mark.parametrize("n_heavy", [8, 1024])
+def test_sparse_regression_agrees_with_the_dense_optimum(spark, monkeypatch, caplog, n_heavy):
+    monkeypatch.setattr(sparse_logistic, "_HEAVY_FEATURES", n_heavy)
     random = np.random.default_rng(4)
     indices, weights = random.zipf(1.4, (600, 4)) % 50, random.random((600, 4))
+    indices[:200], weights[:200] = [10, 20, 30, 40], 0.5
     dense = np.zeros((600, 50))
     np.add.at(dense, (np.arange(600)[:, None], indices), weights)
     labels = (dense @ random.normal(size=50) + random.logistic(size=600) > 0).astype(int)
@@ -170,6 +174,7 @@ def test_sparse_regression_agrees_with_the_dense_optimum(spark):
         expected = brute_force.logistic_regression(dense[used], labels[used], fit.c)
         predictions = (brute_force.predict(dense, model) for model in (found, expected))
         np.testing.assert_allclose(*predictions, atol=2e-3)
+    assert "did not converge" not in caplog.text
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

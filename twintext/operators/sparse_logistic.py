@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twintext.functions.arrays import Ragged, logistic, to_numpy
+from twintext.functions.arrays import Ragged, logistic, reciprocal, to_numpy
 from twintext.operators.logistic import Fit, pick_fold_scores
 from twintext.operators.shards import fewer_tasks, sum_over_batches
 
@@ -24,6 +24,9 @@ MAX_WEIGHTS = 2**24
 MAX_PASSES = 100
 LAST_STEP = 1e-3
 _REMEMBERED_STEPS = 10
+_HEAVY_FEATURES = 1024
+
+LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_sparse(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.ndarray:
@@ -32,23 +35,16 @@ def fit_sparse(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.
         raise ValueError(f"more than {MAX_WEIGHTS} weights; hash the features into fewer slots")
     labelled = examples.where(F.col("label").isNotNull())
     labelled = fewer_tasks(labelled.select("indices", "weights", "label", "fold"), labelled.count())
-    penalties = np.outer([1 / fit.c for fit in fits], np.r_[np.ones(n_features), 0])
-    penalties = penalties.astype(np.float32)
+    penalised = np.r_[np.ones(n_features), 0].astype(np.float32)
+    penalties = np.array([penalised / fit.c for fit in fits])
 
     def gradients_at(weights: np.ndarray) -> np.ndarray:
-        shared = examples.sparkSession.sparkContext.broadcast(weights)
-
-        def errors(rows: _SparseRows, labels: np.ndarray, at: int) -> np.ndarray:
-            return (logistic(rows.times(shared.value[at])) - labels)[rows.owners]
+        return _loss_gradients(labelled, fits, weights) + penalties * weights
 
-        try:
-            return _sum_by_feature(labelled, n_features, fits, errors) + penalties * weights
-        finally:
-            shared.destroy()
-
-    curvatures = _sum_by_feature(labelled, n_features, fits, lambda rows, *_: rows.values / 4)
+    curvature = _Curvature(labelled, n_features)
+    inverses = {c: curvature.inverse(penalised / c) for c in {fit.c for fit in fits}}
     gradients = gradients_at(np.zeros_like(penalties))
-    searches = list(map(_Descent, gradients, 1 / np.maximum(curvatures + penalties, 1e-6)))
+    searches = list(map(_Descent, gradients, (inverses[fit.c] for fit in fits)))
     for _ in range(MAX_PASSES):
         if max(np.abs(search.step).max() for search in searches) < LAST_STEP:
             break
@@ -76,7 +72,8 @@ class _SparseRows:
     """The entries of a batch, with a last column of ones for the intercept."""
 
     def __init__(self, indices: pa.Array, values: pa.Array, n_features: int):
-        entries, n_rows = Ragged.from_arrow(indices), len(indices)
+        entries = Ragged.from_arrow(indices)
+        self.n_rows = n_rows = len(indices)
         self.owners = np.r_[entries.owners(), np.arange(n_rows)]
         self.columns = np.r_[entries.values, np.full(n_rows, n_features)]
         self.values = np.r_[Ragged.from_arrow(values).values, np.ones(n_rows)]
@@ -84,31 +81,69 @@ class _SparseRows:
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, self.values * weights[self.columns])
 
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        """The matrix of some columns, given in rising order."""
+        matrix, kept = np.zeros((self.n_rows, len(columns))), np.isin(self.columns, columns)
+        places = self.owners[kept], columns.searchsorted(self.columns[kept])
+        np.add.at(matrix, places, self.values[kept])
+        return matrix
+
 
-def _sum_by_feature(
-    labelled: DataFrame,
-    n_features: int,
-    fits: Sequence[Fit],
-    factors: Callable[[_SparseRows, np.ndarray, int], np.ndarray],
-) -> np.ndarray:
-    """Per fit and feature, the sum over the fit's entries of their values times ``factors``."""
+def _loss_gradients(labelled: DataFrame, fits: Sequence[Fit], weights: np.ndarray) -> np.ndarray:
+    shared, shape = labelled.sparkSession.sparkContext.broadcast(weights), weights.shape
 
     def summand(batch: pa.RecordBatch) -> np.ndarray:
-        rows = _SparseRows(batch["indices"], batch["weights"], n_features)
-        labels, folds = to_numpy(batch["label"]), to_numpy(batch["fold"])[rows.owners]
-        sums = np.empty((len(fits), n_features + 1), np.float32)
+        rows = _SparseRows(batch["indices"], batch["weights"], shape[1] - 1)
+        labels, folds = to_numpy(batch["label"]), to_numpy(batch["fold"])
+        gradients = np.empty(shape, np.float32)
         for at, fit in enumerate(fits):
-            terms = rows.values * factors(rows, labels, at) * (folds != fit.held_out)
-            sums[at] = np.bincount(rows.columns, terms)
-        return sums
+            errors = (logistic(rows.times(shared.value[at])) - labels) * (folds != fit.held_out)
+            gradients[at] = np.bincount(rows.columns, rows.values * errors[rows.owners])
+        return gradients
+
+    try:
+        return sum_over_batches(labelled, summand, shape, np.float32)
+    finally:
+        shared.destroy()
+
+
+class _Curvature:
+    """The Hessian of the loss at zero: in full among the heaviest features, elsewhere its diagonal.
+
+    Frequent terms and those of a much-repeated text go together so closely that, without this to
+    guide it, the search would need ever more passes as the corpus grows.
+    """
+
+    def __init__(self, labelled: DataFrame, n_features: int):
+        def diagonal(batch: pa.RecordBatch) -> np.ndarray:
+            rows = _SparseRows(batch["indices"], batch["weights"], n_features)
+            return np.bincount(rows.columns, rows.values**2) / 4
+
+        def block(batch: pa.RecordBatch) -> np.ndarray:
+            dense = _SparseRows(batch["indices"], batch["weights"], n_features).dense(heavy)
+            return dense.T @ dense / 4
+
+        self._diagonal = sum_over_batches(labelled, diagonal, (n_features + 1,))
+        self._heavy = heavy = np.sort(np.argsort(self._diagonal)[-_HEAVY_FEATURES:])
+        self._block = sum_over_batches(labelled, block, (len(heavy), len(heavy)))
+
+    def inverse(self, penalty: np.ndarray) -> LinearMap:
+        """Multiplication by the inverse of this Hessian plus that of the penalty."""
+        diagonal = reciprocal(self._diagonal + penalty).astype(np.float32)
+        block = np.linalg.inv(self._block + np.diag(penalty[self._heavy]))
+
+        def solve(vector: np.ndarray) -> np.ndarray:
+            solved = vector * diagonal
+            solved[self._heavy] = block @ vector[self._heavy]
+            return solved
 
-    return sum_over_batches(labelled, summand, (len(fits), n_features + 1), np.float32)
+        return solve
 
 
 class _Descent:
     """One L-BFGS search from zero: it proposes a ``trial`` point and is told the gradient there."""
 
-    def __init__(self, gradient: np.ndarray, inverse_curvature: np.ndarray):
+    def __init__(self, gradient: np.ndarray, inverse_curvature: LinearMap):
         self._point, self._gradient = np.zeros_like(gradient), gradient
         self._inverse_curvature = inverse_curvature
         self._history = deque(maxlen=_REMEMBERED_STEPS)
@@ -133,7 +168,10 @@ class _Descent:
         for step, change, curvature in reversed(self._history):
             shares.append(step @ direction / curvature)
             direction -= shares[-1] * change
-        direction *= self._inverse_curvature
+        direction = self._inverse_curvature(direction)
+        if self._history:
+            _, change, curvature = self._history[-1]
+            direction *= curvature / (change @ self._inverse_curvature(change))
         for step, change, curvature in self._history:
             direction += (shares.pop() - change @ direction / curvature) * step
         return direction
