@@ -21,7 +21,8 @@ def pytest_addoption(parser):
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Like a cluster, give a failed task another try.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -17,6 +18,7 @@ from tests.helpers import (
     table_of,
 )
 from twintext import cli
+from twintext.neural import training
 from twintext.operators.corpus import TEST, of_split
 from twintext.operators.ensemble import with_blends
 from twintext.operators.folds import assign_folds
@@ -224,6 +226,22 @@ def test_the_best_epoch_can_score_the_test_pairs(spark, corpus, folds):
     assert_same_rows(best_of_two.scores, one_epoch.scores, tolerance=1e-5)
 
 
+def test_retried_tasks_train_the_same_models(spark, corpus, folds, monkeypatch):
+    tokens = TokenizedCorpus.of(corpus, table_of(spark, "segment_words", []))
+    settings = override(SETTINGS.lstm, {"training": {"epochs": 1}})
+    undisturbed = cross_validate_lstm(tokens, folds, settings)
+    train_shard = training._train_shard
+
+    def fail_once(network, settings, seed, shard, rows):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        return train_shard(network, settings, seed, shard, rows)
+
+    monkeypatch.setattr(training, "_train_shard", fail_once)
+    retried = cross_validate_lstm(tokens, folds, settings)
+    assert_same_rows(retried.scores, undisturbed.scores, tolerance=1e-6)
+
+
 def test_no_network_learns_from_the_fold_it_is_measured_on(spark, folds):
     """Each token gives the label away but occurs in one fold only, so only a leak could use it."""
     telltale = F.concat_ws("x", "fold", "label", F.col("pair_id") % 10)

@@ -38,7 +38,7 @@ def load_train_files(
 
 
 def load_test_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The same for unlabelled lines, with ``row_no``: each one's line in its file's score file."""
+    """Store the unlabelled lines as pairs or in quarantine; returns both, numbered per delivery."""
     lines = _load(spark, data_dir, output_dir, TEST)
     numbered = number_within(lines, ["delivery_id"], ["line_no"], "row_no")
     return numbered.select(*DELIVERY_LINE, "row_no", "status", "q1", "q2")

@@ -70,14 +70,14 @@ def tfidf_lr_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def word2vec_lstm_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The same for the recurrent model; word vectors are learned and saved along the way."""
+    """Save word vectors, cross-validate the LSTM, record its AUCs and write its score file."""
     return _run(spark, data_dir, output_dir).train("lstm").report()
 
 
 def bert_finetune_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The same for the saved transformer, which is fine-tuned once per fold."""
+    """Fine-tune the saved transformer per fold, record its AUCs and write its score file."""
     return _run(spark, data_dir, output_dir).train("bert").report()
 
 
@@ -171,7 +171,7 @@ def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lr_test_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both class probabilities of every test pair under that word overlap model."""
+    """Both class probabilities of every test pair from a regression on word overlap."""
     weights = fit_overlap_model(read_split(spark, data_dir, TRAIN))
     return overlap_probabilities(read_split(spark, data_dir, TEST), weights)
 
