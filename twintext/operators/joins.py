@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from twintext.functions.scores import count_present
 from twintext.runtime import broadcast_limit, materialize
@@ -18,17 +18,24 @@ _ROW_OVERHEAD_BYTES = 16
 
 
 def measure_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, texts and arrays of numbers."""
-
-    def field_bytes(field: StructField) -> Column:
-        if isinstance(field.dataType, StringType):
-            return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-        if isinstance(field.dataType, ArrayType):
-            return 8 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-        return F.lit(8)
-
-    row_bytes = sum(map(field_bytes, table.schema.fields), F.lit(_ROW_OVERHEAD_BYTES))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """The size in memory of a table of numbers, texts, bytes, and arrays and structs of them."""
+
+    def value_bytes(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StringType | BinaryType):
+            content = F.octet_length(value)
+        elif isinstance(kind, StructType):
+            content = sum(value_bytes(value[field.name], field.dataType) for field in kind)
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            content = 8 * F.array_size(value)
+        elif isinstance(kind, ArrayType):
+            sizes = F.transform(value, lambda element: value_bytes(element, kind.elementType))
+            content = F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
+        else:
+            return F.lit(8)
+        return 8 + F.coalesce(content, F.lit(0))
+
+    sizes = (value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -43,7 +50,7 @@ def lookup(
     how: str = "inner",
     frequency: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or a left join.
+    """Join ``rows`` to a ``table`` with few rows per key; ``how`` is inner or a left join.
 
     A small table is broadcast, and a larger one goes through ``salted_join``. The table is read
     more than once, so pass a stored or materialized one.
@@ -63,11 +70,12 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` into parts of about ``rows_per_salt``.
 
-    ``frequency`` names a column of the table that says how many rows have the key. Without one, a
-    sample of the rows tells. It only decides how finely a key is split; every row is joined.
+    ``frequency`` names a column of the table that says how many rows have the key. Without one, the
+    rows are materialized and sampled. It only decides how finely a key is split; all are joined.
     """
     key_hash = F.xxhash64(*on).alias("_key_hash")
     if frequency is None:
+        rows = materialize(rows)
         sample = rows.sample(_SAMPLE_SHARE, seed=0)
         sizes = sample.groupBy(key_hash).agg((F.count("*") / _SAMPLE_SHARE).alias("size"))
     else:

@@ -53,6 +53,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, as Parquet: for large results that are read a few columns at a time."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession, amount: int, amount_per_task: int) -> int:
     """Equally many tasks for every core, none with much more than ``amount_per_task``."""
     cores = spark.sparkContext.defaultParallelism
