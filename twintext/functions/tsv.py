@@ -7,8 +7,10 @@ Any other quote, and every backslash, is a plain character.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_OPENED}"|(?!")[^\t]*+'
 # \G chains each field to the one before, so matching stops at the first badly quoted field.
-_FIELD_AND_TAB = r'\G("(?:[^"]++|"")*+"|(?!")[^\t]*+)\t'
+_FIELD_AND_TAB = rf"\G({_FIELD})\t"
 # A byte order mark is quoted too, or readers would drop it at the start of a file.
 _NEEDS_QUOTES = r'[\t\n\r"\ufeff]'
 
@@ -18,6 +20,11 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_FIELD_AND_TAB), 1)
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a record that starts with this text is still inside a quoted field at its end."""
+    return text.rlike(rf"\A(?:(?:{_FIELD})\t)*+{_OPENED}\z")
+
+
 def is_well_quoted(line: Column, fields: Column) -> Column:
     """Whether the ``raw_fields`` of a line account for all of it."""
     return F.array_join(fields, "\t") == line

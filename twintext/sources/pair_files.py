@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintext.functions.text import filled
-from twintext.functions.tsv import record
-from twintext.operators.ordering import number_rows, number_within
+from twintext.functions.tsv import ends_in_quotes, is_well_quoted, raw_fields, record, unquoted
+from twintext.operators.ordering import number_within, running_maxima, running_sums
 from twintext.settings import TextSettings
 from twintext.sources.text_files import FILE_ORDER, with_file_order, write_in_order
 
-# Left to its defaults, the reader would treat backslashes and NUL as escapes and rewrite CR LF.
-_DIALECT = {
-    "sep": "\t",
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "multiLine": True,
-}
-
 
 def write_pair_files(pairs: DataFrame, folder: str) -> None:
     """Write labelled pairs to a new folder, in ``pair_id`` order and without their ids."""
@@ -31,17 +21,54 @@ def read_pair_records(
 ) -> DataFrame:
     """The filled records of well-formed files, with ``row_no`` from 1 across the files.
 
-    A quoted field may span lines, so each file is read by one task: keep the files many and
-    moderate in size, as ``write_pair_files`` does. For single huge files see ``read_pair_lines``.
+    A record ends with LF or CR LF outside quotes; inside them, both are part of the text. Blank
+    lines are skipped, and a badly quoted record is an error. Files of any size are read in
+    parallel, but if no field spans lines, ``read_pair_lines`` takes fewer passes.
     """
-    records = spark.read.schema("q1 string, q2 string, label string").csv(path, **_DIALECT)
-    return number_rows(with_file_order(records), FILE_ORDER, "row_no", start=1).select(
+    lines = with_file_order(spark.read.schema("line string").text(path, lineSep="\n"))
+    records = _join_lines(_mark_continuations(lines))
+    text = F.regexp_replace("record", r"\r\z", "")
+    complaint = F.raise_error(F.format_string("record %d is badly quoted", "row_no"))
+    fields = F.when(is_well_quoted(text, raw_fields(text)), raw_fields(text)).otherwise(complaint)
+    q1, q2, label = (unquoted(F.get("fields", at)) for at in range(3))
+    return records.withColumn("fields", fields).select(
         "row_no",
-        *(filled(F.col(name), settings.fill).alias(name) for name in ("q1", "q2")),
-        F.when(F.lit(labelled), filled(F.col("label"), "0").cast("int")).alias("label"),
+        filled(q1, settings.fill).alias("q1"),
+        filled(q2, settings.fill).alias("q2"),
+        F.when(F.lit(labelled), filled(label, "0").cast("int")).alias("label"),
     )
 
 
+def _mark_continuations(lines: DataFrame) -> DataFrame:
+    """Add ``continues``: whether a line begins inside a quoted field.
+
+    A line either keeps that state, flips it, or ends in one state whichever it began in. So the
+    state follows from the last line of the third kind and the number of flips since.
+    """
+    if_outside = ends_in_quotes(F.col("line"))
+    if_inside = ends_in_quotes(F.concat(F.lit('"'), "line"))
+    effects = {
+        "flips": (if_outside & ~if_inside).cast("int"),
+        "sets": F.when(if_outside == if_inside, if_outside.cast("int")),
+    }
+    counted = running_sums(lines.withColumns(effects), [], FILE_ORDER, ["flips"])
+    setting = F.struct(*FILE_ORDER, (F.col("sets") + F.col("flips_before")).alias("parity"))
+    last = F.when(F.col("sets").isNotNull(), setting).alias("setting")
+    marked = counted.select(*lines.columns, "flips_before", last)
+    parity = F.coalesce("setting_before.parity", F.lit(0)) + F.col("flips_before")
+    carried = running_maxima(marked, [], FILE_ORDER, ["setting"])
+    return carried.select(*lines.columns, (parity % 2 == 1).alias("continues"))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    starts = (~F.col("continues")).cast("int")
+    kept = lines.where(F.col("continues") | ~F.col("line").isin("", "\r"))
+    numbered = running_sums(kept.withColumn("starts", starts), [], FILE_ORDER, ["starts"])
+    row_no = (F.col("starts_before") + F.col("starts")).alias("row_no")
+    in_order = F.sort_array(F.collect_list(F.struct(*FILE_ORDER, "line")))["line"]
+    return numbered.groupBy(row_no).agg(F.array_join(in_order, "\n").alias("record"))
+
+
 def read_pair_lines(spark: SparkSession, path: str, split: str) -> DataFrame:
     """``file_name, split, line_no, line`` for the files at ``path``, one record per line.
 
