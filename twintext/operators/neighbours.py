@@ -9,20 +9,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from twintext.functions.arrays import from_matrix, to_matrix
+from twintext.functions.arrays import from_matrix, reciprocal, sparse_product, to_matrix, to_numpy
 from twintext.functions.scores import tie_key
+from twintext.operators.shards import sum_over_batches
 from twintext.runtime import materialize
 
 TILE_SIDE = 2048
 TIE_DECIMALS = 9
-MAX_CELLS = 4096
-PROBED_CELLS = 16
+# There are as many cells as the square root of the number of tokens, up to four billion tokens.
+MAX_CELLS = 65_536
+TARGET_RECALL = 0.92
+RECALL_SAMPLE = 1000
+_CLUSTERING_PASSES = 4
 _CANDIDATE = pa.schema({"token": pa.string(), "neighbour": pa.string(), "cosine": pa.float64()})
 
 
@@ -36,27 +38,69 @@ def nearest_tokens(vectors: DataFrame, k: int, tile_side: int = TILE_SIDE) -> Da
 
 
 def approximate_nearest_tokens(
-    vectors: DataFrame, k: int, probes: int = PROBED_CELLS, seed: int = 0
+    vectors: DataFrame, k: int, recall: float = TARGET_RECALL, seed: int = 0
 ) -> DataFrame:
-    """Like ``nearest_tokens``, but a token searches only its ``probes`` nearest k-means cells."""
+    """Like ``nearest_tokens``, but a token searches only its nearest k-means cells.
+
+    It searches as many as it takes to reach ``recall`` for a sample of ``RECALL_SAMPLE`` tokens,
+    whose neighbours are found exactly. The less the vectors cluster, the more cells that takes.
+    """
     tokens = materialize(_nonzero(vectors))
-    n_cells = min(math.isqrt(tokens.count()), MAX_CELLS)
-    if n_cells <= probes:
+    if tokens.isEmpty():
         return nearest_tokens(tokens, k)
-    clustering = KMeans(
-        k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=4, seed=seed
-    )
-    model = clustering.fit(tokens.select(array_to_vector(F.col("vector")).alias("features")))
-    centres = np.array(model.clusterCenters(), np.float32)
+    centres = _cluster(tokens, min(math.isqrt(tokens.count()), MAX_CELLS), seed)
+
+    def with_cells(probes: int) -> DataFrame:
+        @F.arrow_udf("array<bigint>")
+        def nearest(vector: pa.Array) -> pa.Array:
+            return from_matrix(_nearest_cells(to_matrix(vector), centres, probes))
+
+        return tokens.withColumn("cell", F.explode_outer(nearest("vector")))
+
+    residents = materialize(with_cells(1))
+    probes = _probes_needed(residents, centres, k, recall, seed + 1)
+    return _search_cells(with_cells(probes), residents, k, TILE_SIDE)
+
+
+def _sample(tokens: DataFrame, size: int, seed: int) -> DataFrame:
+    return tokens.orderBy(F.xxhash64(F.lit(seed), "token")).limit(size)
+
+
+def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    parts = np.array_split(vectors, 1 + len(vectors) * len(centres) // TILE_SIDE**2)
+    return np.vstack([np.argsort(-part @ centres.T, axis=1)[:, :count].copy() for part in parts])
+
+
+def _cluster(tokens: DataFrame, n_cells: int, seed: int) -> np.ndarray:
+    """The unit centres of spherical k-means."""
+
+    def sums_by_cell(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        vectors = _unit_vectors(batch)
+        cells = _nearest_cells(vectors, centres, 1)[:, 0]
+        return sparse_product(cells, np.arange(len(cells)), np.ones(len(cells)), vectors, n_cells)
+
+    centres = _unit_vectors(_sample(tokens, n_cells, seed).toArrow())
+    for _ in range(_CLUSTERING_PASSES):
+        sums = sum_over_batches(tokens, partial(sums_by_cell, centres), centres.shape)
+        centres = sums * reciprocal(np.linalg.norm(sums, axis=1, keepdims=True))
+    return centres
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vector: pa.Array) -> pa.Array:
-        return from_matrix(np.argsort(-to_matrix(vector) @ centres.T, axis=1)[:, :probes])
 
-    placed = materialize(tokens.withColumn("cells", nearest_cells("vector")))
-    seekers = placed.select("token", "vector", F.explode("cells").alias("cell"))
-    residents = placed.select("token", "vector", F.col("cells")[0].alias("cell"))
-    return _search_cells(seekers, residents, k, TILE_SIDE)
+def _probes_needed(
+    residents: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int
+) -> int:
+    """The fewest cells within which the sampled tokens have that share of their true neighbours."""
+    undivided = residents.withColumn("cell", F.lit(0))
+    sample = materialize(_sample(undivided, RECALL_SAMPLE, seed))
+    true = _search_cells(sample, undivided, k, TILE_SIDE).join(sample.drop("cell"), "token")
+    homes = residents.select(F.col("token").alias("neighbour"), "cell")
+    found = homes.join(F.broadcast(true), "neighbour").toArrow()
+    seekers = to_matrix(found["vector"], centres.shape[1])
+    places = [
+        np.count_nonzero((cosines := centres @ vector) >= cosines[cell])
+        for vector, cell in zip(seekers, to_numpy(found["cell"]), strict=True)
+    ]
+    return int(np.quantile(places or [1], recall, method="higher"))
 
 
 def _nonzero(vectors: DataFrame) -> DataFrame:
