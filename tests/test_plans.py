@@ -26,8 +26,10 @@ def test_row_by_row_jobs_shuffle_only_to_spread_a_small_input(spark, tables, que
     assert "REPARTITION_BY_NUM" in only
 
 
-def test_texts_are_segmented_once(spark, tables):
-    assert plan_of(vectors.word_vectors_save_load(spark, tables.folder)).count("EvalPython") == 1
+def test_texts_are_segmented_once_and_only_han_runs_reach_python(spark, tables):
+    plan = plan_of(vectors.word_vectors_save_load(spark, tables.folder))
+    (call,) = re.findall(r"EvalPython \[\w+\((\w+)", plan)
+    assert call == "regexp_extract_all"
 
 
 def test_filters_and_columns_reach_the_scans(spark, tables):

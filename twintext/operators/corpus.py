@@ -55,8 +55,9 @@ def labels(train: DataFrame) -> DataFrame:
 
 
 def with_positions(corpus: DataFrame) -> DataFrame:
-    """Add ``row_no``, from 0: train pairs by id, then test pairs by id."""
-    return number_rows(corpus, [F.col("split") == TEST, "pair_id"], "row_no")
+    """Add ``row_no``, from 0: train pairs by id, then test pairs by id. Only keys are sorted."""
+    keys = number_rows(corpus.select(*PAIR_KEY), [F.col("split") == TEST, "pair_id"], "row_no")
+    return corpus.join(keys.hint("shuffle_hash"), PAIR_KEY)
 
 
 def split_sizes(train: DataFrame, test: DataFrame) -> DataFrame:

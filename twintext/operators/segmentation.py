@@ -1,19 +1,20 @@
 """Segmenting text into tokens, with Han runs split into their most probable dictionary words."""
 
 import math
-import re
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twintext.functions.arrays import Ragged, to_numpy
 from twintext.functions.text import HAN, substrings
 from twintext.operators.lexicon import Lexicon
 from twintext.runtime import materialize
 
 _HAN_RUN = f"[{HAN}]+"
-_HAN_RUN_OR_TOKEN = re.compile(f"({_HAN_RUN})|([A-Za-z0-9]+|.)", re.DOTALL)
+_OTHER_TOKEN = "(?s)[A-Za-z0-9]+|."
 _TIE = 1e-9
 
 
@@ -33,18 +34,26 @@ class Segmenter:
         self._lexicon = Lexicon(words)
 
     def segment(self, rows: DataFrame, text: str = "text", name: str = "tokens") -> DataFrame:
-        """Add the tokens of the column ``text`` to one row per pair."""
-        return self._lexicon.map(
+        """Add the tokens of the column ``text`` to one row per pair; only Han runs reach Python."""
+        runs = F.regexp_extract_all(text, F.lit(_HAN_RUN), 0)
+        with_words = self._lexicon.map(
             rows,
-            source=F.col(text),
-            candidates=partial(substrings, F.regexp_extract_all(text, F.lit(_HAN_RUN), 0)),
-            prepare=partial(_TextSplitter, total=self._total),
-            name=name,
-            data_type="array<string>",
+            source=runs,
+            candidates=partial(substrings, runs),
+            prepare=partial(_RunSplitter, total=self._total),
+            name="_words",
+            data_type="array<array<string>>",
         )
 
+        def gap_then_run(gap: Column, words: Column) -> Column:
+            return F.concat(F.regexp_extract_all(gap, F.lit(_OTHER_TOKEN), 0), words)
 
-class _TextSplitter:
+        by_run = F.array_append("_words", F.array().cast("array<string>"))
+        tokens = F.flatten(F.zip_with(F.split(text, _HAN_RUN), by_run, gap_then_run))
+        return with_words.withColumn(name, tokens).drop("_words")
+
+
+class _RunSplitter:
     def __init__(self, entries: pa.Table, total: float):
         words, freqs = entries["word"].to_pylist(), entries["freq"].to_pylist()
         self._unlisted = -math.log(total)
@@ -52,14 +61,12 @@ class _TextSplitter:
         self._log_p = {word[:end]: -math.inf for word in words for end in range(2, len(word))}
         self._log_p.update(zip(words, (math.log(freq / total) for freq in freqs), strict=True))
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
-
-    def _split(self, text: str) -> list[str]:
-        tokens = []
-        for run, token in _HAN_RUN_OR_TOKEN.findall(text):
-            tokens += self._split_run(run) if run else [token]
-        return tokens
+    def __call__(self, runs: pa.Array) -> pa.Array:
+        """The words of each row's runs. A run that repeats in the batch is split once."""
+        encoded = pc.list_flatten(runs).dictionary_encode()
+        splits = map(self._split_run, encoded.dictionary.to_pylist())
+        words = pa.array(splits, pa.list_(pa.string()))
+        return Ragged(words.take(encoded.indices), to_numpy(pc.list_value_length(runs))).to_arrow()
 
     def _split_run(self, run: str) -> list[str]:
         """Find the best split of every suffix, shortest first; a tie goes to the longer word."""

@@ -13,7 +13,6 @@ from twintext.functions.arrays import array_literal, to_numpy
 from twintext.functions.scores import simple_mean
 from twintext.functions.text import word_ngrams, word_tokens
 from twintext.operators.ensemble import by_model, n_members
-from twintext.operators.metrics import roc_auc
 from twintext.operators.tfidf import NGRAM_RANGE, NgramRange, with_terms
 from twintext.runtime import local_frame, materialize
 from twintext.settings import MODELS
@@ -81,13 +80,7 @@ def approximate_ranks(members: DataFrame) -> DataFrame:
     become equal if they lie strictly between the same two quantiles.
     """
     members = materialize(members)
-    shares = array_literal((np.arange(QUANTILE_STEPS) + 0.5) / QUANTILE_STEPS, "double")
-    summaries = members.agg(
-        *(
-            F.struct(F.percentile_approx(model, shares, QUANTILE_ACCURACY), F.count(model))
-            for model in MODELS
-        )
-    ).first()
+    summaries = members.agg(*(F.struct(_grid(model), F.count(model)) for model in MODELS)).first()
     return members.withColumns(
         {
             model: _rank_on_grid(F.col(model), np.array(grid), n_scores)
@@ -97,6 +90,12 @@ def approximate_ranks(members: DataFrame) -> DataFrame:
     )
 
 
+def _grid(column: str) -> Column:
+    """The values in the middle of ``QUANTILE_STEPS`` equal shares of the rows."""
+    shares = array_literal((np.arange(QUANTILE_STEPS) + 0.5) / QUANTILE_STEPS, "double")
+    return F.percentile_approx(column, shares, QUANTILE_ACCURACY)
+
+
 def _rank_on_grid(score: Column, grid: np.ndarray, n_scores: int) -> Column:
     @F.arrow_udf("double")
     def relative_rank(scores: pa.Array) -> pa.Array:
@@ -115,4 +114,14 @@ def approximate_rank_blend(members: DataFrame) -> DataFrame:
 
 def approximate_auc(held_out: DataFrame) -> DataFrame:
     """Per model its exact class sizes, and its AUC to within about ``1 / QUANTILE_STEPS``."""
-    return roc_auc(by_model(approximate_ranks(held_out), "label"), ["model"])
+    by_class = by_model(held_out, "label").groupBy("model", "label")
+    summaries = by_class.agg(F.count("*"), _grid("score")).collect()
+    sketches = {(model, label): (size, grid) for model, label, size, grid in summaries}
+    rows = []
+    for model in sorted({model for model, _ in sketches}):
+        classes = (sketches.get((model, label), (0, [])) for label in (1, 0))
+        sizes, grids = zip(*classes, strict=True)
+        wins = (1 + np.sign(np.subtract.outer(*grids))) / 2
+        rows.append((model, *sizes, wins.mean() if wins.size else None))
+    schema = "model string, n_positive bigint, n_negative bigint, auc double"
+    return local_frame(held_out.sparkSession, rows, schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twintext.runtime import local_frame
+from twintext.runtime import local_frame, materialize
 from twintext.sources.versions import VersionedFolder
 
 MERGE_FAN_IN = 32
@@ -80,8 +80,13 @@ class AppendTable(StoredTable):
         self._publish(rows, version)
 
     def append_missing(self, rows: DataFrame) -> None:
-        """Add those of the distinct ``rows`` whose key is not stored yet."""
-        stored = self.read().select(*self.key)
+        """Add those of the distinct ``rows`` whose key is not stored yet.
+
+        Only the stored rows within their range of the first key column are read.
+        """
+        rows, first = materialize(rows), F.col(self.key[0])
+        in_range = first.between(*rows.agg(F.min(first), F.max(first)).first()) | first.isNull()
+        stored = self.read().where(in_range).select(*self.key)
         same_key = [rows[name].eqNullSafe(stored[name]) for name in self.key]
         self.append(rows.join(stored, same_key, "left_anti"))
 
