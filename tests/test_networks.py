@@ -8,7 +8,7 @@ from twintext.functions.arrays import Ragged, logistic, sparse_product
 from twintext.neural.dense import DenseNetwork
 from twintext.neural.layers import Batch, Layers
 from twintext.neural.lstm import LstmNetwork
-from twintext.neural.replica import Replica, backpropagate
+from twintext.neural.replica import Replica, _adam_step, _IdleSteps, backpropagate
 from twintext.neural.transformer import TransformerNetwork
 from twintext.neural.weights import Layout, weight_matrix, weight_rows
 from twintext.settings import TrainingSettings
@@ -97,10 +97,24 @@ def test_the_first_adam_step_moves_used_weights_by_the_learning_rate():
     embeddings = weight_matrix(trained)[1][n_dense:, :2]
     decayed = start[n_dense:] * (1 - 0.01 * 0.5)
     np.testing.assert_allclose(np.abs(embeddings - decayed)[[0, 2]], 0.01, rtol=1e-3)
-    np.testing.assert_allclose(embeddings[1], start[n_dense + 1], rtol=1e-6)
+    np.testing.assert_allclose(embeddings[1], decayed[1], rtol=1e-6)
     assert trained["steps"][0].as_py() == 1
 
 
+def test_steps_that_an_embedding_sat_out_are_made_up():
+    settings = TrainingSettings(learning_rate=0.01, weight_decay=0.5)
+    random = np.random.default_rng(0)
+    dense = random.uniform(0.1, 1, (3, 4, 2)).astype(np.float32)
+    sparse = dense.copy()
+    idle = _IdleSteps(sparse, 3, 30, settings)
+    for done in range(30):
+        rows, gradient = np.flatnonzero(random.random(4) < [0, 0.1, 0.5, 1]), np.zeros((4, 2))
+        gradient[rows] = random.normal(size=(len(rows), 2))
+        _adam_step(dense, gradient, 4 + done, settings)
+        sparse[:, rows] = _adam_step(idle.caught_up(rows, done), gradient[rows], 4 + done, settings)
+    np.testing.assert_allclose(idle.caught_up(np.arange(4), 30), dense, atol=1e-5)
+
+
 def test_sparse_product_equals_the_dense_one():
     random = np.random.default_rng(0)
     rows, columns = random.zipf(1.5, 5000) % 300, random.integers(0, 40, 5000)

@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.helpers import as_tuples, assert_same_rows, corpus_of, plan_of
 from twintext.functions.arrays import to_numpy
 from twintext.functions.scores import decimal_number
-from twintext.operators import sparse_logistic
+from twintext.operators import shards, sparse_logistic
 from twintext.operators.folds import assign_folds
 from twintext.operators.joins import lookup, salted_join
 from twintext.operators.logistic import Fit, fit_dense
@@ -76,15 +76,29 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, spark_without_broadc
         assert join in plan_of(lookup(session.range(9), session.range(3), ["id"]))
 
 
-def test_vectors_are_reduced_across_batch_borders(spark):
+@pytest.mark.parametrize(("mean", "per_branch"), [(False, 60), (True, 60), (True, 7)])
+def test_vectors_are_reduced_across_batches_and_branches(spark, monkeypatch, mean, per_branch):
+    monkeypatch.setattr(shards, "SHARDS_PER_BRANCH", per_branch)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    rows = [(at % 2, min(at % 9, 3), [float(at), 1.0], at / 2) for at in range(60)]
-    frame = local_frame(session, rows, "model int, row_id bigint, vector array<float>, loss double")
-    for mean, combine in ((False, F.sum), (True, F.avg)):
-        vector = F.array(*(combine(F.col("vector")[at]) for at in (0, 1)))
-        expected = frame.groupBy("model", "row_id").agg(combine("loss"), vector)
-        assert_same_rows(reduce_vectors(frame, ["model", "row_id"], mean), expected, tolerance=1e-6)
+    rows = [(at, at % 2, min(at % 9, 3), [float(at), 1.0], at / 2) for at in range(60)]
+    schema = "shard int, model int, row_id bigint, vector array<float>, loss double"
+    frame, combine = local_frame(session, rows, schema), F.avg if mean else F.sum
+    vector = F.array(*(combine(F.col("vector")[at]) for at in (0, 1)))
+    expected = frame.groupBy("model", "row_id").agg(combine("loss"), vector)
+    assert_same_rows(reduce_vectors(frame, ["model", "row_id"], 60, mean), expected, tolerance=1e-6)
+
+
+def test_a_vector_that_every_shard_wants_is_handed_out_through_branches(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARDS_PER_BRANCH", 3)
+    rows = [(shard, key) for shard in range(10) for key in (-1, shard)]
+    wanted = local_frame(spark, rows, "shard int, key bigint")
+    vectors = spark.range(-1, 10).select(F.col("id").alias("key"), (2 * F.col("id")).alias("twice"))
+    received = shards.map_shards_with_vectors(
+        wanted, wanted, vectors, 10, lambda _, given: given, "shard int, key bigint, twice bigint"
+    )
+    assert plan_of(received).count("SortMergeJoin") == 3
+    assert_same_rows(received, [(shard, key, 2 * key) for shard, key in rows])
 
 
 def test_many_partitions_are_summed_in_a_tree(spark):

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -19,6 +19,9 @@ from tests.helpers import (
 )
 from twintext import cli
 from twintext.neural import training
+from twintext.neural.data_parallel import Shards
+from twintext.neural.weights import random_weights
+from twintext.neural.word2vec import train_word_vectors
 from twintext.operators.corpus import TEST, of_split
 from twintext.operators.ensemble import with_blends
 from twintext.operators.folds import assign_folds
@@ -27,6 +30,7 @@ from twintext.plans.neural_models import (
     TokenizedCorpus,
     cross_validate_external,
     cross_validate_lstm,
+    prepare_lstm,
 )
 from twintext.plans.results import Results
 from twintext.plans.resumable import ResumableRun
@@ -45,11 +49,9 @@ SMALL = {
         "embedding_dim": 8,
         "hidden_dim": 8,
         "max_len": 8,
-        "training": {"batch_size": 8, "epochs": 2, "learning_rate": 0.03, "workers": 2},
-    },
-    "bert": {
-        "training": {"batch_size": 8, "epochs": 1, "learning_rate": 0.003, "sync_batches": 20}
+        "training": {"batch_size": 8, "epochs": 2, "learning_rate": 0.03, "shard_batches": 25},
     },
+    "bert": {"training": {"batch_size": 8, "epochs": 1, "learning_rate": 0.003, "rounds": 2}},
 }
 SETTINGS = override(Settings(), SMALL)
 
@@ -197,6 +199,22 @@ def test_a_stopped_run_resumes_to_the_scores_of_an_unbroken_one(
     assert results.metrics.read().where(F.col("metric") == "fold_auc").count() == 3
     with pytest.raises(ValueError, match="other settings"):
         ResumableRun(spark, results.path).start()
+    relabelled = corpus.withColumn("label", 1 - F.col("label"))
+    with pytest.raises(ValueError, match="other pairs"):
+        ResumableRun(spark, results.path, SETTINGS).start(relabelled)
+
+
+@pytest.mark.parametrize(
+    ("job", "limit", "solver"),
+    [
+        (cross_validate_tfidf, {"max_svd_passes": 0}, "SVD"),
+        (cross_validate_tfidf, {"max_regression_passes": 1}, "regression"),
+        (cross_validate_hashed, {"max_regression_passes": 1}, "regression"),
+    ],
+)
+def test_a_solver_that_does_not_converge_stops_the_job(corpus, folds, job, limit, solver):
+    with pytest.raises(ArithmeticError, match=f"{solver} did not converge"):
+        job(corpus, folds, override(SETTINGS.tfidf_lr, limit))
 
 
 def test_a_loaded_model_scores_as_the_run_did(spark, corpus, folds, unbroken, tmp_path):
@@ -242,6 +260,40 @@ def test_retried_tasks_train_the_same_models(spark, corpus, folds, monkeypatch):
     assert_same_rows(retried.scores, undisturbed.scores, tolerance=1e-6)
 
 
+def test_training_does_not_depend_on_the_number_of_cores(spark, corpus, folds, monkeypatch):
+    tokens = TokenizedCorpus.of(corpus, table_of(spark, "segment_words", []))
+    lstm = override(SETTINGS.lstm, {"training": {"epochs": 1, "batch_size": 2}})
+    word2vec = override(SETTINGS.word2vec, {"shard_tokens": 1000})
+
+    def train():
+        vectors = train_word_vectors(tokens.rows, word2vec, seed=1).table
+        return cross_validate_lstm(tokens, folds, lstm).scores, vectors
+
+    on_few = train()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 48)
+    for few, many in zip(on_few, train(), strict=True):
+        assert_same_rows(many, few, tolerance=1e-5)
+
+
+def test_a_round_writes_only_the_weight_rows_that_it_touched(spark, corpus, folds, monkeypatch):
+    own_words = corpus.withColumn("text", F.concat("split", "pair_id"))
+    tokens = TokenizedCorpus.of(own_words, table_of(spark, "segment_words", []))
+    network, inputs = prepare_lstm(tokens, SETTINGS.lstm)
+    written, train = [], Shards.train
+
+    def counting(*arguments):
+        rows = train(*arguments)
+        written.append(rows.where("row_id > 0").count())
+        return rows
+
+    monkeypatch.setattr(Shards, "train", counting)
+    settings = override(SETTINGS.lstm.training, {"rounds": 2})
+    start = random_weights(spark, network, [1], seed=0)
+    *_, last = training.train_epochs(network, start, folds.attach(inputs), 1, settings, seed=0)
+    assert sum(written) == 2 * folds.assignment.where("fold <> 1").count()
+    assert_same_rows(last.weights.select("row_id"), start.select("row_id"))
+
+
 def test_no_network_learns_from_the_fold_it_is_measured_on(spark, folds):
     """Each token gives the label away but occurs in one fold only, so only a leak could use it."""
     telltale = F.concat_ws("x", "fold", "label", F.col("pair_id") % 10)

@@ -1,6 +1,8 @@
 """The training queries with their default settings, on the test tables."""
 
+import json
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -74,6 +76,56 @@ def test_every_pair_is_scored_and_the_scores_give_the_aucs(answer, tables):
     assert_cross_validated(answer, tables)
 
 
+@runs(training.epoch_metrics_after_stop)
+@runs(training.lstm_front_padded_cv)
+def test_a_stopped_run_keeps_the_epochs_that_it_finished(running_queries, tables):
+    stopped = keyed(running_queries[training.epoch_metrics_after_stop].result(), "epoch", "pair_id")
+    assert stopped.keys() == set(product((1, 2), tables.labels))
+    for epoch, fold in product((1, 2), range(1, 6)):
+        rows = [row for row in stopped.values() if (row["epoch"], row["fold"]) == (epoch, fold)]
+        auc = brute_force.auc(*([row[name] for row in rows] for name in ("score", "label")))
+        assert all(row["val_auc"] == pytest.approx(auc) and row["train_loss"] > 0 for row in rows)
+    for row in running_queries[training.lstm_front_padded_cv].result().to_pylist():
+        if row["best_epoch"] in (1, 2):
+            early = stopped[row["best_epoch"], row["pair_id"]]
+            assert early["score"] == pytest.approx(row["score"], abs=1e-5)
+
+
+@runs(training.best_epoch_test_scores)
+def test_each_fold_scores_test_pairs_as_it_scored_its_own_at_best(answer, tables):
+    rows = keyed(answer, "model", "split", "pair_id")
+    assert rows.keys() == {(model, *key) for model in ("lstm", "bert") for key in tables.texts}
+    test_key_of = {text: key for key, text in tables.texts.items() if key[0] == "test"}
+    for (model, *key), row in rows.items():
+        if row["split"] == "test":
+            assert row["score"] == pytest.approx(sum(row["fold_scores"]) / 5)
+            continue
+        assert row["best_epoch"] == 1 + np.argmax(row["epoch_aucs"])
+        if twin := test_key_of.get(tables.texts[tuple(key)]):
+            from_fold = rows[model, *twin]["fold_scores"][row["fold"] - 1]
+            assert from_fold == pytest.approx(row["score"], abs=1e-5)
+
+
+@runs(training.all_models_job)
+def test_all_models_score_and_blend_every_test_pair(answer, tables):
+    rows = answer.to_pandas()
+    assert sorted(rows["pair_id"]) == sorted(row["pair_id"] for row in tables.rows("test_pairs"))
+    members = rows[list(MODELS)]
+    assert members.notna().all(axis=None)
+    np.testing.assert_allclose(rows["simple"], members.mean(axis=1))
+    np.testing.assert_allclose(rows["weighted"], members @ [0.2, 0.3, 0.5])
+    np.testing.assert_allclose(rows["rank_mean"], members.rank(pct=True).mean(axis=1))
+
+
+@runs(training.neural_settings_search)
+def test_the_search_starts_at_the_defaults_and_reports_every_change(answer):
+    for row in answer.to_pylist():
+        changes = json.loads(row["changes"])
+        assert len(changes.pop("training", {})) + len(changes) == row["candidate"] - 1
+        assert changes.get("pad_front", False) == (row["model"] == "lstm" and row["candidate"] > 2)
+    assert sorted(answer.filter(answer["best"])["model"].to_pylist()) == ["bert", "lstm"]
+
+
 @runs(training.cv_resume_after_stop)
 def test_a_resumed_run_says_which_start_trained_each_fold(answer, tables):
     assert_cross_validated(answer, tables)

@@ -1,5 +1,6 @@
 """Word vectors, pooling, neighbours, and the saved transformer."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,11 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import as_tuples, assert_same_rows, keyed, local_path, runs, table_of
-from twintext.neural import word2vec
+from tests.helpers import as_tuples, assert_same_rows, keyed, local_path, plan_of, runs, table_of
 from twintext.neural.encoder import Encoder
-from twintext.neural.word2vec import train_word_vectors
-from twintext.operators.neighbours import nearest_tokens
+from twintext.neural.word2vec import _add_rows, train_word_vectors
+from twintext.operators.neighbours import approximate_nearest_tokens, nearest_tokens
 from twintext.queries import streams, vectors
 from twintext.runtime import local_frame
 from twintext.settings import Word2VecSettings
@@ -87,6 +87,16 @@ def test_approximate_neighbours_find_most_true_ones(answer, true_neighbours, wor
     assert hits >= 0.88 * len(true_neighbours)
 
 
+@pytest.mark.parametrize("n_tokens", [1, 3, 1500])
+def test_approximate_neighbours_of_vectors_without_clusters(spark, n_tokens):
+    values = np.random.default_rng(0).normal(size=(n_tokens, 100)).astype(np.float32)
+    named = {f"token {at}": vector for at, vector in enumerate(values)}
+    table = table_of(spark, "word_vectors", zip(named, values.tolist(), strict=True))
+    found = {(row.token, row.neighbour) for row in approximate_nearest_tokens(table, 10).collect()}
+    true = {(token, neighbour) for token, _, neighbour, _ in neighbours_by_sorting(named, 10)}
+    assert len(found & true) >= 0.88 * len(true)
+
+
 @runs(vectors.pooled_embeddings)
 def test_vectors_are_pooled_by_position(answer, tables, word_vectors):
     assert_same_rows(answer, expected_pooling(tables, word_vectors))
@@ -94,6 +104,7 @@ def test_vectors_are_pooled_by_position(answer, tables, word_vectors):
 
 def test_pooling_without_broadcasts(spark_without_broadcast, tables, word_vectors):
     pooled = vectors.pooled_embeddings(spark_without_broadcast, tables.folder)
+    assert "FlatMapCoGroupsInArrow [shard" in plan_of(pooled)
     assert_same_rows(pooled, expected_pooling(tables, word_vectors))
 
 
@@ -135,7 +146,19 @@ def test_saving_replaces_a_model_and_loading_checks_it(spark, tmp_path):
         WordVectors.load(spark, path)
 
 
-@runs(vectors.word2vec_vectors)
+def test_all_updates_of_a_repeated_token_count():
+    matrix = np.zeros((2, 1), np.float32)
+    _add_rows(matrix, np.array([0, 1, 0]), np.float32([[1], [2], [4]]))
+    assert matrix.tolist() == [[5], [2]]
+
+
+@pytest.mark.parametrize(
+    (),
+    [
+        pytest.param(marks=runs(query), id=query.__name__)
+        for query in (vectors.word2vec_vectors, vectors.cbow_word_vectors)
+    ],
+)
 def test_every_token_gets_a_vector(answer, tables):
     counts = Counter(token for tokens in tables.tokens.values() for token in tokens)
     assert_same_rows(answer.select(["token", "freq"]), counts.items())
@@ -144,11 +167,12 @@ def test_every_token_gets_a_vector(answer, tables):
 
 
 @pytest.mark.parametrize("skip_gram", [True, False])
-def test_words_of_one_topic_get_near_vectors(spark, monkeypatch, skip_gram):
+def test_words_of_one_topic_get_near_vectors(spark, skip_gram):
     random = np.random.default_rng(0)
     texts = [[f"{topic}{word}" for word in random.integers(0, 60, 10)] for topic in "abc" * 1500]
-    monkeypatch.setattr(word2vec, "MAX_TOKENS_PER_SHARD", 15_000)
-    settings = Word2VecSettings(vector_size=16, skip_gram=skip_gram, epochs=2, learning_rate=0.05)
+    settings = Word2VecSettings(
+        vector_size=16, skip_gram=skip_gram, epochs=2, learning_rate=0.05, shard_tokens=25_000
+    )
     rows = train_word_vectors(sentences_of(spark, texts), settings, seed=1).table.collect()
     unit = np.array([row.vector / np.linalg.norm(row.vector) for row in rows])
     topics = np.array([row.token[0] for row in rows])
@@ -187,6 +211,7 @@ def test_a_transformer_too_large_to_broadcast_gives_the_same_vectors(
     spark_without_broadcast, tables
 ):
     found = vectors.encoder_vectors(spark_without_broadcast, tables.folder)
+    assert re.search(r"row_id#\d+L >= 0", plan_of(found)), "only embeddings should be shuffled"
     assert_same_rows(found, [(*key, vector) for key, (vector, _) in tables.encoder_outputs.items()])
 
 

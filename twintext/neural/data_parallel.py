@@ -6,6 +6,7 @@ Spark job that ends in a checkpoint, so a lost executor costs only the tasks it
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import pyarrow as pa
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 
 from twintext.neural.weights import WEIGHT_KEY, WEIGHT_SCHEMA
 from twintext.operators.corpus import PAIR_KEY
-from twintext.operators.shards import SHARD, map_shards_with_vectors, reduce_vectors, shard_of
+from twintext.operators.shards import (
+    SHARD,
+    map_shards_with_vectors,
+    reduce_vectors,
+    shard_of,
+    with_shard,
+)
 from twintext.runtime import materialize, scratch_folder
 
 # Takes a shard's examples and its rows of the weight table.
@@ -62,14 +69,27 @@ class Shards:
     def train(
         self, weights: DataFrame, function: ShardFunction, figures: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace each weight row by the mean of the copies that the shards return.
+        """The mean of the copies that the shards return, for just the rows that some shard wants.
 
-        ``figures`` name further columns to average. Rows that no shard wants stay as they are.
+        ``figures`` name further columns to average.
         """
-        schema = ", ".join([WEIGHT_SCHEMA, *(f"{name} double" for name in figures)])
-        trained = reduce_vectors(self.apply(weights, function, schema), WEIGHT_KEY, mean=True)
-        unused = weights.join(self.wanted.hint("merge"), WEIGHT_KEY, "left_anti")
-        return materialize(trained.unionByName(unused))
+
+        def marked(shard: pa.Table, rows: pa.Table) -> pa.Table:
+            return with_shard(function(shard, rows), shard)
+
+        columns = [WEIGHT_SCHEMA, *(f"{name} double" for name in figures), f"{SHARD} int"]
+        copies = self.apply(weights, marked, ", ".join(columns))
+        return materialize(reduce_vectors(copies, WEIGHT_KEY, self.n_shards, mean=True))
+
+
+def newest_rows(tables: Sequence[DataFrame]) -> DataFrame:
+    """Each weight row from the last of the tables that has it."""
+    if len(tables) == 1:
+        return tables[0]
+    numbered = (table.withColumn("table_no", F.lit(at)) for at, table in enumerate(tables))
+    names = tables[0].drop(*WEIGHT_KEY).columns
+    newest = (F.max_by(name, "table_no").alias(name) for name in names)
+    return reduce(DataFrame.unionByName, numbered).groupBy(*WEIGHT_KEY).agg(*newest)
 
 
 def split_into_portions(examples: DataFrame, n_portions: int) -> list[DataFrame]:

@@ -55,18 +55,23 @@ class Replica:
         inputs, labels = examples["inputs"].combine_chunks(), to_numpy(examples["label"])
         losses = []
         order = random.permutation(np.argsort(to_numpy(examples["pair_id"])))
-        for part in _slices(len(order), settings.batch_size):
+        parts = list(_slices(len(order), settings.batch_size))
+        idle = _IdleSteps(self._state, steps, len(parts), settings)
+        for done, part in enumerate(parts):
             gradient[:] = 0
             batch, rows = self._batch(inputs.take(order[part]))
+            if rows is not None:
+                row_state = idle.caught_up(rows, done)
+                batch.vectors[:] = row_state[0]
             loss, d_vectors = backpropagate(self._network, layers, batch, labels[order[part]])
             losses.append(loss)
             steps += 1
             for block in _slices(len(gradient), _CACHED_VALUES // self._network.width + 1):
                 _adam_step(tensor_state[:, block], gradient[block], steps, settings)
             if rows is not None:
-                self._state[:, rows] = _adam_step(
-                    self._state.take(rows, 1), d_vectors, steps, settings
-                )
+                self._state[:, rows] = _adam_step(row_state, d_vectors, steps, settings)
+        embeddings = np.arange(self._layout.n_rows, len(self._row_ids))
+        self._state[:, embeddings] = idle.caught_up(embeddings, len(parts))
         matrix = self._state.swapaxes(0, 1).reshape(len(self._row_ids), -1)
         model = examples["model"][0].as_py()
         return weight_rows(model, self._row_ids, matrix, steps=steps, loss=np.mean(losses))
@@ -90,6 +95,33 @@ class Replica:
         return Batch(self._state[0, rows], Ragged(repeats, ids.lengths)), rows
 
 
+class _IdleSteps:
+    """AdamW moves an embedding even in batches that lack it. Such steps are made up in one go."""
+
+    def __init__(self, state: np.ndarray, steps: float, n_batches: int, settings: TrainingSettings):
+        self._state, self._steps = state, steps
+        self._up_to = np.zeros(state.shape[1], int)
+        self._decay = 1 - settings.learning_rate * settings.weight_decay
+        self._fading = _MEAN_DECAY / _SQUARE_DECAY**0.5 / self._decay
+        # How far momentum alone would carry a weight, from each batch to the last.
+        self._drift = np.zeros(n_batches + 1)
+        for done in reversed(range(n_batches)):
+            rate, _ = _corrected(steps + done + 1, settings)
+            self._drift[done] = self._fading * (rate + self._drift[done + 1])
+
+    def caught_up(self, rows: np.ndarray, done: int) -> np.ndarray:
+        """The state of the rows after ``done`` batches; the caller makes and stores the next."""
+        since = self._up_to[rows, None]
+        self._up_to[rows] = done + 1
+        weights, mean, square = state = self._state.take(rows, 1)
+        gap = done - since
+        drift = self._drift[since] - self._fading**gap * self._drift[done]
+        epsilon = _EPSILON * (1 - _SQUARE_DECAY ** (self._steps + since + 1)) ** 0.5
+        weights -= np.float32(drift) * mean / (np.sqrt(square) + np.float32(epsilon))
+        state *= np.float32([rate**gap for rate in (self._decay, _MEAN_DECAY, _SQUARE_DECAY)])
+        return state
+
+
 def backpropagate(
     network: Network, layers: Layers, batch: Batch, labels: np.ndarray
 ) -> tuple[float, np.ndarray]:
@@ -116,7 +148,12 @@ def _adam_step(
     square += (1 - _SQUARE_DECAY) * gradient * gradient
     if settings.weight_decay:
         weights *= 1 - settings.learning_rate * settings.weight_decay
-    correction = (1 - _SQUARE_DECAY**steps) ** 0.5
-    rate = settings.learning_rate * correction / (1 - _MEAN_DECAY**steps)
-    weights -= rate * mean / (np.sqrt(square) + _EPSILON * correction)
+    rate, epsilon = _corrected(steps, settings)
+    weights -= rate * mean / (np.sqrt(square) + epsilon)
     return state
+
+
+def _corrected(steps: float, settings: TrainingSettings) -> tuple[float, float]:
+    """The learning rate and epsilon, with the bias of the young moving averages folded in."""
+    correction = (1 - _SQUARE_DECAY**steps) ** 0.5
+    return settings.learning_rate * correction / (1 - _MEAN_DECAY**steps), _EPSILON * correction

@@ -5,26 +5,26 @@ learns from all labelled examples outside fold ``m``.
 """
 
 import math
+import statistics
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twintext.neural.data_parallel import Shards, split_into_portions
+from twintext.neural.data_parallel import Shards, newest_rows, split_into_portions
 from twintext.neural.layers import Network
 from twintext.neural.replica import STATE_PARTS, Replica
-from twintext.neural.weights import Layout
+from twintext.neural.weights import WEIGHT_KEY, Layout
 from twintext.operators.shards import SHARD
-from twintext.runtime import task_count
+from twintext.runtime import concurrently, materialize, task_count
 from twintext.settings import TrainingSettings
 
 EXAMPLES_PER_SCORING_SHARD = 20_000
-# What applying a model can give per example: the column's type and the method that computes it.
-OUTPUTS = {"score": ("double", Replica.scores), "vector": ("array<double>", Replica.vectors)}
 
 
 @dataclass(frozen=True)
@@ -46,63 +46,54 @@ def train_epochs(
 ) -> Iterator[Epoch]:
     """Train models 1 to ``n_models`` from the starting ``weights`` on materialized ``examples``.
 
-    An epoch goes through the examples in portions small enough that a worker gets about
-    ``sync_batches`` batches of each. The averaged weights are checkpointed after every portion.
+    The shards follow from the examples and the settings alone. A round checkpoints only the weight
+    rows that it has changed.
     """
     labelled = examples.where(F.col("label").isNotNull())
-    n_examples = labelled.count()
-    workers = settings.workers or _default_workers(examples, n_examples, n_models, settings)
-    n_portions = round(n_examples / (workers * settings.batch_size * settings.sync_batches))
-    portions = [
-        _deal(network, _for_each_model(portion, n_models), n_models, workers)
-        for portion in split_into_portions(labelled, n_portions)
-    ]
+    per_round = _for_each_model(labelled, n_models).count() / (n_models * settings.rounds)
+    per_model = max(1, math.ceil(per_round / (settings.batch_size * settings.shard_batches)))
+    deals = (
+        partial(_deal, network, _for_each_model(portion, n_models), n_models, per_model)
+        for portion in split_into_portions(labelled, settings.rounds)
+    )
+    portions = concurrently(examples.sparkSession, deals)
+    wanted = reduce(DataFrame.unionByName, (shards.wanted for shards in portions))
+    untouched = materialize(weights.join(wanted.hint("merge"), WEIGHT_KEY, "left_anti"))
 
     no_history = F.array_repeat(F.lit(0).cast("float"), (STATE_PARTS - 1) * network.width)
-    state = weights.withColumns(
+    start = weights.withColumns(
         {"vector": F.concat("vector", no_history), "steps": F.lit(0.0), "loss": F.lit(math.nan)}
     )
+    # Every epoch has the same portions, so as many rounds in a row cover all rows that are trained.
+    recent = deque([start], maxlen=settings.rounds)
     for number in range(1, settings.epochs + 1):
-        losses = dict.fromkeys(range(1, n_models + 1), 0.0)
+        losses = defaultdict(list)
         for at, shards in enumerate(portions):
             train_shard = partial(_train_shard, network, settings, [seed, number, at])
-            state = shards.train(state, train_shard, ["steps", "loss"])
-            for model, loss in state.where(F.col("row_id") == -1).select("model", "loss").collect():
-                losses[model] += loss / len(portions)
+            recent.append(shards.train(newest_rows(recent), train_shard, ["steps", "loss"]))
+            for model, loss in recent[-1].where("row_id = -1").select("model", "loss").collect():
+                losses[model].append(loss)
         vector = F.slice("vector", 1, network.width).alias("vector")
-        yield Epoch(number, state.select("model", "row_id", vector), losses)
+        trained = newest_rows(recent).select(*WEIGHT_KEY, vector)
+        mean_losses = {model: statistics.fmean(by_round) for model, by_round in losses.items()}
+        yield Epoch(number, trained.unionByName(untouched), mean_losses)
 
 
-def apply_models(
-    network: Network,
-    weights: DataFrame,
-    examples: DataFrame,
-    n_models: int,
-    most_per_model: int,
-    output: str = "score",
-    dtype: type = np.float32,
+def score_examples(
+    network: Network, weights: DataFrame, examples: DataFrame, n_models: int, most_per_model: int
 ) -> DataFrame:
-    """Replace the ``inputs`` of each example by one of the ``OUTPUTS`` of its ``model``."""
-    data_type, compute = OUTPUTS[output]
+    """Replace the ``inputs`` of each example by the ``score`` that its ``model`` gives it."""
     kept = examples.drop("inputs").schema.toNullable()
 
-    def apply_to_shard(shard: pa.Table, rows: pa.Table) -> pa.Table:
-        values = compute(Replica(network, rows, dtype), shard["inputs"].combine_chunks())
-        return shard.select(kept.names).append_column(output, values)
+    def score_shard(shard: pa.Table, rows: pa.Table) -> pa.Table:
+        scores = Replica(network, rows).scores(shard["inputs"].combine_chunks())
+        return shard.select(kept.names).append_column("score", scores)
 
     n_tasks = task_count(
         examples.sparkSession, n_models * most_per_model, EXAMPLES_PER_SCORING_SHARD
     )
     shards = _deal(network, examples, n_models, math.ceil(n_tasks / n_models))
-    return shards.apply(weights, apply_to_shard, f"{kept.toDDL()}, {output} {data_type}")
-
-
-def _default_workers(
-    examples: DataFrame, n_examples: int, n_models: int, settings: TrainingSettings
-) -> int:
-    """Two tasks per core, but no more than leave each worker some batches to learn from."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(2 * cores // n_models, n_examples // (32 * settings.batch_size)))
+    return shards.apply(weights, score_shard, f"{kept.toDDL()}, score double")
 
 
 def _for_each_model(examples: DataFrame, n_models: int) -> DataFrame:

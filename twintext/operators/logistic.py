@@ -7,7 +7,6 @@ Newton's method reaches the optimum in about five passes, and one pass serves al
 values of ``c``. Spark ML would take dozens of passes for each of those models.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,13 +18,12 @@ from pyspark.sql import functions as F
 
 from twintext.functions.arrays import logistic, to_matrix, to_numpy
 from twintext.operators.shards import sum_over_batches
-
-logger = logging.getLogger(__name__)
+from twintext.settings import TfidfSettings
 
 MAX_DENSE_FEATURES = 2048
-MAX_NEWTON_PASSES = 50
 # Newton's error shrinks quadratically, so a last step of this size leaves about its square.
 LAST_STEP = 1e-4
+_NO_LOSS = 1e-9
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,12 @@ class Fit:
     c: float = 1.0
 
 
-def fit_dense(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.ndarray:
+def fit_dense(
+    examples: DataFrame,
+    n_features: int,
+    fits: Sequence[Fit],
+    max_passes: int = TfidfSettings.max_regression_passes,
+) -> np.ndarray:
     """One row per fit: its coefficients, then its intercept. Pass materialized ``examples``."""
     if n_features > MAX_DENSE_FEATURES:
         raise ValueError(f"more than {MAX_DENSE_FEATURES} features need fit_sparse")
@@ -46,7 +49,7 @@ def fit_dense(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.n
     accepted, steps = np.zeros((2, len(fits), size))
     lowest = np.full(len(fits), np.inf)
 
-    for _ in range(MAX_NEWTON_PASSES):
+    for _ in range(max_passes):
         trial = accepted + steps
         summand = partial(_loss_derivatives, fits, trial)
         sums = sum_over_batches(labelled, summand, (len(fits), size + 1, size + 1))
@@ -59,11 +62,10 @@ def fit_dense(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.n
             gradient = sums[at, size, :size] + penalties[at] * trial[at]
             hessian = sums[at, :size, :size] + np.diag(penalties[at])
             steps[at] = -np.linalg.solve(hessian + 1e-12 * np.eye(size), gradient)
-        if np.abs(steps).max() < LAST_STEP:
-            break
-    else:
-        logger.warning("Logistic regression did not converge; is a class absent?")
-    return accepted + steps
+        # With only one class the intercept never settles, but the loss vanishes.
+        if ((np.abs(steps).max(axis=1) < LAST_STEP) | (lowest < _NO_LOSS)).all():
+            return accepted + steps
+    raise ArithmeticError(f"logistic regression did not converge in {max_passes} passes")
 
 
 def _with_ones(features: pa.Array, n_features: int) -> np.ndarray:

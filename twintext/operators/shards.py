@@ -2,7 +2,7 @@
 
 Word embeddings and SVD directions grow with the vocabulary, so they are never broadcast or
 collected. A shard is sent just the vectors that its rows mention, and what it returns is combined
-by key.
+by key. Both ways lead through a tree, so a key that every shard uses never gathers in one task.
 """
 
 import math
@@ -19,6 +19,8 @@ from twintext.functions.arrays import from_matrix, to_matrix, to_numpy
 SHARD = "shard"
 # Beyond this many tasks, the bookkeeping of a shuffle outweighs the gain from smaller ones.
 MAX_TASKS = 200_000
+# The most copies of one vector that a task hands out or adds up.
+SHARDS_PER_BRANCH = 4096
 _TREE_FAN_IN = 16
 _ROWS_WORTH_A_TASK = 10_000
 
@@ -28,6 +30,11 @@ def shard_of(n_shards: int, *key: str | Column) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(n_shards)).cast("int")
 
 
+def with_shard(result: pa.Table, shard: pa.Table) -> pa.Table:
+    """Mark a task's result with the ``SHARD`` that it comes from, for ``reduce_vectors``."""
+    return result.append_column(SHARD, pa.repeat(shard[SHARD][0], len(result)))
+
+
 def map_shards(
     rows: DataFrame, n_shards: int, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -48,28 +55,51 @@ def map_shards_with_vectors(
     ``wanted`` holds distinct rows of ``SHARD`` and a key of ``vectors``. However often a key is
     used, its vector travels once per shard.
     """
-    key = [name for name in wanted.columns if name != SHARD]
-    delivered = _by_shard(wanted.join(vectors.hint("merge"), key), n_shards)
+    delivered = _by_shard(_deliver(wanted, vectors, n_shards), n_shards)
     return _by_shard(rows, n_shards).cogroup(delivered).applyInArrow(function, schema)
 
 
+def _branch() -> Column:
+    return (F.col(SHARD) / SHARDS_PER_BRANCH).cast("int")
+
+
+def _deliver(wanted: DataFrame, vectors: DataFrame, n_shards: int) -> DataFrame:
+    key = [name for name in wanted.columns if name != SHARD]
+    if n_shards <= SHARDS_PER_BRANCH:
+        return wanted.join(vectors.hint("merge"), key)
+    branches = wanted.withColumn(SHARD, _branch()).distinct()
+    at_branches = _deliver(branches, vectors, math.ceil(n_shards / SHARDS_PER_BRANCH))
+    sources = at_branches.withColumnRenamed(SHARD, "branch").hint("merge")
+    return wanted.withColumn("branch", _branch()).join(sources, [*key, "branch"]).drop("branch")
+
+
 def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
     """Hashing would leave some tasks idle and give others several shards, so place them by id."""
     # Naming the columns anew keeps apart two sides of a cogroup that come from the same table.
     return rows.toDF(*rows.columns).repartitionById(min(n_shards, MAX_TASKS), SHARD).groupBy(SHARD)
 
 
-def reduce_vectors(frame: DataFrame, key: Sequence[str], mean: bool = False) -> DataFrame:
-    """Add up, or average, the array column ``vector`` and any double columns by an integer key.
+def reduce_vectors(
+    frame: DataFrame, key: Sequence[str], n_shards: int, mean: bool = False
+) -> DataFrame:
+    """Add up, or average, what each ``SHARD`` has for an integer key.
 
-    The sorted rows stream through in batches, so a key with many rows needs no extra memory.
+    That is the array column ``vector`` and any double columns.
     """
-    key = list(key)
+    frame = frame.select(F.lit(1.0).alias("copies"), "*")
+    while n_shards > SHARDS_PER_BRANCH:
+        frame = _reduce_by(frame.withColumn(SHARD, _branch()), [*key, SHARD], mean=False)
+        n_shards = math.ceil(n_shards / SHARDS_PER_BRANCH)
+    return _reduce_by(frame.drop(SHARD), key, mean).drop("copies")
+
+
+def _reduce_by(frame: DataFrame, key: Sequence[str], mean: bool) -> DataFrame:
+    """The sorted rows stream through in batches. A mean divides by the first of the scalars."""
     scalars = [name for name in frame.columns if name not in (*key, "vector")]
     frame = frame.select(*key, *scalars, "vector")
 
     def as_batch(keys: np.ndarray, sums: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
-        values = sums[:, 1:] / sums[:, :1] if mean else sums[:, 1:]
+        values = sums / sums[:, :1] if mean else sums
         columns = [*keys.T, *values[:, : len(scalars)].T, from_matrix(values[:, len(scalars) :])]
         return pa.record_batch(columns, names=schema.names).cast(schema)
 
@@ -79,9 +109,9 @@ def reduce_vectors(frame: DataFrame, key: Sequence[str], mean: bool = False) ->
             schema = batch.schema
             keys = np.column_stack([to_numpy(batch[name]) for name in key])
             numbers = [to_numpy(batch[name]) for name in scalars]
-            counted = np.column_stack([np.ones(len(keys)), *numbers, to_matrix(batch["vector"])])
+            values = np.column_stack([*numbers, to_matrix(batch["vector"])])
             starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
-            keys, sums = keys[starts], np.add.reduceat(counted, starts)
+            keys, sums = keys[starts], np.add.reduceat(values, starts)
             if last_key is not None and (last_key == keys[:1]).all():
                 sums[:1] += last_sum
             elif last_key is not None:

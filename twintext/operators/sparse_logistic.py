@@ -4,7 +4,6 @@ Examples hold ``indices``, ``weights``, ``label`` and ``fold``. A Hessian would
 models are fitted by L-BFGS (Liu and Nocedal, 1989), again with one pass serving all of them.
 """
 
-import logging
 from collections import deque
 from collections.abc import Callable, Sequence
 
@@ -16,12 +15,10 @@ from pyspark.sql import functions as F
 from twintext.functions.arrays import Ragged, logistic, reciprocal, to_numpy
 from twintext.operators.logistic import Fit, pick_fold_scores
 from twintext.operators.shards import fewer_tasks, sum_over_batches
-
-logger = logging.getLogger(__name__)
+from twintext.settings import TfidfSettings
 
 # The weights of all models are broadcast in every pass: at most 64 MiB.
 MAX_WEIGHTS = 2**24
-MAX_PASSES = 100
 LAST_STEP = 1e-3
 _REMEMBERED_STEPS = 10
 _HEAVY_FEATURES = 1024
@@ -29,7 +26,12 @@ _HEAVY_FEATURES = 1024
 LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
-def fit_sparse(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.ndarray:
+def fit_sparse(
+    examples: DataFrame,
+    n_features: int,
+    fits: Sequence[Fit],
+    max_passes: int = TfidfSettings.max_regression_passes,
+) -> np.ndarray:
     """One row per fit: its coefficients, then its intercept. Pass materialized ``examples``."""
     if len(fits) * (n_features + 1) > MAX_WEIGHTS:
         raise ValueError(f"more than {MAX_WEIGHTS} weights; hash the features into fewer slots")
@@ -45,15 +47,13 @@ def fit_sparse(examples: DataFrame, n_features: int, fits: Sequence[Fit]) -> np.
     inverses = {c: curvature.inverse(penalised / c) for c in {fit.c for fit in fits}}
     gradients = gradients_at(np.zeros_like(penalties))
     searches = list(map(_Descent, gradients, (inverses[fit.c] for fit in fits)))
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         if max(np.abs(search.step).max() for search in searches) < LAST_STEP:
-            break
+            return np.array([search.trial() for search in searches])
         gradients = gradients_at(np.array([search.trial() for search in searches]))
         for search, gradient in zip(searches, gradients, strict=True):
             search.advance(gradient)
-    else:
-        logger.warning("Logistic regression did not converge in %d passes", MAX_PASSES)
-    return np.array([search.trial() for search in searches])
+    raise ArithmeticError(f"logistic regression did not converge in {max_passes} passes")
 
 
 def sparse_fold_scores(spark: SparkSession, weights: np.ndarray) -> Column:

@@ -2,7 +2,7 @@
 
 import logging
 import statistics
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twintext.neural.layers import Network
-from twintext.neural.training import Epoch, apply_models, train_epochs
+from twintext.neural.training import Epoch, score_examples, train_epochs
 from twintext.operators.corpus import PAIR_KEY
 from twintext.operators.folds import Folds
 from twintext.operators.logistic import Fit, fit_dense, fold_scores
 from twintext.operators.metrics import roc_auc
 from twintext.runtime import materialize
-from twintext.settings import TrainingSettings
+from twintext.settings import TfidfSettings, TrainingSettings
 
 logger = logging.getLogger(__name__)
 
@@ -89,15 +89,56 @@ class CrossValidation:
         logger.info("Fold %d AUC: %.4f", fold, self.fold_aucs[fold - 1])
 
 
+@dataclass(frozen=True)
+class TrainedEpoch:
+    """All folds' models after one epoch. They are measured when a figure is first asked for."""
+
+    network: Network
+    epoch: Epoch
+    examples: DataFrame
+    folds: Folds
+
+    @property
+    def number(self) -> int:
+        return self.epoch.number
+
+    @property
+    def losses(self) -> list[float]:
+        """Each fold's mean training loss."""
+        return [self.epoch.losses[fold] for fold in self.folds.numbers]
+
+    @cached_property
+    def held_out(self) -> CrossValidation:
+        """The scores and AUCs of the labelled pairs."""
+        n_folds = len(self.folds.numbers)
+        tasks = self.examples.dropna(subset="fold").withColumn("model", F.col("fold"))
+        per_fold = self.folds.n_labelled // n_folds
+        scores = score_examples(self.network, self.epoch.weights, tasks, n_folds, per_fold)
+        return CrossValidation(self.folds, materialize(scores.select(*EXAMPLE_KEY, "score")))
+
+    def metrics(self) -> list[Metric]:
+        return [
+            Metric(name, value, fold, self.number)
+            for name, by_fold in (("loss", self.losses), ("val_auc", self.held_out.fold_aucs))
+            for fold, value in enumerate(by_fold, 1)
+        ]
+
+
+# Is called as each epoch ends, before the next one starts.
+EpochListener = Callable[[TrainedEpoch], None]
+
+
 @dataclass(frozen=True)
 class EpochCrossValidation(CrossValidation):
     """The outcome for a network, with the ``losses`` and ``aucs`` of each fold's epochs.
 
     Held-out scores come from the fold's best epoch, and test scores usually from the last one.
+    ``by_fold`` lists for each test pair the ``fold_scores`` of which its score is the mean.
     """
 
     losses: list[list[float]]
     aucs: list[list[float]]
+    by_fold: DataFrame
 
     @property
     def fold_aucs(self) -> list[float]:
@@ -107,6 +148,14 @@ class EpochCrossValidation(CrossValidation):
         best_epoch = _of_fold(_best_epochs(self.aucs)).alias("best_epoch")
         return super().report().select(*self.scores.columns, best_epoch, "fold_auc")
 
+    def detailed_report(self) -> DataFrame:
+        """The scores, beside the AUCs of all the fold's epochs or the scores of all folds."""
+        of_fold = {"best_epoch": _best_epochs(self.aucs), "epoch_aucs": self.aucs}
+        columns = {name: _of_fold(values) for name, values in of_fold.items()}
+        held_out = self.held_out_scores().withColumns(columns)
+        rows = held_out.unionByName(self.by_fold, allowMissingColumns=True)
+        return rows.select(*EXAMPLE_KEY, *of_fold, "fold_scores", "score")
+
     def metrics(self) -> list[Metric]:
         return super().metrics() + [
             Metric(name, value, fold, epoch)
@@ -141,10 +190,10 @@ class LinearFolds:
         self._n_features = n_features
         self._examples = materialize(folds.attach(features.select(*PAIR_KEY, "features")))
 
-    def fit(self, strengths: Sequence[float]) -> np.ndarray:
+    def fit(self, strengths: Sequence[float], max_passes: int) -> np.ndarray:
         """For each value of ``c``, the matrix of the fold models' weights."""
         fits = [Fit(fold, c) for c in strengths for fold in self.folds.numbers]
-        weights = fit_dense(self._examples, self._n_features, fits)
+        weights = fit_dense(self._examples, self._n_features, fits, max_passes)
         return weights.reshape(len(strengths), len(self.folds.numbers), -1)
 
     def evaluate(self, weights: np.ndarray) -> CrossValidation:
@@ -154,11 +203,15 @@ class LinearFolds:
 
 
 def cross_validate_linear(
-    features: DataFrame, n_features: int, folds: Folds, c: float = 1.0
+    features: DataFrame,
+    n_features: int,
+    folds: Folds,
+    c: float = 1.0,
+    max_passes: int = TfidfSettings.max_regression_passes,
 ) -> CrossValidation:
     """Cross-validate logistic regression on dense ``features`` per pair."""
     examples = LinearFolds(features, n_features, folds)
-    return examples.evaluate(examples.fit([c])[0])
+    return examples.evaluate(examples.fit([c], max_passes)[0])
 
 
 def cross_validate_network(
@@ -167,54 +220,41 @@ def cross_validate_network(
     inputs: DataFrame,
     folds: Folds,
     settings: TrainingSettings,
+    on_epoch: EpochListener | None = None,
 ) -> EpochCrossValidation:
     """Cross-validate a network on ``inputs`` per pair, from starting ``weights`` for each fold."""
     folds.require_both_classes()
     examples = materialize(folds.attach(inputs.select(*PAIR_KEY, "inputs")))
     n_folds, seed = folds.settings.n_folds, folds.settings.seed
     epochs = []
-    for epoch in train_epochs(network, weights, examples, n_folds, settings, seed):
-        logger.info(
-            "Trained epoch %d of all folds, mean loss %.4f",
-            epoch.number,
-            statistics.fmean(epoch.losses.values()),
-        )
+    for trained in train_epochs(network, weights, examples, n_folds, settings, seed):
+        epoch = TrainedEpoch(network, trained, examples, folds)
+        if on_epoch:
+            on_epoch(epoch)
+        figures = epoch.number, statistics.fmean(epoch.losses), epoch.held_out.mean_auc
+        logger.info("Trained epoch %d of all folds, mean loss %.4f, mean AUC %.4f", *figures)
         epochs.append(epoch)
 
-    scored = _score_epochs(network, epochs, examples, folds, settings.keep_best)
-    measured = roc_auc(scored.where(F.col("fold").isNotNull()), ["fold", "epoch"]).collect()
-    auc_of = {(row.fold, row.epoch): row.auc for row in measured}
-    aucs = [[auc_of[fold, epoch.number] for epoch in epochs] for fold in folds.numbers]
-    losses = [[epoch.losses[fold] for epoch in epochs] for fold in folds.numbers]
-
-    counts = F.col("epoch") == _of_fold(_best_epochs(aucs), "model_fold")
-    if not settings.keep_best:
-        counts |= F.col("fold").isNull()
-    scores = scored.where(counts).groupBy(*EXAMPLE_KEY).agg(F.avg("score").alias("score"))
-    return EpochCrossValidation(folds, materialize(scores), losses, aucs)
-
+    aucs = np.transpose([epoch.held_out.fold_aucs for epoch in epochs]).tolist()
+    losses = np.transpose([epoch.losses for epoch in epochs]).tolist()
+    best = _best_epochs(aucs)
+    held_out = _from_chosen([epoch.held_out.scores for epoch in epochs], best, "fold")
+    for_test = best if settings.keep_best else [len(epochs)] * n_folds
+    final = _from_chosen([epoch.epoch.weights for epoch in epochs], for_test, "model")
+
+    each_model = F.explode(F.lit(list(folds.numbers)))
+    tasks = examples.where(F.col("fold").isNull()).withColumn("model", each_model)
+    in_fold_order = F.sort_array(F.collect_list(F.struct("model", "score")))["score"]
+    tested = materialize(
+        score_examples(network, final, tasks, n_folds, folds.n_unlabelled)
+        .groupBy(*EXAMPLE_KEY)
+        .agg(F.avg("score").alias("score"), in_fold_order.alias("fold_scores"))
+    )
+    scores = held_out.unionByName(tested.drop("fold_scores"))
+    return EpochCrossValidation(folds, scores, losses, aucs, tested)
 
-def _score_epochs(
-    network: Network,
-    epochs: Sequence[Epoch],
-    examples: DataFrame,
-    folds: Folds,
-    test_every_epoch: bool,
-) -> DataFrame:
-    """Score held-out pairs after every epoch, and test pairs with the weights of every fold.
 
-    It takes a single job, in which each epoch of each fold counts as a model of its own.
-    """
-    n_folds, n_models = len(folds.numbers), len(folds.numbers) * len(epochs)
-    model = F.col("model")
-    renumbered = (
-        epoch.weights.withColumn("model", model + n_folds * (epoch.number - 1)) for epoch in epochs
-    )
-    for_held_out = F.sequence(F.col("fold"), F.lit(n_models), F.lit(n_folds))
-    for_test = F.sequence(F.lit(1 if test_every_epoch else n_models - n_folds + 1), F.lit(n_models))
-    tasks = examples.withColumn("model", F.explode(F.coalesce(for_held_out, for_test)))
-    most_per_model = folds.n_labelled // n_folds + folds.n_unlabelled
-    weights = reduce(DataFrame.unionByName, renumbered)
-    scored = apply_models(network, weights, tasks, n_models, most_per_model)
-    origin = {"epoch": F.ceil(model / n_folds), "model_fold": (model - 1) % n_folds + 1}
-    return materialize(scored.withColumns(origin))
+def _from_chosen(by_epoch: Sequence[DataFrame], chosen: list[int], fold: str) -> DataFrame:
+    """Each fold's rows from the table of the epoch that was chosen for it."""
+    parts = (by_epoch[number - 1].where(_of_fold(chosen, fold) == number) for number in set(chosen))
+    return reduce(DataFrame.unionByName, parts)

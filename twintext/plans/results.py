@@ -5,12 +5,13 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twintext.plans.cross_validation import CrossValidation
+from twintext.plans.cross_validation import CrossValidation, Metric, TrainedEpoch
 from twintext.runtime import concurrently, local_frame
 from twintext.sources.score_files import read_scores, write_scores
-from twintext.sources.stored_tables import KeyedTable
-from twintext.sources.versions import VersionedFolder
+from twintext.sources.stored_tables import AppendTable, KeyedTable
+from twintext.sources.versions import PinnedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -19,27 +20,33 @@ _METRIC_SCHEMA = (
     "run_id string, model string, metric string, value double, fold int, epoch int, "
     "recorded_at timestamp"
 )
+_EPOCH_KEY = ["run_id", "model", "epoch", "pair_id"]
+_EPOCH_SCHEMA = (
+    "run_id string, model string, epoch int, pair_id bigint, label int, fold int, score double"
+)
 
 
 class Results:
-    """Where one run leaves its outputs. Each output replaces the earlier one of its name."""
+    """Where one run leaves its outputs. Each replaces the earlier one at ``<name>/current``."""
 
     def __init__(self, spark: SparkSession, path: str, run_id: str | None = None):
         self.spark = spark
         self.path = path
         self.run_id = run_id or uuid.uuid4().hex
         self.metrics = KeyedTable(spark, f"{path}/metrics", _METRIC_SCHEMA, _METRIC_KEY)
+        self._epoch_scores = AppendTable(spark, f"{path}/epoch_scores", _EPOCH_SCHEMA, _EPOCH_KEY)
         self.word_vectors_path = f"{path}/word2vec_model"
 
-    def output(self, name: str) -> VersionedFolder:
+    def output(self, name: str) -> PinnedFolder:
         """The versions of the output with this name."""
-        return VersionedFolder(self.spark, f"{self.path}/{name}")
+        return PinnedFolder(self.spark, f"{self.path}/{name}")
 
     def write_scores(self, name: str, scores: DataFrame) -> None:
         """Replace the score file ``<name>_result`` by one ``score`` per ``pair_id``."""
-        with self.output(f"{name}_result").publish() as folder:
+        output = self.output(f"{name}_result")
+        with output.publish() as folder:
             write_scores(scores, folder)
-        logger.info("Saved %s", folder)
+        logger.info("Saved %s", output.current())
 
     def read_scores(self, name: str, numbered_pairs: DataFrame) -> DataFrame:
         """The score file ``<name>_result``, with the ids of the numbered test pairs attached."""
@@ -56,11 +63,33 @@ class Results:
 
     def record(self, model: str, outcome: CrossValidation) -> None:
         """Store a model's sizes, losses and AUCs in ``metrics``, once per run."""
-        now = datetime.now(UTC)
-        rows = [(self.run_id, model, *metric, now) for metric in outcome.metrics()]
-        self.metrics.upsert(local_frame(self.spark, rows, _METRIC_SCHEMA))
+        self._store_metrics(model, outcome.metrics())
         outcome.log()
 
+    def record_epoch(self, model: str, epoch: TrainedEpoch) -> None:
+        """Store an epoch's held-out scores and then its metrics, with which it counts as done."""
+        origin = {"run_id": F.lit(self.run_id), "model": F.lit(model), "epoch": F.lit(epoch.number)}
+        self._epoch_scores.append(epoch.held_out.scores.withColumns(origin))
+        self._store_metrics(model, epoch.metrics())
+
+    def finished_epochs(self, model: str) -> DataFrame:
+        """This run's held-out scores so far, beside their ``train_loss`` and ``val_auc``.
+
+        It can be read while the run goes on, or after it was stopped.
+        """
+        own = (F.col("run_id") == self.run_id) & (F.col("model") == model)
+        by_epoch = self.metrics.read().where(own).groupBy("epoch", "fold")
+        figures = by_epoch.pivot("metric", ["loss", "val_auc"]).max("value")
+        # There is one row of figures per fold and epoch.
+        rows = self._epoch_scores.read().where(own).join(F.broadcast(figures), ["epoch", "fold"])
+        loss = F.col("loss").alias("train_loss")
+        return rows.select("epoch", "pair_id", "label", "fold", "score", loss, "val_auc")
+
+    def _store_metrics(self, model: str, metrics: list[Metric]) -> None:
+        now = datetime.now(UTC)
+        rows = [(self.run_id, model, *metric, now) for metric in metrics]
+        self.metrics.upsert(local_frame(self.spark, rows, _METRIC_SCHEMA).coalesce(1))
+
     def publish(self, model: str, outcome: CrossValidation) -> None:
         """Record a model's metrics and replace its score file."""
         self.record(model, outcome)

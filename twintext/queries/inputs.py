@@ -1,5 +1,7 @@
 """The inputs that several queries start from, and where their outputs go."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,18 @@ from twintext.settings import Word2VecSettings
 from twintext.sources.tables import read_table
 from twintext.sources.word_vectors import WordVectors
 
+RESULTS_SETTING = "spark.twintext.resultsDir"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The given folder or, without one, a new folder in shared storage."""
-    return output_dir or scratch_folder(spark, "output")
+    """The given folder, or else a new one under ``spark.twintext.resultsDir``.
+
+    With neither, nobody has asked to keep the files, and they count as scratch.
+    """
+    if output_dir:
+        return output_dir
+    root = spark.conf.get(RESULTS_SETTING, None)
+    return f"{root}/{uuid.uuid4().hex[:12]}" if root else scratch_folder(spark, "output")
 
 
 def open_results(spark: SparkSession, output_dir: str | None) -> Results:

@@ -50,6 +50,7 @@ def pair_tsv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the train pairs as tab-separated files without ids, and return what reads back."""
-    with open_results(spark, output_dir).output("pair_files").publish() as folder:
+    output = open_results(spark, output_dir).output("pair_files")
+    with output.publish() as folder:
         write_pair_files(read_table(spark, data_dir, "train_pairs"), folder)
-    return read_pair_records(spark, folder)
+    return read_pair_records(spark, output.current())

@@ -1,5 +1,9 @@
 """Training jobs: the three models, their variants, and searches for better settings."""
 
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +12,7 @@ from twintext.operators.corpus import TEST, TRAIN, build_corpus
 from twintext.operators.ensemble import with_blends
 from twintext.operators.folds import assign_folds
 from twintext.operators.overlap import OVERLAP_COUNTS, fit_overlap_model, overlap_probabilities
-from twintext.plans.cross_validation import cross_validate_linear
+from twintext.plans.cross_validation import TrainedEpoch, cross_validate_linear
 from twintext.plans.file_scoring import score_test_sets
 from twintext.plans.neural_models import (
     cross_validate_frozen,
@@ -18,7 +22,7 @@ from twintext.plans.neural_models import (
 from twintext.plans.resumable import ResumableRun
 from twintext.plans.runner import TrainingRun
 from twintext.plans.tfidf_lr import TfidfModel, cross_validate_hashed
-from twintext.plans.tuning import search_bert, search_lstm, search_tfidf
+from twintext.plans.tuning import one_at_a_time, search_bert, search_lstm, search_tfidf
 from twintext.queries.inputs import (
     open_results,
     output_folder,
@@ -29,33 +33,30 @@ from twintext.queries.inputs import (
     read_tokenized,
     read_word_vectors,
 )
-from twintext.runtime import local_frame
-from twintext.settings import MODELS, LstmSettings
+from twintext.runtime import concurrently, local_frame
+from twintext.settings import MODELS, LstmSettings, Settings, override
 from twintext.sources.tables import read_table
 
 EMBEDDING_WIDTH = 64
 # Changes to the default settings that neural_settings_search tries.
-LSTM_CANDIDATES = (
-    {
-        "max_len": 32,
-        "embedding_dim": 32,
-        "hidden_dim": 32,
-        "num_layers": 1,
-        "training": {"batch_size": 64, "epochs": 2, "learning_rate": 5e-3},
-    },
-    {
-        "max_len": 50,
-        "embedding_dim": 64,
-        "hidden_dim": 64,
-        "num_layers": 2,
-        "training": {"batch_size": 32, "epochs": 3, "learning_rate": 2e-3},
-    },
+LSTM_CANDIDATES = one_at_a_time(
+    {"training": {"epochs": 2}},
+    {"pad_front": True},
+    {"num_layers": 1},
+    {"training": {"learning_rate": 5e-3}},
+    {"hidden_dim": 32},
+    {"embedding_dim": 32},
+    {"max_len": 32},
+    {"training": {"batch_size": 64}},
 )
-BERT_CANDIDATES = (
-    {},
-    {"max_len": 64, "training": {"batch_size": 32, "epochs": 3, "learning_rate": 5e-4}},
-    {"max_len": 32, "num_layers": 1, "training": {"batch_size": 32, "learning_rate": 1e-3}},
+BERT_CANDIDATES = one_at_a_time(
+    {"training": {"learning_rate": 5e-4}},
+    {"training": {"epochs": 1}},
+    {"training": {"batch_size": 32}},
+    {"max_len": 64},
+    {"num_layers": 1},
 )
+FRONT_PADDED = "lstm_front_padded"
 
 
 def _run(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrainingRun:
@@ -124,19 +125,52 @@ def lstm_front_padded_cv(
 ) -> DataFrame:
     """Cross-validate the recurrent model with padding in front, so it decides at a real token."""
     folds = assign_folds(read_corpus(spark, data_dir))
-    tokens = read_tokenized(spark, data_dir)
-    outcome = cross_validate_lstm(tokens, folds, LstmSettings(pad_front=True))
-    open_results(spark, output_dir).record("lstm_front_padded", outcome)
+    tokens, results = read_tokenized(spark, data_dir), open_results(spark, output_dir)
+    record = partial(results.record_epoch, FRONT_PADDED)
+    outcome = cross_validate_lstm(tokens, folds, LstmSettings(pad_front=True), record)
+    results.record(FRONT_PADDED, outcome)
     return outcome.report()
 
 
+def epoch_metrics_after_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Break off the front-padded run in its third epoch, and return the epochs that it stored."""
+    folds = assign_folds(read_corpus(spark, data_dir))
+    tokens, results = read_tokenized(spark, data_dir), open_results(spark, output_dir)
+
+    def record_or_stop(epoch: TrainedEpoch) -> None:
+        if epoch.number == 3:
+            raise InterruptedError
+        results.record_epoch(FRONT_PADDED, epoch)
+
+    with suppress(InterruptedError):
+        cross_validate_lstm(tokens, folds, LstmSettings(pad_front=True), record_or_stop)
+    return results.finished_epochs(FRONT_PADDED)
+
+
+def best_epoch_test_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train both networks, and score the test pairs with each fold's best epoch, not its last."""
+    changes = {model: {"training": {"keep_best": True}} for model in ("lstm", "bert")}
+    run = replace(_run(spark, data_dir, output_dir), settings=override(Settings(), changes))
+    lstm, bert = (
+        run.train(model).detailed_report().select(F.lit(model).alias("model"), "*")
+        for model in changes
+    )
+    return lstm.unionByName(bert)
+
+
 def pooled_sequence_cv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Cross-validate a small dense network on the given word vectors, pooled by position."""
     tokens, vectors = read_segmented(spark, data_dir), read_word_vectors(spark, data_dir)
-    outcome = cross_validate_pooled(tokens, vectors, assign_folds(read_corpus(spark, data_dir)))
-    open_results(spark, output_dir).record("pooled_sequence", outcome)
+    folds, results = assign_folds(read_corpus(spark, data_dir)), open_results(spark, output_dir)
+    record = partial(results.record_epoch, "pooled_sequence")
+    outcome = cross_validate_pooled(tokens, vectors, folds, on_epoch=record)
+    results.record("pooled_sequence", outcome)
     return outcome.report()
 
 
@@ -183,12 +217,15 @@ def tfidf_lr_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The AUC of the two neural models under a few other settings, with each one's best marked."""
+    """The AUC of both networks as one setting after another is changed, with the best marked."""
     corpus = read_corpus(spark, data_dir)
     folds = assign_folds(corpus)
     tensors, pieces = (
         read_table(spark, data_dir, name) for name in ("encoder_weights", "subword_vocab")
     )
     tokens = read_tokenized(spark, data_dir)
-    lstm = search_lstm(tokens, folds, LSTM_CANDIDATES, LstmSettings(pad_front=True))
-    return lstm.unionByName(search_bert(corpus, tensors, pieces, folds, BERT_CANDIDATES))
+    searches = [
+        partial(search_lstm, tokens, folds, LSTM_CANDIDATES),
+        partial(search_bert, corpus, tensors, pieces, folds, BERT_CANDIDATES),
+    ]
+    return DataFrame.unionByName(*concurrently(spark, searches))

@@ -41,11 +41,16 @@ class FoldSettings:
 
 @dataclass(frozen=True)
 class TfidfSettings:
-    """Word n-gram lengths, SVD components, and the inverse strength ``c`` of the L2 penalty."""
+    """Word n-gram lengths, SVD components, and the inverse strength ``c`` of the L2 penalty.
+
+    A job fails if its SVD or its regression has not converged within the given number of passes.
+    """
 
     ngram_range: tuple[int, int] = (1, 5)
     n_components: int = 100
     c: float = 1.0
+    max_svd_passes: int = 20
+    max_regression_passes: int = 500
 
     def __post_init__(self):
         shortest, longest = self.ngram_range
@@ -55,7 +60,11 @@ class TfidfSettings:
 
 @dataclass(frozen=True)
 class Word2VecSettings:
-    """Word vectors by negative sampling: skip-gram, or continuous bag of words."""
+    """Word vectors by negative sampling: skip-gram, or continuous bag of words.
+
+    The sentences are cut into shards of at most about ``shard_tokens``, whose vectors are averaged
+    every ``sync_epochs`` and at the end. The cluster decides only how many shards run at once.
+    """
 
     vector_size: int = 100
     window: int = 5
@@ -65,14 +74,25 @@ class Word2VecSettings:
     negatives: int = 5
     subsample: float = 1e-3
     learning_rate: float = 0.025
+    shard_tokens: int = 300_000
+    sync_epochs: int = 3
+
+    def __post_init__(self):
+        _require(
+            min(self.epochs, self.shard_tokens, self.sync_epochs) >= 1,
+            "epochs, shard_tokens and sync_epochs must be positive",
+        )
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """Data-parallel Adam.
 
-    Each model is trained by ``workers`` tasks at a time (0 derives the number from the cluster's
-    cores), whose weights are averaged after about ``sync_batches`` batches and after each epoch.
+    An epoch takes ``rounds`` equal portions of the examples in turn. A portion is cut into shards
+    of at most about ``shard_batches`` batches; each trains a copy of the model, and the copies are
+    averaged. The cluster decides only how many shards run at once, so it does not affect results.
+    More rounds give a large training set more consecutive steps, at the price of more Spark jobs.
+
     Test pairs are scored with the last epoch's weights or, with ``keep_best``, the best epoch's.
     """
 
@@ -80,14 +100,14 @@ class TrainingSettings:
     epochs: int = 5
     learning_rate: float = 1e-3
     weight_decay: float = 0.0
-    workers: int = 0
-    sync_batches: int = 1000
+    shard_batches: int = 600
+    rounds: int = 1
     keep_best: bool = False
 
     def __post_init__(self):
         _require(
-            min(self.batch_size, self.epochs, self.sync_batches) >= 1 and self.workers >= 0,
-            "batch_size, epochs and sync_batches must be positive, and workers not negative",
+            min(self.batch_size, self.epochs, self.shard_batches, self.rounds) >= 1,
+            "batch_size, epochs, shard_batches and rounds must be positive",
         )
 
 

@@ -49,3 +49,43 @@ class VersionedFolder:
         yield f"{self.path}/{name}"
         self._files.create(self._markers.suffix(f"/{name}"), False).close()
         self._names |= {name}
+
+
+class PinnedFolder(VersionedFolder):
+    """Versions of which the newest lies at ``<path>/current``, where other programs find it.
+
+    Publishing renames the version that was there back to its own name, and the new one into place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fixed = f"{path}/current"
+
+    def versions(self) -> dict[int, str]:
+        pinned = self._pinned()
+        folders = super().versions().items()
+        return {number: self._fixed if folder == pinned else folder for number, folder in folders}
+
+    @contextmanager
+    def publish(self, number: int | None = None) -> Iterator[str]:
+        pinned = self._pinned()
+        with super().publish(number) as folder:
+            yield folder
+        if pinned:
+            self._rename(self._fixed, pinned)
+        self._rename(folder, self._fixed)
+
+    def _pinned(self) -> str | None:
+        """The own folder of the version at the fixed path: the newest that is not in its place."""
+        if not self._exists(self._fixed):
+            return None
+        folders = reversed(super().versions().values())
+        return next((folder for folder in folders if not self._exists(folder)), None)
+
+    def _exists(self, folder: str) -> bool:
+        return self._files.exists(self._to_path(folder))
+
+    def _rename(self, old: str, new: str) -> None:
+        if self._exists(new) or not self._files.rename(self._to_path(old), self._to_path(new)):
+            raise OSError(f"could not rename {old} to {new}")
