@@ -141,6 +141,10 @@ ODD_ROWS = {
         "",
     )
     * 2,
+    "score_lines": [
+        ("../only a backup", "bert_result.csv.bak", 1, "0.5"),
+        *[("cut off", "lstm_result.csv", 7, "0.5")] * 2,
+    ],
     "segment_words": [
         # These make two splits of the same run equally probable.
         ("甲乙", 6),

@@ -43,6 +43,7 @@ def tables(tables, tmp_path_factory):
             past_runs.run_metrics_table: 0,
             ensembles.score_file_export: 0,
             ensembles.ensemble_rank: 0,
+            ensembles.ensemble_from_score_files: 0,
             ensembles.approx_member_auc: 0,
             ensembles.member_agreement: 3,
             ensembles.ensemble_method_auc: 6,

@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, keyed, local_path, read_lines, table_of
+from twintext.plans.file_blending import blend_score_files
 from twintext.plans.file_scoring import read_pair_files
 from twintext.plans.results import Results
 from twintext.queries import pairs
@@ -34,6 +35,17 @@ def test_quoted_fields_may_span_lines_on_request(spark, tmp_path):
     assert_same_rows(test.select("pair_id", "q2", "label"), [(1, 'x "y"\nz', None)])
 
 
+def test_a_file_with_crlf_reads_like_its_twin_even_in_blocks(spark, tmp_path):
+    records = ["aa\tbb", "cc\tNA", "", 'd"d\t"in\r\n\r\n""side""\n"', '"\n"\t"\r"'] * 30
+    expected = [("aa", "bb"), ("cc", "0"), ('d"d', 'in\r\n\r\n"side"\n'), ("\n", "\r")] * 60
+    for name, line_end in (("crlf.tsv", "\r\n"), ("lf.tsv", "\n")):
+        (tmp_path / name).write_bytes("".join(record + line_end for record in records).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    found = read_pair_records(session, str(tmp_path), labelled=False)
+    assert_same_rows(found, [(at, *pair, None) for at, pair in enumerate(expected, 1)])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     files = {
         "b.tsv": [f"q{at}\tr" if at % 7 else "" for at in range(400)], "a file+1%.tsv": ["x\ty"]
@@ -62,12 +74,25 @@ def test_a_score_file_replaces_the_last_and_must_fit_its_pairs(spark, tmp_path):
         results.read_scores("bert", numbered)
 
     results.write_scores("bert", scores)
-    assert read_lines(results.output("bert_result").current()) == [
-        "", "0.30000000000000004", "1.0E-7", ""
-    ]
+    lines = read_lines(str(tmp_path / "new folder" / "bert_result" / "current"))
+    assert lines == ["", "0.30000000000000004", "1.0E-7", ""]
+    assert read_lines(results.output("bert_result").versions()[1]) == ["1.0E-7"]
     assert_same_rows(results.read_scores("bert", numbered).drop("line_no"), rows, tolerance=0)
 
 
+def test_score_files_of_a_folder_are_blended_and_left_as_they_are(spark, tmp_path):
+    files = {"bert_result.csv": b" 2.5e-01\r\n\n1E+00\n1.5\n", "lstm_result.csv": b"0.5\n" * 5}
+    for name, content in (files | {"old_result.csv": b"0\n" * 4}).items():
+        (tmp_path / name).write_bytes(content)
+    blend_score_files(str(tmp_path), local_frame(spark, zip([40, 10, 30, 20]), "pair_id bigint"))
+    assert read_lines(str(tmp_path / "final_result" / "current")) == ["0.25", "", "1.0", ""]
+    assert_same_rows(
+        Results(spark, str(tmp_path)).read_table("member_report"),
+        [("bert", "used", 4, 2), ("lstm", "set_aside", 5, 0), ("tfidf_lr", "missing", 0, 0)],
+    )
+    assert all((tmp_path / name).read_bytes() == content for name, content in files.items())
+
+
 def test_fold_export_has_a_folder_per_fold_and_role(spark, tables, tmp_path):
     pairs.fold_split_export(spark, tables.folder, str(tmp_path))
     rows = keyed(

@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twintext.plans.file_blending import blend_score_files
 from twintext.plans.file_scoring import read_pair_files, score_pair_files
+from twintext.plans.pretrained import ImportedEncoder, import_encoder
 from twintext.plans.results import Results
 from twintext.plans.runner import ALL_MODELS, TrainingRun
 from twintext.queries import (
@@ -22,7 +24,7 @@ from twintext.queries import (
     vectors,
 )
 from twintext.session import build_session
-from twintext.settings import MODELS, Settings, load_settings
+from twintext.settings import MODELS, Settings, load_settings, override
 from twintext.sources.tables import read_table
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -57,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         help="tab-separated files to use in place of the tables train_pairs and test_pairs",
     )
     train.add_argument("--multiline", action="store_true", help="their quoted fields span lines")
+    train.add_argument("--encoder", help="folder that import-encoder wrote, to fine-tune from")
     what = train.add_mutually_exclusive_group()
     what.add_argument("--model", choices=[*MODELS, ALL_MODELS], default=ALL_MODELS)
     what.add_argument("--ensemble-only", action="store_true", help="blend the last score files")
@@ -69,6 +72,17 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--input", required=True, help="folder with files named train* and test*")
     files.set_defaults(command=_score_files)
 
+    blend = commands.add_parser(
+        "blend-files", parents=[job], help="blend the MODEL_result.csv files of the results folder"
+    )
+    blend.add_argument("--data", required=True, help="folder with the table test_pairs")
+    blend.set_defaults(command=_blend_files)
+
+    encoder = commands.add_parser("import-encoder", help="store a pretrained BERT model as tables")
+    encoder.add_argument("--model-folder", required=True, help="local folder of the model's files")
+    encoder.add_argument("--results", required=True, help="the tables go to its encoder/current")
+    encoder.set_defaults(command=_import_encoder)
+
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of Parquet tables")
@@ -94,6 +108,10 @@ def _train(options: argparse.Namespace) -> None:
     if options.pair_files:
         read = read_pair_files(*options.pair_files, results, settings.text, options.multiline)
         from_files = dict(zip(("train_pairs", "test_pairs"), read, strict=True))
+    if options.encoder:
+        imported = ImportedEncoder.load(spark, options.encoder)
+        from_files |= {"subword_vocab": imported.vocabulary, "encoder_weights": imported.tensors}
+        settings = override(settings, {"bert": {"head_width": imported.head_width}})
 
     def table(name: str) -> DataFrame:
         if name in from_files:
@@ -111,6 +129,15 @@ def _score_files(options: argparse.Namespace) -> None:
     score_pair_files(_session(), options.input, options.results, settings)
 
 
+def _blend_files(options: argparse.Namespace) -> None:
+    pairs = read_table(_session(), options.data, "test_pairs")
+    blend_score_files(options.results, pairs, _settings(options).ensemble)
+
+
+def _import_encoder(options: argparse.Namespace) -> None:
+    import_encoder(options.model_folder, Results(_session(), options.results))
+
+
 def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     writes = "output_dir" in inspect.signature(query).parameters

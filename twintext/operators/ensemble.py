@@ -3,7 +3,7 @@
 A *member table* has one row per ``pair_id`` and one nullable score column per model.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -69,35 +69,38 @@ def align(members: DataFrame, test: DataFrame, train: DataFrame) -> DataFrame:
     return shown.select("pair_id", *MODELS, status.alias("status"))
 
 
-def with_ranks(members: DataFrame) -> DataFrame:
+def with_ranks(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_sum``, the sum of a pair's ranks, and ``rank_mean``, its mean relative rank.
 
     Each member ranks the pairs it scored upwards from 1, equal scores sharing their average rank.
-    Only distinct scores are sorted; the pairs then look their ranks up.
+    Only distinct scores are sorted; the pairs then look their ranks up. The columns ``by`` keep
+    several member tables apart.
     """
-    members = materialize(members)
-    scores = by_model(members, "pair_id")
-    tied = running_sums(scores.groupBy("model", "score").count(), ["model"], ["score"], ["count"])
-    rank = F.col("count_before") + (F.col("count") + 1) / 2
-    ranks = materialize(tied.select("model", "score", rank.alias("rank"), "count_total"))
+    members, ranking = materialize(members), [*by, "model"]
+    scores = by_model(members, *by, "pair_id")
+    tied = running_sums(scores.groupBy(*ranking, "score").count(), ranking, ["score"], ["count"])
+    rank = (F.col("count_before") + (F.col("count") + 1) / 2).alias("rank")
+    ranks = materialize(tied.select(*ranking, "score", rank, "count", "count_total"))
     per_pair = (
-        lookup(scores, ranks, ["model", "score"])
-        .groupBy("pair_id")
+        lookup(scores, ranks, [*ranking, "score"], frequency="count")
+        .groupBy(*by, "pair_id")
         .agg(
             F.sum("rank").alias("rank_sum"),
             F.avg(F.col("rank") / F.col("count_total")).alias("rank_mean"),
         )
     )
-    return members.join(per_pair, "pair_id", "left")
+    return members.join(per_pair, [*by, "pair_id"], "left")
 
 
 def _mean_blends(weights: Mapping[str, float]) -> dict[str, Column]:
     return {"simple": simple_mean(MODELS), "weighted": weighted_mean(weights)}
 
 
-def with_blends(members: DataFrame, weights: Mapping[str, float] = MODEL_WEIGHTS) -> DataFrame:
+def with_blends(
+    members: DataFrame, weights: Mapping[str, float] = MODEL_WEIGHTS, by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``simple``, ``weighted`` and ``rank_mean``, over the members that scored the pair."""
-    blended = with_ranks(members).withColumns(_mean_blends(weights))
+    blended = with_ranks(members, by).withColumns(_mean_blends(weights))
     return blended.select(*members.columns, "simple", "weighted", "rank_mean")
 
 

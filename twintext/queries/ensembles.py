@@ -1,6 +1,7 @@
 """The models' saved scores: keeping, exporting, evaluating and blending them."""
 
 from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from twintext.operators.folds import assign_folds
 from twintext.operators.metrics import auc_interval, roc_points
 from twintext.operators.sketches import approximate_auc, approximate_rank_blend
 from twintext.plans.cross_validation import cross_validate_linear
+from twintext.plans.file_blending import blend_score_lines
 from twintext.plans.runner import TrainingRun
 from twintext.queries.inputs import open_results, output_folder, read_labels
 from twintext.runtime import concurrently, materialize
@@ -70,6 +72,15 @@ def score_file_export(
     return reduce(DataFrame.unionByName, exports)
 
 
+def ensemble_from_score_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Blend the keyless score files that earlier runs left in each results folder."""
+    lines, pairs = (read_table(spark, data_dir, name) for name in ("score_lines", "test_pairs"))
+    root = output_folder(spark, output_dir)
+    return blend_score_lines(lines, pairs, lambda folder: f"{root}/folder={quote(folder, safe='')}")
+
+
 def align_member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models' scores per test pair, showing gaps and scores for unknown pairs."""
     test, train = (read_table(spark, data_dir, name) for name in ("test_pairs", "train_pairs"))

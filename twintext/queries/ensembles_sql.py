@@ -36,6 +36,26 @@ SELECT model, line_no, pair_id, score
 FROM (SELECT *, unnest(['tfidf_lr', 'lstm', 'bert']) AS model FROM numbered)
 LEFT JOIN members USING (model, pair_id)"""
 
+ENSEMBLE_FROM_SCORE_FILES = rf"""
+WITH numbered AS (SELECT pair_id, row_number() OVER (ORDER BY pair_id) AS line_no FROM test_pairs),
+lines AS (
+    SELECT folder, file_name, weight, trim(line, ' ' || chr(13)) AS number,
+           row_number() OVER (PARTITION BY folder, file_name ORDER BY line_id) AS line_no
+    FROM (SELECT DISTINCT * FROM score_lines)
+    JOIN (VALUES ('tfidf_lr_result.csv', 0.2::DOUBLE), ('lstm_result.csv', 0.3),
+                 ('bert_result.csv', 0.5)) AS weights(file_name, weight) USING (file_name)
+    QUALIFY count(*) OVER (PARTITION BY folder, file_name) = (SELECT count(*) FROM numbered)),
+scores AS (
+    SELECT *, try_cast(number AS DOUBLE) AS score FROM lines
+    WHERE regexp_full_match(number, '[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?') AND score <= 1),
+ranked AS (
+    SELECT *, {_mid_rank("folder, file_name")} / count(*) OVER (PARTITION BY folder, file_name) AS r
+    FROM scores)
+SELECT folder, pair_id, line_no, count(score)::INT AS n_members, avg(score) AS simple,
+       sum(weight * score) / sum(weight) AS weighted, avg(r) AS rank_mean
+FROM (SELECT DISTINCT folder FROM score_lines) CROSS JOIN numbered
+LEFT JOIN ranked USING (folder, line_no) GROUP BY folder, pair_id, line_no"""
+
 ALIGN_MEMBER_SCORES = f"""
 WITH {MEMBERS_CTE}
 SELECT pair_id, tfidf_lr, lstm, bert,

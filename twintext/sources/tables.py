@@ -15,6 +15,7 @@ SCHEMAS = {
         "logits array<float>, emitted_at timestamp_ntz"
     ),
     "run_log": "log_id bigint, line_no bigint, line string",
+    "score_lines": "folder string, file_name string, line_id bigint, line string",
     "training_runs": (
         "run_id bigint, model string, started_at timestamp_ntz, "
         "params struct<epochs: int, batch_size: int, max_len: int, learning_rate: string>"
