@@ -161,7 +161,9 @@ class _Wave:
         n_buckets = task_count(texts.sparkSession, n_bytes // self.n_waves, self.bucket_bytes)
         splitters = self._sample_splitters(texts, n_bytes, n_buckets)
         schema = f"{BLOCK_SCHEMA}, settled array<struct<{SPAN_SCHEMA}>>"
-        dealt = texts.mapInArrow(lambda batches: self._deal(batches, splitters), schema)
+        # What a task sends where depends on the order of its rows, which a retry must reproduce.
+        in_order = texts.sortWithinPartitions(*ROW_KEY)
+        dealt = in_order.mapInArrow(lambda batches: self._deal(batches, splitters), schema)
         # Settled spans only pass through a bucket, so any will do.
         bucket = F.coalesce("bucket", F.pmod(F.hash("settled"), F.lit(n_buckets)))
         return dealt.repartitionById(n_buckets, bucket).mapInArrow(self._sort_bucket, SPAN_SCHEMA)
