@@ -1,7 +1,7 @@
 """Ready-made reports and jobs over a folder of Parquet tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write something also take an
-``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
+``output_dir``; see ``inputs.output_folder`` for where they write without one.
 
 A module ``x_sql`` states the results of module ``x`` in DuckDB SQL, for the tests to compare with.
 """
