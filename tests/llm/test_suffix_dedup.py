@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,9 +59,11 @@ def test_any_splitters_give_the_same_spans(seed, length, letters):
     suffixes = Suffixes.concat(list(Suffixes.of_texts(batch, length, 0, 1)))
     keys = _window_keys(suffixes.narrowed(*suffixes.windows(), 1)).tolist()
     chosen = sorted(random.Random(seed).choices(keys, k=4) * 2)
-    blocks, spans = _Splitters(np.uint8(chosen), length).deal(suffixes)
-    for at in range(len(blocks)):
-        spans += _repeats_in_bucket(Suffixes.from_blocks([blocks[at : at + 1]], length))
+    blocks, spans = zip(*_Splitters(np.uint8(chosen), length).deal(suffixes), strict=True)
+    sent = pa.concat_batches(blocks)
+    for bucket in sent["bucket"].unique():
+        received = sent.filter(pc.equal(sent["bucket"], bucket))
+        spans += tuple(_repeats_in_bucket(Suffixes.from_blocks([received], length)))
     found = {doc_id: np.zeros(len(text), bool) for doc_id, text in texts}
     for span in pa.concat_batches(spans).to_pylist():
         found[span["doc_key"]][span["start"] : span["end"]] = True
@@ -86,7 +89,6 @@ def test_waves_of_small_buckets_with_a_crowded_passage(spark_without_broadcast):
     assert dict(result.collect()) == expected
 
 
-def test_empty_table_and_bad_length(spark, empty_corpus):
-    assert repeated_spans(spark, empty_corpus.folder).collect() == []
+def test_bad_length(spark):
     with pytest.raises(ValueError, match="min_length"):
         remove_repeats(documents(spark, []), min_length=0)

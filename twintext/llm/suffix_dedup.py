@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from twintext.runtime import materialize, task_count
 
 MIN_LENGTH = 50
 # A task needs about 30 times this much memory.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 3 << 20
 # Bounds the splitters, which every task gets, and the sample that they are chosen from.
 MAX_BUCKETS = 1 << 16
 
@@ -72,7 +73,8 @@ def remove_repeats(
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     n_waves = math.ceil(n_bytes / (bucket_bytes * max_buckets))
     waves = (_Wave(number, n_waves, min_length, bucket_bytes) for number in range(n_waves))
-    spans = [materialize(_merge_spans(wave.repeats(texts, n_bytes))) for wave in waves]
+    found = (wave.repeats(texts, n_bytes) for wave in waves)
+    spans = [materialize(_merge_spans(part.distinct() if ids_repeat else part)) for part in found]
     runs = _merge_spans(reduce(DataFrame.union, spans)).groupBy(*ROW_KEY)
     offsets = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
     joined = attach(rows, materialize(runs.agg(*offsets)))
@@ -86,8 +88,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     earlier = earlier_rows(ROW_KEY, ["start", "end"])
     opens = F.coalesce(F.col("start") > F.max("end").over(earlier), F.lit(True)).cast("int")
     return (
-        spans.distinct()
-        .withColumn("opens", opens)
+        spans.withColumn("opens", opens)
         .withColumn("run", F.col("opens") + F.coalesce(F.sum("opens").over(earlier), F.lit(0)))
         .groupBy(*ROW_KEY, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -102,8 +103,8 @@ class _Splitters:
     keys: np.ndarray
     length: int
 
-    def deal(self, suffixes: Suffixes) -> tuple[pa.RecordBatch, list[pa.RecordBatch]]:
-        """The blocks to send to the buckets, and the spans that are already known to repeat.
+    def deal(self, suffixes: Suffixes) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+        """Blocks to send to the buckets, along with spans that are already known to repeat.
 
         Copies of a piece are settled here, and only that of the first document is sent. All
         suffixes with one anchor stay together, unless they would fill a bucket.
@@ -116,15 +117,13 @@ class _Splitters:
         crowded[crowded] = self._anchors[buckets[crowded] + 1] == anchors[crowded]
 
         plain = np.flatnonzero(~is_copy & ~crowded)
-        parts = [(suffixes.take(plain), buckets[plain], suffixes.whole_spans(is_copy))]
+        yield suffixes.to_blocks(plain, buckets[plain]), suffixes.whole_spans(is_copy)
         to_split = np.flatnonzero(~is_copy & crowded)
         for first in range(0, len(to_split), _CROWDED_SUFFIXES_AT_ONCE):
             rows = to_split[first : first + _CROWDED_SUFFIXES_AT_ONCE]
-            parts.append(self._deal_by_window(suffixes.take(rows)))
-        sent, targets, spans = zip(*parts, strict=True)
-        return Suffixes.concat(sent).to_blocks(np.concatenate(targets)), list(spans)
+            yield self._deal_by_window(suffixes.take(rows))
 
-    def _deal_by_window(self, suffixes: Suffixes) -> tuple[Suffixes, np.ndarray, pa.RecordBatch]:
+    def _deal_by_window(self, suffixes: Suffixes) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """Spread a crowded anchor over buckets by whole windows and, for equal ones, by document.
 
         A window that equals the splitter below it comes from a later document than that one. So
@@ -140,7 +139,7 @@ class _Splitters:
         counts = np.diff(firsts, append=len(rows))[~settled[firsts]]
         firsts = firsts[~settled[firsts]]
         sent = suffixes.narrowed(rows[firsts], skips[firsts], counts)
-        return sent, buckets[firsts], windows.whole_spans(settled)
+        return sent.to_blocks(np.arange(len(sent)), buckets[firsts]), windows.whole_spans(settled)
 
     @cached_property
     def _anchors(self) -> np.ndarray:
@@ -202,13 +201,14 @@ class _Wave:
     def _deal(
         self, batches: Iterator[pa.RecordBatch], splitters: _Splitters
     ) -> Iterator[pa.RecordBatch]:
-        for suffixes in self._suffixes(batches):
-            blocks, settled = splitters.deal(suffixes)
-            spans = pa.concat_batches(settled).to_struct_array()
+        for blocks, settled in chain.from_iterable(map(splitters.deal, self._suffixes(batches))):
+            spans = settled.to_struct_array()
             offsets = pa.array([*range(0, len(spans), _SPANS_PER_ROW), len(spans)], pa.int32())
             passengers = pa.table({"settled": pa.ListArray.from_arrays(offsets, spans)})
             both = pa.concat_tables([pa.table(blocks), passengers], promote_options="default")
             yield from both.to_batches()
+        # The worker goes on to sort buckets with numpy, which cannot reuse Arrow's idle memory.
+        pa.default_memory_pool().release_unused()
 
     def _sort_bucket(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = []

@@ -29,6 +29,7 @@ _ORIGIN = np.dtype(
 MAX_LENGTH = np.iinfo(np.int16).max // 2
 WORD_BYTES = 8
 _STRETCH_BYTES = 1 << 16
+_COMPRESSION_LEVEL = 6
 _NO_WINDOW = np.iinfo(np.uint64).max
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
@@ -90,13 +91,13 @@ class Suffixes:
         pieces = from_buffers(np.frombuffer(data, np.uint8), offsets_of(origins["size"]))
         return cls(length, pieces, origins)
 
-    def to_blocks(self, buckets: np.ndarray) -> pa.RecordBatch:
-        """One compressed row per bucket; a row per suffix would be several times as large."""
+    def to_blocks(self, rows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """Some suffixes as one compressed row per bucket; a row each would be far larger."""
         order = np.argsort(buckets, kind="stable")
-        dealt, firsts = self.take(order), run_starts(buckets[order])
+        dealt, firsts = self.take(rows[order]), run_starts(buckets[order])
         data, offsets = dealt._buffers
         records = dealt.origins.view(np.uint8).reshape(-1, _ORIGIN.itemsize)
-        shrink = zstandard.ZstdCompressor().compress
+        shrink = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compress
         blocks = list(zip(firsts, [*firsts[1:], len(order)], strict=False))
         pieces = [shrink(data[offsets[first] : offsets[end]]) for first, end in blocks]
         origins = [shrink(records[first:end].T.tobytes()) for first, end in blocks]
