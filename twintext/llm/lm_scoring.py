@@ -76,8 +76,8 @@ class Vocabulary:
         entries = shards.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
         totals = F.sum("counts").alias("count"), F.count("*").alias("n_shards")
         words = store(entries.groupBy(F.col("words").alias("word")).agg(*totals), "vocabulary")
-        ranked = words.orderBy(F.desc("count"), "word").take(settings.n_common_words)
-        numbered = enumerate((row["word"] for row in ranked), 1 + settings.n_word_classes)
+        ranked = _most_frequent(words, settings.n_common_words)
+        numbered = enumerate(ranked, 1 + settings.n_word_classes)
         common = local_frame(shards.sparkSession, numbered, "symbol int, word binary")
         ending = F.hash(F.substring("word", -_ENDING_BYTES, _ENDING_BYTES))
         symbol = F.coalesce("symbol", 1 + F.pmod(ending, F.lit(settings.n_word_classes)))
@@ -166,6 +166,15 @@ class LanguageModel:
         ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _most_frequent(words: DataFrame, wanted: int) -> list[bytes]:
+    """A histogram first rules out rarer words, or every partition would send ``wanted`` rows."""
+    magnitude = F.floor(F.log2("count"))
+    sizes = dict(words.groupBy(magnitude).count().collect())
+    enough = (low for low in sizes if sum(sizes[at] for at in sizes if at >= low) >= wanted)
+    contenders = words.where(magnitude >= max(enough, default=0))
+    return [row.word for row in contenders.orderBy(F.desc("count"), "word").take(wanted)]
+
+
 def _encode(docs: DataFrame, training: Column, shard_bytes: int) -> DataFrame:
     """One stored row per ``shard``: its documents' tokens as places in its own list of words."""
 
