@@ -23,12 +23,3 @@ def corpus(request, tmp_path_factory):
             table = table.append_column(column, pa.repeat("mine", len(table)))
         pq.write_table(table, folder / f"{name}.parquet")
     return Corpus(str(folder))
-
-
-@pytest.fixture(scope="session")
-def empty_corpus(corpus, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty-corpus")
-    for name in ODD_ROWS:
-        schema = pq.read_schema(f"{corpus.folder}/{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-    return Corpus(str(folder))

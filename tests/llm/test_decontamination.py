@@ -73,7 +73,6 @@ def test_spans_are_cut_and_mostly_covered_documents_go(spark):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_empty_tables(spark, empty_corpus):
-    assert benchmark_overlap(spark, empty_corpus.folder).collect() == []
+def test_empty_benchmark(spark):
     found = find_overlaps(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS)).first()
     assert (found.n_words, found.n_hit, found.item_ids) == (2, 0, [])

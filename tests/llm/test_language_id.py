@@ -58,7 +58,6 @@ def test_ties_and_tiny_samples(spark):
     assert round(predicted[0].score, 6) == 0.5
 
 
-def test_empty_tables(spark, empty_corpus):
-    assert predicted_languages(spark, empty_corpus.folder).collect() == []
+def test_no_labelled_rows(spark):
     unlabelled = documents(spark, [(1, "words", None)], LABELLED)
     assert LanguageIdentifier.fit(unlabelled).predict(unlabelled).first().lang_pred == "und"

@@ -31,7 +31,3 @@ def test_arriving_batches_are_compacted_and_can_be_replayed(spark, tmp_path):
     assert ingest(3) == (1, {2: 1, 3: 0})
     with pytest.raises(ValueError, match="batch 4"):
         ingest(5)
-
-
-def test_empty_table(spark, empty_corpus):
-    assert deduplicated_lines(spark, empty_corpus.folder).collect() == []

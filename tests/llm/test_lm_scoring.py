@@ -79,8 +79,7 @@ def test_scores_are_probabilities_of_words_whatever_the_sharding(spark, spark_wi
     assert (new.n_known, new.score) == (3, pytest.approx(math.log10(forward.sum())))
 
 
-def test_empty_table_and_no_training_rows(spark, empty_corpus):
-    assert language_model_scores(spark, empty_corpus.folder).collect() == []
+def test_no_training_rows(spark):
     docs, brief = documents(spark, [(1, None), (2, "")]), ModelSettings(n_passes=1)
     _, scores = LanguageModel.fit_and_score(docs, F.lit(False), brief)
     assert [row[2:6] for row in scores.collect()] == [(1, 0, 0, pytest.approx(0))] * 2

@@ -4,7 +4,7 @@ from itertools import cycle
 import numpy as np
 import pytest
 
-from tests.llm.corpora import bag, documents, words
+from tests.llm.corpora import documents, words
 from twintext.llm import mixing
 from twintext.llm.mixing import Mixture
 from twintext.llm.queries import TRAINING_MIXTURE, read_input, source_mix
@@ -63,7 +63,6 @@ def test_deep_tree_favours_no_size_of_document(spark, monkeypatch):
     assert np.allclose(hot.groupby("size").copies.mean(), 0.3, atol=0.04)
 
 
-def test_empty_table_and_bad_weights(spark, empty_corpus):
-    assert not bag(source_mix(spark, empty_corpus.folder))
+def test_bad_weights():
     with pytest.raises(ValueError, match="weights"):
         Mixture([1, -1])

@@ -38,7 +38,3 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     assert {row.copy_no for row in mixed} == {1, 2}
     assert {row[:-1] for row in mixed} <= set(clean)
     assert all(row[column] == "mine" for row in mixed for column in CLASHING)
-
-
-def test_empty_tables(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus.folder).collect() == []

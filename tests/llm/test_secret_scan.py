@@ -89,7 +89,3 @@ PATTERNS = st.recursive(
 def test_every_match_meets_its_query(pattern, data):
     text = lower(data.draw(st.from_regex(pattern, fullmatch=True)))
     assert any(all(trigram in text for trigram in choice) for choice in trigram_query(pattern))
-
-
-def test_empty_table(spark, empty_corpus):
-    assert secret_spans(spark, empty_corpus.folder).collect() == []

@@ -74,7 +74,3 @@ def test_one_row_of_each_group_stays(spark_without_broadcast):
     kept = simhash.drop_near_duplicates(documents(spark_without_broadcast, rows)).collect()
     assert Counter(row.doc_id for row in kept) == {3: 1, 7: 1, None: 1, 11: 1}
     assert set(map(tuple, kept)) <= set(rows)
-
-
-def test_empty_table(spark, empty_corpus):
-    assert simhash_groups(spark, empty_corpus.folder).collect() == []

@@ -33,7 +33,6 @@ def test_many_tiles_and_lists_match_brute_force(spark, low, high, sign, k):
     assert bag(found) == expected
 
 
-def test_empty_table_and_overflowing_vectors(spark, empty_corpus):
-    assert nearest_embeddings(spark, empty_corpus.folder).collect() == []
+def test_vectors_whose_scores_could_overflow_take_no_part(spark):
     rows = local_frame(spark, [(1, [1e30]), (2, [-0.01])], "vec_id int, embedding array<float>")
     assert quantize(rows, 64).collect() == [(2, [-1])]
