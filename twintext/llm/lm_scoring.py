@@ -197,12 +197,12 @@ def _encode(docs: DataFrame, training: Column, shard_bytes: int) -> DataFrame:
 def _to_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     parts = (Words.of(docs["text"][rows], BETWEEN_SPACES) for rows in text_chunks(docs["text"]))
     spelled, counts = zip(*((part.to_arrow(), part.counts) for part in parts), strict=True)
-    encoded = pa.chunked_array(spelled).dictionary_encode().combine_chunks()
+    # The end of a text is spelled as the empty word, and comes last in the dictionary.
+    end = pa.array([b" "], pa.large_binary())
+    encoded = pa.chunked_array([*spelled, end]).dictionary_encode().combine_chunks()
+    words = pc.binary_slice(encoded.dictionary, 0, -1).cast(pa.binary())
     n_words = np.concatenate(counts)
-    # The end of a text is spelled as the empty word.
-    end = pa.array([b""], pa.binary())
-    words = pa.concat_arrays([pc.binary_slice(encoded.dictionary, 0, -1).cast(pa.binary()), end])
-    tokens = np.insert(to_numpy(encoded.indices), np.cumsum(n_words), len(words) - 1)
+    tokens = np.insert(to_numpy(encoded.indices)[:-1], np.cumsum(n_words), len(words) - 1)
     in_training = np.repeat(to_numpy(docs["training"]), n_words + 1)
 
     def whole(values: pa.Array | np.ndarray) -> pa.Array:
