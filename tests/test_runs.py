@@ -51,7 +51,7 @@ SMALL = {
         "max_len": 8,
         "training": {"batch_size": 8, "epochs": 2, "learning_rate": 0.03, "shard_batches": 25},
     },
-    "bert": {"training": {"batch_size": 8, "epochs": 1, "learning_rate": 0.003, "rounds": 2}},
+    "bert": {"training": {"batch_size": 8, "epochs": 1, "learning_rate": 0.003, "portions": 2}},
 }
 SETTINGS = override(Settings(), SMALL)
 
@@ -275,7 +275,7 @@ def test_training_does_not_depend_on_the_number_of_cores(spark, corpus, folds, m
         assert_same_rows(many, few, tolerance=1e-5)
 
 
-def test_a_round_writes_only_the_weight_rows_that_it_touched(spark, corpus, folds, monkeypatch):
+def test_a_portion_writes_only_the_weight_rows_that_it_touched(spark, corpus, folds, monkeypatch):
     own_words = corpus.withColumn("text", F.concat("split", "pair_id"))
     tokens = TokenizedCorpus.of(own_words, table_of(spark, "segment_words", []))
     network, inputs = prepare_lstm(tokens, SETTINGS.lstm)
@@ -287,7 +287,7 @@ def test_a_round_writes_only_the_weight_rows_that_it_touched(spark, corpus, fold
         return rows
 
     monkeypatch.setattr(Shards, "train", counting)
-    settings = override(SETTINGS.lstm.training, {"rounds": 2})
+    settings = override(SETTINGS.lstm.training, {"portions": 2})
     start = random_weights(spark, network, [1], seed=0)
     *_, last = training.train_epochs(network, start, folds.attach(inputs), 1, settings, seed=0)
     assert sum(written) == 2 * folds.assignment.where("fold <> 1").count()

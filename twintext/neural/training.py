@@ -46,15 +46,15 @@ def train_epochs(
 ) -> Iterator[Epoch]:
     """Train models 1 to ``n_models`` from the starting ``weights`` on materialized ``examples``.
 
-    The shards follow from the examples and the settings alone. A round checkpoints only the weight
-    rows that it has changed.
+    The shards follow from the examples and the settings alone. A portion checkpoints only the
+    weight rows that it has changed.
     """
     labelled = examples.where(F.col("label").isNotNull())
-    per_round = _for_each_model(labelled, n_models).count() / (n_models * settings.rounds)
-    per_model = max(1, math.ceil(per_round / (settings.batch_size * settings.shard_batches)))
+    per_portion = _for_each_model(labelled, n_models).count() / (n_models * settings.portions)
+    per_model = max(1, math.ceil(per_portion / (settings.batch_size * settings.shard_batches)))
     deals = (
         partial(_deal, network, _for_each_model(portion, n_models), n_models, per_model)
-        for portion in split_into_portions(labelled, settings.rounds)
+        for portion in split_into_portions(labelled, settings.portions)
     )
     portions = concurrently(examples.sparkSession, deals)
     wanted = reduce(DataFrame.unionByName, (shards.wanted for shards in portions))
@@ -64,8 +64,8 @@ def train_epochs(
     start = weights.withColumns(
         {"vector": F.concat("vector", no_history), "steps": F.lit(0.0), "loss": F.lit(math.nan)}
     )
-    # Every epoch has the same portions, so as many rounds in a row cover all rows that are trained.
-    recent = deque([start], maxlen=settings.rounds)
+    # Every epoch has the same portions, so their latest results cover all rows that are trained.
+    recent = deque([start], maxlen=settings.portions)
     for number in range(1, settings.epochs + 1):
         losses = defaultdict(list)
         for at, shards in enumerate(portions):
@@ -75,7 +75,7 @@ def train_epochs(
                 losses[model].append(loss)
         vector = F.slice("vector", 1, network.width).alias("vector")
         trained = newest_rows(recent).select(*WEIGHT_KEY, vector)
-        mean_losses = {model: statistics.fmean(by_round) for model, by_round in losses.items()}
+        mean_losses = {model: statistics.fmean(values) for model, values in losses.items()}
         yield Epoch(number, trained.unionByName(untouched), mean_losses)
 
 

@@ -88,10 +88,10 @@ class Word2VecSettings:
 class TrainingSettings:
     """Data-parallel Adam.
 
-    An epoch takes ``rounds`` equal portions of the examples in turn. A portion is cut into shards
-    of at most about ``shard_batches`` batches; each trains a copy of the model, and the copies are
+    An epoch takes equal ``portions`` of the examples in turn. A portion is cut into shards of at
+    most about ``shard_batches`` batches; each trains a copy of the model, and the copies are
     averaged. The cluster decides only how many shards run at once, so it does not affect results.
-    More rounds give a large training set more consecutive steps, at the price of more Spark jobs.
+    More portions give a large training set more consecutive steps, at the price of more Spark jobs.
 
     Test pairs are scored with the last epoch's weights or, with ``keep_best``, the best epoch's.
     """
@@ -101,13 +101,13 @@ class TrainingSettings:
     learning_rate: float = 1e-3
     weight_decay: float = 0.0
     shard_batches: int = 600
-    rounds: int = 1
+    portions: int = 1
     keep_best: bool = False
 
     def __post_init__(self):
         _require(
-            min(self.batch_size, self.epochs, self.shard_batches, self.rounds) >= 1,
-            "batch_size, epochs, shard_batches and rounds must be positive",
+            min(self.batch_size, self.epochs, self.shard_batches, self.portions) >= 1,
+            "batch_size, epochs, shard_batches and portions must be positive",
         )
 
 
