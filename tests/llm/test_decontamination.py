@@ -5,6 +5,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.helpers import plan_of
 from tests.llm.corpora import QUESTION, bag, documents, invented_words, lower, sha256
 from twintext.llm.decontamination import decontaminate, find_overlaps
 from twintext.llm.queries import benchmark_overlap
@@ -53,7 +54,9 @@ def test_report_matches_brute_force(spark, corpus):
         (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids)), n_hit > 0)
         for doc_id, n_words, n_hit, ids in overlaps(corpus.texts(), items, 10)
     )
-    assert bag(benchmark_overlap(spark, corpus.folder).drop("longest_match")) == expected
+    report = benchmark_overlap(spark, corpus.folder)
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan_of(report)
+    assert bag(report.drop("longest_match")) == expected
 
 
 def test_benchmark_in_several_passes_with_dense_overlaps(spark):
@@ -70,7 +73,7 @@ def test_spans_are_cut_and_mostly_covered_documents_go(spark):
     cleaned = decontaminate(documents(spark, texts), documents(spark, [(1, QUESTION)], ITEMS))
     assert dict(cleaned.collect()) == {1: f"{padding}«, ?» {padding}", 3: None, 4: "Clean."}
     plan = cleaned._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("apply(") == 1 and "Exchange" not in plan
 
 
 def test_empty_benchmark(spark):

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from twintext.functions.arrays import Ragged, to_numpy
 from twintext.llm.columns import utf8, without_spans
-from twintext.llm.rows import unpacked
 from twintext.llm.suffix_automaton import ROOT, UNKNOWN, SuffixAutomaton
 from twintext.llm.words import Words, offsets_of, text_udf, word_alphabet
 from twintext.operators.shards import shard_of
@@ -54,8 +53,8 @@ def find_overlaps(
     into parts of about that size, with one automaton and one pass over the documents each.
     """
     reported = ("n_words", "n_hit", "longest_match", "item_ids", "span_starts", "span_ends")
-    rows = _scan(docs, items, window, bytes_per_pass)
-    return unpacked(rows, **{name: F.col(name) for name in reported})
+    rows, overlap = _scan(docs, items, window, bytes_per_pass)
+    return rows.withColumns({name: F.col(overlap)[name] for name in reported}).drop(overlap)
 
 
 def decontaminate(
@@ -70,42 +69,43 @@ def decontaminate(
     A document goes altogether if over ``max_coverage`` of its words are hit. Documents without a
     hit, null texts included, stay as they are.
     """
-    rows = _scan(docs, items, window, bytes_per_pass)
-    cut = without_spans(utf8("row.text"), F.col("span_starts"), F.col("span_ends"))
-    text = F.when(F.col("n_hit") > 0, cut.cast("string")).otherwise(F.col("row.text"))
+    rows, overlap = _scan(docs, items, window, bytes_per_pass)
+    found = F.col(overlap)
+    cut = without_spans(utf8("text"), found["span_starts"], found["span_ends"])
+    text = F.when(found["n_hit"] > 0, cut.cast("string")).otherwise(F.col("text"))
     # A filter would be pushed below the projection, and the automaton run once for each.
-    if_kept = F.when(F.col("n_hit") <= max_coverage * F.col("n_words"), F.array(text))
-    return unpacked(rows.select("row", F.explode(if_kept).alias("text")), text=F.col("text"))
+    if_kept = F.when(found["n_hit"] <= max_coverage * found["n_words"], F.array(text))
+    return rows.withColumn("text", F.explode(if_kept)).drop(overlap)
 
 
-def _scan(docs: DataFrame, items: DataFrame, window: int, bytes_per_pass: int) -> DataFrame:
+def _scan(
+    docs: DataFrame, items: DataFrame, window: int, bytes_per_pass: int
+) -> tuple[DataFrame, str]:
+    """The documents with an ``_OVERLAP`` struct, and its name, which none of theirs can have."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     items = items.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     n_passes = math.ceil(n_bytes / bytes_per_pass)
-    rows = docs.select(
-        F.struct("*").alias("row"),
+    overlap = "overlap".ljust(1 + max(map(len, docs.columns)), "_")
+    nothing_yet = F.struct(
         F.lit(0).alias("longest_match"),
         F.array().cast("array<string>").alias("item_ids"),
         *(F.array().cast("array<int>").alias(name) for name in ("first_words", "end_words")),
     )
+    rows, so_far = docs.withColumn(overlap, nothing_yet), F.col(overlap)
     for number in range(n_passes):
         part = items.where(shard_of(n_passes, "item_id", "text") == number)
         match = text_udf(_Benchmark.of(part.toArrow(), window).match, _OVERLAP)
-        found = match(utf8("row.text"), "first_words", "end_words")
-        rows = _add_findings(materialize(rows) if number else rows, found)
-    return rows
+        found = match(utf8("text"), so_far["first_words"], so_far["end_words"])
+        rows = (materialize(rows) if number else rows).withColumn(overlap, _merged(so_far, found))
+    return rows, overlap
 
 
-def _add_findings(rows: DataFrame, found: Column) -> DataFrame:
-    merged = (
-        F.col("found")
-        .withField("longest_match", F.greatest("longest_match", "found.longest_match"))
-        .withField("item_ids", F.sort_array(F.array_union("item_ids", "found.item_ids")))
-    )
-    merged_rows = rows.withColumn("found", found).select("row", merged.alias("found"))
-    return merged_rows.select("row", "found.*")
+def _merged(earlier: Column, found: Column) -> Column:
+    longest = F.greatest(earlier["longest_match"], found["longest_match"])
+    item_ids = F.sort_array(F.array_union(earlier["item_ids"], found["item_ids"]))
+    return found.withField("longest_match", longest).withField("item_ids", item_ids)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twintext.llm.columns import utf8
-from twintext.llm.rows import unpacked
 from twintext.llm.suffix_automaton import ROOT, SuffixAutomaton
 from twintext.llm.words import Words, offsets_of, ranges, text_udf, word_alphabet
 from twintext.runtime import local_frame
@@ -139,9 +138,8 @@ class LanguageIdentifier:
         text or one without a letter is ``und`` with score 0, and so is every text if nothing was
         learned. Every row, repeated or without id, gets its own result.
         """
-        rows = docs.select(F.struct("*").alias("row"), self._verdict().alias("verdict"))
-        names = ("lang_pred", "score", "bits_per_byte")
-        return unpacked(rows, **{name: F.col("verdict")[name] for name in names})
+        fields = {name: F.col("score")[name] for name in ("score", "lang_pred", "bits_per_byte")}
+        return docs.withColumn("score", self._verdict()).withColumns(fields)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The documents, unchanged, that get a language with a score of at least ``min_score``."""

@@ -30,10 +30,10 @@ def keyed(docs: DataFrame, *content: str) -> DataFrame:
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     """The caller's columns again, with ``columns`` added or put in place of their namesakes."""
-    row = F.col("row")
-    for name, value in columns.items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+    # Taken out one by one, the fields that nobody asks for are pruned from the scan.
+    own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    named = {name.lower(): value.alias(name) for name, value in [*own.items(), *columns.items()]}
+    return rows.select(*named.values())
 
 
 def attach(rows: DataFrame, verdicts: DataFrame, how: str = "left") -> DataFrame:
