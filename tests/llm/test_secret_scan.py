@@ -67,7 +67,9 @@ def test_trigram_queries(pattern, alternatives):
     assert trigram_query(pattern) == {frozenset(choice.split()) for choice in alternatives}
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]+", "abc|d", "(abc)*", r"\p{L}abc", "[a[bc]xyz]"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]+", "abc|d", "(abc)*", r"\p{L}abc", r"a\vb", "[a[bc]xyz]"]
+)
 def test_patterns_without_mandatory_trigrams(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 

@@ -21,13 +21,13 @@ _MAX_CLASS_SIZE = 8
 def trigram_query(pattern: str) -> Query:
     """The query of a Java pattern, or ``ANY_TEXT`` if it has no mandatory trigram."""
     try:
-        # Python warns of the nested classes and intersections that Java reads differently.
+        # Python warns of the nested classes and intersections that mean something else in Java.
         with warnings.catch_warnings(action="error"):
             tree = syntax.parse(pattern)
     except (re.error, Warning):
         return ANY_TEXT
-    # Flags for Unicode case and for comments, and classes inside classes, differ as well.
-    if re.search(r"\(\?[a-z]*[ux]|\[(?:\\.|[^]\\])*\[", pattern):
+    # So do the flags for Unicode case and comments, two escapes, and any class inside a class.
+    if re.search(r"\(\?[a-z]*[ux]|\\[v0]|\[(?:\\.|[^]\\])*\[", pattern):
         return ANY_TEXT
     return _sequence(tree).to_query()
 
