@@ -14,7 +14,7 @@ from twintext.runtime import materialize
 
 def spans(text):
     found = (
-        (match.start(), rule_no, f"{rule.kind}:{match.start()}:{match.end()}")
+        (match.start(rule.group), rule_no, "{}:{}:{}".format(rule.kind, *match.span(rule.group)))
         for rule_no, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -46,6 +46,12 @@ def test_formats_are_found_across_blocks_and_from_a_stored_index(spark_without_b
         assert {(row.doc_id, f"{row.kind}:{row.start}:{row.end}") for row in rows} == expected
 
 
+def test_the_span_of_an_assignment_is_its_value_in_code_points(spark):
+    # The passwords are made up for the test.
+    docs = documents(spark, [(1, "😀 passwd=short é PASSWORD: 'long-enough'")])
+    assert find_secrets(docs).select("kind", "start", "end").collect() == [("assign", 28, 39)]
+
+
 def test_only_rules_without_trigrams_bypass_the_index(spark):
     docs = documents(spark, [(1, "abc 123")])
     rules = [Rule("word", "abc"), Rule("number", r"\d+")]

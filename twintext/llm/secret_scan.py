@@ -18,8 +18,8 @@ _BLOCK_BYTES = 4096
 class Rule:
     """A Java pattern for one kind of secret. It must not match the empty string.
 
-    Of its leftmost non-overlapping matches, those count whose ``group`` has ``min_length``
-    characters or more.
+    In each leftmost non-overlapping match, the secret is the ``group`` with which the match ends.
+    It counts if it has ``min_length`` characters or more.
     """
 
     kind: str
@@ -48,7 +48,7 @@ FORMAT_RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/:@]{3,128}@"),
+    Rule("url_password", r"://[^\s/:@]{1,64}:([^\s/:@]{3,128})(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -79,11 +79,12 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """One row per match: ``doc_id``, ``kind``, ``rule_no``, ``start``, ``end`` and the row's key.
+    """One row per secret: ``doc_id``, ``kind``, ``rule_no``, ``start``, ``end`` and the row's key.
 
-    Offsets count code points from 0 and span the whole match, the end exclusive. A rule is verified
-    only on the texts whose postings meet its trigram query; one without mandatory trigrams scans
-    all. ``index`` is a stored ``trigram_index`` of the same documents.
+    Offsets count code points from 0, the end exclusive. They cover what is to be masked, so for an
+    assignment its value. A rule is verified only on the texts whose postings meet its trigram
+    query; one without mandatory trigrams scans all. ``index`` is a stored ``trigram_index`` of the
+    same documents.
 
     Null and empty texts have no matches. Repeated rows are reported once, and rows that share an id
     or have none differ by ``content_key``.
@@ -103,7 +104,7 @@ def find_secrets(
     return (
         matches.select("doc_id", *ROW_KEY, F.inline("matches"))
         .distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(up_to_here))
+        .withColumn("end", F.sum("advance").over(up_to_here))
         .where("counts")
         .withColumn("kind", F.lit([rule.kind for rule in rules])[F.col("rule_no")])
         .withColumn("start", F.col("end") - F.col("size"))
@@ -136,7 +137,7 @@ def _candidates(docs: DataFrame, queries: Sequence[Query], index: DataFrame | No
 
 
 def _matches(text: Column, rule: Rule, rule_no: int) -> Column:
-    """Each match's size and that of the gap before it, from which its offsets follow by summing."""
+    """Each secret's size, and how far it ends behind the last; its offsets follow by summing."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -148,8 +149,8 @@ def _matches(text: Column, rule: Rule, rule_no: int) -> Column:
         lambda part, number: F.struct(
             F.lit(rule_no).alias("rule_no"),
             number.alias("match_no"),
-            F.length(part["gap"]).alias("gap"),
-            F.length(part["match"]).alias("size"),
+            (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            F.length(part["secret"]).alias("size"),
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         ),
     )
