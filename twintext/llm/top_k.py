@@ -26,12 +26,13 @@ from twintext.llm.words import run_starts
 from twintext.operators.shards import MAX_TASKS, shard_of
 from twintext.runtime import materialize, task_count
 
-QUERIES_PER_BLOCK = 512
-CANDIDATES_PER_BLOCK = 8192
+QUERIES_PER_BLOCK = 1024
+CANDIDATES_PER_BLOCK = 4096
 
 # With squared norms below this, no score or bound leaves 64 bits.
 _SCORE_BOUND = 2**60
 _EXACT_IN_DOUBLES = 2**52
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _TILE = ["query_block", "candidate_block"]
 _TILES_PER_TASK = 64
 _PAIRS_AT_ONCE = 8192
@@ -85,10 +86,15 @@ def top_k_search(
 def _blocks(vectors: DataFrame, role: str, size: int) -> tuple[DataFrame, int]:
     """Rows that each hold about ``size`` sorted ids with their vectors, and how many there are."""
     vectors = materialize(vectors.select("vec_id", "vector"))
-    n_blocks = max(1, math.ceil(vectors.count() / size))
+    largest = F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))
+    n_rows, magnitude = vectors.agg(F.count("*"), largest).first()
+    # Blocks are shuffled many times, so their components get the narrowest type that holds them.
+    kind = next(name for name, bits in _INTEGER_BITS.items() if (magnitude or 0) < 2 ** (bits - 1))
+    row = F.struct("vec_id", F.col("vector").cast(f"array<{kind}>").alias("vector"))
+    n_blocks = max(1, math.ceil(n_rows / size))
     blocks = (
         vectors.groupBy(shard_of(n_blocks, "vec_id").alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         .select("block", "rows.vec_id", "rows.vector")
     )
     return materialize(blocks.toDF(f"{role}_block", f"{role}_ids", f"{role}_vectors")), n_blocks
