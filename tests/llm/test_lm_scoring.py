@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, invented_words, words
+from twintext.llm import hmm
 from twintext.llm.hmm import SYMBOL, HiddenMarkovModel
 from twintext.llm.lm_scoring import LanguageModel, ModelSettings
 from twintext.llm.queries import language_model_scores
 
 
-def test_likelihoods_and_counts_match_a_sum_over_all_paths():
+@pytest.mark.parametrize("segment_symbols", [1, 2, 100])
+def test_likelihoods_and_counts_match_a_sum_over_all_paths(monkeypatch, segment_symbols):
+    monkeypatch.setattr(hmm, "_SEGMENT_SYMBOLS", segment_symbols)
     draw = np.random.default_rng(0).dirichlet
     model = HiddenMarkovModel(draw([1] * 3), draw([1] * 3, 3), draw([1] * 4, 3))
     sequences = [[0, 1, 2], [3], [2, 2, 0, 1, 3], [1, 0, 3], [0, 0]]

@@ -2,6 +2,9 @@
 
 See Rabiner, "A tutorial on hidden Markov models" (1989). A task steps through many sequences at
 once, and Spark adds up the tasks' expected counts. Sequences are binary columns of ``SYMBOL``.
+
+A very long sequence would be stepped through alone, so it is cut into segments. Their transfer
+matrices tell each segment what lies before and behind it, which keeps all results exact.
 """
 
 from collections.abc import Iterator
@@ -19,32 +22,45 @@ from twintext.operators.shards import sum_over_batches
 SYMBOL = np.dtype("<u2")
 _CELLS_AT_ONCE = 4_000_000
 _FIRST_STAY_PROBABILITY = 0.9
+_SEGMENT_SYMBOLS = 2048
 
 
 @dataclass(frozen=True)
 class _Lockstep:
-    """Sequences by falling length, stored step by step: all first symbols, all second, and so on.
+    """Segments by falling length, stored step by step: all first symbols, all second, and so on.
 
-    ``steps`` has the offsets of the steps, and ``owners`` the row that each symbol came from.
+    ``steps`` has the offsets of the steps, and ``lanes`` each symbol's place among the ``members``.
     """
 
+    members: np.ndarray
     symbols: np.ndarray
-    owners: np.ndarray
+    lanes: np.ndarray
     steps: list[int]
 
-    @classmethod
-    def groups(cls, sequences: pa.Array, max_symbols: int) -> Iterator[Self]:
-        """Sequences of similar length together, about ``max_symbols`` at a time."""
+
+class _Segments:
+    """The segments of some sequences: their ``owners``, and whether each ``follows`` another."""
+
+    def __init__(self, sequences: pa.Array):
         data, offsets = buffers(sequences)
-        symbols, offsets = data.view(SYMBOL), offsets // SYMBOL.itemsize
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
-        for part in chunks(lengths[longest_first], max_symbols):
-            rows = longest_first[part]
-            widths = len(rows) - np.cumsum(np.bincount(lengths[rows]))[:-1]
-            owners = rows[ranges(np.zeros_like(widths), widths)]
-            places = offsets[owners] + np.repeat(np.arange(len(widths)), widths)
-            yield cls(symbols[places].astype(np.intp), owners, offsets_of(widths).tolist())
+        self._symbols, offsets = data.view(SYMBOL), offsets // SYMBOL.itemsize
+        counts = -(-np.diff(offsets) // _SEGMENT_SYMBOLS)
+        numbers = ranges(np.zeros_like(counts), counts)
+        self.owners, self.follows = np.repeat(np.arange(len(counts)), counts), numbers > 0
+        self._starts = offsets[self.owners] + numbers * _SEGMENT_SYMBOLS
+        self.lengths = np.minimum(offsets[self.owners + 1] - self._starts, _SEGMENT_SYMBOLS)
+
+    def groups(self, n_states: int, chosen: np.ndarray | None = None) -> Iterator[_Lockstep]:
+        """All segments or the chosen ones, those of similar length together, in bounded groups."""
+        order = np.argsort(-self.lengths, kind="stable")
+        order = order if chosen is None else order[chosen[order]]
+        for part in chunks(self.lengths[order], _CELLS_AT_ONCE // n_states):
+            members = order[part]
+            widths = len(members) - np.cumsum(np.bincount(self.lengths[members]))[:-1]
+            lanes = ranges(np.zeros_like(widths), widths)
+            places = self._starts[members][lanes] + np.repeat(np.arange(len(widths)), widths)
+            symbols = self._symbols[places].astype(np.intp)
+            yield _Lockstep(members, symbols, lanes, offsets_of(widths).tolist())
 
 
 @dataclass(frozen=True)
@@ -80,21 +96,28 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, sequences: pa.Array) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        totals = np.zeros(len(sequences))
-        for group in self._groups(sequences):
-            _, scales = self._forward(group, self.emissions.take(group.symbols, axis=1))
-            totals += np.bincount(group.owners, np.log10(scales), len(sequences))
+        segments, totals = _Segments(sequences), np.zeros(len(sequences))
+        entries, _, _ = self._borders(segments)
+        for group in segments.groups(len(self.initial)):
+            _, scales = self._forward(group, self.emissions.take(group.symbols, axis=1), entries)
+            by_member = np.bincount(group.lanes, np.log10(scales))
+            np.add.at(totals, segments.owners[group.members], by_member)
         return totals
 
     def expected_counts(self, sequences: pa.Array) -> np.ndarray:
         """One row per state: how often it starts, moves to each state and emits each symbol."""
-        tables = self.initial, self.transitions, self.emissions
-        firsts, moves, emitted = map(np.zeros_like, tables)
-        for group in self._groups(sequences):
-            evidence = self.emissions.take(group.symbols, axis=1)
-            beliefs, scales = self._forward(group, evidence)
+        segments = _Segments(sequences)
+        entries, exits, moves = self._borders(segments)
+        firsts, emitted = np.zeros_like(self.initial), np.zeros_like(self.emissions)
+        for group in segments.groups(len(self.initial)):
+            evidence, members = self.emissions.take(group.symbols, axis=1), group.members
+            beliefs, scales = self._forward(group, evidence, entries)
             evidence /= scales
             # Going backwards, both arrays are multiplied by the scaled backward variables.
+            lasts = np.take(group.steps, segments.lengths[members] - 1) + np.arange(len(members))
+            backward = exits[members].T / np.vecdot(beliefs[:, lasts].T, exits[members])
+            beliefs[:, lasts] *= backward
+            evidence[:, lasts] *= backward
             steps = zip(group.steps, group.steps[1:], group.steps[2:], strict=False)
             for first, following, end in reversed(list(steps)):
                 going_on, ahead = slice(first, first + end - following), evidence[:, following:end]
@@ -102,17 +125,45 @@ class HiddenMarkovModel:
                 backward = self.transitions @ ahead
                 beliefs[:, going_on] *= backward
                 evidence[:, going_on] *= backward
-            firsts += beliefs[:, : group.steps[1]].sum(axis=1)
+            firsts += beliefs[:, : len(members)] @ ~segments.follows[members]
             emitted += [np.bincount(group.symbols, row, emitted.shape[1]) for row in beliefs]
         return np.column_stack([firsts, moves * self.transitions, emitted])
 
-    def _groups(self, sequences: pa.Array) -> Iterator[_Lockstep]:
-        return _Lockstep.groups(sequences, _CELLS_AT_ONCE // len(self.initial))
-
-    def _forward(self, group: _Lockstep, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _borders(self, segments: _Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per segment, its first state's probabilities given the past, and the future's likelihood
+        given its last state. Also the expected moves between segments, over their probabilities."""
+        n_states, later = len(self.initial), np.flatnonzero(segments.follows).tolist()
+        transfers = {}
+        for group in segments.groups(n_states, segments.follows | np.roll(segments.follows, -1)):
+            transfers.update(zip(group.members.tolist(), self._transfers(group), strict=True))
+        entries = np.tile(self.initial, (len(segments.owners), 1))
+        exits, moves = np.ones_like(entries), np.zeros_like(self.transitions)
+        for at in later:
+            entries[at] = _shares(entries[at - 1] @ transfers[at - 1]) @ self.transitions
+        for at in reversed(later):
+            past, future = entries[at - 1] @ transfers[at - 1], _shares(transfers[at] @ exits[at])
+            exits[at - 1] = self.transitions @ future
+            moves += np.outer(past, future) / (past @ exits[at - 1])
+        return entries, exits, moves
+
+    def _transfers(self, group: _Lockstep) -> np.ndarray:
+        """Up to a factor, each member's likelihood by its first and its last state."""
+        evidence, n_states = self.emissions.take(group.symbols, axis=1), len(self.initial)
+        products = np.empty((n_states, n_states, len(group.members)))
+        into, expected = self.transitions.T.copy(), np.eye(n_states)[:, :, None]
+        for first, end in pairwise(group.steps):
+            joint = expected[:, :, : end - first] * evidence[:, None, first:end]
+            joint /= np.add.reduce(joint, axis=(0, 1))
+            products[:, :, : end - first] = joint
+            expected = (into @ joint.reshape(n_states, -1)).reshape(joint.shape)
+        return products.T
+
+    def _forward(
+        self, group: _Lockstep, evidence: np.ndarray, entries: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each state's probability given the symbols so far, and each symbol's given earlier."""
         beliefs, scales = np.empty_like(evidence), np.empty(evidence.shape[1])
-        into, expected = self.transitions.T.copy(), self.initial[:, None]
+        into, expected = self.transitions.T.copy(), entries[group.members].T.copy()
         for first, end in pairwise(group.steps):
             joint = expected[:, : end - first] * evidence[:, first:end]
             joint /= np.add.reduce(joint, axis=0, out=scales[first:end])
