@@ -17,9 +17,12 @@ from twintext.llm.simhash import drop_near_duplicates
 from twintext.runtime import store
 from twintext.session import build_session
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit no labelled language clearly."""
+    _use_small_batches(spark)
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
@@ -30,11 +33,13 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of copies and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the benchmark, and drop the documents that mostly consist of them."""
+    _use_small_batches(spark)
     return _with_lengths(decontaminate(docs, read_input(spark, sf_dir, "benchmark")))
 
 
@@ -60,6 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless told otherwise, send Python 4 MB of text at a time. Both sides buffer a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def _with_lengths(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, where the documents have it, in line with their edited texts."""
     if "n_chars" not in docs.columns:
