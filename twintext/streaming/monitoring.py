@@ -11,42 +11,44 @@ from twintext.runtime import materialize
 from twintext.sources.stored_tables import AppendTable, KeyedTable
 from twintext.streaming.base import StreamJob
 
+_RUN_HOUR = ["run_id", "hour_start"]
+
 
 class HourlyLoss(StreamJob):
     """Per run and clock hour: the held-out outputs, the broken ones among them, and the loss."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, labels: DataFrame):
         self._labels = labels
         schema = (
-            "run_id bigint, hour_start timestamp_ntz, n_rows bigint, n_broken bigint, "
-            "mean_loss double"
+            "run_id bigint, hour_start timestamp_ntz, n_rows bigint, n_broken bigint, loss double"
         )
-        self._hours = KeyedTable(spark, f"{path}/hours", schema, ["run_id", "hour_start"])
-        super().__init__(spark, path, [self._hours])
+        self._sums = AppendTable(spark, f"{path}/sums", schema, _RUN_HOUR)
+        super().__init__(spark, path, [self._sums])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # date_trunc would go through the session's time zone and its daylight saving gaps.
         midnight = F.col("emitted_at").cast("date").cast("timestamp_ntz")
         hour_start = midnight + F.make_dt_interval(hours=F.hour("emitted_at"))
-        return (
-            with_margins(stream, "valid")
-            .dropDuplicates(OUTPUT_KEY)
-            .join(self._labels, "pair_id")
-            .groupBy("run_id", hour_start.alias("hour_start"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(F.col("margin").isNull()).alias("n_broken"),
-                F.avg(cross_entropy(F.col("margin"), F.col("label"))).alias("mean_loss"),
-            )
-        )
+        outputs = with_margins(stream, "valid").dropDuplicates(OUTPUT_KEY)
+        return outputs.select("run_id", hour_start.alias("hour_start"), "pair_id", "margin")
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self._hours.upsert(batch, version)
+        """Store the batch's own sums. Only the labels within its range of ids are read."""
+        outputs = materialize(batch)
+        id_range = outputs.agg(F.min("pair_id"), F.max("pair_id")).first()
+        labelled = outputs.join(self._labels.where(F.col("pair_id").between(*id_range)), "pair_id")
+        sums = labelled.groupBy(*_RUN_HOUR).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("margin").isNull()).alias("n_broken"),
+            F.sum(cross_entropy(F.col("margin"), F.col("label"))).alias("loss"),
+        )
+        self._sums.append(sums, version)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        n_rows, n_broken = F.sum("n_rows"), F.sum("n_broken")
+        mean_loss = F.try_divide(F.sum("loss"), n_rows - n_broken).alias("mean_loss")
+        by_hour = self._sums.read().groupBy(*_RUN_HOUR)
+        return by_hour.agg(n_rows.alias("n_rows"), n_broken.alias("n_broken"), mean_loss)
 
 
 class RunStatus(StreamJob):
