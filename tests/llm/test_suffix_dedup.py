@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import LAST_ID, bag, documents, sha256
 from twintext.llm.multikey_sort import multikey_ranks
@@ -56,7 +57,7 @@ def test_any_splitters_give_the_same_spans(seed, length, letters):
     texts = [*patchwork(seed, 12, letters), (600, "a" * 64)]
     ids, data = zip(*texts, strict=True)
     batch = pa.record_batch({"doc_key": ids, "content_key": ids, "text": data})
-    suffixes = Suffixes.concat(list(Suffixes.of_texts(batch, length, 0, 1)))
+    suffixes = Suffixes.concat(list(Suffixes.of_texts(batch, length)))
     keys = _window_keys(suffixes.narrowed(*suffixes.windows(), 1)).tolist()
     chosen = sorted(random.Random(seed).choices(keys, k=4) * 2)
     blocks, spans = zip(*_Splitters(np.uint8(chosen), length).deal(suffixes), strict=True)
@@ -89,6 +90,33 @@ def test_waves_of_small_buckets_with_a_crowded_passage(spark_without_broadcast):
     assert dict(result.collect()) == expected
 
 
+def test_more_waves_do_not_read_the_corpus_more_often(spark):
+    texts = [*patchwork(2, 30, "abc"), (None, "x" * 80), (7000, "x" * 60), (7000, "x" * 60)]
+    expected = Counter((at, data[~gone].tobytes()) for at, data, gone in removed_bytes(texts, 50))
+
+    def texts_read(**limits):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(text):
+            reads.add(1)
+            return text
+
+        docs = documents(spark, texts).withColumn("text", F.udf(counted)("text"))
+        assert bag(remove_repeats(docs, **limits).select("doc_id", "kept")) == expected
+        return reads.value
+
+    n_bytes = sum(len(text) for _, text in texts)
+    assert texts_read(bucket_bytes=n_bytes // 8, max_buckets=3) <= texts_read()
+
+
+def test_anchors_spread_evenly_over_waves():
+    text = "".join(random.Random(0).choices("abcdefgh ", k=200_000))
+    batch = pa.record_batch({"doc_key": [1], "content_key": [1], "text": [text]})
+    suffixes = Suffixes.concat(list(Suffixes.of_texts(batch, 50)))
+    sizes = np.bincount(suffixes.anchor_hashes() % 16, minlength=16)
+    assert sizes.max() < 1.3 * sizes.min()
+
+
 def test_bad_length(spark):
     with pytest.raises(ValueError, match="min_length"):
         remove_repeats(documents(spark, []), min_length=0)

@@ -30,7 +30,7 @@ from twintext.llm.suffixes import (
 )
 from twintext.llm.words import buffers, run_starts
 from twintext.operators.ordering import earlier_rows
-from twintext.runtime import materialize, task_count
+from twintext.runtime import materialize, scratch_folder, task_count
 
 MIN_LENGTH = 50
 # A task needs about 30 times this much memory.
@@ -43,6 +43,7 @@ _MIN_SAMPLES = 20_000
 _PIECE_BYTES_PER_TEXT_BYTE = 4
 _CROWDED_SUFFIXES_AT_ONCE = 4096
 _SPANS_PER_ROW = 4096
+_SUFFIXES_PER_STORED_BLOCK = 512
 _DOC_KEY_BYTES = 8
 
 
@@ -61,7 +62,8 @@ def remove_repeats(
     after all others. Rows with one id never remove from each other, and each gets its own result.
 
     A bucket holds the suffixes of about ``bucket_bytes`` of text. A corpus that needs over
-    ``max_buckets`` is sorted in several waves, each for a share of the anchors.
+    ``max_buckets`` is sorted in several waves, each for a share of the anchors. One scan stores the
+    suffixes by wave, so the corpus is not read again for each.
     """
     if not 1 <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must be from 1 to {MAX_LENGTH}")
@@ -72,8 +74,8 @@ def remove_repeats(
     texts = texts.where(F.length("text") >= min_length)
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     n_waves = math.ceil(n_bytes / (bucket_bytes * max_buckets))
-    waves = (_Wave(number, n_waves, min_length, bucket_bytes) for number in range(n_waves))
-    found = (wave.repeats(texts, n_bytes) for wave in waves)
+    n_buckets = task_count(docs.sparkSession, n_bytes // n_waves, bucket_bytes)
+    found = _Sort(n_waves, n_buckets, min_length, bucket_bytes).repeats(texts, n_bytes)
     spans = [materialize(_merge_spans(part.distinct() if ids_repeat else part)) for part in found]
     runs = _merge_spans(reduce(DataFrame.union, spans)).groupBy(*ROW_KEY)
     offsets = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
@@ -147,49 +149,80 @@ class _Splitters:
 
 
 @dataclass(frozen=True)
-class _Wave:
-    """One distributed sort, of the suffixes whose anchors hash to its ``number``."""
+class _Sort:
+    """A distributed sort in waves of ``n_buckets``. A suffix's wave is a hash of its anchor."""
 
-    number: int
     n_waves: int
+    n_buckets: int
     length: int
     bucket_bytes: int
 
-    def repeats(self, texts: DataFrame, n_bytes: int) -> DataFrame:
-        """Spans, which may overlap, of the windows that also occur in an earlier document."""
-        n_buckets = task_count(texts.sparkSession, n_bytes // self.n_waves, self.bucket_bytes)
-        splitters = self._sample_splitters(texts, n_bytes, n_buckets)
+    def repeats(self, texts: DataFrame, n_bytes: int) -> Iterator[DataFrame]:
+        """For each wave the spans, which may overlap, of windows that an earlier document has."""
+        samples = self._by_wave(self._sample_windows(texts, n_bytes))
+        for source, sample in zip(self._by_wave(texts), samples, strict=True):
+            yield self._wave_repeats(source, self._splitters(sample))
+
+    def _by_wave(self, texts: DataFrame) -> list[DataFrame]:
+        """What each wave reads: its own stored blocks of suffixes or, if it is alone, the texts.
+
+        What a task sends where depends on the order of its rows, which a retry must reproduce.
+        """
+        if self.n_waves == 1:
+            return [texts.sortWithinPartitions(*ROW_KEY)]
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in self._suffixes(batches):
+                waves = part.anchor_hashes() % self.n_waves
+                n_slices = math.ceil(len(part) / (_SUFFIXES_PER_STORED_BLOCK * self.n_waves))
+                for rows in np.array_split(np.arange(len(part)), max(1, n_slices)):
+                    yield part.to_blocks(rows, waves[rows])
+
+        folder = scratch_folder(texts.sparkSession, "suffix-waves")
+        blocks = texts.mapInArrow(to_blocks, BLOCK_SCHEMA).hint("rebalance", "bucket")
+        blocks.write.partitionBy("bucket").parquet(folder, compression="none")
+        stored = texts.sparkSession.read.schema(BLOCK_SCHEMA).parquet(folder)
+        return [stored.where(F.col("bucket") == wave) for wave in range(self.n_waves)]
+
+    def _wave_repeats(self, source: DataFrame, splitters: _Splitters) -> DataFrame:
         schema = f"{BLOCK_SCHEMA}, settled array<struct<{SPAN_SCHEMA}>>"
-        # What a task sends where depends on the order of its rows, which a retry must reproduce.
-        in_order = texts.sortWithinPartitions(*ROW_KEY)
-        dealt = in_order.mapInArrow(lambda batches: self._deal(batches, splitters), schema)
+        dealt = source.mapInArrow(lambda batches: self._deal(batches, splitters), schema)
         # Settled spans only pass through a bucket, so any will do.
-        bucket = F.coalesce("bucket", F.pmod(F.hash("settled"), F.lit(n_buckets)))
-        return dealt.repartitionById(n_buckets, bucket).mapInArrow(self._sort_bucket, SPAN_SCHEMA)
+        bucket = F.coalesce("bucket", F.pmod(F.hash("settled"), F.lit(self.n_buckets)))
+        buckets = dealt.repartitionById(self.n_buckets, bucket)
+        return buckets.mapInArrow(self._sort_bucket, SPAN_SCHEMA)
 
-    def _sample_splitters(self, texts: DataFrame, n_bytes: int, n_buckets: int) -> _Splitters:
-        n_samples = max(_MIN_SAMPLES, n_buckets * _SAMPLES_PER_BUCKET) * self.n_waves
+    def _sample_windows(self, texts: DataFrame, n_bytes: int) -> DataFrame:
+        """Evenly spaced windows, enough for all waves, each as a text of its own."""
+        n_samples = max(_MIN_SAMPLES, self.n_buckets * _SAMPLES_PER_BUCKET) * self.n_waves
         stride = F.lit(math.ceil(n_bytes / n_samples)).cast("bigint")
         first = F.pmod(F.xxhash64(*ROW_KEY), stride)
         last = (F.length("text") - self.length).cast("bigint")
         places = F.explode(F.when(first <= last, F.sequence(first, last, stride))).alias("place")
         window = F.substring("text", F.col("place").cast("int") + 1, self.length)
+        return texts.select("*", places).select(*ROW_KEY, window.alias("text"))
 
+    def _splitters(self, sample: DataFrame) -> _Splitters:
         def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for windows in self._suffixes(batches):
                 yield pa.record_batch({"keys": [_window_keys(windows).tobytes()]})
 
-        sample = texts.select("*", places).select(*ROW_KEY, window.alias("text"))
         data, _ = buffers(sample.mapInArrow(to_keys, "keys binary").toArrow()[0].combine_chunks())
         keys = data.reshape(-1, 2 * self.length + _DOC_KEY_BYTES)
-        cuts = np.arange(1, n_buckets if len(keys) else 0) * len(keys) // n_buckets
+        cuts = np.arange(1, self.n_buckets if len(keys) else 0) * len(keys) // self.n_buckets
         return _Splitters(keys[np.argsort(_as_strings(keys))[cuts]], self.length)
 
+    def _unpack(self, batch: pa.RecordBatch) -> Iterator[Suffixes]:
+        if "text" in batch.column_names:
+            return Suffixes.of_texts(batch, self.length)
+        blocks = (batch.slice(row, 1) for row in range(len(batch)))
+        return (Suffixes.from_blocks([block], self.length) for block in blocks)
+
     def _suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
-        """The wave's suffixes of a task's texts, about a bucket's worth at a time."""
+        """The suffixes of a task's texts or stored blocks, about a bucket's worth at a time."""
         parts, held = [], 0
         for batch in batches:
-            for part in Suffixes.of_texts(batch, self.length, self.number, self.n_waves):
+            for part in self._unpack(batch):
                 parts.append(part)
                 held += part.pieces.nbytes
                 if held >= _PIECE_BYTES_PER_TEXT_BYTE * self.bucket_bytes:
@@ -215,7 +248,7 @@ class _Wave:
         for batch in batches:
             yield pa.RecordBatch.from_struct_array(batch["settled"].flatten())
             blocks.append(batch.drop_columns("settled").drop_null())
-        suffixes = Suffixes.from_blocks(iter(blocks), self.length)
+        suffixes = Suffixes.from_blocks(blocks, self.length)
         if len(suffixes):
             yield from _repeats_in_bucket(suffixes)
 

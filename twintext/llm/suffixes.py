@@ -7,7 +7,7 @@ start at an anchor need sorting. Each carries the *piece* of text that its windo
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -48,10 +48,8 @@ class Suffixes:
     origins: np.ndarray
 
     @classmethod
-    def of_texts(
-        cls, batch: pa.RecordBatch, length: int, wave: int, n_waves: int
-    ) -> Iterator[Self]:
-        """The suffixes of a batch whose anchors belong to one wave, a stretch of text at a time."""
+    def of_texts(cls, batch: pa.RecordBatch, length: int) -> Iterator[Self]:
+        """The suffixes of a batch of texts, a stretch of text at a time."""
         data, borders = buffers(batch["text"])
         doc_keys, content_keys = to_numpy(batch["doc_key"]), to_numpy(batch["content_key"])
         for first in range(0, len(data) - length + 1, _STRETCH_BYTES):
@@ -63,7 +61,7 @@ class Suffixes:
 
             starts = run_starts(anchors)
             sizes = np.diff(starts, append=len(anchors)) + length - 1
-            wanted = (anchors[starts] != _NO_WINDOW) & ((anchors[starts] >> 32) % n_waves == wave)
+            wanted = anchors[starts] != _NO_WINDOW
             starts, sizes = starts[wanted], sizes[wanted]
             texts = np.searchsorted(borders, first + starts, "right") - 1
             leads = (anchors[starts] & _PLACE_BITS).astype(np.int64) - starts
@@ -78,7 +76,7 @@ class Suffixes:
         return cls(parts[0].length, pieces, np.concatenate([part.origins for part in parts]))
 
     @classmethod
-    def from_blocks(cls, batches: Iterator[pa.RecordBatch], length: int) -> Self:
+    def from_blocks(cls, batches: Iterable[pa.RecordBatch], length: int) -> Self:
         """The inverse of ``to_blocks``."""
         expand = zstandard.ZstdDecompressor().decompress
         data, records = bytearray(), bytearray()
@@ -130,6 +128,12 @@ class Suffixes:
         pieces = _slices(data, offsets[rows] + skips, origins["size"])
         return type(self)(self.length, pieces, origins)
 
+    def anchor_hashes(self) -> np.ndarray:
+        """A 32-bit hash of each anchor, unrelated to the low one for which it was chosen."""
+        anchors = self.forwards(anchor_size(self.length))
+        powers = np.cumprod(np.full(anchors.shape[1], 0x94D049BB133111EB, np.uint64))
+        return ((anchors @ powers) >> 32).astype(np.int64)
+
     def forwards(self, width: int) -> np.ndarray:
         """The first ``width`` bytes of each suffix, with zeros where its piece has ended."""
         data, offsets = self._buffers
