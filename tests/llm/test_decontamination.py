@@ -7,9 +7,11 @@ from hypothesis import strategies as st
 
 from tests.helpers import plan_of
 from tests.llm.corpora import QUESTION, bag, documents, invented_words, lower, sha256
+from twintext.llm import decontamination
 from twintext.llm.decontamination import decontaminate, find_overlaps
 from twintext.llm.queries import benchmark_overlap
 from twintext.llm.suffix_automaton import SuffixAutomaton
+from twintext.runtime import materialize
 
 ITEMS = "item_id bigint, text string"
 
@@ -67,6 +69,23 @@ def test_benchmark_in_several_passes_with_dense_overlaps(spark):
     assert sorted(map(tuple, rows)) == list(overlaps(texts, items, 4))
 
 
+def test_several_passes_store_no_text_and_agree_with_one(spark_without_broadcast, monkeypatch):
+    stored = []
+
+    def noting(frame):
+        stored.append(frame.schema.simpleString())
+        return materialize(frame)
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    items = [(at or None, " ".join(invented_words(at, 2 + at % 9, 5))) for at in range(20)]
+    texts = [(at % 7 or None, " ".join(invented_words(-at, 3 * at, 6))) for at in range(30)]
+    docs = documents(spark_without_broadcast, [*texts, *texts[-3:], (1, None)])
+    benchmark = documents(spark_without_broadcast, items, ITEMS)
+    several, one = (find_overlaps(docs, benchmark, 4, size).collect() for size in (250, 10**6))
+    assert Counter(map(str, several)) == Counter(map(str, one))
+    assert stored and not any("text" in schema for schema in stored)
+
+
 def test_spans_are_cut_and_mostly_covered_documents_go(spark):
     padding = "é " * 10
     texts = [(1, f"{padding}«, {QUESTION}?» {padding}"), (2, QUESTION), (3, None), (4, "Clean.")]

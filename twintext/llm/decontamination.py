@@ -1,11 +1,13 @@
 """Finding and removing benchmark text in training documents.
 
 The benchmark's words go into a generalised suffix automaton. Every document streams through it
-where it lies, so the corpus is never shuffled.
+where it lies, so the corpus is not shuffled as long as one automaton holds the benchmark.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from twintext.functions.arrays import Ragged, to_numpy
 from twintext.llm.columns import utf8, without_spans
+from twintext.llm.rows import ROW_KEY, attach, keyed, unpacked
 from twintext.llm.suffix_automaton import ROOT, UNKNOWN, SuffixAutomaton
 from twintext.llm.words import Words, offsets_of, text_udf, word_alphabet
 from twintext.operators.shards import shard_of
@@ -50,7 +53,8 @@ def find_overlaps(
 
     Null and empty texts have no words. Every row, repeated or without id, gets its own result. An
     item without id hits words but is not listed. A benchmark of over ``bytes_per_pass`` is split
-    into parts of about that size, with one automaton and one pass over the documents each.
+    into parts of about that size, with one automaton and one pass over the documents each. Only
+    the findings of a pass are stored, never the texts.
     """
     reported = ("n_words", "n_hit", "longest_match", "item_ids", "span_starts", "span_ends")
     rows, overlap = _scan(docs, items, window, bytes_per_pass)
@@ -88,21 +92,44 @@ def _scan(
     n_bytes = items.agg(F.sum(F.length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     n_passes = math.ceil(n_bytes / bytes_per_pass)
     overlap = "overlap".ljust(1 + max(map(len, docs.columns)), "_")
-    nothing_yet = F.struct(
+    part_no = shard_of(n_passes, "item_id", "text")
+    *earlier_parts, last_part = (items.where(part_no == number) for number in range(n_passes))
+    if not earlier_parts:
+        return docs.withColumn(overlap, _overlap("text", last_part, window, _no_overlap())), overlap
+    rows = keyed(docs, "text")
+    rows = attach(rows, _stored_overlaps(rows, earlier_parts, window))
+    found = _overlap("row.text", last_part, window, F.col("earlier"))
+    return unpacked(rows, **{overlap: found}), overlap
+
+
+def _stored_overlaps(rows: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """For each key, what all these parts of the benchmark find, as the struct ``earlier``."""
+    passes = (
+        rows.select(*ROW_KEY, _overlap("row.text", part, window, _no_overlap()).alias("found"))
+        for part in parts
+    )
+    findings = reduce(DataFrame.union, map(materialize, passes))
+    found = F.col("found")
+    earlier = F.struct(
+        F.array_max(found["longest_match"]).alias("longest_match"),
+        *(F.flatten(found[name]).alias(name) for name in ("item_ids", "first_words", "end_words")),
+    )
+    by_key = findings.groupBy(*ROW_KEY).agg(F.collect_set("found").alias("found"))
+    return materialize(by_key.select(*ROW_KEY, earlier.alias("earlier")))
+
+
+def _no_overlap() -> Column:
+    return F.struct(
         F.lit(0).alias("longest_match"),
         F.array().cast("array<string>").alias("item_ids"),
         *(F.array().cast("array<int>").alias(name) for name in ("first_words", "end_words")),
     )
-    rows, so_far = docs.withColumn(overlap, nothing_yet), F.col(overlap)
-    for number in range(n_passes):
-        part = items.where(shard_of(n_passes, "item_id", "text") == number)
-        match = text_udf(_Benchmark.of(part.toArrow(), window).match, _OVERLAP)
-        found = match(utf8("text"), so_far["first_words"], so_far["end_words"])
-        rows = (materialize(rows) if number else rows).withColumn(overlap, _merged(so_far, found))
-    return rows, overlap
 
 
-def _merged(earlier: Column, found: Column) -> Column:
+def _overlap(text: str, part: DataFrame, window: int, earlier: Column) -> Column:
+    """A text's ``_OVERLAP`` with one part of the benchmark, merged with what others found."""
+    match = text_udf(_Benchmark.of(part.toArrow(), window).match, _OVERLAP)
+    found = match(utf8(text), earlier["first_words"], earlier["end_words"])
     longest = F.greatest(earlier["longest_match"], found["longest_match"])
     item_ids = F.sort_array(F.array_union(earlier["item_ids"], found["item_ids"]))
     return found.withField("longest_match", longest).withField("item_ids", item_ids)
