@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents
-from twintext.llm.language_id import LanguageIdentifier, _Parser
+from twintext.llm.language_id import LanguageIdentifier, _Moves, _Parser
 from twintext.llm.queries import predicted_languages, read_input
 from twintext.llm.suffix_automaton import SuffixAutomaton
 
@@ -30,6 +30,18 @@ def test_phrase_counts_match_a_greedy_parse(sample, texts):
     assert counts.tolist() == [greedy_phrases(text, sample) for text in texts]
 
 
+def test_a_wide_alphabet_is_parsed_exactly_from_small_tables():
+    random = np.random.default_rng(0)
+    sample = random.integers(1, 250, 5000, np.uint8)
+    blocks = np.stack([sample[start : start + 60] for start in range(0, 4000, 50)])
+    blocks[:, ::7] = random.integers(1, 256, blocks[:, ::7].shape)
+    automaton = SuffixAutomaton.of([sample.tobytes()])
+    expected = [greedy_phrases(block.tobytes(), sample.tobytes()) for block in blocks]
+    assert _Parser(automaton).count_phrases(blocks.T).tolist() == expected
+    n_bytes = sum(table.nbytes for table in vars(_Moves.of(automaton)).values())
+    assert n_bytes < 100 * len(automaton.lengths)
+
+
 def test_held_out_accuracy_and_odd_rows(spark, corpus):
     rows = predicted_languages(spark, corpus.folder).collect()
     assert len(rows) == len(corpus.rows())

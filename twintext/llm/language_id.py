@@ -32,12 +32,57 @@ _OVERSAMPLING = 1.5
 _HASH_RANGE = 1 << 53
 _BLOCKS_AT_ONCE = 8192
 _PADDING = 0
+_COLUMNS_PER_CELL = 32
 # Besides its place in the sample, a phrase is charged for its length or for an unseen byte.
 _PHRASE_OVERHEAD_BITS = 8
 # Neighbouring bytes are far from independent, so the score weighs no more evidence than this.
 _EVIDENCE_BYTES = 8
 
 
+@dataclass(frozen=True)
+class _Moves:
+    """An automaton's edges as bitmaps. Most states have one edge, so a full table would be empty.
+
+    Every byte of the sample has a column, and a state is the place of its first of a few ``cells``.
+    A cell's low half marks which of its columns have an edge, and its high half counts the edges
+    of all cells before. Counting marks thus leads to an edge's place in ``targets``, from 1.
+    """
+
+    cells: np.ndarray
+    targets: np.ndarray
+    # By byte: its cell within a state, the shift that makes its mark the sign, and the state of a
+    # phrase that begins with it.
+    cell_nos: np.ndarray
+    shifts: np.ndarray
+    restarts: np.ndarray
+
+    @classmethod
+    def of(cls, automaton: SuffixAutomaton) -> Self:
+        order = np.lexsort((automaton.edges[:, 1], automaton.edges[:, 0]))
+        sources, symbols, targets = automaton.edges[order].T.astype(np.int64)
+        alphabet = np.unique(symbols)
+        # Unseen bytes share an extra column, and lead to an extra state. Neither has edges.
+        columns = np.full(256, len(alphabet))
+        columns[alphabet] = np.arange(len(alphabet))
+        cell_nos, bits = np.divmod(columns, _COLUMNS_PER_CELL)
+        width, stuck = cell_nos.max() + 1, len(automaton.lengths)
+
+        marks = np.zeros((stuck + 1) * width, np.int64)
+        np.add.at(marks, sources * width + cell_nos[symbols], 1 << bits[symbols])
+        cells = (offsets_of(np.bitwise_count(marks))[:-1] << _COLUMNS_PER_CELL) | marks
+        restarts = np.full(256, stuck)
+        restarts[symbols[sources == ROOT]] = targets[sources == ROOT]
+        return cls(cells, np.append(stuck, targets) * width, cell_nos, 63 - bits, restarts * width)
+
+    def advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more byte each, and where it continued the phrase."""
+        cells = self.cells.take(states + self.cell_nos.take(symbols))
+        marks = cells << self.shifts.take(symbols)
+        edges = (cells >> _COLUMNS_PER_CELL) + np.bitwise_count(marks.view(np.uint64))
+        continued = marks < 0
+        return np.where(continued, self.targets.take(edges), self.restarts.take(symbols)), continued
+
+
 @dataclass(frozen=True)
 class _Parser:
     """Counts the phrases into which one language's sample cuts blocks of text."""
@@ -51,32 +96,16 @@ class _Parser:
 
     def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of padded bytes."""
-        columns, table = self._table
-        state = np.full(blocks.shape[1], table[columns[_PADDING]])
-        phrases = np.zeros(blocks.shape[1], np.int16)
+        state = np.full(blocks.shape[1], self._moves.restarts[_PADDING])
+        phrases = np.count_nonzero(blocks != _PADDING, axis=0).astype(np.int16)
         for symbols in blocks:
-            state = table.take(state + columns.take(symbols))
-            phrases += state < 0
+            state, continued = self._moves.advance(state, symbols.astype(np.intp))
+            phrases -= continued
         return phrases
 
     @cached_property
-    def _table(self) -> tuple[np.ndarray, np.ndarray]:
-        """The column of every byte, and a flat table from state plus column to the next state.
-
-        Where the automaton has no edge, a phrase begins. Such an entry counts from the table's
-        end, so it shows by its sign. An extra state without edges follows unseen bytes.
-        """
-        sources, symbols, targets = self.automaton.edges.T
-        alphabet = np.union1d(symbols, [_PADDING])
-        width, stuck = len(alphabet) + 1, len(self.automaton.lengths)
-        columns = np.full(256, len(alphabet), np.int32)
-        columns[alphabet] = np.arange(len(alphabet))
-        restarts = np.full(width, stuck, np.int32)
-        restarts[columns[symbols[sources == ROOT]]] = targets[sources == ROOT]
-        table = np.tile((restarts - stuck - 1) * width, (stuck + 1, 1))
-        table[sources, columns[symbols]] = targets * width
-        table[:, columns[_PADDING]] = stuck * width
-        return columns, table.ravel()
+    def _moves(self) -> _Moves:
+        return _Moves.of(self.automaton)
 
 
 @dataclass(frozen=True)
