@@ -1,6 +1,7 @@
 import math
 import textwrap
 from collections import Counter
+from importlib import resources
 
 import pytest
 
@@ -16,6 +17,15 @@ def comment(text, mark):
     return textwrap.indent(textwrap.fill(text, 70), f"{mark} ") + "\nrun(everything)\n"
 
 
+def published(name):
+    return (resources.files("twintext.llm") / f"license_texts/{name}.txt").read_text("utf-8")
+
+
+def licenses_of(spark, texts):
+    scanned = scan_licenses(local_frame(spark, texts.items(), FILES))
+    return {row.path: row.license for row in scanned.collect()}
+
+
 # A made-up source tree: path, text, and the licence and licence file that apply.
 HOLDER = "Copyright (c) 2031 Example Widgets.\nAll rights reserved.\n"
 TREE = [
@@ -55,6 +65,27 @@ def test_own_notices_and_nearest_licence_files(spark):
     assert bag(scanned.select(*columns)) == expected
 
 
+def test_whole_licence_files_are_recognised_and_handed_down(spark):
+    names = "GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 CC0-1.0 Apache-2.0 MPL-2.0 CC-BY-SA-4.0"
+    texts = {"LGPL-3.0/both/COPYING": published("GPL-3.0") + published("LGPL-3.0")}
+    for name in names.split():
+        terms = published(name).partition("END OF TERMS AND CONDITIONS")[0]
+        texts[f"{name}/COPYING"] = published(name)
+        texts[f"{name}/src/main.c"] = "int main;"
+        texts[f"{name}/edited/LICENSE"] = HOLDER + textwrap.fill(terms, 60)
+    assert licenses_of(spark, texts) == {path: path.partition("/")[0] for path in texts}
+
+
+def test_single_lines_decide_only_a_licence_file_that_is_a_short_notice(spark):
+    # These terms and names are made up for the test.
+    terms = "".join(f"The licensee pays {number} shells a moon.\n" for number in range(40))
+    texts = {
+        "long/LICENSE": f"{HOLDER}\n{terms}This is not the\nGNU General Public License, version 3.",
+        "short/LICENSE": "Released under the MIT License.\n\n" + "Thanks to Kim Example.\n" * 99,
+    }
+    assert licenses_of(spark, texts) == {"long/LICENSE": "NOASSERTION", "short/LICENSE": "MIT"}
+
+
 def test_cosine_by_hand_and_a_licence_at_the_root(spark_without_broadcast):
     spark = spark_without_broadcast
     templates = local_frame(spark, [("X", "a b"), ("Y", "a")], "license string, text string")

@@ -1,5 +1,8 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twintext.runtime import local_frame
@@ -109,9 +112,128 @@ TEXTS = {
     PROPRIETARY: "All rights reserved.",
 }
 
+# What follows those clauses in the whole texts of the short licences.
+_BSD_ENDING = (
+    "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+    "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_MIT_ENDING = (
+    "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+    "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS {}BE LIABLE FOR ANY CLAIM, DAMAGES "
+    "OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF "
+    "OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_ENDINGS = {
+    "BSD-2-Clause": _BSD_ENDING,
+    "BSD-3-Clause": _BSD_ENDING,
+    "ISC": (
+        "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+        "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+        "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING "
+        "OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    ),
+    "MIT": _MIT_ENDING.format("OR COPYRIGHT HOLDERS "),
+    "Unlicense": (
+        "In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain. We make "
+        "this dedication for the benefit of the public at large and to the detriment of our heirs "
+        "and successors. We intend this dedication to be an overt act of relinquishment in "
+        "perpetuity of all present and future rights to this software under copyright law. THE "
+        'SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+        + _MIT_ENDING.format("")
+    ),
+}
+
+# Three licences are mostly another one's text. These are the patterns to replace in that text.
+_GPL_TO_AGPL = {
+    "29 June 2007": "19 November 2007",
+    "a free, copyleft license for software and other kinds of works": (
+        r"\g<0>, specifically designed to ensure cooperation with the community in the case of "
+        "network server software"
+    ),
+    "To protect your rights, we need.*?(?=Developers that use)": "",
+    "For the developers' and authors' protection.*?(?=The precise terms)": (
+        "The GNU General Public License is designed specifically to ensure that, in such cases, "
+        "the modified source code becomes available to the community. It requires the operator of "
+        "a network server to provide the source code of the modified version running there to the "
+        "users of that server. Therefore, public use of a modified version, on a publicly "
+        "accessible server, gives the public access to the source code of the modified version. "
+    ),
+    "Use with the GNU Affero General Public License": (
+        "Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any "
+        "other provision of this License, if you modify the Program, your modified version must "
+        "prominently offer all users interacting with it remotely through a computer network (if "
+        "your version supports such interaction) an opportunity to receive the Corresponding "
+        "Source of your version by providing access to the Corresponding Source from a network "
+        "server at no charge, through some standard or customary means of facilitating copying of "
+        "software"
+    ),
+    "but the special requirements of.*?the combination as such": "",
+    "GNU General Public": "GNU Affero General Public",
+    "If the program does terminal interaction.*?(?=You should also get)": "",
+    "does not permit incorporating your program.*": "",
+}
+_BY_SA_TO_BY = {
+    "Attribution-ShareAlike": "Attribution",
+    "BY-SA Compatible License means.*?this Public License": "",
+    "License Elements means.*?Attribution and ShareAlike": "",
+    "Additional offer from the Licensor.*?You apply": "",
+    r"ShareAlike\. ?In addition to the conditions.*?(?=Section 4)": (
+        "If You Share Adapted Material You produce, the Adapter's License You apply must not "
+        "prevent recipients of the Adapted Material from complying with this Public License. "
+    ),
+}
+_BY_TO_BY_NC = {
+    r"Attribution 4\.0": "Attribution-NonCommercial 4.0",
+    "Share means to provide": (
+        "NonCommercial means not primarily intended for or directed towards commercial advantage "
+        "or monetary compensation. For purposes of this Public License, the exchange of the "
+        "Licensed Material for other material subject to Copyright and Similar Rights by digital "
+        "file-sharing or similar means is NonCommercial provided there is no payment of monetary "
+        r"compensation in connection with the exchange. \g<0>"
+    ),
+    "in whole or in part|and Share Adapted Material|the contents of the database(?=;)": (
+        r"\g<0> for NonCommercial purposes only"
+    ),
+    "any right to collect such royalties": (
+        r"\g<0>, including when the Licensed Material is used other than for NonCommercial purposes"
+    ),
+}
+
+
+def whole_texts() -> dict[str, str]:
+    """The wording of each licence's own file. It serves for matching, not as a legal text.
+
+    Older versions are included because they would otherwise pass for their successors.
+    """
+    texts = {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in (files(__package__) / "license_texts").iterdir()
+    }
+    texts["AGPL-3.0"] = _reworded(texts["GPL-3.0"], _GPL_TO_AGPL)
+    texts["CC-BY-4.0"] = _reworded(texts["CC-BY-SA-4.0"], _BY_SA_TO_BY)
+    texts["CC-BY-NC-4.0"] = _reworded(texts["CC-BY-4.0"], _BY_TO_BY_NC)
+    return texts | {name: f"{TEXTS[name]} {ending}" for name, ending in _ENDINGS.items()}
+
+
+def _reworded(text: str, replacements: dict[str, str]) -> str:
+    text = " ".join(text.split())
+    for pattern, replacement in replacements.items():
+        text, n_replaced = re.subn(pattern, replacement, text)
+        if not n_replaced:
+            raise ValueError(f"the licence text lacks {pattern!r}")
+    return text
+
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``. Add the full texts of long licences to recognise those."""
+    """Rows of ``license`` and ``text``: whole texts, headers, one-line notices and SPDX tags."""
+    whole = whole_texts()
+    # LGPL-3.0 only adds permissions to GPL-3.0, so one file often holds both.
+    texts = [*whole.items(), ("LGPL-3.0", whole["LGPL-3.0"] + whole["GPL-3.0"]), *TEXTS.items()]
     notices = [
         (license_id, notice.format(name))
         for license_id, names in _NAMES.items()
@@ -119,4 +241,4 @@ def common_templates(spark: SparkSession) -> DataFrame:
         for notice in _NOTICES
     ]
     tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES]
-    return local_frame(spark, [*TEXTS.items(), *notices, *tags], "license string, text string")
+    return local_frame(spark, [*texts, *notices, *tags], "license string, text string")

@@ -20,6 +20,8 @@ _LICENSE_FILE = (
 _HEADER_COMMENT = r'(?s)\A\s*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:(?:#|//|--|;|%)[^\n]*+\s*+)++)'
 # A line with one of these, anywhere in a file, may be a notice.
 _CUES = ("licen", "rights reserved", "public domain", "released under", "distributed under")
+# A licence file with more characters about licensing is a licence text, not a short notice.
+_NOTICE_LENGTH = 500
 _WORD_OR_VERSION = r"\p{L}+|\d+(?:\.\d+)?"
 
 
@@ -33,7 +35,7 @@ def scan_licenses(
     ``text``) by the cosine of TF-IDF vectors of words and word pairs. Of those that reach
     ``min_cosine``, the one that matches the most wording decides. Any other file inherits from the
     nearest directory, its own or one above, that has a licence file. Ties go to the first licence
-    by name.
+    by name. Single lines decide a licence file only if it is a short notice.
 
     Adds, or replaces, ``license``, ``cosine``, the deciding ``license_path``, and ``inherited``.
     They are null if no licence applies. A licence file that matches nothing is ``NOASSERTION`` and
@@ -82,7 +84,10 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
     header = F.regexp_extract(text, _HEADER_COMMENT, 0)
     blocks = F.array_prepend(F.split(text, "\n"), F.when(is_license_file, text).otherwise(header))
-    return F.filter(blocks, lambda block, place: (block != "") & ((place == 0) | has_cue(block)))
+    found = F.filter(blocks, lambda block, place: (block != "") & ((place == 0) | has_cue(block)))
+    # A licence text names other licences in passing, so none of its lines may decide.
+    is_long = F.length(F.array_join(found, "")) - F.length(text) > _NOTICE_LENGTH
+    return F.when(is_license_file & is_long, F.array(text)).otherwise(found)
 
 
 def _term_weights(texts: DataFrame, *key: str) -> DataFrame:
