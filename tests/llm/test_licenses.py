@@ -1,4 +1,5 @@
 import math
+import re
 import textwrap
 from collections import Counter
 from importlib import resources
@@ -86,6 +87,36 @@ def test_single_lines_decide_only_a_licence_file_that_is_a_short_notice(spark):
     assert licenses_of(spark, texts) == {"long/LICENSE": "NOASSERTION", "short/LICENSE": "MIT"}
 
 
+def test_a_wrapped_header_is_found_anywhere_in_a_file(spark):
+    code = "".join(f"step_{number} = advance({number})\n" for number in range(80))
+    texts = {}
+    for name in ("MIT", "ISC", "GPL-2.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"):
+        clauses = re.split(r"(?<=\.) (?=[A-Z])", TEXTS[name])
+        header = HOLDER + "\n\n".join(textwrap.fill(clause, 60) for clause in clauses) + "\n"
+        hashed = textwrap.indent(header, "# ")
+        texts[f"{name}/a.php"] = f"<?php\n/*\n{textwrap.indent(header, ' * ')} */\n{code}"
+        texts[f"{name}/a.js"] = f"#!/usr/bin/env node\n/* {header} */\n{code}"
+        texts[f"{name}/a.c"] = f"/* Widgets */\n{code}/* {header} */{code}".replace("\n", "\r\n")
+        texts[f"{name}/a.sh"] = f"ls /*\n{code}{hashed}{code}"
+        texts[f"{name}/a.md"] = "Widgets spin. " * 99 + header + "They also hum. " * 99
+    texts["LGPL-3.0/docs/terms.txt"] = published("LGPL-3.0")
+    assert licenses_of(spark, texts) == {path: path.partition("/")[0] for path in texts}
+
+
+def test_a_notice_may_share_its_line(spark):
+    prose = "Our widgets spin quickly on rainy days and hum a quiet tune when nobody is watching. "
+    reserved = f"{prose}All rights reserved. "
+    cases = {
+        "LICENSE": (TEXTS["ISC"], "ISC"),
+        "open": (f"{prose}Released under the MIT License. {prose}", "MIT"),
+        "closed": (reserved + prose, PROPRIETARY),
+        "granted": (f"{reserved}Licensed under GPL v2.", "GPL-2.0"),
+        "referred": (f"{reserved}See the LICENSE file.", "ISC"),
+    }
+    found = licenses_of(spark, {path: text for path, (text, _) in cases.items()})
+    assert found == {path: name for path, (_, name) in cases.items()}
+
+
 def test_cosine_by_hand_and_a_licence_at_the_root(spark_without_broadcast):
     spark = spark_without_broadcast
     templates = local_frame(spark, [("X", "a b"), ("Y", "a")], "license string, text string")

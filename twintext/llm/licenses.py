@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twintext.functions.text import word_terms
 from twintext.llm.columns import bind
-from twintext.llm.license_templates import common_templates
+from twintext.llm.license_templates import PROPRIETARY, common_templates
 from twintext.llm.rows import unpacked
 from twintext.operators.joins import lookup
 from twintext.runtime import materialize
@@ -18,10 +18,34 @@ _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.][\w-]*\d[\w.-]*|-\w+)?(\.(txt|md|rst))?\z"
 )
 _HEADER_COMMENT = r'(?s)\A\s*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:(?:#|//|--|;|%)[^\n]*+\s*+)++)'
-# A line with one of these, anywhere in a file, may be a notice.
-_CUES = ("licen", "rights reserved", "public domain", "released under", "distributed under")
-# A licence file with more characters about licensing is a licence text, not a short notice.
+# Each kind is sought by itself, since one language's comment mark is plain code in another.
+_COMMENTS = (
+    r"(?s)/\*.*?(?:\*/|\z)",
+    r"(?s)<!--.*?(?:-->|\z)",
+    r"(?s)(\"{3}|'{3}).*?(?:\1|\z)",
+    r"(?s)\(\*\s.*?(?:\*\)|\z)|\{-\s.*?(?:-\}|\z)",
+    r"(?m)(?:^[ \t]*+(?:[#;%!']|//|--|(?i:rem|dnl)\b)[^\n]*+\n?)++",
+)
+_PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
+# The full stop in "v. 2.0" ends no sentence.
+_SENTENCE_BREAK = rf"[.!?](?<!\b[vV]\.)\s++|[。！？]|{_PARAGRAPH_BREAK}"
+# Nearly every sentence of a licence's terms has one of these.
+_TERMS_CUES = (
+    "licen",
+    "permission",
+    "distribut",
+    "warrant",
+    "liable",
+    "public domain",
+    "released under",
+)
+# A passage with one of these, anywhere in a file, may be a notice.
+_CUES = (*_TERMS_CUES, "copyright", "rights reserved")
+_POINTER = r"\b(?:LICEN[CS]E|COPYING)(?:\.\w+)?\W++file|\b(?i:see|file)\W++(?:LICEN[CS]E|COPYING)\b"
+# A licence file with more characters of terms is a licence text, not a short notice.
 _NOTICE_LENGTH = 500
+# Every one-line notice is shorter than this, and every standard header longer.
+_LINE_LENGTH = 160
 _WORD_OR_VERSION = r"\p{L}+|\d+(?:\.\d+)?"
 
 
@@ -30,12 +54,14 @@ def scan_licenses(
 ) -> DataFrame:
     """For files with a ``path`` and a ``text``, their other columns and the licence of each.
 
-    A file's *passages* are its header comment and all lines that mention licensing, or the whole
-    text if it is named like a licence file. They are compared to the ``templates`` (``license``,
-    ``text``) by the cosine of TF-IDF vectors of words and word pairs. Of those that reach
-    ``min_cosine``, the one that matches the most wording decides. Any other file inherits from the
-    nearest directory, its own or one above, that has a licence file. Ties go to the first licence
-    by name. Single lines decide a licence file only if it is a short notice.
+    A file's *passages* are its header comment, its whole text if it is named like a licence file,
+    and every comment, paragraph, line, sentence and run of sentences that mentions licensing.
+    Single lines count in a licence file only if it is a short notice. Passages are compared to the
+    ``templates`` (``license``, ``text``) by the cosine of TF-IDF vectors of words and word pairs.
+    Of those that reach ``min_cosine``, the one that matches the most wording decides; a mere "All
+    rights reserved" yields to any licence, and to a pointer to a licence file. Any other file
+    inherits from the nearest directory, its own or one above, that has a licence file. Ties go to
+    the first licence by name.
 
     Adds, or replaces, ``license``, ``cosine``, the deciding ``license_path``, and ``inherited``.
     They are null if no licence applies. A licence file that matches nothing is ``NOASSERTION`` and
@@ -44,18 +70,26 @@ def scan_licenses(
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    text = F.coalesce("text", F.lit(""))
     listed = files.select(
         F.struct("*").dropFields("text").alias("row"),
         is_license_file.alias("is_license_file"),
         _directory(F.col("path")).alias("directory"),
-        _passages(F.coalesce("text", F.lit("")), is_license_file).alias("passages"),
+        F.when(is_license_file, F.array(text)).otherwise(_source_passages(text)).alias("passages"),
     )
-    notice_id = F.when(F.size("passages") > 0, F.md5(F.to_json("passages")))
+    notice = F.to_json(F.struct("is_license_file", "passages"))
+    notice_id = F.when(F.size("passages") > 0, F.md5(notice))
     listed = materialize(listed.withColumn("notice_id", notice_id))
 
-    # Most notices are copies, so each distinct one is classified once.
-    notices = listed.select("notice_id", F.posexplode("passages").alias("passage_no", "text"))
-    verdicts = materialize(_classify(notices.distinct(), templates, min_cosine))
+    # Most notices are copies, so each distinct one is classified once. For the same reason,
+    # licence files are taken apart only now.
+    notices = listed.select("notice_id", "is_license_file", "passages").dropna().distinct()
+    parts = F.when(F.col("is_license_file"), _license_file_passages(F.col("passages")[0]))
+    numbered = F.posexplode(parts.otherwise(F.col("passages"))).alias("passage_no", "text")
+    has_pointer = F.exists("passages", lambda passage: passage.rlike(_POINTER))
+    notices = notices.withColumn("has_pointer", has_pointer)
+    passages = notices.select("notice_id", "has_pointer", numbered)
+    verdicts = materialize(_classify(passages, templates, min_cosine))
     license_id = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     own = F.struct(license_id.alias("license"), "cosine", F.col("row.path").alias("license_path"))
     scanned = lookup(listed.drop("passages"), verdicts, ["notice_id"], "left").select(
@@ -78,16 +112,47 @@ def _directory(path: Column) -> Column:
     return F.regexp_extract(tidy, r"(?s)\A.*/", 0)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    def has_cue(value: Column) -> Column:
-        return bind(F.lower(value), lambda low: F.exists(F.lit(list(_CUES)), low.contains))
+def _has_cue(text: Column, cues: tuple[str, ...] = _CUES) -> Column:
+    return bind(F.lower(text), lambda low: F.exists(F.lit(list(cues)), low.contains))
+
+
+def _with_cue(passages: Column, cues: tuple[str, ...] = _CUES) -> Column:
+    return F.filter(passages, lambda passage: _has_cue(passage, cues))
+
+
+def _passages(text: Column) -> Column:
+    """Every part of a text that may be a notice, at each size at which notices come."""
+    sentences = F.split(text, _SENTENCE_BREAK)
+    # Runs of terms hold a licence together across its paragraphs and its clauses' numbers.
+    terms_or_gaps = F.transform(
+        F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}{2}")),
+        lambda sentence: F.when(_has_cue(sentence, _TERMS_CUES), sentence).otherwise("\n\n"),
+    )
+    lines = _with_cue(F.split(text, "\n"))
+    parts = F.concat(
+        *(F.regexp_extract_all(text, F.lit(comment), 0) for comment in _COMMENTS),
+        F.split(text, _PARAGRAPH_BREAK),
+        F.split(F.array_join(terms_or_gaps, " "), "\n\n"),
+        F.array(F.array_join(_with_cue(sentences), " ")),
+        sentences,
+        lines,
+        F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_BREAK))),
+    )
+    return _with_cue(parts)
+
 
-    header = F.regexp_extract(text, _HEADER_COMMENT, 0)
-    blocks = F.array_prepend(F.split(text, "\n"), F.when(is_license_file, text).otherwise(header))
-    found = F.filter(blocks, lambda block, place: (block != "") & ((place == 0) | has_cue(block)))
-    # A licence text names other licences in passing, so none of its lines may decide.
-    is_long = F.length(F.array_join(found, "")) - F.length(text) > _NOTICE_LENGTH
-    return F.when(is_license_file & is_long, F.array(text)).otherwise(found)
+def _source_passages(text: Column) -> Column:
+    header = F.array_remove(F.array(F.regexp_extract(text, _HEADER_COMMENT, 0)), "")
+    found = F.array_distinct(F.concat(header, _passages(text)))
+    return F.when(_has_cue(text), found).otherwise(header)
+
+
+def _license_file_passages(text: Column) -> Column:
+    """A licence text names other licences in passing, so its single lines are left out."""
+    terms = F.array_join(_with_cue(F.split(text, _SENTENCE_BREAK), _TERMS_CUES), " ")
+    shortest = F.when(F.length(terms) > _NOTICE_LENGTH, _LINE_LENGTH).otherwise(0)
+    parts = bind(shortest, lambda n: F.filter(_passages(text), lambda part: F.length(part) > n))
+    return F.array_distinct(F.array_prepend(parts, text))
 
 
 def _term_weights(texts: DataFrame, *key: str) -> DataFrame:
@@ -115,23 +180,27 @@ def _classify(notices: DataFrame, templates: DataFrame, min_cosine: float) -> Da
         unit_weight = (F.col("weight") / norm).alias("weight")
         return weighted.select(*key, "term", unit_weight, F.round(norm, 9).alias("norm"))
 
-    def best_by(figure: Column) -> Column:
-        return F.min(F.struct(-figure, "license", "cosine", "norm")).alias("best")
-
-    passage = ["notice_id", "passage_no"]
+    passage = ["notice_id", "passage_no", "has_pointer"]
     postings = vectors(template_terms, "license", "template").withColumnRenamed("weight", "wanted")
-    entries = vectors(_term_weights(notices, *passage), *passage).drop("norm")
+    entries = vectors(_term_weights(notices, *passage), *passage)
     cosine = F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("cosine")
+    # Unlike the cosine, this does not fall as other text is added, so a notice outranks its parts.
+    matched = F.round(F.max(F.col("cosine") * F.col("norm")), 6).alias("matched")
+    only_reserves = F.col("license") == PROPRIETARY
+    rank = F.struct(only_reserves, -F.col("matched"), "license", "cosine")
     return (
-        lookup(entries, materialize(postings), ["term"])
+        lookup(entries, materialize(postings.drop("norm")), ["term"])
         .groupBy(*passage, "license", "template", "norm")
         .agg(cosine)
         .where(F.col("cosine") >= min_cosine)
         .groupBy(*passage)
-        .agg(best_by(F.col("cosine")))
-        .select("notice_id", "best.*")
+        .agg(F.min(F.struct(-F.col("cosine"), "license", "cosine", "norm")).alias("best"))
+        .select("notice_id", "has_pointer", "best.*")
+        .where(~(only_reserves & F.col("has_pointer")))
+        .groupBy("notice_id", "license")
+        .agg(matched, F.max("cosine").alias("cosine"))
         .groupBy("notice_id")
-        .agg(best_by(F.col("cosine") * F.col("norm")))
+        .agg(F.min(rank).alias("best"))
         .select("notice_id", "best.license", "best.cosine")
     )
 
