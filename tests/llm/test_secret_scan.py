@@ -52,6 +52,24 @@ def test_the_span_of_an_assignment_is_its_value_in_code_points(spark):
     assert find_secrets(docs).select("kind", "start", "end").collect() == [("assign", 28, 39)]
 
 
+def test_spans_cover_whole_keys_and_long_url_passwords(spark):
+    # These keys and passwords are made up for the test.
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    body = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0F\n\n" + ("Zm9v" * 16 + "\n") * 3000
+    whole, cut_off = f"{begin}{body}Zg==\n{end}", f"{begin}{body}Zg=="
+    escaped, password = whole.replace("\n", r"\n"), "p" * 300
+    cases = [
+        (f"😀 {whole} and {whole}.", [whole, whole]),
+        (f"{cut_off}\nand then {whole}", [cut_off, whole]),
+        (f'"{escaped}"', [escaped]),
+        (f"db://{'u' * 300}:word@host db://me:{password}@host", ["word", password]),
+    ]
+    docs = documents(spark, [(at, text) for at, (text, _) in enumerate(cases)])
+    rows = find_secrets(docs).orderBy("start").collect()
+    for at, (text, secrets) in enumerate(cases):
+        assert [text[row.start : row.end] for row in rows if row.doc_id == at] == secrets
+
+
 def test_only_rules_without_trigrams_bypass_the_index(spark):
     docs = documents(spark, [(1, "abc 123")])
     rules = [Rule("word", "abc"), Rule("number", r"\d+")]

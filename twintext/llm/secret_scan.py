@@ -13,6 +13,14 @@ from twintext.runtime import local_frame, materialize
 
 _BLOCK_BYTES = 4096
 
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+# A key without its END line reaches as far as its headers and its base64 do.
+_CUT_OFF_KEY = (
+    r"(?:(?:\s|\\[nr])++(?:(?:Proc-Type|DEK-Info): [\w,-]++"
+    r"""|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?![^\r\n\\"'])))*+"""
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -42,13 +50,13 @@ BASE_RULES = (
 )
 # The published formats of well-known credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:([^\s/:@]{3,128})(?=@)", group=1),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/:@]{3,}+)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
