@@ -121,11 +121,21 @@ def test_all_models_score_and_blend_every_test_pair(answer, tables):
 def test_the_search_starts_at_the_defaults_and_reports_every_change(answer):
     for row in answer.to_pylist():
         changes = json.loads(row["changes"])
-        assert len(changes.pop("training", {})) + len(changes) == row["candidate"] - 1
-        assert changes.get("pad_front", False) == (row["model"] == "lstm" and row["candidate"] > 2)
+        is_front_padded = changes.pop("pad_front", False)
+        assert is_front_padded == (row["model"] == "lstm" and row["candidate"] > 1)
+        n_steps = int(row["candidate"] > 1 + is_front_padded)
+        assert len(changes.pop("training", {})) + len(changes) == n_steps
     assert sorted(answer.filter(answer["best"])["model"].to_pylist()) == ["bert", "lstm"]
 
 
+def test_each_step_of_the_search_is_tried_alone():
+    lstm, bert = training.LSTM_CANDIDATES, training.BERT_CANDIDATES
+    assert lstm[:2] == [{}, {"pad_front": True}]
+    assert all(candidate["pad_front"] for candidate in lstm[2:])
+    for candidate in lstm[2:] + bert[1:]:
+        assert len({*candidate, *candidate["training"]} - {"pad_front", "training"}) == 1
+
+
 @runs(training.cv_resume_after_stop)
 def test_a_resumed_run_says_which_start_trained_each_fold(answer, tables):
     assert_cross_validated(answer, tables)

@@ -41,13 +41,13 @@ EMBEDDING_WIDTH = 64
 # Changes to the default settings that neural_settings_search tries.
 LSTM_CANDIDATES = one_at_a_time(
     {"training": {"epochs": 2}},
-    {"pad_front": True},
     {"num_layers": 1},
     {"training": {"learning_rate": 5e-3}},
     {"hidden_dim": 32},
     {"embedding_dim": 32},
     {"max_len": 32},
     {"training": {"batch_size": 64}},
+    start={"pad_front": True},
 )
 BERT_CANDIDATES = one_at_a_time(
     {"training": {"learning_rate": 5e-4}},
