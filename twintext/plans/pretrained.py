@@ -1,12 +1,15 @@
 """Importing a pretrained BERT model from a local folder into the tables that fine-tuning reads.
 
 The folder holds ``vocab.txt``, ``config.json`` and ``model.safetensors``, as such models are
-published. Only the submitting machine sees it, so the tensors are uploaded from there in batches.
+published. Only the submitting machine sees it, so it copies the tensors' bytes to shared storage,
+where tasks decode them.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from twintext.functions.arrays import from_matrix
 from twintext.neural.transformer import TransformerNetwork
 from twintext.plans.results import Results
-from twintext.runtime import local_frame
+from twintext.runtime import local_frame, scratch_folder
 from twintext.sources.tables import SCHEMAS, read_table
 
 # The customary names of BERT's tensors, by their names here.
@@ -39,7 +42,7 @@ PUBLISHED_NAMES = {
     "pooler": "pooler.dense",
 }
 _FLOAT_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
-_VALUES_PER_UPLOAD = 8_000_000
+_VALUES_PER_RANGE = 8_000_000
 
 
 def published_name(tensor: str) -> str:
@@ -87,19 +90,17 @@ def import_encoder(model_dir: str, results: Results) -> ImportedEncoder:
         "token_type": (config.get("type_vocab_size", 2), network.width),
         **network.encoder_shapes(),
     }
-    saved = _map_tensors(source / "model.safetensors")
+    saved = _read_header(source / "model.safetensors")
     tensors = {name: saved.get(published_name(name)) for name in shapes}
     for name, tensor in tensors.items():
         if tensor is None or tensor.shape != shapes[name]:
             found = "is missing" if tensor is None else f"has {tensor.shape}"
             raise ValueError(f"{published_name(name)} needs the shape {shapes[name]}, but {found}")
-    tensors["position"] = np.float32(tensors["position"]) + np.float32(tensors.pop("token_type")[0])
+    rows = _read_rows(spark, source / "model.safetensors", tensors)
 
     output = results.output("encoder")
     with output.publish() as folder:
-        for batch in _batches(tensors):
-            rows = spark.createDataFrame(batch, SCHEMAS["encoder_weights"])
-            rows.write.parquet(f"{folder}/encoder_weights.parquet", mode="append")
+        rows.write.parquet(f"{folder}/encoder_weights.parquet")
         numbered = ((piece, number) for number, piece in enumerate(pieces))
         vocabulary = local_frame(spark, numbered, SCHEMAS["subword_vocab"])
         vocabulary.write.parquet(f"{folder}/subword_vocab.parquet")
@@ -132,33 +133,81 @@ def _network(config: dict, n_pieces: int) -> TransformerNetwork:
     )
 
 
-def _map_tensors(path: Path) -> dict[str, np.ndarray]:
-    """The float tensors of a safetensors file, as views that are read only when used."""
-    content = np.memmap(path, np.uint8, "r")
-    data_start = 8 + int.from_bytes(content[:8].tobytes(), "little")
+@dataclass(frozen=True)
+class _SavedTensor:
+    """A tensor's type and shape, and the offset in the file at which it starts."""
+
+    dtype: np.dtype
+    shape: tuple[int, ...]
+    start: int
+
+    def byte_range(self, first_row: int, n_rows: int) -> tuple[int, int]:
+        row_bytes = self.shape[-1] * self.dtype.itemsize
+        return self.start + first_row * row_bytes, n_rows * row_bytes
+
+    def decode(self, content: bytes) -> np.ndarray:
+        return np.frombuffer(content, self.dtype).reshape(-1, self.shape[-1]).astype(np.float32)
+
+
+def _read_header(path: Path) -> dict[str, _SavedTensor]:
+    """The float tensors that a safetensors file lists."""
+    with path.open("rb") as file:
+        header = json.loads(file.read(int.from_bytes(file.read(8), "little")))
+        data_start = file.tell()
     tensors = {}
-    for name, entry in json.loads(content[8:data_start].tobytes()).items():
+    for name, entry in header.items():
         if entry.get("dtype") in _FLOAT_TYPES:
-            values = content[data_start:][slice(*entry["data_offsets"])]
+            dtype, shape = np.dtype(_FLOAT_TYPES[entry["dtype"]]), tuple(entry["shape"])
+            start, end = (data_start + offset for offset in entry["data_offsets"])
+            if end > path.stat().st_size or end - start != math.prod(shape) * dtype.itemsize:
+                raise ValueError(f"the bytes of {name} do not fill the shape {shape}")
             # Older models call the weights and biases of their norms gamma and beta.
             modern = name.replace(".gamma", ".weight").replace(".beta", ".bias")
-            plain = modern.removeprefix("bert.")
-            tensors[plain] = values.view(_FLOAT_TYPES[entry["dtype"]]).reshape(entry["shape"])
+            tensors[modern.removeprefix("bert.")] = _SavedTensor(dtype, shape, start)
     return tensors
 
 
-def _batches(tensors: dict[str, np.ndarray]) -> Iterator[pa.Table]:
-    parts, n_values = [], 0
-    for name, tensor in tensors.items():
-        matrix = np.atleast_2d(tensor)
-        numbers = np.arange(len(matrix), dtype=np.int32)
-        for rows in np.array_split(numbers, 1 + matrix.size // _VALUES_PER_UPLOAD):
-            weights = from_matrix(np.array(matrix[rows], np.float32))
-            columns = {"tensor": pa.repeat(name, len(rows)), "row_no": rows, "weights": weights}
-            parts.append(pa.table(columns))
-            n_values += len(weights.values)
-            if n_values >= _VALUES_PER_UPLOAD:
-                yield pa.concat_tables(parts).combine_chunks()
-                parts, n_values = [], 0
-    if parts:
-        yield pa.concat_tables(parts).combine_chunks()
+def _read_rows(spark: SparkSession, path: Path, tensors: dict[str, _SavedTensor]) -> DataFrame:
+    """The rows of ``encoder_weights``. The first token type travels in front of the positions."""
+    token_type = tensors["token_type"].byte_range(0, 1)
+    ranges = {}
+    for name in tensors.keys() - {"token_type"}:
+        shape = tensors[name].shape
+        n_rows, step = math.prod(shape[:-1]), max(1, _VALUES_PER_RANGE // shape[-1])
+        for first in range(0, n_rows, step):
+            own = tensors[name].byte_range(first, min(step, n_rows - first))
+            ranges[f"{name}-{first}"] = [token_type, own] if name == "position" else [own]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            (name, first), content = part["file_name"].split("-"), part["content"]
+            if name == "position":
+                added = tensors["token_type"].decode(content[: token_type[1]])
+                matrix = tensors[name].decode(content[token_type[1] :]) + added
+            else:
+                matrix = tensors[name].decode(content)
+            numbers = int(first) + np.arange(len(matrix), dtype=np.int32)
+            columns = [pa.repeat(name, len(matrix)), numbers, from_matrix(matrix)]
+            yield pa.record_batch(columns, names=["tensor", "row_no", "weights"])
+
+    parts = spark.read.format("binaryFile").load(_share_ranges(spark, path, ranges))
+    named = parts.select("_metadata.file_name", "content")
+    return named.mapInArrow(decode, SCHEMAS["encoder_weights"])
+
+
+def _share_ranges(spark: SparkSession, path: Path, ranges: dict[str, list[tuple[int, int]]]) -> str:
+    """A shared folder with a file for each name, which holds its (offset, length) byte ranges.
+
+    Separate files let Spark's own reader fetch them, from whatever storage is shared.
+    """
+    jvm, folder = spark._jvm, scratch_folder(spark, "tensors")
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    copy = jvm.org.apache.commons.io.IOUtils.copyLarge
+    for name, spans in ranges.items():
+        with closing(files.create(root.suffix(f"/{name}"), False)) as target:
+            for offset, length in spans:
+                with closing(jvm.java.io.FileInputStream(str(path.resolve()))) as source:
+                    source.skipNBytes(offset)
+                    copy(source, target, 0, length)
+    return folder
