@@ -13,8 +13,12 @@ from twintext.runtime import materialize
 
 
 def spans(text):
+    def entry(rule_no, rule, match):
+        start, end = match.span(0 if rule.kind == "assign" else rule.group)
+        return start, rule_no, f"{rule.kind}:{start}:{end}"
+
     found = (
-        (match.start(rule.group), rule_no, "{}:{}:{}".format(rule.kind, *match.span(rule.group)))
+        entry(rule_no, rule, match)
         for rule_no, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -33,6 +37,15 @@ def test_report_matches_a_full_scan(spark, corpus):
     assert bag(secret_spans(spark, corpus.folder)) == expected
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 Token = '{'ab' * 16}' passwd=short db://me:word@host"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:43,hex:11:43"
+    expected = (1, 1, 0, 1, sha256(base), f"{base},url_password:66:70")
+    assert secret_spans(spark, str(tmp_path)).collect() == [expected]
+
+
 def test_formats_are_found_across_blocks_and_from_a_stored_index(spark_without_broadcast):
     # These credentials are made up for the test.
     secrets = ["ghp_" + "x" * 36, "xoxb-" + "0" * 10, "AIza" + "y" * 35, "sk_live_" + "z" * 16]

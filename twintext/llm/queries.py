@@ -80,9 +80,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the counts and the digest of the base rules' matches, and all spans."""
+    """For each document, the counts and the digest of the base rules' matches, and all spans.
+
+    A base span is the rule's whole match, so that of an assignment begins at its keyword.
+    """
     docs = read_input(spark, data_dir)
-    span = F.struct("start", "rule_no", F.concat_ws(":", "kind", "start", "end").alias("label"))
+    is_base = F.col("rule_no") < len(BASE_RULES)
+    start = F.when(is_base, F.col("match_start")).otherwise(F.col("start"))
+    span = F.struct(start, "rule_no", F.concat_ws(":", "kind", start, "end").alias("label"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["label"], ",")
@@ -93,7 +98,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*ROW_KEY)
         .agg(
             *(count.alias(name) for name, count in counts.items()),
-            listed(F.when(F.col("rule_no") < len(BASE_RULES), span)).alias("base"),
+            listed(F.when(is_base, span)).alias("base"),
             listed(span).alias("spans"),
         )
     )

@@ -90,9 +90,9 @@ def find_secrets(
     """One row per secret: ``doc_id``, ``kind``, ``rule_no``, ``start``, ``end`` and the row's key.
 
     Offsets count code points from 0, the end exclusive. They cover what is to be masked, so for an
-    assignment its value. A rule is verified only on the texts whose postings meet its trigram
-    query; one without mandatory trigrams scans all. ``index`` is a stored ``trigram_index`` of the
-    same documents.
+    assignment its value; the rule's whole match runs from ``match_start`` to the same end. A rule
+    is verified only on the texts whose postings meet its trigram query; one without mandatory
+    trigrams scans all. ``index`` is a stored ``trigram_index`` of the same documents.
 
     Null and empty texts have no matches. Repeated rows are reported once, and rows that share an id
     or have none differ by ``content_key``.
@@ -116,7 +116,8 @@ def find_secrets(
         .where("counts")
         .withColumn("kind", F.lit([rule.kind for rule in rules])[F.col("rule_no")])
         .withColumn("start", F.col("end") - F.col("size"))
-        .select("doc_id", "kind", "rule_no", "start", "end", *ROW_KEY)
+        .withColumn("match_start", F.col("end") - F.col("match_size"))
+        .select("doc_id", "kind", "rule_no", "start", "end", *ROW_KEY, "match_start")
     )
 
 
@@ -158,6 +159,7 @@ def _matches(text: Column, rule: Rule, rule_no: int) -> Column:
             F.lit(rule_no).alias("rule_no"),
             number.alias("match_no"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            F.length(part["match"]).alias("match_size"),
             F.length(part["secret"]).alias("size"),
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         ),
