@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, corpus_of, keyed, runs
-from twintext.operators import sparse_matrix, tfidf
+from twintext.operators import sparse_matrix, svd, tfidf
 from twintext.operators.svd import Projection, truncated_svd
 from twintext.operators.tfidf import TermMatrix
 from twintext.queries import terms, terms_sql
@@ -112,6 +112,30 @@ def test_rounding_errors_over_many_copies_add_no_components(spark):
     np.testing.assert_allclose(values[20:], [1, 1] + [0] * 18, atol=1e-6)
 
 
+@pytest.mark.parametrize("settled", [1.0, 1e-3], ids=["one pass", "several passes"])
+def test_the_vectors_of_rare_terms_are_not_sent_to_the_rows(spark, monkeypatch, settled):
+    random = np.random.default_rng(5)
+    lengths = [0, 60, 60, *[6] * 200]
+    texts = [" ".join(f"w{word}" for word in random.zipf(1.3, n) % 300) for n in lengths]
+    # Different numbers of copies set the singular values apart, so that their vectors are unique.
+    texts += [text for at, text in enumerate(texts[:9]) for _ in range(at)]
+    corpus = corpus_of(spark, [(text, "", 0) for text in texts])
+    sent, deliver = [], sparse_matrix.map_shards_with_vectors
+
+    def counting(rows, wanted, *others):
+        sent.append(wanted.count())
+        return deliver(rows, wanted, *others)
+
+    monkeypatch.setattr(sparse_matrix, "map_shards_with_vectors", counting)
+    monkeypatch.setattr(svd, "SETTLED", settled)
+    expected = features_in_order(truncated_svd(TermMatrix(corpus), 8, seed=1).features)
+    monkeypatch.setattr(svd, "RARE_AMONG", 20)
+    fitted = truncated_svd(TermMatrix(corpus), 8, seed=1)
+    assert 0 < sent[-1] < sent[0] / 10
+    for found in (fitted.features, fitted.projection.transform(corpus)):
+        np.testing.assert_allclose(np.abs(features_in_order(found)), np.abs(expected), atol=1e-5)
+
+
 def test_weights_for_another_ngram_range(spark):
     texts = ["aa bb aa bb cc", "aa bb", "aa"]
     weights = TermMatrix(corpus_of(spark, [(text, "", 0) for text in texts]), (2, 3)).weights()
