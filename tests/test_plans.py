@@ -18,6 +18,11 @@ def test_tfidf_entries_are_joined_and_scaled_where_they_are(spark, tables):
     assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
 
 
+def test_numbered_terms_return_to_their_shards_without_a_join_by_term(spark, tables):
+    plan = plan_of(terms.tfidf_sparse_rows(spark, tables.folder))
+    assert not [exchange for exchange in exchanges(plan) if "term" in exchange]
+
+
 @pytest.mark.parametrize(
     "query", [terms.term_counts, tokens.subword_encoding, vectors.pooled_embeddings]
 )

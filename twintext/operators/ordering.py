@@ -36,8 +36,14 @@ def earlier_rows(by: Sequence[str], order: Order) -> WindowSpec:
 
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Number all rows from ``start``, without gaps, along an ``order`` that has no ties."""
+    return number_ranges(frame.repartitionByRange(*order), order, name, start)
+
+
+def number_ranges(ranges: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
+    """``number_rows`` for rows that are already partitioned by ranges of ``order``."""
     place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    rows = materialize(sliced(frame, order).sortWithinPartitions(*order).withColumn(_PLACE, place))
+    marks = {SLICE: F.spark_partition_id(), _PLACE: place}
+    rows = materialize(ranges.sortWithinPartitions(*order).withColumns(marks))
     sizes = dict(rows.groupBy(SLICE).count().collect())
     firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start)
     first_of_slice = array_literal(firsts, "bigint")[F.col(SLICE)]

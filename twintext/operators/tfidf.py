@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from twintext.functions.scores import smooth_idf
 from twintext.functions.text import run_ends, word_terms, word_tokens
 from twintext.operators.corpus import BY_PAIR, PAIR_KEY
-from twintext.operators.ordering import number_rows
+from twintext.operators.ordering import number_ranges, number_rows
 from twintext.operators.shards import MAX_TASKS, SHARD, by_key, shard_of
 from twintext.runtime import task_count
 from twintext.settings import TfidfSettings
@@ -128,8 +128,12 @@ class TermMatrix:
 
     def sparse_rows(self) -> DataFrame:
         """One sparse vector per pair: ``n_features``, rising term ``indices`` and ``weights``."""
-        terms = self.numbered_terms()
-        entries = self.entries(self.terms_from(terms))
+        in_shards = held_terms(self._shards, self.ngram_range).groupBy(SHARD, "term").count()
+        # One shuffle counts the terms, orders them and notes the shards to which they return.
+        in_ranges = in_shards.repartitionByRange(self._n_shards, "term").groupBy("term")
+        counted = in_ranges.agg(F.sum("count").alias("df"), F.collect_list(SHARD).alias(SHARD))
+        terms = number_ranges(counted, ["term"], "term_no")
+        entries = self.entries(terms.withColumn(SHARD, F.explode(SHARD)))
         rows = collect_unit_rows(entries, F.col("term_no"), F.col("tf") * self.idf())
         n_features = F.lit(terms.count()).cast("bigint").alias("n_features")
         return rows.select(*PAIR_KEY, n_features, "indices", "weights")
