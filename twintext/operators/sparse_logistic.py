@@ -5,7 +5,9 @@ models are fitted by L-BFGS (Liu and Nocedal, 1989), again with one pass serving
 """
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from twintext.functions.arrays import Ragged, logistic, reciprocal, to_numpy
 from twintext.operators.logistic import Fit, pick_fold_scores
 from twintext.operators.shards import fewer_tasks, sum_over_batches
+from twintext.runtime import materialize
 from twintext.settings import TfidfSettings
 
 # The weights of all models are broadcast in every pass: at most 64 MiB.
@@ -22,8 +25,17 @@ MAX_WEIGHTS = 2**24
 LAST_STEP = 1e-3
 _REMEMBERED_STEPS = 10
 _HEAVY_FEATURES = 1024
+_BLOCK_TYPES = {
+    "indices": np.int32,
+    "lengths": np.int32,
+    "weights": np.float64,
+    "labels": np.float64,
+    "folds": np.float64,
+}
 
 LinearMap = Callable[[np.ndarray], np.ndarray]
+# Takes a block's rows, labels and folds.
+BlockSummand = Callable[["_SparseRows", np.ndarray, np.ndarray], np.ndarray]
 
 
 def fit_sparse(
@@ -36,7 +48,7 @@ def fit_sparse(
     if len(fits) * (n_features + 1) > MAX_WEIGHTS:
         raise ValueError(f"more than {MAX_WEIGHTS} weights; hash the features into fewer slots")
     labelled = examples.where(F.col("label").isNotNull())
-    labelled = fewer_tasks(labelled.select("indices", "weights", "label", "fold"), labelled.count())
+    labelled = _in_blocks(labelled.select("indices", "weights", "label", "fold"), n_features)
     penalised = np.r_[np.ones(n_features), 0].astype(np.float32)
     penalties = np.array([penalised / fit.c for fit in fits])
 
@@ -62,47 +74,86 @@ def sparse_fold_scores(spark: SparkSession, weights: np.ndarray) -> Column:
 
     @F.arrow_udf("double")
     def score(indices: pa.Array, values: pa.Array, folds: pa.Array) -> pa.Array:
-        rows = _SparseRows(indices, values, shared.value.shape[1] - 1)
+        rows = _SparseRows.of(indices, values, shared.value.shape[1] - 1)
         return pick_fold_scores(np.column_stack([rows.times(row) for row in shared.value]), folds)
 
     return score("indices", "weights", "fold")
 
 
+@dataclass(frozen=True)
 class _SparseRows:
     """The entries of a batch, with a last column of ones for the intercept."""
 
-    def __init__(self, indices: pa.Array, values: pa.Array, n_features: int):
+    columns: Ragged
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, indices: pa.Array, values: pa.Array, n_features: int) -> Self:
         entries = Ragged.from_arrow(indices)
-        self.n_rows = n_rows = len(indices)
-        self.owners = np.r_[entries.owners(), np.arange(n_rows)]
-        self.columns = np.r_[entries.values, np.full(n_rows, n_features)]
-        self.values = np.r_[Ragged.from_arrow(values).values, np.ones(n_rows)]
+        ends = np.cumsum(entries.lengths)
+        columns = Ragged(np.insert(entries.values, ends, n_features), entries.lengths + 1)
+        return cls(columns, np.insert(Ragged.from_arrow(values).values, ends, 1))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, self.values * weights[self.columns])
+        products = self.values * weights.take(self.columns.values)
+        return np.add.reduceat(products, self.columns.starts())
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         """The matrix of some columns, given in rising order."""
-        matrix, kept = np.zeros((self.n_rows, len(columns))), np.isin(self.columns, columns)
-        places = self.owners[kept], columns.searchsorted(self.columns[kept])
+        matrix = np.zeros((len(self.columns.lengths), len(columns)))
+        kept = np.isin(self.columns.values, columns)
+        places = self.columns.owners()[kept], columns.searchsorted(self.columns.values[kept])
         np.add.at(matrix, places, self.values[kept])
         return matrix
 
 
+def _in_blocks(labelled: DataFrame, n_features: int) -> DataFrame:
+    """Store each batch as one row of bytes, which the many passes read without converting it."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _SparseRows.of(batch["indices"], batch["weights"], n_features)
+            labels, folds = to_numpy(batch["label"]), to_numpy(batch["fold"])
+            arrays = rows.columns.values, rows.columns.lengths, rows.values, labels, folds
+            parts = zip(_BLOCK_TYPES.items(), arrays, strict=True)
+            block = {name: [array.astype(dtype).tobytes()] for (name, dtype), array in parts}
+            yield pa.record_batch({"n_rows": [len(batch)], **block})
+
+    schema = ", ".join(["n_rows bigint", *(f"{name} binary" for name in _BLOCK_TYPES)])
+    blocks = materialize(labelled.mapInArrow(pack, schema))
+    return fewer_tasks(blocks, blocks.agg(F.sum("n_rows")).first()[0] or 0)
+
+
+def _sum_over_blocks(
+    blocks: DataFrame, summand: BlockSummand, shape: tuple[int, ...], dtype: type = np.float64
+) -> np.ndarray:
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros(shape, dtype)
+        for at in range(len(batch)):
+            columns, lengths, values, labels, folds = (
+                np.frombuffer(batch[name][at].as_py(), kind) for name, kind in _BLOCK_TYPES.items()
+            )
+            rows = _SparseRows(Ragged(columns.astype(np.intp), lengths), values)
+            total += summand(rows, labels, folds)
+        return total
+
+    return sum_over_batches(blocks, of_batch, shape, dtype)
+
+
 def _loss_gradients(labelled: DataFrame, fits: Sequence[Fit], weights: np.ndarray) -> np.ndarray:
     shared, shape = labelled.sparkSession.sparkContext.broadcast(weights), weights.shape
 
-    def summand(batch: pa.RecordBatch) -> np.ndarray:
-        rows = _SparseRows(batch["indices"], batch["weights"], shape[1] - 1)
-        labels, folds = to_numpy(batch["label"]), to_numpy(batch["fold"])
+    def summand(rows: _SparseRows, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
         gradients = np.empty(shape, np.float32)
         for at, fit in enumerate(fits):
             errors = (logistic(rows.times(shared.value[at])) - labels) * (folds != fit.held_out)
-            gradients[at] = np.bincount(rows.columns, rows.values * errors[rows.owners])
+            shares = np.repeat(errors, rows.columns.lengths)
+            shares *= rows.values
+            gradients[at] = np.bincount(rows.columns.values, shares)
         return gradients
 
     try:
-        return sum_over_batches(labelled, summand, shape, np.float32)
+        return _sum_over_blocks(labelled, summand, shape, np.float32)
     finally:
         shared.destroy()
 
@@ -115,17 +166,16 @@ class _Curvature:
     """
 
     def __init__(self, labelled: DataFrame, n_features: int):
-        def diagonal(batch: pa.RecordBatch) -> np.ndarray:
-            rows = _SparseRows(batch["indices"], batch["weights"], n_features)
-            return np.bincount(rows.columns, rows.values**2) / 4
+        def diagonal(rows: _SparseRows, *_: np.ndarray) -> np.ndarray:
+            return np.bincount(rows.columns.values, rows.values**2) / 4
 
-        def block(batch: pa.RecordBatch) -> np.ndarray:
-            dense = _SparseRows(batch["indices"], batch["weights"], n_features).dense(heavy)
+        def block(rows: _SparseRows, *_: np.ndarray) -> np.ndarray:
+            dense = rows.dense(heavy)
             return dense.T @ dense / 4
 
-        self._diagonal = sum_over_batches(labelled, diagonal, (n_features + 1,))
+        self._diagonal = _sum_over_blocks(labelled, diagonal, (n_features + 1,))
         self._heavy = heavy = np.sort(np.argsort(self._diagonal)[-_HEAVY_FEATURES:])
-        self._block = sum_over_batches(labelled, block, (len(heavy), len(heavy)))
+        self._block = _sum_over_blocks(labelled, block, (len(heavy), len(heavy)))
 
     def inverse(self, penalty: np.ndarray) -> LinearMap:
         """Multiplication by the inverse of this Hessian plus that of the penalty."""
