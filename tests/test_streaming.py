@@ -135,3 +135,9 @@ def test_training_continues_from_the_last_saved_version(spark, tables, tmp_path,
         for version in range(3)
     )
     assert any(original[row_id] != one[row_id] == two[row_id] for row_id in original)
+
+
+def test_terms_are_counted_without_a_state_store(spark, tables, tmp_path):
+    result = streams.stream_term_doc_freq(spark, tables.folder, str(tmp_path))
+    assert_same_rows(result, tables.sql(streams_sql.STREAM_TERM_DOC_FREQ))
+    assert not (tmp_path / "checkpoint" / "state").exists()

@@ -106,6 +106,33 @@ class KeyedTable(StoredTable):
         return rows.groupBy(*self.key).agg(*latest)
 
 
+class CountTable(StoredTable):
+    """A table with one row per key, whose column ``total`` adds up over all changes.
+
+    The other columns keep their latest values. A change is stored without reading earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], total: str):
+        if VersionedFolder(spark, f"{path}/changes").versions():
+            raise ValueError(f"{path} holds totals, not increments; count again into a new folder")
+        super().__init__(spark, f"{path}/increments", schema, key)
+        self._total = total
+
+    def add(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add one row per key; do nothing if ``version`` is already there."""
+        self._publish(rows, version)
+
+    def _resolve(self, folders: list[str]) -> DataFrame:
+        rows = super()._resolve(folders)
+        if len(folders) <= 1:
+            return rows
+        others = rows.drop(*self.key, self._total).columns
+        latest = (F.max_by(name, _VERSION).alias(name) for name in others)
+        # Tasks about as large as those that wrote the files need not spill.
+        together = rows.repartition(max(1, len(rows.inputFiles())), *self.key).groupBy(*self.key)
+        return together.agg(F.sum(self._total).alias(self._total), *latest)
+
+
 def _merge_span(version: int) -> int:
     """How many changes a merge at this version covers: the fan-in's top power that divides it."""
     span = 1

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twintext.functions.scores import smooth_idf
-from twintext.operators.tfidf import with_terms
+from twintext.operators.corpus import PAIR_KEY
+from twintext.operators.shards import MAX_TASKS, SHARD, by_key, shard_of
+from twintext.operators.tfidf import TEXT_BYTES_PER_SHARD, with_terms
+from twintext.runtime import task_count
 from twintext.sources.stored_tables import KeyedTable
 
 # Every pair holds the empty term, so its row stores the number of pairs. That number then changes
@@ -13,9 +16,17 @@ EVERY_PAIR = ""
 
 
 def count_with_total(corpus: DataFrame) -> DataFrame:
-    """``df`` per ``term`` of a batch or stream of pairs, the term ``EVERY_PAIR`` included."""
+    """``df`` per ``term`` of some pairs, the term ``EVERY_PAIR`` included.
+
+    The tasks are sized by the text, of which the terms take many times the room.
+    """
+    n_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = min(task_count(corpus.sparkSession, n_bytes, TEXT_BYTES_PER_SHARD), MAX_TASKS)
+    dealt = corpus.select("text", shard_of(n_shards, *PAIR_KEY).alias(SHARD))
     held = F.explode(F.array_append(F.array_distinct("terms"), EVERY_PAIR)).alias("term")
-    return with_terms(corpus).select(held).groupBy("term").agg(F.count("*").alias("df"))
+    terms = with_terms(dealt.repartitionById(n_shards, SHARD)).select(SHARD, held)
+    in_shards = terms.groupBy(SHARD, "term").count().drop(SHARD)
+    return by_key(in_shards, n_shards, "term").groupBy("term").agg(F.sum("count").alias("df"))
 
 
 def with_idf(counts: DataFrame) -> DataFrame:

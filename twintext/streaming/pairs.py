@@ -7,7 +7,7 @@ from twintext.neural.encoder import Encoder
 from twintext.operators.corpus import PAIR_KEY, TEST, TRAIN, prepare_pairs
 from twintext.operators.deliveries import EMPTY, accepted, parse_distinct_lines, rejected
 from twintext.runtime import concurrently, materialize, spread
-from twintext.sources.stored_tables import AppendTable, KeyedTable
+from twintext.sources.stored_tables import AppendTable, CountTable, KeyedTable
 from twintext.stores.pairs import DeliveryStore
 from twintext.stores.term_frequencies import count_with_total, with_idf
 from twintext.streaming.base import StreamJob
@@ -48,20 +48,21 @@ class PairIngest(StreamJob):
 
 
 class TermFrequencies(StreamJob):
-    """Keeps the document frequencies and the number of arriving labelled pairs current."""
+    """Keeps the document frequencies and the number of arriving labelled pairs current.
 
-    output_mode = "update"
+    Each micro-batch adds its own counts to the table, so no term has to be kept in a state store.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._counts = KeyedTable(spark, f"{path}/frequencies", "term string, df bigint", ["term"])
+        schema = "term string, df bigint"
+        self._counts = CountTable(spark, f"{path}/frequencies", schema, ["term"], total="df")
         super().__init__(spark, path, [self._counts])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        return count_with_total(prepare_pairs(stream, TRAIN).repartition(cores, *PAIR_KEY))
+        return prepare_pairs(stream, TRAIN).select(*PAIR_KEY, "text")
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self._counts.upsert(batch, version)
+        self._counts.add(count_with_total(batch), version)
 
     def result(self) -> DataFrame:
         """Every new pair changes every idf, so the idf is computed on reading and never stored."""
