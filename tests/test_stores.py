@@ -120,6 +120,16 @@ def test_a_release_is_counted_once(spark, tmp_path):
         store.merge(2, corpus_of(spark, []))
 
 
+def test_a_release_is_stored_without_reading_the_earlier_ones(spark, tmp_path, monkeypatch):
+    store = TermFrequencyStore(spark, str(tmp_path))
+    monkeypatch.setattr(stored_tables, "MERGE_FAN_IN", 2)
+    with monkeypatch.context() as patch:
+        patch.delattr(stored_tables.StoredTable, "read")
+        store.merge(1, corpus_of(spark, [("aa", "", 1), ("bb", "", 1)]))
+        store.merge(2, corpus_of(spark, [("aa", "", 1)]))
+    assert_same_rows(store.read().drop("idf"), [("aa", 1, 2), ("bb", 1, 1)])
+
+
 def test_a_log_that_has_grown_adds_only_its_new_metrics(spark, tmp_path):
     # These log lines are made up for the test.
     messages = ["Start lstm", "Train size: 8", "Test size: 2"]

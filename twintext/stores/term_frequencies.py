@@ -8,7 +8,7 @@ from twintext.operators.corpus import PAIR_KEY
 from twintext.operators.shards import MAX_TASKS, SHARD, by_key, shard_of
 from twintext.operators.tfidf import TEXT_BYTES_PER_SHARD, with_terms
 from twintext.runtime import task_count
-from twintext.sources.stored_tables import KeyedTable
+from twintext.sources.stored_tables import CountTable
 
 # Every pair holds the empty term, so its row stores the number of pairs. That number then changes
 # in the same atomic step as the frequencies do.
@@ -41,7 +41,7 @@ class TermFrequencyStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "term string, df bigint, added_df bigint, release bigint"
-        self._table = KeyedTable(spark, path, schema, ["term"])
+        self._table = CountTable(spark, path, schema, ["term"], total="df")
 
     def merge(self, release: int, corpus: DataFrame) -> None:
         """Add the pairs of a release, unless it was merged before. Releases rise from 1."""
@@ -49,11 +49,10 @@ class TermFrequencyStore:
             return
         if release <= self._table.latest_version():
             raise ValueError(f"release {release} is not newer than the stored ones")
-        added = count_with_total(corpus).withColumnRenamed("df", "added_df")
-        merged = added.join(self._table.read().select("term", "df"), "term", "left")
-        df = F.col("added_df") + F.coalesce("df", F.lit(0))
-        number = F.lit(release).cast("bigint")
-        self._table.upsert(merged.withColumns({"df": df, "release": number}), release)
+        marks = {"added_df": F.col("df"), "release": F.lit(release).cast("bigint")}
+        # In order, terms share their beginnings and compress far better.
+        added = count_with_total(corpus).sortWithinPartitions("term")
+        self._table.add(added.withColumns(marks), release)
 
     def read(self) -> DataFrame:
         """``term, old_df, df, idf``, where ``old_df`` is the frequency before the last release."""
