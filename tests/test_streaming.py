@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, table_of
+from twintext.neural.encoder import Encoder
+from twintext.operators.corpus import TRAIN
 from twintext.queries import streams, streams_sql
-from twintext.queries.inputs import read_encoder
+from twintext.queries.inputs import read_encoder, read_split
 from twintext.settings import TrainingSettings
 from twintext.sources import stored_tables
 from twintext.sources.stored_tables import StoredTable
@@ -137,6 +139,21 @@ def test_training_continues_from_the_last_saved_version(spark, tables, tmp_path,
     assert any(original[row_id] != one[row_id] == two[row_id] for row_id in original)
 
 
+def test_continued_training_encodes_its_pairs_once(spark, tables, tmp_path, monkeypatch):
+    scored = read_encoder(spark, tables.folder).scores(read_split(spark, tables.folder, TRAIN))
+    right = [row.score if row.label else 1 - row.score for row in scored.collect()]
+    encoded, inputs = [], Encoder.inputs
+
+    def counting(encoder, pairs):
+        encoded.append(pairs)
+        return inputs(encoder, pairs)
+
+    monkeypatch.setattr(Encoder, "inputs", counting)
+    (version,) = streams.stream_continued_training(spark, tables.folder, str(tmp_path)).collect()
+    assert len(encoded) == 1
+    assert version.loss_before == pytest.approx(-np.log(right).mean(), abs=1e-6)
+
+
 def test_terms_are_counted_without_a_state_store(spark, tables, tmp_path):
     result = streams.stream_term_doc_freq(spark, tables.folder, str(tmp_path))
     assert_same_rows(result, tables.sql(streams_sql.STREAM_TERM_DOC_FREQ))

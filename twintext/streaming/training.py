@@ -1,5 +1,6 @@
 """A streaming job that keeps training a saved transformer on labelled pairs as they arrive."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ class ContinuedTraining(StreamJob):
         if version not in self._models.versions():
             with self._models.publish(version) as folder:
                 write_vectors(epoch.weights, folder)
-        before, after = _measure(previous, pairs), _measure(self.encoder(version), pairs)
+        before, after = _measure(previous, examples), _measure(self.encoder(version), examples)
         row = (version, n_pairs, epoch.losses[1], *before, *after)
         self._history.append(local_frame(self.spark, [row], _HISTORY), version)
 
@@ -75,9 +76,10 @@ class ContinuedTraining(StreamJob):
         return self._history.read()
 
 
-def _measure(encoder: Encoder, pairs: DataFrame) -> tuple[float, float | None]:
-    """The model's mean cross-entropy and AUC on labelled pairs."""
-    scored = materialize(encoder.scores(pairs))
+def _measure(encoder: Encoder, examples: DataFrame) -> tuple[float, float | None]:
+    """The model's mean cross-entropy and AUC on encoded pairs, in the precision it trains in."""
+    inputs = examples.select(*PAIR_KEY, "label", "inputs")
+    scored = materialize(encoder.score_inputs(inputs, np.float32))
     right = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
     loss = scored.agg(F.avg(-F.log(F.greatest(right, F.lit(SMALLEST_PROBABILITY))))).first()[0]
     return loss, roc_auc(scored, ["split"]).first().auc
