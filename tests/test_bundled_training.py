@@ -7,6 +7,7 @@ from twintext.functions.arrays import Ragged
 from twintext.neural import training, transformer
 from twintext.neural.data_parallel import Shards
 from twintext.neural.layers import Batch, Layers, gelu
+from twintext.neural.replica import backpropagate
 from twintext.neural.weights import random_weights, weight_matrix
 from twintext.runtime import local_frame
 from twintext.settings import TrainingSettings
@@ -66,6 +67,27 @@ def test_one_long_text_does_not_pad_the_others(monkeypatch):
     assert sum(sizes) < 1.1 * n_needed
 
 
+def test_many_short_texts_are_not_padded_to_a_slightly_longer_few():
+    lengths = np.array([20] * 90 + [40] * 6)
+    tokens = transformer._Tokens(Ragged(np.zeros(lengths.sum(), int), lengths), n_copies=6)
+    assert [grid.sources.shape for grid in tokens.grids] == [(90, 20), (6, 40)]
+
+
+def test_gradients_do_not_depend_on_how_texts_are_padded(monkeypatch):
+    random, lengths = np.random.default_rng(0), np.array([5, 3, 9, 4, 5, 2])
+    tensors = {name: random.normal(size=shape) for name, shape in NETWORK.shapes().items()}
+    batch = Batch(random.normal(size=(9, 4)), Ragged(random.integers(0, 9, lengths.sum()), lengths))
+
+    def loss_and_gradients():
+        gradients = {name: np.zeros_like(tensor) for name, tensor in tensors.items()}
+        outcome = backpropagate(NETWORK, Layers(tensors, gradients), batch, lengths % 2)
+        return np.concatenate([np.ravel(part) for part in (*outcome, *gradients.values())])
+
+    padded = loss_and_gradients()
+    monkeypatch.setattr(transformer, "_PAIRS_WORTH_A_GRID", 1)
+    np.testing.assert_allclose(loss_and_gradients(), padded, atol=1e-12)
+
+
 def test_gelu_in_single_precision_is_as_exact_as_that_precision():
     x = np.float32([*np.linspace(-12, 12, 20_001), -1e4, 1e4])
     (single, single_backward), (double, double_backward) = gelu(x), gelu(np.float64(x))
